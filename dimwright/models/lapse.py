@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,8 +56,20 @@ def lapse_examples(orders: DataFrame, accounts: DataFrame, cutoff: datetime) ->
     history_inputs = F.array(
         F.isnull(EFFECTIVE).cast("double"), _damped("recent_versions"), _damped(days_between(EFFECTIVE, limit)), _damped("points")
     )
-    features = array_to_vector(F.concat("order_inputs", history_inputs))
-    return _order_inputs(orders, cutoff).join(history, "account_id", "left").select("account_id", "prior_orders", "lapsed", features.alias("features"))
+    joined = _order_inputs(orders, cutoff).join(history, "account_id", "left")
+    return joined.select("account_id", "prior_orders", "lapsed", F.concat("order_inputs", history_inputs).alias("inputs"))
+
+
+@scratch_scope()
+def _learn_score(examples: DataFrame) -> Column:
+    """Fit a logistic regression, and return it as an expression over ``inputs``."""
+    examples, counts = pin_measured(examples.select("inputs", "lapsed"), accounts=F.count("*"), lapsed=F.count_if("lapsed"))
+    if counts["lapsed"] in (0, counts["accounts"]):
+        return F.lit((counts["lapsed"] + 1) / (counts["accounts"] + 2))
+    training = examples.select(array_to_vector(F.col("inputs")).alias("features"), F.col("lapsed").cast("double").alias("label"))
+    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
+    log_odds = sum(F.col("inputs")[place] * float(weight) for place, weight in enumerate(model.coefficients)) + model.intercept
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def lapse_scores(orders: DataFrame, accounts: DataFrame, learn_at: datetime, score_at: datetime) -> DataFrame:
@@ -70,16 +82,5 @@ def lapse_scores(orders: DataFrame, accounts: DataFrame, learn_at: datetime, sco
         raise ValueError("the outcomes to learn from must be known by the time of scoring")
     usable = orders.where(filled("account_id", "ordered_at")).select("order_id", "account_id", "ordered_at", "status")
     distinct = rereadable(usable.distinct())
-    scored = lapse_examples(distinct, accounts, score_at)
-    with scratch_scope():
-        examples, counts = pin_measured(
-            lapse_examples(distinct, accounts, learn_at).select("features", F.col("lapsed").cast("double").alias("label")),
-            accounts=F.count("*"),
-            lapsed=F.count_if(F.col("label") == 1),
-        )
-        if 0 < counts["lapsed"] < counts["accounts"]:
-            scored = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples).transform(scored)
-            score = vector_to_array(F.col("probability"))[1]
-        else:
-            score = F.lit((counts["lapsed"] + 1) / (counts["accounts"] + 2))
-    return scored.select("account_id", "prior_orders", "lapsed", score.alias("lapse_score"))
+    score = _learn_score(lapse_examples(distinct, accounts, learn_at))
+    return lapse_examples(distinct, accounts, score_at).withColumn("lapse_score", score).drop("inputs")

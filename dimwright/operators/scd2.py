@@ -19,7 +19,8 @@ from dimwright.functions.casts import with_types
 from dimwright.functions.rows import filled, is_true, kind_is
 from dimwright.functions.times import instant
 from dimwright.operators.sequences import Sequences, following
-from dimwright.operators.skew import is_small
+from dimwright.operators.skew import broadcast_if_small, hot_key_condition, is_small
+from dimwright.sources.scratch import pin
 from dimwright.specs import DELETE, EFFECTIVE, EXPIRATION, INSERT, IS_CURRENT, KIND, OPEN_END, UPDATE, DimensionSpec
 
 SEQUENCE = "_sequence"
@@ -86,9 +87,26 @@ def apply_changes(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec,
     return rejoin(unaffected, rows.where(F.col(KIND).isNull() | kind_is(INSERT, UPDATE)))
 
 
+def apply_load(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec, closing: Sequence[str] = (UPDATE,)) -> DataFrame:
+    """As :func:`apply_changes`, for changes dated by their load: few times, which never fall along the sequence.
+
+    Then a version ends the moment it starts if its key is closed again within the same load. That is true of nearly
+    all versions of a hot key, and an aggregate shows it, so they are neither shuffled nor sorted.
+    """
+    hot = None if is_small(changes) else hot_key_condition(changes, [spec.key])
+    if hot is None:
+        return apply_changes(dimension, changes, spec, closing)
+    last_closers = pin(changes.where(hot & kind_is(*closing)).groupBy(spec.key, EFFECTIVE).agg(F.max(SEQUENCE).alias("_last")))
+    marked = changes.join(broadcast_if_small(last_closers), [spec.key, EFFECTIVE], "left")
+    superseded = is_true(F.col(SEQUENCE) < F.col("_last"))
+    fleeting = close_versions(marked.where(superseded & kind_is(INSERT, UPDATE)), F.col(EFFECTIVE))
+    rest = apply_changes(dimension, marked.where(~superseded).drop("_last"), spec, closing)
+    return rest.unionByName(fleeting.select(*spec.schema.names), allowMissingColumns=True)
+
+
 def apply_with_deletes(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """As :func:`apply_changes`, but a DELETE closes its key's current rows, without adding or removing any."""
-    return apply_changes(dimension, changes, spec, closing=(UPDATE, DELETE))
+    """As :func:`apply_load`, but a DELETE closes its key's current rows, without adding or removing any."""
+    return apply_load(dimension, changes, spec, closing=(UPDATE, DELETE))
 
 
 def inserted_versions(changes: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dimwright.functions.rows import quoted
-from dimwright.operators.skew import hot_key_condition, is_shuffled, is_small, rereadable
+from dimwright.operators.skew import hot_key_condition, is_shuffled, is_small, rereadable, shuffle_partitions
 from dimwright.sources.scratch import pin
 
 _SEGMENT = "_segment"
@@ -112,6 +112,7 @@ class Sequences:
     order: Sequence[str]
     ordinary: DataFrame | None
     segmented: DataFrame | None
+    scanned: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -143,6 +144,9 @@ class Sequences:
             summaries = rows.groupBy(*self.keys, _SEGMENT).agg(
                 *(scan.summary(f"_input_{name}").alias(f"_input_{name}") for name, scan in scans.items())
             )
+            if not self.scanned:
+                # Hashing would let segments collide, and adaptive execution would merge them again.
+                rows = rows.repartitionById(shuffle_partitions(rows), F.col(_SEGMENT))
             local = within(rows, Window.partitionBy(*self.keys, _SEGMENT).orderBy(_POSITION))
             return self._carry(
                 local,
@@ -150,7 +154,8 @@ class Sequences:
                 {name: scan.combine(F.col(name), F.col(f"_carried.{name}")) for name, scan in scans.items()},
             )
 
-        return self._each(lambda rows: within(rows.withColumns(inputs), self._key_window()), across_segments)
+        result = self._each(lambda rows: within(rows.withColumns(inputs), self._key_window()), across_segments)
+        return replace(result, scanned=True)
 
     def with_columns(self, columns: dict[str, Column]) -> Self:
         """Add or replace columns between scans."""

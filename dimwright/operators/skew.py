@@ -1,7 +1,8 @@
 """Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def _hot_key_rows(rows: DataFrame) -> int:
     return max(1, int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks among which a frame's session divides a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether all inputs of a frame together are no more than one task's work: 6.4 MB by default.
 
@@ -35,9 +41,14 @@ def is_shuffled(rows: DataFrame) -> bool:
     return re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()) is not None
 
 
-def rereadable(rows: DataFrame) -> DataFrame:
-    """The same rows in a form that is cheap to read several times."""
-    return rows if is_small(rows) or not is_shuffled(rows) else pin(rows)
+def rereadable(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, matched by column name, in a form that is cheap to read several times."""
+
+    def together(frames: Iterable[DataFrame]) -> DataFrame:
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+    whole = together(parts)
+    return whole if is_small(whole) else together(pin(part) if is_shuffled(part) else part for part in parts)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -52,7 +63,7 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     more than an average shuffle partition. So there are fewer hot keys than shuffle partitions. They are found in
     a sample, which decides only how the work is spread and never what is computed.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     least_rows = _hot_key_rows(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"

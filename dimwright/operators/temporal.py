@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from dimwright.functions.rows import filled
 from dimwright.functions.times import epoch_micros, instant
 from dimwright.operators.sequences import Sequences, following, max_before, previous
-from dimwright.sources.scratch import pin_measured
+from dimwright.operators.skew import rereadable
+from dimwright.sources.scratch import pin, pin_measured
 from dimwright.specs import EFFECTIVE, EXPIRATION
 
 VALID_FROM = "valid_from"
@@ -39,9 +40,8 @@ def join_latest(rows: DataFrame, states: DataFrame, *, key: str, time: str, stat
 
     ``states`` has the three columns ``key``, ``time`` and ``state``. Of states with equal times the greatest counts.
     """
-    events = rows.withColumn("_asks", F.lit(True)).unionByName(
-        states.where(filled(key, time)).select(key, time, state, F.lit(False).alias("_asks")), allowMissingColumns=True
-    )
+    offers = states.where(filled(key, time)).select(key, time, state, F.lit(False).alias("_asks"))
+    events = rereadable(rows.withColumn("_asks", F.lit(True)), offers)
     answered = Sequences.of(events, [key], [time, "_asks", state]).scan(_latest=previous(state)).rows()
     return answered.where("_asks").select(*rows.columns, F.col("_latest").alias(state))
 
@@ -79,7 +79,7 @@ def timeline(dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     periods = rows.select(key, start.alias(VALID_FROM), F.least(end, "_next_start").alias(VALID_TO), VERSION)
     periods = periods.where(F.col(VALID_FROM) < F.col(VALID_TO))
     levels = [level for level in range(_TICK_BITS) if (measured["levels"] or 0) >> level & 1]
-    return periods.unionByName(_resurfacing_periods(rows, key, levels)) if levels else periods
+    return periods.unionByName(pin(_resurfacing_periods(rows, key, levels))) if levels else periods
 
 
 def _resurfacing_periods(rows: DataFrame, key: str, levels: list[int]) -> DataFrame:

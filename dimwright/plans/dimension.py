@@ -25,7 +25,7 @@ LoadMode = Literal["versions", "deletes", "skip-unchanged", "overwrite", "change
 
 _LOGGER = logging.getLogger(__name__)
 _OPERATORS = {
-    "versions": scd2.apply_changes,
+    "versions": scd2.apply_load,
     "deletes": scd2.apply_with_deletes,
     "skip-unchanged": scd2_variants.apply_skipping_unchanged,
     "overwrite": scd2_variants.apply_with_overwrites,
@@ -154,7 +154,7 @@ def catch_up(spark: SparkSession, dimension: str, *, src_table: str, dst_table:
     ends = F.create_map(*(F.lit(value) for applied in covered for value in (applied.partition, applied.end)))
     batch = pending.where(stamp.isin([applied.partition for applied in covered]) & (F.col(ROW_ID) < ends[stamp]))
     changes = scd2.as_changes(batch, spec, kind_col=KIND, sequence=F.struct(PARTITION, ROW_ID), effective=midnight_after)
-    rows = scd2.apply_changes(target.read([CURRENT]), changes, spec)
+    rows = scd2.apply_load(target.read([CURRENT]), changes, spec)
     target.write(rows, replace=[CURRENT], notes=applied_note([*target.applied, *covered]))
 
 

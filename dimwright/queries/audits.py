@@ -99,15 +99,16 @@ def staging_window_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loads.window_coverage(tables.read("accounts_log"), tables.read("load_runs"))
 
 
-LOG_COLUMN_PROFILE_SQL = """
-SELECT column_name, count(*) AS row_count, count(*) - count(cell) AS null_count, count(DISTINCT cell) AS distinct_count,
-    CASE WHEN is_text THEN count(*) FILTER (replace(cell, ' ', '') = '') END AS blank_count,
-    CASE WHEN is_text THEN max(length(cell)) END AS max_length
-FROM (
-    SELECT *, column_name NOT IN ('points', 'created_on', 'last_updated_on', 'inserted_at') AS is_text
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM accounts_log) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*))))
-GROUP BY column_name, is_text
-"""
+LOG_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
+        count(DISTINCT {name}) AS distinct_count,
+        CASE WHEN typeof(min({name})) = 'VARCHAR'
+            THEN count(*) FILTER (replace({name}::VARCHAR, ' ', '') = '') END AS blank_count,
+        CASE WHEN typeof(min({name})) = 'VARCHAR' THEN max(length({name}::VARCHAR)) END AS max_length
+    FROM accounts_log"""
+    for name in LOGGED.split(", ")
+)
 
 
 def log_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

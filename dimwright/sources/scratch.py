@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from dimwright.sources.filesystem import FreshFolder
 
@@ -58,7 +58,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Pin rows, and compute some aggregates over all of them in the same pass."""
-    observation = Observation()
-    pinned = pin(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return pinned, observation.get
+    """Pin rows, and compute some aggregates over all of them."""
+    pinned = pin(rows)
+    (totals,) = pinned.agg(*(value.alias(name) for name, value in aggregates.items())).collect()
+    return pinned, totals.asDict()
