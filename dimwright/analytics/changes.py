@@ -22,12 +22,35 @@ def column_changes(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
         .scan(_versions_before=rows_before(), _before=previous(F.struct(*attributes)))
         .rows()
         .where(filled("_before"))
-        .select(spec.key, (F.col("_versions_before") + 1).alias(VERSION_NO), EFFECTIVE, F.inline(F.array(*map(comparison, attributes))))
+        .withColumn(VERSION_NO, F.col("_versions_before") + 1)
+        .select(spec.key, VERSION_NO, EFFECTIVE, F.inline(F.array(*map(comparison, attributes))))
         .where(~F.equal_null("old_value", "new_value"))
         .select(spec.key, VERSION_NO, "column_name", EFFECTIVE, "old_value", "new_value")
     )
 
 
+def with_previous_and_latest(dimension: DataFrame, spec: DimensionSpec, column: str) -> DataFrame:
+    """Put on every version the value that a column had before its last change, and the value it has in the end.
+
+    With these two beside the column itself (a type-6 dimension), one join of facts to versions serves reports as
+    things were, as they were before that, and as they are. Rows without a key get nulls.
+    """
+    value, has_key = F.struct(column), filled(spec.key)
+    replaced = F.when(F.col("_before") != value, F.col("_before"))
+    final = F.when(~filled("_has_next"), value)
+    versions = (
+        Sequences.of(dimension, [spec.key], version_order(spec))
+        .scan(_before=previous(value), _has_next=following(F.lit(True)))
+        .scan(_replaced_earlier=previous(replaced), _final=following(final))
+        .rows()
+    )
+    return versions.select(
+        *dimension.columns,
+        F.when(has_key, F.coalesce(replaced, "_replaced_earlier")[column]).alias(f"previous_{column}"),
+        F.when(has_key, F.coalesce(final, "_final")[column]).alias(f"latest_{column}"),
+    )
+
+
 def points_movement(log: DataFrame) -> DataFrame:
     """The points earned and spent per day, from each account's successive balances in change time.
 

@@ -7,7 +7,7 @@ from dimwright.functions.contacts import comparable_email, comparable_phone
 from dimwright.functions.rows import filled, greatest_per_key
 from dimwright.operators.graph import follow_to_roots, smallest_connected
 from dimwright.operators.sequences import Sequences, following, max_before
-from dimwright.operators.skew import lookup, rereadable
+from dimwright.operators.skew import lookup, pin_if_large
 from dimwright.sources.scratch import pin
 from dimwright.specs import CHANGED_AT, EFFECTIVE, EXPIRATION, IS_CURRENT
 
@@ -23,11 +23,13 @@ def family_heads(accounts: DataFrame) -> DataFrame:
             F.col("id").alias("node"), F.col("family_account_id").alias("parent")
         )
     )
-    links = lookup(members.where(F.col("parent") != F.col("node")), members.select(F.col("node").alias("parent")), "parent", "left_semi")
-    heads = members.join(links, "node", "left_anti").select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
+    pointing = members.where(F.col("parent") != F.col("node"))
+    links = pin(lookup(pointing, members.select(F.col("node").alias("parent")), "parent", "left_semi"))
+    heads = members.join(links, "node", "left_anti").selectExpr("node", "node AS root", "0L AS depth")
     linked = follow_to_roots(links)
-    followers = linked.where(filled("root")).groupBy("root").agg(F.count("*").alias("followers"))
-    return lookup(linked.unionByName(heads), followers, "root").select(
+    followers = pin_if_large(linked.where(filled("root")).groupBy("root").agg(F.count("*").alias("followers")))
+    everyone = lookup(linked, followers, "root").unionByName(heads.join(followers, "root", "left"))
+    return everyone.select(
         F.col("node").alias("id"),
         F.col("root").alias("head_id"),
         F.col("depth").alias("link_depth"),
@@ -45,7 +47,7 @@ def duplicate_groups(accounts: DataFrame) -> DataFrame:
     known = accounts.where(filled("id"))
     # An address has an '@' and a number has only digits, so one column can hold both without confusion.
     contacts = F.explode(F.array(comparable_email("email"), comparable_phone("phone_number")))
-    holders = rereadable(known.select("id", contacts.alias("contact")).where(filled("contact")).distinct())
+    holders = pin_if_large(known.select("id", contacts.alias("contact")).where(filled("contact")).distinct())
     shared = (
         holders.groupBy("contact")
         .agg(F.min("id").alias("other"), F.count("*").alias("holders"))
@@ -54,9 +56,10 @@ def duplicate_groups(accounts: DataFrame) -> DataFrame:
     links = pin(lookup(holders, shared, "contact", "inner").select(F.col("id").alias("node"), "other"))
 
     joined = smallest_connected(links).select(F.col("node").alias("id"), F.col("smallest").alias("group_id"))
-    grouped = known.select("id").distinct().join(joined, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
-    joiners = joined.groupBy("group_id").agg(F.count("*").alias("joiners"))
-    return lookup(grouped, joiners, "group_id").select("id", "group_id", (F.coalesce("joiners", F.lit(0)) + 1).alias("group_size"))
+    smallest = known.select("id").distinct().join(joined, "id", "left_anti").withColumn("group_id", F.col("id"))
+    joiners = pin_if_large(joined.groupBy("group_id").agg(F.count("*").alias("joiners")))
+    everyone = lookup(joined, joiners, "group_id").unionByName(smallest.join(joiners, "group_id", "left"))
+    return everyone.select("id", "group_id", (F.coalesce("joiners", F.lit(0)) + 1).alias("group_size"))
 
 
 def virtual_number_conflicts(accounts: DataFrame) -> DataFrame:
@@ -66,11 +69,12 @@ def virtual_number_conflicts(accounts: DataFrame) -> DataFrame:
     overlap that is left is a conflict, and in order of start it shows in the intervals before or in the next one.
     """
     start, end = F.col(EFFECTIVE), F.col(EXPIRATION)
-    holdings = accounts.where(filled("id") & (F.col("virtual_number") != "") & (start < end))
+    holds = filled("id") & (F.col("virtual_number") != "") & (start < end)
+    holdings = accounts.where(holds).select("virtual_number", "id", EFFECTIVE, EXPIRATION)
     own_reach = F.when(F.col("_own.id") == F.col("id"), F.col("_own")[EXPIRATION])
     conflict = F.when(F.col("_reach") > start, start).when(F.col("_next_start") < end, F.col("_next_start"))
     return (
-        Sequences.of(holdings.select("virtual_number", "id", EFFECTIVE, EXPIRATION), ["virtual_number"], ["id", EFFECTIVE, EXPIRATION])
+        Sequences.of(holdings, ["virtual_number"], ["id", EFFECTIVE, EXPIRATION])
         .scan(_own=max_before(F.struct("id", EXPIRATION)))
         .with_columns({EFFECTIVE: F.greatest(start, own_reach)})
         .where(start < end)

@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 from dimwright.analytics.ranks import named_rank
 from dimwright.functions.rows import filled, greatest_per_key
 from dimwright.functions.times import instant
+from dimwright.operators.sequences import Sequences, following, max_before, previous
+from dimwright.operators.skew import lookup, pin_if_large
 from dimwright.operators.temporal import join_valid_version, timeline
 from dimwright.specs import ACCOUNTS, CHANGED_AT, EFFECTIVE, EXPIRATION, IS_CURRENT, OPEN_END, STORES
 
 
 def _with_account(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     periods = timeline(accounts, ACCOUNTS.key, [CHANGED_AT, "rank"])
-    return join_valid_version(orders, periods, key="account_id", time="ordered_at", name="account")
+    return join_valid_version(orders, periods, key="account_id", time="ordered_at", name="account", once_per="order_id")
 
 
 def link_orders(orders: DataFrame, accounts: DataFrame, stores: DataFrame) -> DataFrame:
     """Each order with the account version and the store version that were valid when it was placed, if any."""
     store_periods = timeline(stores, STORES.key, ["category"])
     with_store = join_valid_version(orders, store_periods, key="store_id", time="ordered_at", name="store")
-    linked = _with_account(with_store, accounts).select(
+    return _with_account(pin_if_large(with_store), accounts).select(
         *orders.columns,
         F.col("account")[EFFECTIVE].alias("account_effective"),
         F.col("account.rank").alias("account_rank"),
         F.col("store")[EFFECTIVE].alias("store_effective"),
         F.col("store.category").alias("store_category"),
     )
-    return linked.distinct()
 
 
 def revenue_by_rank(orders: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -37,15 +38,11 @@ def revenue_by_rank(orders: DataFrame, accounts: DataFrame) -> DataFrame:
     # Summing per account first leaves a few rows for each, so that a busy account does not skew the join below.
     per_account = (
         _with_account(delivered.select("order_id", "account_id", "ordered_at", "amount"), accounts)
-        .select(
-            "order_id",
+        .groupBy(
             "account_id",
-            "amount",
             F.trunc(F.to_date("ordered_at"), "month").alias("order_month"),
             named_rank("account.rank").alias("rank_then"),
         )
-        .distinct()
-        .groupBy("account_id", "order_month", "rank_then")
         .agg(F.count("*").alias("order_count"), F.sum(F.coalesce("amount", F.lit(0))).alias("revenue"))
     )
     current = greatest_per_key(accounts.where(F.col(IS_CURRENT)), [ACCOUNTS.key], [EFFECTIVE, CHANGED_AT, "rank"])
@@ -58,15 +55,41 @@ def revenue_by_rank(orders: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def unknown_accounts(orders: DataFrame, accounts: DataFrame, load_time: datetime) -> DataFrame:
     """A placeholder version for each account that has orders but no version, valid from its first order on."""
-    ordering = (
-        orders.where(filled("account_id"))
-        .groupBy(F.col("account_id").alias(ACCOUNTS.key))
-        .agg(F.min("ordered_at").alias("first_order"), F.count_distinct("order_id").alias("waiting_orders"))
-    )
-    return ordering.join(accounts.select(ACCOUNTS.key).distinct(), ACCOUNTS.key, "left_anti").select(
-        ACCOUNTS.key,
-        F.coalesce("first_order", instant(load_time)).alias(EFFECTIVE),
+    key = ACCOUNTS.key
+    placed = orders.where(filled("account_id")).withColumnRenamed("account_id", key)
+    unknown = pin_if_large(placed.select(key).distinct().join(accounts.select(key).distinct(), key, "left_anti"))
+    waiting = lookup(placed, unknown, key, "left_semi")
+    return waiting.groupBy(key).agg(
+        F.coalesce(F.min("ordered_at"), instant(load_time)).alias(EFFECTIVE),
         instant(OPEN_END).alias(EXPIRATION),
         F.lit(True).alias(IS_CURRENT),
-        "waiting_orders",
+        F.count_distinct("order_id").alias("waiting_orders"),
+    )
+
+
+def link_outcomes(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per month, how many orders and how much money find an account version, and why the others find none.
+
+    Orders and the starts of versions are lined up per account. An order is covered if some version that started
+    before it reaches beyond it, so a running maximum decides, however the versions overlap.
+    """
+    lasting = accounts.where(filled(ACCOUNTS.key) & (F.col(EFFECTIVE) < F.col(EXPIRATION)))
+    starts = lasting.select(F.col(ACCOUNTS.key).alias("account_id"), F.col(EFFECTIVE).alias("ordered_at"), EXPIRATION)
+    placed = orders.select("order_id", "account_id", "ordered_at", "amount")
+    outcome = (
+        F.when(~filled("account_id"), "no_account")
+        .when(~filled("ordered_at"), "no_time")
+        .when(F.col("ordered_at") < F.col("_reach"), "linked")
+        .when(filled("_reach", "_later_version"), "in_gap")
+        .when(filled("_reach"), "after_last_version")
+        .when(filled("_later_version"), "before_first_version")
+        .otherwise("no_version")
+    )
+    return (
+        Sequences.of(placed.unionByName(starts, allowMissingColumns=True), ["account_id"], ["ordered_at", "order_id"])
+        .scan(_reach=max_before(EXPIRATION), _later_version=following(EXPIRATION), _order_before=previous("order_id"))
+        .rows()
+        .where(filled("order_id") & ~F.equal_null("_order_before", "order_id"))
+        .groupBy(F.trunc(F.to_date("ordered_at"), "month").alias("order_month"), outcome.alias("outcome"))
+        .agg(F.count("*").alias("order_count"), F.sum(F.coalesce("amount", F.lit(0))).alias("amount"))
     )

@@ -22,10 +22,10 @@ def named_rank(rank: Column | str) -> Column:
 def rank_periods(accounts: DataFrame) -> DataFrame:
     """Collapse history into the periods in which an account kept one rank. Gaps in time do not end a period."""
     order = [EFFECTIVE, EXPIRATION, CHANGED_AT, "rank"]
-    versions = accounts.where(filled(ACCOUNTS.key) & (F.col(EFFECTIVE) < F.col(EXPIRATION))).select(ACCOUNTS.key, *order)
+    lasting = accounts.where(filled(ACCOUNTS.key) & (F.col(EFFECTIVE) < F.col(EXPIRATION)))
     starts_period = (~F.col("_rank_before").eqNullSafe(F.struct("rank"))).cast("long")
     return (
-        Sequences.of(versions, [ACCOUNTS.key], order)
+        Sequences.of(lasting.select(ACCOUNTS.key, *order), [ACCOUNTS.key], order)
         .scan(_rank_before=previous(F.struct("rank")))
         .scan(_periods_before=sum_before(starts_period))
         .rows()
@@ -66,11 +66,12 @@ def rank_population(accounts: DataFrame, first_day: date, last_day: date) -> Dat
         return F.struct(next_midnight(time).alias("day"), F.lit(sign).alias("sign"))
 
     overnight = accounts.where(next_midnight(EFFECTIVE) < next_midnight(EXPIRATION))
+    points = F.coalesce(F.col(VERSION)["points"], F.lit(0))
     steps = (
         timeline(overnight, ACCOUNTS.key, [CHANGED_AT, "rank", "points"])
         .select(VERSION, F.inline(F.array(step(VALID_FROM, 1), step(VALID_TO, -1))))
         .groupBy(named_rank(F.col(VERSION)["rank"]).alias("rank"), "day")
-        .agg(F.sum("sign").alias("accounts"), F.sum(F.col("sign") * F.coalesce(F.col(VERSION)["points"], F.lit(0))).alias("points"))
+        .agg(F.sum("sign").alias("accounts"), F.sum(F.col("sign") * points).alias("points"))
     )
     by_day = Window.partitionBy("rank").orderBy("day")
     levels = steps.select(

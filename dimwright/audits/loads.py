@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from dimwright.functions.rows import filled, kind_counts, kind_is
 from dimwright.functions.times import MICROS_PER_SECOND, from_epoch_micros
 from dimwright.operators.load_windows import Arrivals
-from dimwright.operators.sequences import Sequences, sum_before
-from dimwright.operators.skew import lookup
+from dimwright.operators.sequences import Sequences, number_rows, sum_before
+from dimwright.operators.skew import lookup, pin_if_large
 from dimwright.specs import ACCOUNTS, ARRIVED_AT, INSERT, IS_CURRENT, KIND, PARTITION, ROW_ID, UPDATE, DimensionSpec
 
 LOG_DAY = "log_day"
@@ -27,12 +27,27 @@ def load_records(stage: DataFrame) -> DataFrame:
     )
 
 
+def index_ranges(stage: DataFrame, ranges: int = 4) -> DataFrame:
+    """Cut each staged partition into id ranges with equally many changes, for loading it in steps.
+
+    Ids have large gaps, so equally wide ranges would not do. A range includes its start and excludes its end.
+    """
+    ids = stage.select(PARTITION, ROW_ID)
+    sizes = pin_if_large(ids.groupBy(PARTITION).agg(F.count("*").alias("_size")))
+    numbered = number_rows(lookup(ids, sizes, PARTITION), [PARTITION], [ROW_ID], "_place", first=0)
+    range_no = F.expr(f"CAST(_place * {ranges:d} DIV _size + 1 AS INT)")
+    return numbered.groupBy(PARTITION, range_no.alias("range_no")).agg(
+        F.min(ROW_ID).alias("start_index"), (F.max(ROW_ID) + 1).alias("end_index"), F.count("*").alias("change_count")
+    )
+
+
 def dry_run(stage: DataFrame, dimension: DataFrame, spec: DimensionSpec, partition: str) -> DataFrame:
     """Per key, what loading a staged partition would add, close and ignore."""
     changes = stage.where((F.col(PARTITION) == partition) & filled(spec.key)).select(spec.key, KIND, ROW_ID)
     last_updates = changes.where(kind_is(UPDATE)).groupBy(spec.key).agg(F.max(ROW_ID).alias("_last_update"))
     stays_open = kind_is(INSERT) & (F.col(ROW_ID) > F.col("_last_update"))
-    counts = lookup(changes, last_updates, spec.key).groupBy(spec.key).agg(*kind_counts(), F.count_if(stays_open).alias("_open"))
+    marked = lookup(changes, pin_if_large(last_updates), spec.key)
+    counts = marked.groupBy(spec.key).agg(*kind_counts(), F.count_if(stays_open).alias("_open"))
     stored = dimension.where(F.col(IS_CURRENT)).groupBy(spec.key).agg(F.count("*").alias("_stored"))
 
     before, inserts, updates = F.coalesce("_stored", F.lit(0)), F.col("inserts"), F.col("updates")
@@ -50,9 +65,10 @@ def dry_run(stage: DataFrame, dimension: DataFrame, spec: DimensionSpec, partiti
 
 def reconcile_log_with_stage(log: DataFrame, stage: DataFrame) -> DataFrame:
     """Per day of arrival, how many logged changes were never staged and how many were staged too often."""
-    rows = log.withColumn("_is_logged", F.lit(True)).unionByName(stage.select(*log.columns, F.lit(False).alias("_is_logged")))
     copies = (
-        rows.where(filled(ARRIVED_AT))
+        log.withColumn("_is_logged", F.lit(True))
+        .unionByName(stage.select(*log.columns, F.lit(False).alias("_is_logged")))
+        .where(filled(ARRIVED_AT))
         .groupBy(*log.columns)
         .agg(F.count_if("_is_logged").alias("_logged"), F.count_if(~F.col("_is_logged")).alias("_staged"))
     )

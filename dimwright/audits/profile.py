@@ -1,8 +1,11 @@
 """An exact profile of every column of a table."""
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampType
+from pyspark.sql.types import DataType, StringType
 
 from dimwright.functions.rows import is_blank, quoted
 
@@ -10,28 +13,35 @@ from dimwright.functions.rows import is_blank, quoted
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: rows, nulls and distinct values, and for text also blank values and the greatest length.
 
-    The table is read once. Its cells are counted by column and value before anything is shuffled, so a column
-    with few values costs next to nothing.
+    Each column is read once. Cells are counted by column and value before anything is shuffled, so a column with
+    few values costs next to nothing.
     """
-    cells = [
-        f"CAST({'unix_micros' if isinstance(column.dataType, TimestampType) else ''}({quoted(column.name)}) AS STRING)"
-        for column in table.schema
-    ]
-    values = table.selectExpr(f"posexplode(array({', '.join(cells)})) AS (position, value)").groupBy("position", "value").count()
-    every_column = table.sparkSession.range(len(cells), numPartitions=1).selectExpr("CAST(id AS INT) AS position", "0L AS count")
-
-    position, rows = F.col("position"), F.col("count")
-    is_text = F.lit([isinstance(column.dataType, StringType) for column in table.schema])[position]
+    names_by_type = defaultdict(list)
+    for column in table.schema:
+        names_by_type[column.dataType].append(column.name)
+    profiles = (_profile_alike(table, names, data_type) for data_type, names in names_by_type.items())
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def _profile_alike(table: DataFrame, names: list[str], data_type: DataType) -> DataFrame:
+    """Profile columns of one type, whose values can stand in a single column without a cast."""
+    cells = table.unpivot([], [quoted(name) for name in names], "column_name", "value")
+    values = cells.groupBy("column_name", "value").count()
+    # The columns of an empty table have no values, and are listed all the same.
+    listed = table.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("count"))
+
+    rows = F.col("count")
+    blanks = longest = F.lit(None)
+    if isinstance(data_type, StringType):
+        blanks, longest = F.sum(F.when(is_blank("value"), rows).otherwise(0)), F.max(F.length("value"))
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
-        .groupBy(position)
+        values.unionByName(listed, allowMissingColumns=True)
+        .groupBy("column_name")
         .agg(
-            F.lit(table.columns)[position].alias("column_name"),
             F.sum(rows).alias("row_count"),
-            F.sum(F.when(F.isnull("value"), rows).otherwise(0)).alias("null_count"),
+            F.sum(F.when(F.isnull("value"), rows)).alias("null_count"),
             F.count("value").alias("distinct_count"),
-            F.when(is_text, F.sum(F.when(is_blank("value"), rows).otherwise(0))).alias("blank_count"),
-            F.when(is_text, F.max(F.length("value")).cast("long")).alias("max_length"),
+            blanks.cast("long").alias("blank_count"),
+            longest.cast("long").alias("max_length"),
         )
-        .drop("position")
     )

@@ -29,7 +29,10 @@ def changed_accounts(log: DataFrame) -> DataFrame:
     days = (
         log.where(kind_is(INSERT, UPDATE) & filled(ACCOUNTS.key, ARRIVED_AT))
         .groupBy(_log_day())
-        .agg(F.count("*").alias("changes"), F.hll_sketch_agg(F.xxhash64(ACCOUNTS.key), _DISTINCT_SKETCH_BITS).alias("ids"))
+        .agg(
+            F.count("*").alias("changes"),
+            F.hll_sketch_agg(F.xxhash64(ACCOUNTS.key), _DISTINCT_SKETCH_BITS).alias("ids"),
+        )
     )
     same_day = F.col("days_later") == 0
     return (
@@ -54,9 +57,15 @@ def arrival_lag(log: DataFrame) -> DataFrame:
         log.where(filled(ARRIVED_AT, CHANGED_AT))
         .select(_log_day(), lag.alias("lag"))
         .groupBy(LOG_DAY)
-        .agg(F.count("*").alias("change_count"), F.max("lag").alias("max_lag"), F.kll_sketch_agg_bigint("lag", _LAG_SKETCH_SIZE).alias("lags"))
+        .agg(
+            F.count("*").alias("change_count"),
+            F.max("lag").alias("max_lag"),
+            F.kll_sketch_agg_bigint("lag", _LAG_SKETCH_SIZE).alias("lags"),
+        )
     )
-    percentiles = [F.kll_sketch_get_quantile_bigint("lags", F.lit(share)).alias(name) for name, share in _LAG_QUANTILES.items()]
+    percentiles = [
+        F.kll_sketch_get_quantile_bigint("lags", F.lit(share)).alias(name) for name, share in _LAG_QUANTILES.items()
+    ]
     return days.select(LOG_DAY, "change_count", *percentiles, "max_lag")
 
 
@@ -82,7 +91,11 @@ def balanced_windows(log: DataFrame, windows: int = 16) -> DataFrame:
     span = (
         log.where(filled(ARRIVED_AT))
         .select(epoch_second(ARRIVED_AT).alias("second"))
-        .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.percentile_approx("second", shares, _SECOND_ACCURACY).alias("cuts"))
+        .agg(
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+            F.percentile_approx("second", shares, _SECOND_ACCURACY).alias("cuts"),
+        )
     )
     ends = F.array_append(F.sort_array(F.slice("cuts", 1, windows - 1)), F.col("last"))
     place = F.col("place")

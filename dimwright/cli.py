@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimwright.analytics import changes, identity, orders, ranks
 from dimwright.audits import integrity, loads, profile, sizing
 from dimwright.models import lapse, rank, suspicion, volume
-from dimwright.operators import temporal
+from dimwright.operators import current, temporal
 from dimwright.plans import daily, dimension, history, maintenance, publishing, staging
 from dimwright.session import build_session
 from dimwright.sources.scratch import scratch_scope
@@ -23,14 +23,19 @@ from dimwright.specs import DimensionSpec, dimension_spec
 from dimwright.streaming import jobs as streams
 from dimwright.streaming.monitoring import read_edit_sessions
 
-COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
+Command = Callable[..., DataFrame | None]
+
+# Jobs store their results themselves. Reports return a DataFrame, which is shown or stored with --output.
+COMMANDS: dict[str, Command] = {
     "historic-load": staging.historic_load,
     "dimension-incremental": dimension.incremental_load,
     "daily-load": daily.daily_load,
     "load-days": daily.load_days,
     "catch-up": dimension.catch_up,
     "initial-load": dimension.initial_load,
+    "sync-with-export": dimension.sync_with_export,
     "adopt": dimension.adopt,
+    "name-dimension": dimension.name_dimension,
     "backfill": staging.backfill,
     "stage-all-days": staging.stage_all_days,
     "consolidate": staging.consolidate,
@@ -44,6 +49,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "remove-replays": maintenance.remove_replays,
     "archive": maintenance.archive,
     "erase-deleted": maintenance.erase_deleted,
+    "unused-folders": maintenance.print_unused_folders,
     "publish-current": publishing.publish_current,
     "publish-version-keys": publishing.publish_version_keys,
     "merge-log": publishing.merge_log,
@@ -58,6 +64,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "stream-hourly-counts": streams.stream_hourly_counts,
     "stream-edit-sessions": streams.stream_edit_sessions,
     "stream-enriched-orders": streams.stream_enriched_orders,
+    "index-ranges": loads.index_ranges,
     "dry-run": loads.dry_run,
     "reconcile-log": loads.reconcile_log_with_stage,
     "reconcile-dimension": loads.reconcile_stage_with_dimension,
@@ -70,14 +77,17 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "hot-accounts": sizing.hot_accounts,
     "balanced-windows": sizing.balanced_windows,
     "as-of": temporal.as_of,
+    "changes-between": current.changes_between,
     "with-archive": maintenance.read_with_archive,
     "edit-sessions": read_edit_sessions,
     "column-changes": changes.column_changes,
+    "previous-and-latest": changes.with_previous_and_latest,
     "points-movement": changes.points_movement,
     "rank-periods": ranks.rank_periods,
     "rank-migration": ranks.rank_migration,
     "rank-population": ranks.rank_population,
     "revenue-by-rank": orders.revenue_by_rank,
+    "link-outcomes": orders.link_outcomes,
     "family-heads": identity.family_heads,
     "duplicate-groups": identity.duplicate_groups,
     "number-conflicts": identity.virtual_number_conflicts,
@@ -90,7 +100,9 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
 _SHORT_FLAGS = {"ts_from": "--from", "ts_to": "--to"}
 _COMMON_HELP = {
     "checkpoint": "The folder from which a restarted stream carries on.",
-    "every": "Keep running, with a batch every so long, such as '5 minutes'; by default stop when the input is used up.",
+    "dst_folder": "The folder of the table to keep up to date.",
+    "every": "Keep running, with a batch every so long, such as '5 minutes'; by default stop at the end of the input.",
+    "log_table": "The change log.",
     "max_files": "Read at most this many files per batch.",
 }
 
@@ -117,23 +129,36 @@ def _value_options(annotation: Any) -> dict[str, Any]:
     return {"metavar": "TABLE"} if annotation is DataFrame else {"type": annotation}
 
 
-def _add_command(commands: Any, name: str, function: Callable[..., DataFrame | None]) -> None:
-    description, _, documented = inspect.getdoc(function).partition("\nArgs:\n")
-    helps = {**_COMMON_HELP, **dict(re.findall(r"^ {4}(\w+): (.*(?:\n {8}.*)*)", documented, re.MULTILINE))}
+def _documentation(function: Command) -> tuple[str, dict[str, str]]:
+    """A function's description, and what the 'Args:' part of its docstring says of each parameter."""
+    description, _, arguments = inspect.getdoc(function).partition("\nArgs:\n")
+    return description, {**_COMMON_HELP, **dict(re.findall(r"^ {4}(\w+): (.*(?:\n {8}.*)*)", arguments, re.MULTILINE))}
+
+
+def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter, help_text: str | None) -> None:
+    """The name of a dimension is a positional argument; every other parameter is an option."""
+    if parameter.annotation is DimensionSpec or (parameter.name, parameter.annotation) == ("dimension", str):
+        parser.add_argument(
+            parameter.name, type=_registered_name, metavar="dimension", help="A registered dimension, such as accounts."
+        )
+    else:
+        parser.add_argument(
+            _SHORT_FLAGS.get(parameter.name, "--" + parameter.name.replace("_", "-")),
+            dest=parameter.name,
+            required=parameter.default is parameter.empty,
+            default=argparse.SUPPRESS,
+            help=help_text,
+            **_value_options(parameter.annotation),
+        )
+
+
+def _add_command(commands: Any, name: str, function: Command) -> None:
+    description, helps = _documentation(function)
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description, allow_abbrev=False)
     signature = inspect.signature(function)
     for parameter in signature.parameters.values():
-        if parameter.annotation is DimensionSpec or (parameter.name, parameter.annotation) == ("dimension", str):
-            parser.add_argument(parameter.name, type=_registered_name, metavar="dimension", help="A registered dimension, such as accounts.")
-        elif parameter.annotation is not SparkSession:
-            parser.add_argument(
-                _SHORT_FLAGS.get(parameter.name, "--" + parameter.name.replace("_", "-")),
-                dest=parameter.name,
-                required=parameter.default is parameter.empty,
-                default=argparse.SUPPRESS,
-                help=helps.get(parameter.name),
-                **_value_options(parameter.annotation),
-            )
+        if parameter.annotation is not SparkSession:
+            _add_parameter(parser, parameter, helps.get(parameter.name))
     if signature.return_annotation is DataFrame:
         parser.add_argument("--output", metavar="TABLE", help="Store the result instead of showing its first rows.")
 

@@ -4,7 +4,7 @@ Every order is ascending, with nulls first, false before true and text by code p
 in all remaining columns, so only exact copies tie and no result depends on how the input was split.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +61,14 @@ def is_true(condition: Column | str) -> Column:
     return F.equal_null(condition, F.lit(True))
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """True where any of the conditions is. They form a balanced tree, since a long chain overflows the stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
+
+
 def is_blank(text: Column | str) -> Column:
     """True for text that is empty or only spaces; null for null."""
     return F.trim(text) == ""
@@ -80,6 +88,16 @@ def kind_counts() -> list[Column]:
     ]
 
 
+def set_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
+    """Give columns new values in the rows for which a condition holds, as SQL's UPDATE does."""
+    return rows.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
+
+
+def clustered_by(rows: DataFrame, partition: Column) -> DataFrame:
+    """Bring the rows of each partition together, so that a write makes few files. Large ones are still split."""
+    return rows.withColumn("_partition", partition).hint("rebalance", "_partition").drop("_partition")
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """One row per key: the ``order`` columns of its greatest row, and any further aggregates of the group.
 

@@ -4,7 +4,7 @@
 which shifts results and loses the hour skipped by daylight saving. Nothing here depends on that zone.
 """
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def day_bounds(day: date) -> tuple[int, int]:
     return first, first + SECONDS_PER_DAY - 1
 
 
+def midnight_after(day: date) -> datetime:
+    """The midnight that ends a day, which is when that day's changes take effect."""
+    return datetime(day.year, day.month, day.day) + timedelta(days=1)
+
+
 def instant(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.expr(f"TIMESTAMP_NTZ '{as_utc(moment).isoformat(sep=' ')}'")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimwright.functions.rows import filled, greatest_per_key
 from dimwright.functions.times import days_between, instant
-from dimwright.operators.skew import rereadable
+from dimwright.operators.skew import pin_if_large
 from dimwright.sources.scratch import pin_measured, scratch_scope
 from dimwright.specs import ACCOUNTS, CHANGED_AT, EFFECTIVE
 
@@ -50,26 +50,31 @@ def lapse_examples(orders: DataFrame, accounts: DataFrame, cutoff: datetime) ->
     """
     limit = instant(cutoff)
     known = accounts.where(F.col(EFFECTIVE) < limit).withColumnRenamed(ACCOUNTS.key, "account_id")
-    history = greatest_per_key(
-        known, ["account_id"], [EFFECTIVE, CHANGED_AT, "points"], recent_versions=F.count_if(F.col(EFFECTIVE) >= instant(cutoff - LAPSE_AFTER))
-    )
+    recent_versions = F.count_if(F.col(EFFECTIVE) >= instant(cutoff - LAPSE_AFTER))
+    history = greatest_per_key(known, ["account_id"], [EFFECTIVE, CHANGED_AT, "points"], versions=recent_versions)
     history_inputs = F.array(
-        F.isnull(EFFECTIVE).cast("double"), _damped("recent_versions"), _damped(days_between(EFFECTIVE, limit)), _damped("points")
+        F.isnull(EFFECTIVE).cast("double"),
+        _damped("versions"),
+        _damped(days_between(EFFECTIVE, limit)),
+        _damped("points"),
     )
+    inputs = F.concat("order_inputs", history_inputs)
     joined = _order_inputs(orders, cutoff).join(history, "account_id", "left")
-    return joined.select("account_id", "prior_orders", "lapsed", F.concat("order_inputs", history_inputs).alias("inputs"))
+    return joined.select("account_id", "prior_orders", "lapsed", inputs.alias("inputs"))
 
 
 @scratch_scope()
 def _learn_score(examples: DataFrame) -> Column:
     """Fit a logistic regression, and return it as an expression over ``inputs``."""
-    examples, counts = pin_measured(examples.select("inputs", "lapsed"), accounts=F.count("*"), lapsed=F.count_if("lapsed"))
+    examples, counts = pin_measured(examples, accounts=F.count("*"), lapsed=F.count_if("lapsed"))
     if counts["lapsed"] in (0, counts["accounts"]):
         return F.lit((counts["lapsed"] + 1) / (counts["accounts"] + 2))
-    training = examples.select(array_to_vector(F.col("inputs")).alias("features"), F.col("lapsed").cast("double").alias("label"))
+    training = examples.select(
+        array_to_vector(F.col("inputs")).alias("features"), F.col("lapsed").cast("double").alias("label")
+    )
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
-    log_odds = sum(F.col("inputs")[place] * float(weight) for place, weight in enumerate(model.coefficients)) + model.intercept
-    return 1 / (1 + F.exp(-log_odds))
+    weighted = sum(F.col("inputs")[place] * float(weight) for place, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-(weighted + model.intercept)))
 
 
 def lapse_scores(orders: DataFrame, accounts: DataFrame, learn_at: datetime, score_at: datetime) -> DataFrame:
@@ -81,6 +86,6 @@ def lapse_scores(orders: DataFrame, accounts: DataFrame, learn_at: datetime, sco
     if learn_at + LAPSE_AFTER > score_at:
         raise ValueError("the outcomes to learn from must be known by the time of scoring")
     usable = orders.where(filled("account_id", "ordered_at")).select("order_id", "account_id", "ordered_at", "status")
-    distinct = rereadable(usable.distinct())
-    score = _learn_score(lapse_examples(distinct, accounts, learn_at))
+    distinct = pin_if_large(usable.distinct())
+    score = _learn_score(lapse_examples(distinct, accounts, learn_at).select("inputs", "lapsed"))
     return lapse_examples(distinct, accounts, score_at).withColumn("lapse_score", score).drop("inputs")

@@ -28,11 +28,14 @@ _TREE_DEPTH = 6
 
 def _magnitude(amount: Column) -> Column:
     """An amount on a signed, stepped logarithmic scale, with null far below all values."""
-    return F.coalesce(F.signum(amount) * F.floor(F.log2(F.abs(amount.cast("double")) + 1) * _STEPS_PER_DOUBLING), F.lit(_MISSING))
+    steps = F.floor(F.log2(F.abs(amount.cast("double")) + 1) * _STEPS_PER_DOUBLING)
+    return F.coalesce(F.signum(amount) * steps, F.lit(_MISSING))
 
 
 def _inputs() -> Column:
-    indicators = [F.expr(f"CAST(upper({name}) <=> '{value}' AS DOUBLE)") for name, values in _CATEGORIES.items() for value in values]
+    indicators = [
+        F.upper(name).eqNullSafe(value).cast("double") for name, values in _CATEGORIES.items() for value in values
+    ]
     return F.array(_magnitude(F.col("points")), _magnitude(days_between("created_on", CHANGED_AT)), *indicators)
 
 
@@ -61,12 +64,14 @@ class RankModel:
             (F.array_position(F.lit(ranks), F.col("rank")) - 1).alias("label"),
             "count",
         )
-        return cls(DecisionTreeClassifier(weightCol="count", maxDepth=_TREE_DEPTH, maxBins=128, seed=0).fit(examples), ranks)
+        learner = DecisionTreeClassifier(weightCol="count", maxDepth=_TREE_DEPTH, maxBins=128, seed=0)
+        return cls(learner.fit(examples), ranks)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rank``, which is never null."""
         scored = self.tree.transform(rows.withColumn("features", array_to_vector(_inputs())))
-        return scored.select(*rows.columns, F.lit(list(self.ranks))[F.col("prediction").cast("int")].alias("predicted_rank"))
+        rank = F.lit(list(self.ranks))[F.col("prediction").cast("int")]
+        return scored.select(*rows.columns, rank.alias("predicted_rank"))
 
 
 def fill_ranks(stage: DataFrame, accounts: DataFrame, learn_before: datetime) -> DataFrame:

@@ -32,7 +32,8 @@ def _replaced(name: str) -> Column:
 def _signals() -> dict[str, Column]:
     balance = F.col("_before.points").cast("double")
     drained = is_true(balance - F.col("points") >= F.greatest(balance * DRAINED_SHARE, F.lit(DRAINED_POINTS)))
-    contact_is_new = _replaced("email") | _replaced("phone") | is_true(F.col(CHANGED_AT) <= F.col("_contact_changed") + TAKEOVER_WINDOW)
+    changed_lately = is_true(F.col(CHANGED_AT) <= F.col("_contact_changed") + TAKEOVER_WINDOW)
+    contact_is_new = _replaced("email") | _replaced("phone") | changed_lately
     return {
         "new_email": _replaced("email"),
         "new_phone": _replaced("phone"),
@@ -71,5 +72,5 @@ def score_changes(log: DataFrame) -> DataFrame:
 
     weights = {name: math.log2((counts["changes"] + 2) / (counts[name] + 1)) for name in signals}
     score = sum(F.when(F.col(name), weight).otherwise(0.0) for name, weight in weights.items())
-    reasons = F.concat_ws(",", *(F.when(F.col(name), name) for name in signals))
-    return flagged.select("id", CHANGED_AT, ARRIVED_AT, KIND, score.alias("score"), F.nullif(reasons, F.lit("")).alias("signals"))
+    reasons = F.nullif(F.concat_ws(",", *(F.when(F.col(name), name) for name in signals)), F.lit(""))
+    return flagged.select("id", CHANGED_AT, ARRIVED_AT, KIND, score.alias("score"), reasons.alias("signals"))

@@ -25,7 +25,8 @@ def forecast_week(log: DataFrame, week_start: datetime, training_weeks: int = 3)
         F.floor(seconds_between(start, arrived) / 3600).cast("long").alias("hour"), F.lit(1).alias("rows")
     )
     every_hour = log.sparkSession.range(-training_weeks * _HOURS_PER_WEEK, _HOURS_PER_WEEK, numPartitions=1)
-    hours = arrivals.union(every_hour.withColumn("rows", F.lit(0))).groupBy("hour").agg(F.sum("rows").alias("actual_rows"))
+    padded = arrivals.union(every_hour.withColumn("rows", F.lit(0)))
+    hours = padded.groupBy("hour").agg(F.sum("rows").alias("actual_rows"))
 
     hour = F.col("hour")
     day = F.floor(hour / _HOURS_PER_DAY)

@@ -1,19 +1,26 @@
 """Tables with one row per entity, and how they relate to logs and dimensions."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.functions.rows import filled, greatest_per_key, is_true, kind_is, source_order
+from dimwright.functions.rows import filled, greatest_per_key, is_true, kind_is, source_order, unique
+from dimwright.operators.temporal import valid_at
 from dimwright.specs import CHANGED_AT, DELETE, EFFECTIVE, INSERT, IS_CURRENT, KIND, UPDATE, DimensionSpec
 
 CURRENT_ROWS = "current_rows"
 
 
+def _newest_last(spec: DimensionSpec) -> list[str]:
+    """The order that decides which of several versions stands for their key."""
+    return unique(name for name in (EFFECTIVE, CHANGED_AT, *spec.columns) if name in spec.schema.names)
+
+
 def current_versions(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Each key's newest current row, and how many current rows it has; repeated INSERTs leave more than one."""
-    order = [name for name in (EFFECTIVE, CHANGED_AT, *spec.columns) if name in dimension.columns]
     current = dimension.where(F.col(IS_CURRENT) & filled(spec.key))
-    newest = greatest_per_key(current, [spec.key], order, **{CURRENT_ROWS: F.count("*")})
+    newest = greatest_per_key(current, [spec.key], _newest_last(spec), **{CURRENT_ROWS: F.count("*")})
     return newest.select(*spec.columns, EFFECTIVE, CURRENT_ROWS)
 
 
@@ -42,3 +49,23 @@ def changes_from_snapshot(snapshot: DataFrame, dimension: DataFrame, spec: Dimen
         .when((F.col(CURRENT_ROWS) > 1) | (F.col("_stored") != values), UPDATE)
     )
     return both.select(*spec.columns, kind.alias(KIND)).where(filled(KIND))
+
+
+def changes_between(dimension: DataFrame, spec: DimensionSpec, earlier: datetime, later: datetime) -> DataFrame:
+    """The net changes from one instant to another, at most one per key, for keeping a copy of current rows in step.
+
+    A DELETE carries the values that the key had at the earlier instant, the other kinds those at the later one.
+    """
+
+    def version_at(moment: datetime) -> Column:
+        return F.max(F.when(valid_at(moment), F.struct(*_newest_last(spec)))).dropFields(EFFECTIVE)
+
+    both = (
+        dimension.where(filled(spec.key) & (valid_at(earlier) | valid_at(later)))
+        .groupBy(spec.key)
+        .agg(version_at(earlier).alias("_old"), version_at(later).alias("_new"))
+    )
+    old, new = F.col("_old"), F.col("_new")
+    kind = F.when(new.isNull(), DELETE).when(old.isNull(), INSERT).when(old != new, UPDATE)
+    values = [F.coalesce(new, old)[name].alias(name) for name in spec.columns]
+    return both.select(*values, kind.alias(KIND)).where(filled(KIND))

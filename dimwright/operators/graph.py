@@ -2,7 +2,7 @@
 
 Both algorithms need a number of passes that is about the logarithm of the longest chain. Each pass is pinned, so
 a lost executor costs one pass at most, and all joins go through ``lookup``, so a node that most others point to
-does not overload a task.
+does not overload a task. The first pass reads the input several times, so give them stored rows.
 """
 
 from functools import reduce
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimwright.functions.rows import filled, is_true
-from dimwright.operators.skew import lookup, rereadable
-from dimwright.sources.scratch import pin, pin_measured
+from dimwright.operators.skew import lookup, pin_if_large
+from dimwright.sources.scratch import pin_measured
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -24,8 +24,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     that is still unfinished but has a root contains a node that the next pass finishes, so once a pass finishes
     none, only circles are left.
     """
-    pending = pin(links.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")))
-    pending = pending.withColumn("finished", F.lit(False))
+    pending = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS finished")
     finished: list[DataFrame] = []
     while True:
         known = reduce(DataFrame.unionByName, finished, pending)
@@ -51,29 +50,30 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), until neither moves an edge. The number of edges never grows.
     """
-    edges = rereadable(
-        edges.where(F.col("node") != F.col("other")).select(
-            F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
-        )
+    edges = edges.where(F.col("node") != F.col("other")).select(
+        F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
     while True:
-        edges, measured = pin_measured(_small_star(rereadable(_large_star(edges))), moved=F.count_if("moved"))
+        edges, measured = pin_measured(_small_star(pin_if_large(_large_star(edges))), moved=F.count_if("moved"))
         if not measured["moved"]:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("smallest"))
 
 
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return pin_if_large(edges.groupBy("high").agg(F.min("low").alias("lowest")))
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that end's smallest neighbour."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return lookup(edges, lowest, "low").select("high", F.coalesce("lowest", "low").alias("low"), filled("lowest").alias("moved"))
+    onward = lookup(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), "low")
+    return onward.select("high", F.coalesce("lowest", "low").alias("low"), filled("lowest").alias("moved"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its smaller neighbours, to the smallest of them."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     stays = F.col("low") == F.col("lowest")
     return (
-        lookup(edges, lowest, "high")
+        lookup(edges, _lowest_neighbours(edges), "high")
         .select(
             F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("lowest").alias("low"),

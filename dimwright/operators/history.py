@@ -1,19 +1,12 @@
 """History in change time: versions ordered by when the source made them, however late they reached the log."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.functions.rows import filled, is_true, kind_is
-from dimwright.functions.times import day_stamp
-from dimwright.operators.scd2 import end_versions, open_versions
+from dimwright.functions.rows import filled, kind_is
+from dimwright.operators.scd2 import close_versions, open_versions
 from dimwright.operators.sequences import Sequences, following, previous
-from dimwright.operators.skew import lookup
-from dimwright.sources.dimension import DimensionTable
-from dimwright.sources.scratch import pin_measured
-from dimwright.sources.versioned import Notes
-from dimwright.specs import ARRIVED_AT, CHANGED_AT, EFFECTIVE, EXPIRATION, INSERT, IS_CURRENT, UPDATE, DimensionSpec
+from dimwright.specs import ARRIVED_AT, CHANGED_AT, EFFECTIVE, EXPIRATION, INSERT, UPDATE, DimensionSpec
 
 OLD_EXPIRATION = "old_expiration"
 BACKDATED = "backdated"
@@ -25,12 +18,6 @@ def candidate_versions(log: DataFrame, spec: DimensionSpec) -> DataFrame:
     return open_versions(usable, spec, F.col(CHANGED_AT), ARRIVED_AT)
 
 
-def _last_of_each_instant(scanned: Sequences) -> DataFrame:
-    """Keep the last row of each key and effective time, valid until the key's next such time."""
-    next_start = F.col("_next_start")
-    return end_versions(scanned.rows().where(~next_start.eqNullSafe(F.col(EFFECTIVE))), next_start)
-
-
 def build_history(log: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One version per key and change time, without gaps or overlaps. Of several, the last to arrive counts."""
     ordered = Sequences.of(candidate_versions(log, spec), [spec.key], [EFFECTIVE, ARRIVED_AT, *spec.columns])
@@ -40,7 +27,8 @@ def build_history(log: DataFrame, spec: DimensionSpec) -> DataFrame:
 def merge_history(stored: DataFrame, candidates: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Fit newly arrived versions between stored ones. A new arrival supersedes a stored version of the same time.
 
-    Adds ``old_expiration``, which is null for a version that is new, and ``backdated``, which is true for a new
+    ``stored`` may lack any rows that had expired before their key's earliest new version. The result has two more
+    columns: ``old_expiration``, which is null for a version that is new, and ``backdated``, which is true for a new
     version that starts before a stored one.
     """
     rows = stored.withColumn("_is_new", F.lit(False)).unionByName(
@@ -63,29 +51,7 @@ def corrections(merged: DataFrame, spec: DimensionSpec) -> DataFrame:
     return changed.select(spec.key, EFFECTIVE, EXPIRATION, OLD_EXPIRATION, BACKDATED)
 
 
-def revise_history(
-    dimension: DimensionTable, versions: DataFrame, merge: Callable[[DataFrame], DataFrame], notes: Notes | None = None
-) -> None:
-    """Let new versions, which may lie in the past, revise a stored history in one commit.
-
-    A stored row can change only if it was still valid at its key's earliest new version. ``merge`` is given just
-    those rows and returns what replaces them. Only the sections that hold such rows are rewritten.
-    """
-    key = dimension.spec.key
-    if not dimension.table.exists:
-        dimension.write(merge(dimension.read()), replace=None, notes=notes)
-        return
-    earliest, measured = pin_measured(
-        versions.where(filled(key)).groupBy(key).agg(F.min(EFFECTIVE).alias("_earliest")), day=day_stamp(F.min("_earliest"))
-    )
-    affected = filled("_earliest") & is_true(F.col(IS_CURRENT) | (F.col(EXPIRATION) >= F.col("_earliest")))
-
-    # Sections are named after their day; the names of the others sort after every day.
-    recent = [section for section in dimension.table.sections() if measured["day"] and section >= measured["day"]]
-    holding = lookup(dimension.read(recent), earliest, key).where(affected).select(dimension.section).distinct()
-    sections = [row[0] for row in holding.collect()]
-
-    stored = dimension.read(sections)
-    marked = lookup(stored, earliest, key)
-    revised = merge(marked.where(affected).select(*stored.columns))
-    dimension.write(revised.unionByName(marked.where(~affected).select(*stored.columns)), replace=sections, notes=notes)
+def _last_of_each_instant(scanned: Sequences) -> DataFrame:
+    """Keep the last row of each key and effective time, valid until the key's next such time."""
+    next_start = F.col("_next_start")
+    return close_versions(scanned.rows().where(~next_start.eqNullSafe(F.col(EFFECTIVE))), next_start)

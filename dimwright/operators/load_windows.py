@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dimwright.functions.rows import filled, greatest_per_key
 from dimwright.functions.times import SECONDS_PER_DAY, epoch_second
 from dimwright.operators.sequences import sorted_ids
-from dimwright.operators.skew import broadcast_if_small
+from dimwright.operators.skew import fits_broadcast
 from dimwright.operators.slices import time_slice
 from dimwright.sources.scratch import pin_measured
 from dimwright.specs import ARRIVED_AT, PARTITION, ROW_ID
@@ -30,8 +30,9 @@ class Arrivals:
     @classmethod
     def of(cls, log: DataFrame) -> Self:
         """Count a log, reading only its time column."""
-        seconds = log.where(filled(ARRIVED_AT)).groupBy(epoch_second(ARRIVED_AT).alias("second"))
-        counts, span = pin_measured(seconds.agg(F.count("*").alias("log_rows")), first=F.min("second"), last=F.max("second"))
+        seconds = log.where(filled(ARRIVED_AT)).select(epoch_second(ARRIVED_AT).alias("second"))
+        counts = seconds.groupBy("second").agg(F.count("*").alias("log_rows"))
+        counts, span = pin_measured(counts, first=F.min("second"), last=F.max("second"))
         return cls(counts, span["first"] or 0, span["last"] or 0)
 
     def with_runs(self, runs: DataFrame, how: str) -> DataFrame:
@@ -40,13 +41,13 @@ class Arrivals:
 
 
 def _join_runs(rows: DataFrame, runs: DataFrame, first: int, last: int, how: str) -> DataFrame:
-    """Join on the rows' ``second``. Runs are cut to the span from ``first`` to ``last`` before their days are listed."""
+    """Join on the rows' ``second``. Only the days from second ``first`` to second ``last`` are listed."""
     start, end = F.greatest("ts_from", F.lit(first)), F.least("ts_to", F.lit(last))
     days = F.sequence(F.floor(start / SECONDS_PER_DAY), F.floor(end / SECONDS_PER_DAY))
     by_day = runs.where(start <= end).withColumn("run_day", F.explode(days))
     second = F.col("second")
     covers = (F.floor(second / SECONDS_PER_DAY) == F.col("run_day")) & second.between(F.col("ts_from"), F.col("ts_to"))
-    return rows.join(broadcast_if_small(by_day), covers, how).drop("run_day")
+    return rows.join(F.broadcast(by_day) if fits_broadcast(by_day) else by_day, covers, how).drop("run_day")
 
 
 def backfill_rows(log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -55,14 +56,15 @@ def backfill_rows(log: DataFrame, runs: DataFrame) -> DataFrame:
     A run replaces its partition unless it selects nothing, so only the last non-empty run of each partition
     matters. Those are found from the arrival counts, and then staged together instead of one scan per run.
     """
-    non_empty = Arrivals.of(log).with_runs(runs, "inner")
-    deciding, span = pin_measured(
-        greatest_per_key(non_empty, [PARTITION], ["run_id", "ts_from", "ts_to"], first=F.min("second"), last=F.max("second"))
-        .withColumns({"ts_from": F.greatest("ts_from", "first"), "ts_to": F.least("ts_to", "last")})
-        .select(PARTITION, "ts_from", "ts_to"),
-        first=F.min("ts_from"),
-        last=F.max("ts_to"),
+    # A run's bounds shrink to the first and last second that it selects, which keeps the scan of the log narrow.
+    non_empty = (
+        Arrivals.of(log)
+        .with_runs(runs, "inner")
+        .groupBy(PARTITION, "run_id")
+        .agg(F.min("second").alias("ts_from"), F.max("second").alias("ts_to"))
     )
+    deciding = greatest_per_key(non_empty, [PARTITION], ["run_id", "ts_from", "ts_to"])
+    deciding, span = pin_measured(deciding, first=F.min("ts_from"), last=F.max("ts_to"))
     first, last = span["first"] or 0, span["last"] or 0
     in_span = time_slice(log, ARRIVED_AT, first, last).withColumn("second", epoch_second(ARRIVED_AT))
     staged = _join_runs(in_span, deciding, first, last, "inner").select(*log.columns, PARTITION)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.functions.rows import filled, is_true, kind_is, version_order
+from dimwright.functions.rows import filled, is_true, kind_is, set_where, version_order
 from dimwright.functions.times import instant
 from dimwright.operators.sequences import Sequences, following, number_rows, previous, rows_before
 from dimwright.operators.skew import lookup
@@ -27,15 +27,12 @@ VERSION_KEY = "version_key"
 VERSION_NO = "version_no"
 
 
-def _set_where(rows: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:
-    return rows.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
-
-
 def roll_back(dimension: DataFrame, before: datetime) -> DataFrame:
     """The dimension as it was just before a time: later versions are gone, and what they closed is open again."""
     limit, open_end = instant(before), instant(OPEN_END)
     closed_since = (F.col(EXPIRATION) >= limit) & (F.col(EXPIRATION) < open_end)
-    return _set_where(dimension.where(F.col(EFFECTIVE) < limit), closed_since, {EXPIRATION: open_end, IS_CURRENT: F.lit(True)})
+    older = dimension.where(F.col(EFFECTIVE) < limit)
+    return set_where(older, closed_since, {EXPIRATION: open_end, IS_CURRENT: F.lit(True)})
 
 
 def repair_intervals(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -43,7 +40,7 @@ def repair_intervals(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     rows = Sequences.of(dimension, [spec.key], version_order(spec)).scan(_next_start=following(EFFECTIVE)).rows()
     next_start = F.col("_next_start")
     mended = {EXPIRATION: F.coalesce(next_start, instant(OPEN_END)), IS_CURRENT: next_start.isNull()}
-    return _set_where(rows, filled(spec.key), mended).drop("_next_start")
+    return set_where(rows, filled(spec.key), mended).drop("_next_start")
 
 
 def remove_replays(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -74,7 +71,8 @@ def with_version_keys(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Add ``version_key``, which counts all versions in time order, and ``version_no``, which counts each key's."""
     keyed = number_rows(dimension, [], version_order(spec), VERSION_KEY)
     numbered = number_rows(keyed, [spec.key], [VERSION_KEY], VERSION_NO)
-    return numbered.select(VERSION_KEY, F.when(filled(spec.key), F.col(VERSION_NO)).alias(VERSION_NO), *spec.schema.names)
+    version_no = F.when(filled(spec.key), F.col(VERSION_NO))
+    return numbered.select(VERSION_KEY, version_no.alias(VERSION_NO), *spec.schema.names)
 
 
 def closed_before(cutoff: datetime) -> Column:
@@ -99,5 +97,5 @@ def erase(rows: DataFrame, keys: DataFrame, spec: DimensionSpec) -> DataFrame:
     marked = lookup(rows, keys.withColumn("_listed", F.lit(True)), spec.key)
     listed = is_true("_listed")
     erased = listed | is_true(ERASED) if ERASED in rows.columns else listed
-    blanked = _set_where(marked, listed, dict.fromkeys(spec.personal, F.lit(None)))
+    blanked = set_where(marked, listed, dict.fromkeys(spec.personal, F.lit(None)))
     return blanked.select(*rows.drop(ERASED).columns, erased.alias(ERASED))

@@ -6,22 +6,24 @@ The result is that of applying the changes one after another:
 * an INSERT only adds a version, so a key may end up with several current rows;
 * a change with a null key closes nothing, and other kinds of change do nothing.
 
-Put another way, a row is closed by the first UPDATE that follows it. So the current rows and the changes are lined
-up per key, stored rows first, and one scan finds that UPDATE for all of them: a single shuffle, and no join.
+Put another way, a row is closed by the first UPDATE of its key that follows it. :func:`apply_changes` finds that
+UPDATE with a window. If the whole batch has one load time, it only matters whether there is one, and
+:func:`apply_load` gets by with an aggregate.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimwright.functions.casts import with_types
-from dimwright.functions.rows import filled, is_true, kind_is
+from dimwright.functions.rows import filled, is_true, kind_is, set_where
 from dimwright.functions.times import instant
 from dimwright.operators.sequences import Sequences, following
-from dimwright.operators.skew import broadcast_if_small, hot_key_condition, is_small
-from dimwright.sources.scratch import pin
-from dimwright.specs import DELETE, EFFECTIVE, EXPIRATION, INSERT, IS_CURRENT, KIND, OPEN_END, UPDATE, DimensionSpec
+from dimwright.operators.skew import fits_broadcast, is_small, lookup
+from dimwright.sources.scratch import pin, pin_measured
+from dimwright.specs import EFFECTIVE, EXPIRATION, INSERT, IS_CURRENT, KIND, OPEN_END, UPDATE, DimensionSpec
 
 SEQUENCE = "_sequence"
 
@@ -38,77 +40,95 @@ def open_versions(rows: DataFrame, spec: DimensionSpec, effective: Column, *extr
 
 
 def close_versions(rows: DataFrame, at: Column) -> DataFrame:
-    """Close each row at the time ``at``; where that is null, the row stays as it is."""
-    return rows.withColumns(
-        {EXPIRATION: F.coalesce(at, EXPIRATION), IS_CURRENT: F.when(at.isNull(), F.col(IS_CURRENT)).otherwise(False)}
-    )
-
+    """Close each row at the time ``at``, unless that is null. A row that is closed already is only ever shortened."""
+    closes = at.isNotNull() & (F.col(IS_CURRENT) | (at < F.col(EXPIRATION)))
+    return set_where(rows, closes, {EXPIRATION: at, IS_CURRENT: F.lit(False)})
 
-def end_versions(rows: DataFrame, at: Column) -> DataFrame:
-    """Let each row end at the time ``at``; where that is null, the row becomes current."""
-    return rows.withColumns({EXPIRATION: F.coalesce(at, instant(OPEN_END)), IS_CURRENT: at.isNull()})
 
-
-def as_changes(rows: DataFrame, spec: DimensionSpec, *, kind_col: str, sequence: Column, effective: Column) -> DataFrame:
+def as_changes(
+    rows: DataFrame, spec: DimensionSpec, *, kind_col: str, sequence: Column, effective: Column
+) -> DataFrame:
     """Bring rows into the form that loads take: the version each would add, its kind and its place in the batch."""
     return open_versions(rows, spec, effective, F.col(kind_col).cast("string").alias(KIND), sequence.alias(SEQUENCE))
 
 
-def line_up(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec) -> tuple[Sequences, DataFrame]:
-    """Per key, the current rows followed by the changes; and, apart, the rows that no change can affect.
-
-    Stored rows have a null kind and sequence. Under a small batch, the current rows of keys that it does not
-    mention are set apart too, which saves shuffling a large dimension for a few changes.
-    """
-    closable = is_true(IS_CURRENT) & filled(spec.key)
-    current, unaffected = dimension.where(closable), dimension.where(~closable)
-    if not is_small(dimension) and is_small(changes):
-        mentioned = F.broadcast(changes.select(spec.key).distinct())
-        unaffected = unaffected.unionByName(current.join(mentioned, spec.key, "left_anti"))
-        current = current.join(mentioned, spec.key, "left_semi")
-    return Sequences.of(current.unionByName(changes, allowMissingColumns=True), [spec.key], [SEQUENCE]), unaffected
+def inserted_versions(changes: DataFrame) -> DataFrame:
+    """The versions that the INSERTs of a batch add."""
+    return changes.where(kind_is(INSERT)).drop(KIND, SEQUENCE)
 
 
-def closed_by_next(lined_up: Sequences, closes: Column) -> DataFrame:
-    """Close each row at the effective time of the first later row of its key for which ``closes`` holds."""
-    closing_time = F.when(closes & filled(*lined_up.keys), F.col(EFFECTIVE))
-    return close_versions(lined_up.scan(_closed_at=following(closing_time)).rows(), F.col("_closed_at")).drop("_closed_at")
+def apply_load(
+    dimension: DataFrame,
+    changes: DataFrame,
+    spec: DimensionSpec,
+    load_time: datetime,
+    closing: Sequence[str] = (UPDATE,),
+) -> DataFrame:
+    """The dimension after changes that all take effect at ``load_time``. Only kinds in ``closing`` close rows.
 
+    A row is closed if it comes before the last closing change of its key. That is one number per changed key, however
+    many changes the key has, and while those numbers are few enough to broadcast, no version is shuffled at all.
+    """
+    is_current = is_true(IS_CURRENT)
+    added = changes.where(kind_is(INSERT, UPDATE))
+    versions = dimension.where(is_current).unionByName(added, allowMissingColumns=True)
+    if is_small(versions):
+        # The window takes a single job, which is what counts at this size.
+        return apply_changes(dimension, changes, spec, closing)
 
-def rejoin(unaffected: DataFrame, versions: DataFrame) -> DataFrame:
-    """Put the two parts from :func:`line_up` together again, with the dimension's own columns."""
-    return unaffected.unionByName(versions.select(*unaffected.columns))
+    closers = changes.where(kind_is(*closing) & filled(spec.key))
+    last_closers, keys = pin_measured(_last_places(closers, spec.key), tied=F.count_if("_is_tied"))
+    place, last_place = F.col(SEQUENCE), F.col("_last_place")
+    superseded = last_place.isNotNull() & (place.isNull() | (place < last_place))
+    versions = close_versions(lookup(versions, last_closers, spec.key), F.when(superseded, instant(load_time)))
+    if keys["tied"]:
+        # A change that was delivered twice shares its place with its copy, and one of the two closes the other.
+        is_tied = is_true(F.col("_is_tied") & (place == last_place) & kind_is(*closing))
+        tied = pin(lookup(closers, last_closers.where("_is_tied"), spec.key, "inner").where(is_tied))
+        in_turn = closed_by_next(Sequences.of(tied, [spec.key], [KIND, *spec.columns]), F.lit(True))
+        versions = versions.where(~is_tied).unionByName(in_turn.where(kind_is(UPDATE)))
+    return rejoin(dimension.where(~is_current), versions)
+
+
+def _last_places(changes: DataFrame, key: str) -> DataFrame:
+    """Per key, the place of its last change, and whether several changes share that place."""
+    places = changes.groupBy(key, SEQUENCE).agg((F.count("*") > 1).alias("_is_tied"))
+    return places.groupBy(key).agg(
+        F.max(SEQUENCE).alias("_last_place"), F.max_by("_is_tied", SEQUENCE).alias("_is_tied")
+    )
 
 
-def apply_changes(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec, closing: Sequence[str] = (UPDATE,)) -> DataFrame:
-    """The dimension after a batch from :func:`as_changes`. Only kinds in ``closing`` close current rows."""
+def apply_changes(
+    dimension: DataFrame, changes: DataFrame, spec: DimensionSpec, closing: Sequence[str] = (UPDATE,)
+) -> DataFrame:
+    """The dimension after changes that each have their own effective time. Only kinds in ``closing`` close rows."""
     lined_up, unaffected = line_up(dimension, changes.where(kind_is(INSERT, UPDATE, *closing)), spec)
     rows = closed_by_next(lined_up, kind_is(*closing))
     return rejoin(unaffected, rows.where(F.col(KIND).isNull() | kind_is(INSERT, UPDATE)))
 
 
-def apply_load(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec, closing: Sequence[str] = (UPDATE,)) -> DataFrame:
-    """As :func:`apply_changes`, for changes dated by their load: few times, which never fall along the sequence.
+def line_up(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec) -> tuple[Sequences, DataFrame]:
+    """Per key, the current rows followed by the changes; and, apart, the rows that no change can affect.
 
-    Then a version ends the moment it starts if its key is closed again within the same load. That is true of nearly
-    all versions of a hot key, and an aggregate shows it, so they are neither shuffled nor sorted.
+    Stored rows have a null kind and sequence. If the batch mentions few keys, the current rows of all others are
+    set apart too, which saves shuffling a large dimension for a few changes.
     """
-    hot = None if is_small(changes) else hot_key_condition(changes, [spec.key])
-    if hot is None:
-        return apply_changes(dimension, changes, spec, closing)
-    last_closers = pin(changes.where(hot & kind_is(*closing)).groupBy(spec.key, EFFECTIVE).agg(F.max(SEQUENCE).alias("_last")))
-    marked = changes.join(broadcast_if_small(last_closers), [spec.key, EFFECTIVE], "left")
-    superseded = is_true(F.col(SEQUENCE) < F.col("_last"))
-    fleeting = close_versions(marked.where(superseded & kind_is(INSERT, UPDATE)), F.col(EFFECTIVE))
-    rest = apply_changes(dimension, marked.where(~superseded).drop("_last"), spec, closing)
-    return rest.unionByName(fleeting.select(*spec.schema.names), allowMissingColumns=True)
+    stored, affected = dimension, is_true(IS_CURRENT) & filled(spec.key)
+    if not is_small(dimension):
+        mentioned = pin(changes.select(spec.key, F.lit(True).alias("_mentioned")).distinct())
+        if fits_broadcast(mentioned):
+            stored, affected = dimension.join(F.broadcast(mentioned), spec.key, "left"), affected & filled("_mentioned")
+    current, unaffected = (stored.where(part).select(*dimension.columns) for part in (affected, ~affected))
+    return Sequences.of(current.unionByName(changes, allowMissingColumns=True), [spec.key], [SEQUENCE]), unaffected
 
 
-def apply_with_deletes(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """As :func:`apply_load`, but a DELETE closes its key's current rows, without adding or removing any."""
-    return apply_load(dimension, changes, spec, closing=(UPDATE, DELETE))
+def closed_by_next(lined_up: Sequences, closes: Column) -> DataFrame:
+    """Close each row at the effective time of the first later row of its key for which ``closes`` holds."""
+    closing_time = F.when(closes & filled(*lined_up.keys), F.col(EFFECTIVE))
+    rows = lined_up.scan(_closed_at=following(closing_time)).rows()
+    return close_versions(rows, F.col("_closed_at")).drop("_closed_at")
 
 
-def inserted_versions(changes: DataFrame) -> DataFrame:
-    """The versions that the INSERTs of a batch add."""
-    return changes.where(kind_is(INSERT)).drop(KIND, SEQUENCE)
+def rejoin(unaffected: DataFrame, versions: DataFrame) -> DataFrame:
+    """Put the rows that a load has set apart together with those it has worked on, in the dimension's columns."""
+    return unaffected.unionByName(versions.select(*unaffected.columns))

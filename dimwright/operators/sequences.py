@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dimwright.functions.rows import quoted
-from dimwright.operators.skew import hot_key_condition, is_shuffled, is_small, rereadable, shuffle_partitions
+from dimwright.operators.skew import hot_key_condition, is_small, shuffle_partitions
 from dimwright.sources.scratch import pin
 
 _SEGMENT = "_segment"
@@ -28,12 +28,11 @@ _WHOLE_TABLE = "_whole_table"
 def sorted_ids(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort rows across tasks and add ids that are unique, not negative and rising in that order, with gaps.
 
-    Rows that tie are spread over tasks by a tie-breaker that a retried task computes alike: their place in the
-    input if that is a plain scan, and otherwise a hash of their content.
+    A sort sends all rows that tie to one task. So ties are broken by the number of the task that read the row, which
+    keeps them as spread out as they were and, unlike a random salt, comes out the same when a task is retried.
     """
-    tie_breaker = F.xxhash64("*") if is_shuffled(rows) else F.monotonically_increasing_id()
     return (
-        rows.withColumn("_tie_breaker", tie_breaker)
+        rows.withColumn("_tie_breaker", F.spark_partition_id())
         .orderBy(*map(quoted, order), "_tie_breaker")
         .drop("_tie_breaker")
         .withColumn(name, F.monotonically_increasing_id())
@@ -92,7 +91,12 @@ def max_before(value: Column | str) -> Scan:
 
 def sum_before(value: Column | str) -> Scan:
     """The sum of the values before the row, 0 if there are none."""
-    return Scan(value, lambda name, window: F.coalesce(F.sum(name).over(_before(window)), F.lit(0)), F.sum, operator.add)
+    return Scan(
+        value,
+        lambda name, window: F.coalesce(F.sum(name).over(_before(window)), F.lit(0)),
+        F.sum,
+        operator.add,
+    )
 
 
 def rows_before() -> Scan:
@@ -116,14 +120,11 @@ class Sequences:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Group and order rows. Without keys, the whole table is one sequence."""
+        """Group and order rows, which should be cheap to read again. Without keys, all rows are one sequence."""
         order = [name for name in order if name not in keys]
         if not keys:
             return cls([_WHOLE_TABLE], order, None, _segments(rows.withColumn(_WHOLE_TABLE, F.lit(True)), order))
-        if is_small(rows):
-            return cls(keys, order, rows, None)
-        rows = rereadable(rows)
-        hot = hot_key_condition(rows, keys)
+        hot = None if is_small(rows) else hot_key_condition(rows, keys)
         if hot is None:
             return cls(keys, order, rows, None)
         return cls(keys, order, rows.where(~hot), _segments(rows.where(hot), [*keys, *order]))
@@ -174,14 +175,16 @@ class Sequences:
 
     def rows(self) -> DataFrame:
         """All rows, with the columns that the scans added."""
-        parts = [part.drop(_SEGMENT, _POSITION, _WHOLE_TABLE) for part in (self.ordinary, self.segmented) if part is not None]
-        return reduce(DataFrame.unionByName, parts)
+        parts = [part for part in (self.ordinary, self.segmented) if part is not None]
+        return reduce(DataFrame.unionByName, (part.drop(_SEGMENT, _POSITION, _WHOLE_TABLE) for part in parts))
 
     def _numbered(self, name: str, first: int) -> DataFrame:
         """Positions within a fresh segment are consecutive, so hot keys need only an offset and no window."""
 
         def offset_positions(rows: DataFrame) -> DataFrame:
-            segments = rows.groupBy(*self.keys, _SEGMENT).agg(F.count("*").alias("_rows"), F.min(_POSITION).alias("_base"))
+            segments = rows.groupBy(*self.keys, _SEGMENT).agg(
+                F.count("*").alias("_rows"), F.min(_POSITION).alias("_base")
+            )
             offset = sum_before("_rows").over("_rows", self._segment_window()) - F.col("_base") + first
             numbers = {name: F.col(_POSITION) + F.col("_carried._offset")}
             return self._carry(rows, segments.withColumn("_offset", offset), numbers)
@@ -222,4 +225,4 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
 
 def _segments(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut rows into sorted ranges. They are pinned, because Spark draws new range bounds on every run."""
-    return pin(sorted_ids(rereadable(rows), order, _POSITION).withColumn(_SEGMENT, F.spark_partition_id()))
+    return pin(sorted_ids(rows, order, _POSITION).withColumn(_SEGMENT, F.spark_partition_id()))

@@ -1,8 +1,10 @@
-"""Finding the keys that hold too many rows for one task, and joining in spite of them."""
+"""Finding the keys that hold too many rows for one task, and joining in spite of them.
 
-import re
-from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+These functions look at their input before they plan, so they read it more than once. Give them stored rows; pass
+the result of a shuffle through :func:`pin_if_large` first.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +12,17 @@ from pyspark.sql import functions as F
 from dimwright.functions.rows import quoted
 from dimwright.sources.scratch import pin
 
+# Session settings: the rows of one key that a single task may be given, and the rows that may be broadcast.
 HOT_KEY_ROWS_SETTING = "spark.dimwright.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+BROADCAST_ROWS_SETTING = "spark.dimwright.broadcastRows"
+_DEFAULTS = {HOT_KEY_ROWS_SETTING: 250_000, BROADCAST_ROWS_SETTING: 500_000}
 
 _STORED_BYTES_PER_ROW = 64
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def _hot_key_rows(rows: DataFrame) -> int:
-    return max(1, int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))))
+def _setting(rows: DataFrame, name: str) -> int:
+    return max(1, int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name]))))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -27,33 +31,23 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all inputs of a frame together are no more than one task's work: 6.4 MB by default.
+    """Whether all inputs of a frame are so small (16 MB by default) that looking for skew costs more than skew can.
 
     The sizes come from file listings and the catalog, so no job runs. An input of unknown size is large.
     """
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    stored = sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
-    return stored < _hot_key_rows(rows) * _STORED_BYTES_PER_ROW
-
-
-def is_shuffled(rows: DataFrame) -> bool:
-    """Whether computing a frame takes a shuffle, which makes it costly to repeat and its row order unstable."""
-    return re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()) is not None
-
+    stored = sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
+    return stored < _setting(rows, HOT_KEY_ROWS_SETTING) * _STORED_BYTES_PER_ROW
 
-def rereadable(*parts: DataFrame) -> DataFrame:
-    """The rows of all parts, matched by column name, in a form that is cheap to read several times."""
 
-    def together(frames: Iterable[DataFrame]) -> DataFrame:
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+def pin_if_large(rows: DataFrame) -> DataFrame:
+    """Rows in a form that is cheap to read several times. Small ones are quicker to compute again than to store."""
+    return rows if is_small(rows) else pin(rows)
 
-    whole = together(parts)
-    return whole if is_small(whole) else together(pin(part) if is_shuffled(part) else part for part in parts)
 
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Ask for a broadcast only after a check of the size; a larger side is joined by shuffle."""
-    return F.broadcast(rows) if is_small(rows) else rows
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Count rows, and tell whether there are few enough to send them to every executor."""
+    return rows.count() <= _setting(rows, BROADCAST_ROWS_SETTING)
 
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -63,38 +57,29 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     more than an average shuffle partition. So there are fewer hot keys than shuffle partitions. They are found in
     a sample, which decides only how the work is spread and never what is computed.
     """
-    partitions = shuffle_partitions(rows)
-    least_rows = _hot_key_rows(rows)
+    partitions, least_rows = shuffle_partitions(rows), _setting(rows, HOT_KEY_ROWS_SETTING)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    largest = dict(
-        rows.selectExpr(f"{key_hash} AS key_hash")
-        .sample(fraction, seed=0)
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .limit(partitions + 1)
-        .collect()
-    )
-    threshold = max(least_rows * fraction, largest.pop(None, 0) / partitions)
-    hot = [f"{value}L" for value, sampled in largest.items() if sampled > threshold]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+    key_hash = F.xxhash64(*map(quoted, keys))
+    counts = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0).rollup("key_hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
+    sample_size = largest.pop(None, 0)
+    threshold = max(least_rows * fraction, sample_size / partitions)
+    hot = [value for value, sampled in largest.items() if sampled > threshold]
+    return key_hash.isin(hot) if hot else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows, whose keys may be hot, to a table that has at most one row per key.
 
-    Rows of hot keys stay where they are and meet a broadcast of just their table rows, one for each hot key.
-    The others are joined by shuffle. Adaptive execution alone would not do: it splits a skewed join only if both
-    sides come straight from a shuffle, and ``table`` is usually an aggregate.
+    A table with few rows is broadcast. Otherwise the rows of hot keys stay where they are and meet a broadcast of
+    just their table rows, one for each hot key, while the others are joined by shuffle.
     """
-    if is_small(table):
-        return rows.join(F.broadcast(table), key, how)
     if is_small(rows):
         return rows.join(table, key, how)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
     if rows.schema[key].dataType != table.schema[key].dataType:
         raise ValueError(f"{key} must have the same type on both sides of a lookup")
-    rows = rereadable(rows)
     hot = hot_key_condition(rows, [key])
     if hot is None:
         return rows.join(table, key, how)

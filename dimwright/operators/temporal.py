@@ -11,10 +11,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.functions.rows import filled
+from dimwright.functions.rows import filled, is_true
 from dimwright.functions.times import epoch_micros, instant
 from dimwright.operators.sequences import Sequences, following, max_before, previous
-from dimwright.operators.skew import rereadable
+from dimwright.operators.skew import pin_if_large
 from dimwright.sources.scratch import pin, pin_measured
 from dimwright.specs import EFFECTIVE, EXPIRATION
 
@@ -35,24 +35,34 @@ def as_of(dimension: DataFrame, moment: datetime) -> DataFrame:
     return dimension.where(valid_at(moment))
 
 
-def join_latest(rows: DataFrame, states: DataFrame, *, key: str, time: str, state: str) -> DataFrame:
+def join_latest(
+    rows: DataFrame, states: DataFrame, *, key: str, time: str, state: str, once_per: str | None = None
+) -> DataFrame:
     """Give each row the latest ``state`` of its key at or before its time, or null if there is none.
 
     ``states`` has the three columns ``key``, ``time`` and ``state``. Of states with equal times the greatest counts.
+    If rows that agree in the column ``once_per`` are copies, they meet in the same sort and only one is kept.
     """
     offers = states.where(filled(key, time)).select(key, time, state, F.lit(False).alias("_asks"))
-    events = rereadable(rows.withColumn("_asks", F.lit(True)), offers)
-    answered = Sequences.of(events, [key], [time, "_asks", state]).scan(_latest=previous(state)).rows()
-    return answered.where("_asks").select(*rows.columns, F.col("_latest").alias(state))
-
-
-def join_valid_version(rows: DataFrame, periods: DataFrame, *, key: str, time: str, name: str) -> DataFrame:
+    events = rows.withColumn("_asks", F.lit(True)).unionByName(offers, allowMissingColumns=True)
+    order, scans, kept = [time, "_asks", state], {"_latest": previous(state)}, F.col("_asks")
+    if once_per:
+        order.append(once_per)
+        scans["_one_before"] = previous(once_per)
+        kept &= ~is_true(F.col("_one_before") == F.col(once_per))
+    answered = Sequences.of(events, [key], order).scan(**scans).rows()
+    return answered.where(kept).select(*rows.columns, F.col("_latest").alias(state))
+
+
+def join_valid_version(
+    rows: DataFrame, periods: DataFrame, *, key: str, time: str, name: str, once_per: str | None = None
+) -> DataFrame:
     """Give each row, in a struct column ``name``, the version that a :func:`timeline` has for its key and time."""
     states = periods.select(
         F.col(periods.columns[0]).alias(key), F.col(VALID_FROM).alias(time), F.struct(VALID_TO, VERSION).alias(name)
     )
     period = F.col(name)
-    joined = join_latest(rows, states, key=key, time=time, state=name)
+    joined = join_latest(rows, states, key=key, time=time, state=name, once_per=once_per)
     return joined.withColumn(name, F.when(F.col(time) < period[VALID_TO], period[VERSION]))
 
 
@@ -73,12 +83,11 @@ def timeline(dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFram
         _next_start=following(start), _next_end=following(end), _reach=max_before(end)
     )
     enclosing_level = F.when(end > F.col("_next_end"), _level(_tick(start), _tick(end) - 1))
-    rows, measured = pin_measured(
-        scanned.rows().withColumn("_level", enclosing_level).drop("_next_end"), levels=F.expr("bit_or(shiftleft(1L, _level))")
-    )
+    rows = scanned.rows().withColumn("_level", enclosing_level).drop("_next_end")
+    rows, measured = pin_measured(rows, levels=F.collect_set("_level"))
     periods = rows.select(key, start.alias(VALID_FROM), F.least(end, "_next_start").alias(VALID_TO), VERSION)
     periods = periods.where(F.col(VALID_FROM) < F.col(VALID_TO))
-    levels = [level for level in range(_TICK_BITS) if (measured["levels"] or 0) >> level & 1]
+    levels = sorted(measured["levels"])
     return periods.unionByName(pin(_resurfacing_periods(rows, key, levels))) if levels else periods
 
 
@@ -94,9 +103,8 @@ def _resurfacing_periods(rows: DataFrame, key: str, levels: list[int]) -> DataFr
     )
     enclosing = rows.where(filled("_level")).select(key, VERSION, "_level")
     moments = holes.drop("_hole_end").unionByName(enclosing.select(key, end.alias(VALID_FROM)))
-    in_holes = join_latest(moments, holes, key=key, time=VALID_FROM, state="_hole_end").where(
-        F.col(VALID_FROM) < F.col("_hole_end")
-    )
+    placed = join_latest(moments, holes, key=key, time=VALID_FROM, state="_hole_end")
+    in_holes = pin_if_large(placed.where(F.col(VALID_FROM) < F.col("_hole_end")).distinct())
     return (
         _greatest_covering(in_holes, enclosing, key, levels)
         .groupBy(key, VERSION, F.least(end, "_hole_end").alias(VALID_TO))
@@ -110,7 +118,7 @@ def _tick(time: Column | str) -> Column:
 
 
 def _level(first: Column, last: Column) -> Column:
-    """The highest bit in which two ticks differ, or 0 if they are equal."""
+    """The highest bit in which two ticks differ, or 0 if they are equal; so there are at most 63 levels."""
     return F.length(F.bin(first.bitwiseXOR(last))) - 1
 
 

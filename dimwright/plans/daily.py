@@ -1,12 +1,12 @@
 """The daily job: stage a slice of the change log, then apply that partition to the dimension."""
 
 import logging
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
 from dimwright.functions.rows import arrival_order
-from dimwright.functions.times import day_bounds
+from dimwright.functions.times import day_bounds, midnight_after
 from dimwright.plans.dimension import incremental_load
 from dimwright.plans.staging import historic_load
 from dimwright.sources.dimension import DimensionTable
@@ -56,8 +56,8 @@ def daily_load(
 ) -> None:
     """Stage the changes of one run date and apply them to the dimension.
 
-    After a failure in either step, run it again. A date that has reached the dimension is left alone, because
-    staging it again would renumber changes that are on record as applied.
+    After a failure in either step, run it again. A date that has reached the dimension, wholly or in part, is not
+    staged again, because that would renumber changes that are on record as applied.
 
     Args:
         log_table: The change log.
@@ -71,9 +71,10 @@ def daily_load(
     partition = f"{run_date:%Y%m%d}"
     applied = DimensionTable(spark, dim_table, dimension_spec(dimension)).applied
     if any(done.partition == partition and done.source == table_identity(spark, stage_table) for done in applied):
-        _LOGGER.info("%s has been applied to %s already", run_date, dim_table)
-        return
-    stage_day(spark, dimension, log_table=log_table, stage_table=stage_table, run_date=run_date, ts_from=ts_from, ts_to=ts_to)
+        _LOGGER.info("%s has reached %s already and stays as it was staged", run_date, dim_table)
+    else:
+        window = {"run_date": run_date, "ts_from": ts_from, "ts_to": ts_to}
+        stage_day(spark, dimension, log_table=log_table, stage_table=stage_table, **window)
     incremental_load(
         spark,
         dimension,
@@ -83,13 +84,20 @@ def daily_load(
         index_col=ROW_ID,
         partition_col=PARTITION,
         partition=partition,
-        load_time=load_time or datetime.combine(run_date + timedelta(days=1), time.min),
+        load_time=load_time or midnight_after(run_date),
         preview=False,
     )
 
 
 def load_days(
-    spark: SparkSession, dimension: str, *, log_table: str, stage_table: str, dim_table: str, first_date: date, last_date: date
+    spark: SparkSession,
+    dimension: str,
+    *,
+    log_table: str,
+    stage_table: str,
+    dim_table: str,
+    first_date: date,
+    last_date: date,
 ) -> None:
     """Run the daily job for consecutive dates. After a stop, the same call carries on where it had got to.
 
@@ -100,6 +108,6 @@ def load_days(
         first_date: The first run date.
         last_date: The last run date.
     """
+    tables = {"log_table": log_table, "stage_table": stage_table, "dim_table": dim_table}
     for offset in range((last_date - first_date).days + 1):
-        run_date = first_date + timedelta(days=offset)
-        daily_load(spark, dimension, log_table=log_table, stage_table=stage_table, dim_table=dim_table, run_date=run_date)
+        daily_load(spark, dimension, **tables, run_date=first_date + timedelta(days=offset))

@@ -5,31 +5,28 @@ nothing visible, and a load that is submitted again applies only the changes tha
 """
 
 import logging
-from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimwright.functions.rows import quoted
-from dimwright.functions.times import as_utc, instant, stamped_day, utc_now
+from dimwright.functions.casts import column_types, with_types
+from dimwright.functions.times import as_utc, instant, midnight_after, stamped_day, utc_now
 from dimwright.operators import scd2, scd2_variants
-from dimwright.operators.slices import change_slice, index_slice, preview_changes, preview_dimension
-from dimwright.sources.dimension import CURRENT, AppliedRange, DimensionTable, adopt_parquet, applied_note
+from dimwright.operators.current import changes_from_snapshot
+from dimwright.operators.progress import pending_changes
+from dimwright.operators.skew import pin_if_large
+from dimwright.operators.slices import partition_slice, preview_changes, preview_dimension
+from dimwright.sources.dimension import CURRENT, AppliedRange, DimensionTable, applied_note
 from dimwright.sources.scratch import scratch_scope
-from dimwright.sources.tables import overwrite_partitions, read_table, table_identity
-from dimwright.specs import CHANGED_AT, KIND, PARTITION, ROW_ID, dimension_spec
+from dimwright.sources.tables import is_plain_parquet, overwrite_partitions, read_table, table_identity
+from dimwright.sources.versioned import VersionedTable
+from dimwright.specs import CHANGED_AT, DELETE, KIND, PARTITION, ROW_ID, UPDATE, dimension_spec
 
 LoadMode = Literal["versions", "deletes", "skip-unchanged", "overwrite", "change-time", "inserts-only"]
 
 _LOGGER = logging.getLogger(__name__)
-_OPERATORS = {
-    "versions": scd2.apply_load,
-    "deletes": scd2.apply_with_deletes,
-    "skip-unchanged": scd2_variants.apply_skipping_unchanged,
-    "overwrite": scd2_variants.apply_with_overwrites,
-}
 
 
 @scratch_scope()
@@ -77,53 +74,57 @@ def incremental_load(
         raise ValueError("mode 'change-time' needs a quarantine table, and no other mode takes one")
     load_time = as_utc(load_time) if load_time else utc_now()
 
-    requested = change_slice(read_table(spark, src_table), index_col, partition_col=partition_col, partition=partition, start=start, end=end)
+    staged = partition_slice(read_table(spark, src_table), partition_col, partition)
     target, source = DimensionTable(spark, dst_table, spec), table_identity(spark, src_table)
-    pending = requested.where(~_within(index_col, _ranges_of(target, source, partition)))
+    earlier = [applied for applied in target.applied if (applied.source, applied.partition) == (source, partition)]
+    batch, pending = pending_changes(
+        staged, earlier, partition=F.lit(partition).cast("string"), index_col=index_col, start=start, end=end
+    )
     if preview:
-        preview_changes(pending, index_col).show()
+        preview_changes(batch, index_col).show()
 
-    first, last = pending.agg(F.min(index_col).cast("long"), F.max(index_col).cast("long")).first()
-    if first is None:
-        _LOGGER.info("%s has no changes left to apply in the requested range", src_table)
-    else:
-        covered = AppliedRange(source, partition, first, last + 1, load_time.isoformat())
+    if pending:
+        load = AppliedRange.of(pending[0], source, load_time)
         effective = F.col(CHANGED_AT) if mode == "change-time" else instant(load_time)
-        batch = index_slice(pending, index_col, covered.start, covered.end)
         changes = scd2.as_changes(batch, spec, kind_col=row_kind_col, sequence=F.col(index_col), effective=effective)
-        commit = _prepare(target, changes, mode, covered, index_col, quarantine_table if publish else None)
+        rows, refused = _apply(mode, target, changes, load_time)
+        replaced = [] if mode == "inserts-only" else [CURRENT]
+        commit = target.prepare(rows, replace=replaced, notes=applied_note([*target.applied, load]))
         if publish:
+            if refused is not None:
+                _quarantine(refused.withColumnRenamed(scd2.SEQUENCE, index_col), load, quarantine_table)
             commit()
-            _LOGGER.info("applied %s to %s", covered, dst_table)
+            _LOGGER.info("%s now contains %s", dst_table, load)
+    else:
+        _LOGGER.info("%s has no changes left to apply in the requested range", src_table)
+
     if preview:
         preview_dimension(target.read(), spec).show()
 
 
-def _prepare(
-    target: DimensionTable, changes: DataFrame, mode: LoadMode, covered: AppliedRange, index_col: str, quarantine_table: str | None
-) -> Callable[[], None]:
-    notes = applied_note([*target.applied, covered])
-    if mode == "inserts-only":
-        return target.prepare(target.widened(scd2.inserted_versions(changes)), replace=(), notes=notes)
-    current = target.read([CURRENT])
-    if mode == "change-time":
-        rows, refused = scd2_variants.apply_forward_only(current, changes, target.spec)
-        if quarantine_table:
-            load = F.lit(f"{covered.partition or 'all'}_{covered.start}")
-            overwrite_partitions(refused.withColumnRenamed(scd2.SEQUENCE, index_col).withColumn("load", load), quarantine_table, "load")
-    else:
-        rows = _OPERATORS[mode](current, changes, target.spec)
-    return target.prepare(rows, replace=[CURRENT], notes=notes)
-
+def _apply(
+    mode: LoadMode, target: DimensionTable, changes: DataFrame, load_time: datetime
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that a load stores, and the changes that it refuses if its mode refuses any."""
+    current, spec = target.read([CURRENT]), target.spec
+    match mode:
+        case "versions":
+            return scd2.apply_load(current, changes, spec, load_time), None
+        case "deletes":
+            return scd2.apply_load(current, changes, spec, load_time, closing=(UPDATE, DELETE)), None
+        case "skip-unchanged":
+            return scd2_variants.apply_skipping_unchanged(current, changes, spec), None
+        case "overwrite":
+            return scd2_variants.apply_with_overwrites(current, changes, spec), None
+        case "change-time":
+            return scd2_variants.apply_forward_only(current, changes, spec)
+        case "inserts-only":
+            return target.widened(scd2.inserted_versions(changes)), None
 
-def _ranges_of(target: DimensionTable, source: str, partition: str | None) -> list[AppliedRange]:
-    return [applied for applied in target.applied if (applied.source, applied.partition) == (source, partition)]
 
-
-def _within(index_col: str, ranges: Sequence[AppliedRange]) -> Column:
-    """Written as SQL text, because the parser balances a long chain of ORs and the column API does not."""
-    tests = [f"{quoted(index_col)} BETWEEN {applied.start} AND {applied.end - 1}" for applied in ranges]
-    return F.expr(" OR ".join(tests) or "false")
+def _quarantine(refused: DataFrame, load: AppliedRange, table: str) -> None:
+    """Each load has a partition of its own in the quarantine, which its restart replaces."""
+    overwrite_partitions(refused.withColumn("load", F.lit(f"{load.partition or 'all'}_{load.start}")), table, "load")
 
 
 @scratch_scope()
@@ -137,28 +138,26 @@ def catch_up(spark: SparkSession, dimension: str, *, src_table: str, dst_table:
         dst_table: The dimension table.
         since: The first day that may be pending.
     """
-    spec = dimension_spec(dimension)
+    spec, day = dimension_spec(dimension), stamped_day(PARTITION)
+    staged = read_table(spark, src_table).where((F.col(PARTITION) >= f"{since:%Y%m%d}") & day.isNotNull())
     target, source = DimensionTable(spark, dst_table, spec), table_identity(spark, src_table)
-    stamp, day = F.col(PARTITION), stamped_day(PARTITION)
-    first_stamp = f"{since:%Y%m%d}"
-    pending = read_table(spark, src_table).where((stamp >= first_stamp) & day.isNotNull())
-    for begun in sorted({applied.partition for applied in target.applied if (applied.partition or "") >= first_stamp}):
-        pending = pending.where((stamp != begun) | ~_within(ROW_ID, _ranges_of(target, source, begun)))
-
-    midnight_after = F.date_add(day, 1).cast("timestamp_ntz")
-    days = pending.groupBy(PARTITION).agg(F.min(ROW_ID), F.max(ROW_ID) + 1, midnight_after.cast("string")).collect()
-    if not days:
+    earlier = [applied for applied in target.applied if applied.source == source]
+    batch, pending = pending_changes(staged, earlier, partition=F.col(PARTITION), index_col=ROW_ID)
+    if not pending:
         _LOGGER.info("%s has no pending partitions", src_table)
         return
-    covered = [AppliedRange(source, *bounds) for bounds in sorted(days)]
-    ends = F.create_map(*(F.lit(value) for applied in covered for value in (applied.partition, applied.end)))
-    batch = pending.where(stamp.isin([applied.partition for applied in covered]) & (F.col(ROW_ID) < ends[stamp]))
-    changes = scd2.as_changes(batch, spec, kind_col=KIND, sequence=F.struct(PARTITION, ROW_ID), effective=midnight_after)
-    rows = scd2.apply_load(target.read([CURRENT]), changes, spec)
-    target.write(rows, replace=[CURRENT], notes=applied_note([*target.applied, *covered]))
 
+    loads = [AppliedRange.of(span, source, midnight_after(date.fromisoformat(span.partition))) for span in pending]
+    effective = F.date_add(day, 1).cast("timestamp_ntz")
+    changes = scd2.as_changes(batch, spec, kind_col=KIND, sequence=F.struct(PARTITION, ROW_ID), effective=effective)
+    rows = scd2.apply_changes(target.read([CURRENT]), changes, spec)
+    target.write(rows, replace=[CURRENT], notes=applied_note([*target.applied, *loads]))
+    _LOGGER.info("%s now contains the partitions up to %s", dst_table, loads[-1].partition)
 
-def initial_load(spark: SparkSession, dimension: str, *, src_table: str, dst_table: str, load_time: datetime | None = None) -> None:
+
+def initial_load(
+    spark: SparkSession, dimension: str, *, src_table: str, dst_table: str, load_time: datetime | None = None
+) -> None:
     """Start a dimension from a full export of the source table. A dimension that has rows is left alone.
 
     Args:
@@ -174,13 +173,53 @@ def initial_load(spark: SparkSession, dimension: str, *, src_table: str, dst_tab
     target.write(target.widened(versions), replace=None)
 
 
-def adopt(spark: SparkSession, dimension: str, *, src_table: str, dst_table: str) -> None:
-    """Start a dimension folder from a dimension kept as plain Parquet, which is never changed.
+@scratch_scope()
+def sync_with_export(
+    spark: SparkSession, dimension: str, *, src_table: str, dst_table: str, load_time: datetime | None = None
+) -> None:
+    """Bring a dimension in line with a full export, as after changes were lost on their way to the log.
+
+    Keys that differ get a new version, and keys that the export lacks are closed. A second run finds nothing to do.
+
+    Args:
+        src_table: The export, with one row per key.
+        dst_table: The dimension table.
+        load_time: When new versions start and closed ones end, in UTC; by default now.
+    """
+    spec, load_time = dimension_spec(dimension), load_time or utc_now()
+    target = DimensionTable(spark, dst_table, spec)
+    current = target.read([CURRENT])
+    differences = pin_if_large(changes_from_snapshot(read_table(spark, src_table), current, spec))
+    changes = scd2.as_changes(differences, spec, kind_col=KIND, sequence=F.lit(0), effective=instant(load_time))
+    target.write(scd2.apply_load(current, changes, spec, load_time, closing=(UPDATE, DELETE)), replace=[CURRENT])
+
+
+def adopt(spark: SparkSession, dimension: str, *, src_table: str, dst_folder: str) -> None:
+    """Start a dimension folder from a dimension that was kept in some other way. The original is never changed.
+
+    Plain Parquet with the declared types is not even copied until the first load, so keep it until a load other
+    than 'inserts-only' has run.
+
+    Args:
+        src_table: The existing dimension.
+        dst_folder: The folder for the dimension table.
+    """
+    spec, rows = dimension_spec(dimension), read_table(spark, src_table)
+    table = VersionedTable(spark, dst_folder)
+    if table.exists:
+        raise ValueError(f"{dst_folder} already holds a table")
+    declared = column_types(spec.schema)
+    if is_plain_parquet(spark, src_table) and column_types(rows.schema) == declared:
+        table.adopt(src_table, rows.schema)
+    else:
+        table.write(with_types(rows, declared), replace=None)
+
 
-    No data moves until the first load; keep the original until a load other than 'inserts-only' has run.
+def name_dimension(spark: SparkSession, *, folder: str, name: str) -> None:
+    """Give a dimension folder a name in the catalog, under which SQL reads it and jobs load it.
 
     Args:
-        src_table: The path of the existing Parquet data.
-        dst_table: The folder for the dimension table.
+        folder: The folder of the dimension table.
+        name: The name, such as deliveries.accounts_dim. It becomes a view that follows every load.
     """
-    adopt_parquet(spark, src_table, dst_table, dimension_spec(dimension))
+    VersionedTable(spark, folder).publish_as(name)

@@ -1,6 +1,6 @@
 """Jobs that rewrite a stored dimension. Each can be run again after a stop."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,9 @@ from dimwright.functions.times import as_utc, month_stamp
 from dimwright.operators import maintenance
 from dimwright.sources.dimension import DimensionTable, applied_note
 from dimwright.sources.scratch import pin, scratch_scope
-from dimwright.sources.tables import overwrite_partitions, read_table, replace_table
-from dimwright.specs import EXPIRATION, dimension_spec
+from dimwright.sources.tables import overwrite_partitions, read_table, replace_table, table_identity
+from dimwright.sources.versioned import VersionedTable
+from dimwright.specs import EXPIRATION, PARTITION, dimension_spec
 
 ARCHIVE_MONTH = "archive_month"
 ARCHIVE_RUN = "archive_run"
@@ -59,7 +60,9 @@ def remove_replays(spark: SparkSession, dimension: str, *, dim_table: str, dst_t
         target.write(cleaned.drop(maintenance.REPLAYS_REMOVED), replace=None)
 
 
-def archive(spark: SparkSession, dimension: str, *, dim_table: str, archive_table: str, closed_before: datetime) -> None:
+def archive(
+    spark: SparkSession, dimension: str, *, dim_table: str, archive_table: str, closed_before: datetime
+) -> None:
     """Move long-closed versions out of a dimension into an archive partitioned by the month they expired.
 
     Two tables cannot change in one commit. So a run first notes its cut-off, then writes partitions that carry its
@@ -96,18 +99,47 @@ def read_with_archive(spark: SparkSession, dimension: str, *, dim_table: str, ar
 
 
 @scratch_scope()
-def erase_deleted(spark: SparkSession, dimension: str, *, log_table: str, src_tables: Sequence[str], dst_tables: Sequence[str]) -> None:
-    """Copy tables without the personal details of the entities that the log shows as deleted.
+def erase_deleted(
+    spark: SparkSession,
+    dimension: str,
+    *,
+    log_table: str,
+    stage_table: str,
+    dim_table: str,
+    dst_log_table: str,
+    dst_stage_table: str,
+    dst_dim_table: str,
+) -> None:
+    """Copy log, staging table and dimension without the personal details of entities that the log shows as deleted.
+
+    Every row stays, and in the dimension a column 'erased' marks the blanked ones. Loads can carry on with the
+    copies where they had got to with the originals. Retiring the originals is left to their owner.
 
-    Every row stays, and a column 'erased' marks the blanked ones. Retiring the originals is left to their owner.
+    Args:
+        log_table: The change log, which also says who is deleted.
+        stage_table: The staging table.
+        dim_table: The dimension table.
+        dst_log_table: The copy of the log.
+        dst_stage_table: The copy of the staging table.
+        dst_dim_table: The copy of the dimension.
+    """
+    spec, log, stage = dimension_spec(dimension), read_table(spark, log_table), read_table(spark, stage_table)
+    original = DimensionTable(spark, dim_table, spec)
+    deleted = pin(maintenance.deleted_keys(log, spec))
+    versions = maintenance.erase(original.read_existing(), deleted, spec)
+
+    replace_table(maintenance.erase(log, deleted, spec).drop(maintenance.ERASED), dst_log_table)
+    overwrite_partitions(maintenance.erase(stage, deleted, spec).drop(maintenance.ERASED), dst_stage_table, PARTITION)
+    old_stage, new_stage = table_identity(spark, stage_table), table_identity(spark, dst_stage_table)
+    applied = [replace(done, source=new_stage) if done.source == old_stage else done for done in original.applied]
+    DimensionTable(spark, dst_dim_table, spec).write(versions, replace=None, notes=applied_note(applied))
+
+
+def print_unused_folders(spark: SparkSession, *, folder: str) -> None:
+    """Print the subfolders that a table no longer needs. They may be removed while no job uses the table.
 
     Args:
-        log_table: The change log that says who is deleted.
-        src_tables: The tables to copy: dimension, staging, the log itself.
-        dst_tables: Where each copy goes.
+        folder: The folder of a versioned table.
     """
-    spec = dimension_spec(dimension)
-    copies = list(zip(src_tables, dst_tables, strict=True))
-    deleted = pin(maintenance.deleted_keys(read_table(spark, log_table), spec))
-    for src_table, dst_table in copies:
-        replace_table(maintenance.erase(read_table(spark, src_table), deleted, spec), dst_table)
+    for path in VersionedTable(spark, folder).unused_folders():
+        print(path)

@@ -69,11 +69,14 @@ def audit_loads(spark: SparkSession, *, src_table: str, dst_table: str, partitio
         dst_table: The audit table.
         partition: Audit only this partition.
     """
-    staged = partition_slice(read_table(spark, src_table), partition and PARTITION, partition)
+    staged = partition_slice(read_table(spark, src_table), PARTITION if partition else None, partition)
     overwrite_partitions(load_records(staged), dst_table, PARTITION)
 
 
-def infer_accounts(spark: SparkSession, *, orders_table: str, dim_table: str, report_table: str, load_time: datetime | None = None) -> None:
+@scratch_scope()
+def infer_accounts(
+    spark: SparkSession, *, orders_table: str, dim_table: str, report_table: str, load_time: datetime | None = None
+) -> None:
     """Append placeholder versions for the accounts that have ordered but have not reached the dimension yet.
 
     Args:
@@ -83,12 +86,15 @@ def infer_accounts(spark: SparkSession, *, orders_table: str, dim_table: str, re
         load_time: When a placeholder starts if none of its orders has a time, in UTC; by default now.
     """
     target = DimensionTable(spark, dim_table, ACCOUNTS)
-    replace_table(unknown_accounts(read_table(spark, orders_table), target.read_existing(), load_time or utc_now()), report_table)
+    placeholders = unknown_accounts(read_table(spark, orders_table), target.read_existing(), load_time or utc_now())
+    replace_table(placeholders, report_table)
     target.write(target.widened(read_table(spark, report_table).drop("waiting_orders")), replace=())
 
 
 @scratch_scope()
-def load_order_facts(spark: SparkSession, *, orders_table: str, accounts_table: str, stores_table: str, dst_table: str) -> None:
+def load_order_facts(
+    spark: SparkSession, *, orders_table: str, accounts_table: str, stores_table: str, dst_table: str
+) -> None:
     """Load the order fact table, linking each order to the account and store versions valid when it was placed.
 
     Args:

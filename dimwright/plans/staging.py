@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from dimwright.functions.rows import clustered_by
+from dimwright.operators import quality, staging
 from dimwright.operators.load_windows import backfill_rows
-from dimwright.operators.quality import ACCEPTED, BAD_COLUMNS, VERDICT, conversion_faults, judge_account_changes, type_text_rows
+from dimwright.operators.quality import ACCEPTED, BAD_COLUMNS, VERDICT
 from dimwright.operators.slices import partition_slice, time_slice
-from dimwright.operators.staging import consolidate_by_month, last_change_per_day, stage_by_day, stamp_partition, surrogate_ids
 from dimwright.sources.scratch import scratch_scope
 from dimwright.sources.tables import overwrite_partitions, read_table, replace_table
 from dimwright.specs import PARTITION, dimension_spec
@@ -46,9 +47,9 @@ def historic_load(
         gapless: Count ids from 0 without gaps, so that staging the same rows again repeats them.
     """
     in_window = time_slice(read_table(spark, src_table), timestamp_col, ts_from, ts_to)
-    rows = stamp_partition(in_window, partition_col, partition)
+    rows = staging.stamp_partition(in_window, partition_col, partition)
     if surrogate_col:
-        rows = surrogate_ids(rows, [timestamp_col, *tie_break], surrogate_col, gapless=gapless)
+        rows = staging.surrogate_ids(rows, [timestamp_col, *tie_break], surrogate_col, gapless=gapless)
     else:
         # Without ids no reader can see an order across files, so sorting each file does, and saves the shuffle.
         rows = rows.sortWithinPartitions(partition_col, timestamp_col, *tie_break)
@@ -64,7 +65,8 @@ def backfill(spark: SparkSession, *, src_table: str, runs_table: str, dst_table:
         runs_table: The runs: run_id, ds, ts_from and ts_to.
         dst_table: The staging table.
     """
-    overwrite_partitions(backfill_rows(read_table(spark, src_table), read_table(spark, runs_table)), dst_table, PARTITION)
+    staged = backfill_rows(read_table(spark, src_table), read_table(spark, runs_table))
+    overwrite_partitions(staged, dst_table, PARTITION)
 
 
 @scratch_scope()
@@ -75,7 +77,8 @@ def stage_all_days(spark: SparkSession, dimension: str, *, src_table: str, dst_t
         src_table: The change log.
         dst_table: The staging table.
     """
-    overwrite_partitions(stage_by_day(read_table(spark, src_table), dimension_spec(dimension)), dst_table, PARTITION)
+    staged = staging.stage_by_day(read_table(spark, src_table), dimension_spec(dimension))
+    overwrite_partitions(staged, dst_table, PARTITION)
 
 
 def consolidate(spark: SparkSession, *, src_table: str, dst_table: str) -> None:
@@ -87,7 +90,7 @@ def consolidate(spark: SparkSession, *, src_table: str, dst_table: str) -> None:
     """
     if src_table == dst_table:
         raise ValueError("monthly partitions need a table of their own")
-    overwrite_partitions(consolidate_by_month(read_table(spark, src_table)), dst_table, PARTITION)
+    overwrite_partitions(staging.consolidate_by_month(read_table(spark, src_table)), dst_table, PARTITION)
 
 
 def compact_log(spark: SparkSession, dimension: str, *, src_table: str, dst_table: str) -> None:
@@ -97,11 +100,13 @@ def compact_log(spark: SparkSession, dimension: str, *, src_table: str, dst_tabl
         src_table: The change log.
         dst_table: The compacted changes, partitioned by day.
     """
-    compacted = last_change_per_day(read_table(spark, src_table), dimension_spec(dimension))
-    overwrite_partitions(compacted.hint("rebalance", PARTITION), dst_table, PARTITION)
+    compacted = staging.last_change_per_day(read_table(spark, src_table), dimension_spec(dimension))
+    overwrite_partitions(clustered_by(compacted, F.col(PARTITION)), dst_table, PARTITION)
 
 
-def quality_filter(spark: SparkSession, *, src_table: str, dst_table: str, quarantine_table: str, partition: str | None = None) -> None:
+def quality_filter(
+    spark: SparkSession, *, src_table: str, dst_table: str, quarantine_table: str, partition: str | None = None
+) -> None:
     """Divide staged account changes into those fit to load and those to look into.
 
     Both outputs are replaced whole, so a row that has been mended since the last run leaves the quarantine.
@@ -112,7 +117,8 @@ def quality_filter(spark: SparkSession, *, src_table: str, dst_table: str, quara
         quarantine_table: The other rows, with their verdict.
         partition: Check only this partition.
     """
-    judged = judge_account_changes(partition_slice(read_table(spark, src_table), partition and PARTITION, partition))
+    staged = partition_slice(read_table(spark, src_table), PARTITION if partition else None, partition)
+    judged = quality.judge_account_changes(staged)
     replace_table(judged.where(F.col(VERDICT) != ACCEPTED), quarantine_table)
     replace_table(judged.where(F.col(VERDICT) == ACCEPTED).drop(VERDICT), dst_table)
 
@@ -126,6 +132,6 @@ def import_text(spark: SparkSession, dimension: str, *, src_table: str, dst_tabl
         quarantine_table: The other rows with their original text, and the faulty columns named.
     """
     spec, text = dimension_spec(dimension), read_table(spark, src_table)
-    faults = conversion_faults(spec)
+    faults = quality.conversion_faults(spec)
     replace_table(text.where(faults.isNotNull()).withColumn(BAD_COLUMNS, faults), quarantine_table)
-    replace_table(type_text_rows(text.where(faults.isNull()), spec), dst_table)
+    replace_table(quality.type_text_rows(text.where(faults.isNull()), spec), dst_table)

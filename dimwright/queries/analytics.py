@@ -26,9 +26,11 @@ def dimension_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 DIMENSION_COLUMN_CHANGES_SQL = f"""
 WITH versions AS (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {VERSION_ORDER}) AS version_no FROM accounts_dim WHERE id IS NOT NULL),
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {VERSION_ORDER}) AS version_no
+    FROM accounts_dim WHERE id IS NOT NULL),
 cells AS (
-    FROM (SELECT * REPLACE (points::VARCHAR AS points) FROM versions) UNPIVOT INCLUDE NULLS (new_value FOR column_name IN (
+    FROM (SELECT * REPLACE (points::VARCHAR AS points) FROM versions)
+    UNPIVOT INCLUDE NULLS (new_value FOR column_name IN (
         email, nickname, phone_number, virtual_number, payment, family_account_id, points, rank, role)))
 SELECT id, version_no, column_name, row_effective,
     lag(new_value) OVER (PARTITION BY id, column_name ORDER BY version_no) AS old_value, new_value
@@ -41,6 +43,24 @@ def dimension_column_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return changes.column_changes(Workspace(spark, sf_dir).read("accounts_dim"), ACCOUNTS)
 
 
+DIMENSION_HYBRID_RANK_SQL = f"""
+WITH placed AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {VERSION_ORDER}) AS place FROM accounts_dim),
+turns AS (
+    SELECT id, place, lag(rank) OVER (PARTITION BY id ORDER BY place) AS previous_rank FROM placed
+    QUALIFY place > 1 AND previous_rank IS DISTINCT FROM rank),
+endings AS (SELECT id, rank AS latest_rank FROM placed QUALIFY place = max(place) OVER (PARTITION BY id))
+SELECT placed.* EXCLUDE (place), previous_rank, latest_rank
+FROM placed ASOF LEFT JOIN turns ON placed.id = turns.id AND placed.place >= turns.place
+    LEFT JOIN endings ON placed.id = endings.id
+"""
+
+
+def dimension_hybrid_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every account version with the rank that the account had before, and the rank it has ended up with."""
+    return changes.with_previous_and_latest(Workspace(spark, sf_dir).read("accounts_dim"), ACCOUNTS, "rank")
+
+
 RANK_PERIODS_SQL = f"""
 WITH placed AS (
     SELECT *, row_number() OVER (
@@ -74,14 +94,16 @@ GROUP BY from_rank, to_rank
 
 def rank_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How accounts moved between ranks from April to June 2024."""
-    return ranks.rank_migration(Workspace(spark, sf_dir).read("accounts_dim"), datetime(2024, 4, 1), datetime(2024, 6, 1))
+    accounts = Workspace(spark, sf_dir).read("accounts_dim")
+    return ranks.rank_migration(accounts, datetime(2024, 4, 1), datetime(2024, 6, 1))
 
 
 DAILY_RANK_POPULATION_SQL = f"""
 SELECT midnight::DATE AS snapshot_day, coalesce(rank, 'UNKNOWN') AS rank, count(*) AS accounts,
     sum(coalesce(points, 0))::BIGINT AS points_total
 FROM (
-    FROM accounts_dim JOIN generate_series(TIMESTAMP '2024-01-25', TIMESTAMP '2024-06-04', INTERVAL 1 DAY) AS days(midnight)
+    FROM accounts_dim
+    JOIN generate_series(TIMESTAMP '2024-01-25', TIMESTAMP '2024-06-04', INTERVAL 1 DAY) AS days(midnight)
         ON row_effective <= midnight AND midnight < row_expiration
     WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id, midnight ORDER BY {_NEWEST_FIRST}, points DESC NULLS LAST) = 1)
@@ -126,15 +148,18 @@ def virtual_number_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 _ACCOUNT_THEN = f"""
     SELECT order_id, row_effective AS account_effective, rank AS account_rank
-    FROM delivery_orders JOIN accounts_dim ON id = account_id AND row_effective <= ordered_at AND ordered_at < row_expiration
+    FROM delivery_orders JOIN accounts_dim
+        ON id = account_id AND row_effective <= ordered_at AND ordered_at < row_expiration
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {_NEWEST_FIRST}) = 1"""
 ORDERS_FACT_LOAD_SQL = f"""
 WITH account_then AS ({_ACCOUNT_THEN}),
 store_then AS (
     SELECT order_id, row_effective AS store_effective, category AS store_category
-    FROM delivery_orders JOIN stores_dim USING (store_id) WHERE row_effective <= ordered_at AND ordered_at < row_expiration
+    FROM delivery_orders JOIN stores_dim USING (store_id)
+    WHERE row_effective <= ordered_at AND ordered_at < row_expiration
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {descending("row_effective, category")}) = 1)
-FROM (SELECT DISTINCT * FROM delivery_orders) LEFT JOIN account_then USING (order_id) LEFT JOIN store_then USING (order_id)
+FROM (SELECT DISTINCT * FROM delivery_orders)
+    LEFT JOIN account_then USING (order_id) LEFT JOIN store_then USING (order_id)
 """
 
 
@@ -151,9 +176,36 @@ def orders_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, tables.output("order_facts"))
 
 
+ORDERS_LINK_AUDIT_SQL = """
+WITH compared AS (
+    SELECT order_id, account_id, ordered_at, amount,
+        bool_or(row_effective <= ordered_at AND ordered_at < row_expiration) AS fits,
+        bool_or(row_effective <= ordered_at) AS has_earlier, bool_or(row_effective > ordered_at) AS has_later
+    FROM delivery_orders LEFT JOIN accounts_dim ON id = account_id AND row_effective < row_expiration
+    GROUP BY ALL)
+SELECT date_trunc('month', ordered_at)::DATE AS order_month, CASE
+        WHEN account_id IS NULL THEN 'no_account'
+        WHEN ordered_at IS NULL THEN 'no_time'
+        WHEN fits THEN 'linked'
+        WHEN has_earlier AND has_later THEN 'in_gap'
+        WHEN has_earlier THEN 'after_last_version'
+        WHEN has_later THEN 'before_first_version'
+        ELSE 'no_version' END AS outcome,
+    count(*) AS order_count, sum(coalesce(amount, 0))::BIGINT AS amount
+FROM compared GROUP BY order_month, outcome
+"""
+
+
+def orders_link_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per month, the orders that find an account version, and why the others find none."""
+    tables = Workspace(spark, sf_dir)
+    return orders.link_outcomes(tables.read("delivery_orders"), tables.read("accounts_dim"))
+
+
 REVENUE_AS_WAS_AS_IS_SQL = f"""
 WITH account_then AS ({_ACCOUNT_THEN}),
-account_now AS (FROM accounts_dim WHERE row_indicator QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_NEWEST_FIRST}) = 1)
+account_now AS (
+    FROM accounts_dim WHERE row_indicator QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_NEWEST_FIRST}) = 1)
 SELECT date_trunc('month', ordered_at)::DATE AS order_month, coalesce(account_rank, 'UNKNOWN') AS rank_then,
     coalesce(rank, 'UNKNOWN') AS rank_now, count(*) AS order_count, sum(coalesce(amount, 0))::BIGINT AS revenue
 FROM (SELECT DISTINCT * FROM delivery_orders WHERE status = 'DELIVERED' AND ordered_at IS NOT NULL)

@@ -24,6 +24,22 @@ def load_audit_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, tables.output("audit"))
 
 
+STAGING_INDEX_RANGES_SQL = """
+WITH placed AS (
+    SELECT ds, row_id, row_number() OVER (PARTITION BY ds ORDER BY row_id) - 1 AS place,
+        count(*) OVER (PARTITION BY ds) AS size
+    FROM accounts_stage)
+SELECT ds, (place * 4 // size + 1)::INT AS range_no, min(row_id) AS start_index, max(row_id) + 1 AS end_index,
+    count(*) AS change_count
+FROM placed GROUP BY ds, range_no
+"""
+
+
+def staging_index_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each staged partition, four id ranges with equally many changes."""
+    return loads.index_ranges(Workspace(spark, sf_dir).read("accounts_stage"), ranges=4)
+
+
 DIMENSION_DRY_RUN_SQL = f"""
 WITH counted AS (
     SELECT id, {KIND_COUNTS}, count(*) FILTER (rowkind = 'INSERT' AND row_id > last_update) AS trailing_inserts,
@@ -66,7 +82,8 @@ def log_stage_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 STAGE_DIMENSION_RECONCILE_SQL = f"""
-WITH staged AS (SELECT *, row_number() OVER (PARTITION BY {ACCOUNT} ORDER BY ds, row_id) AS nth FROM accounts_stage WHERE {ACTS}),
+WITH staged AS (
+    SELECT *, row_number() OVER (PARTITION BY {ACCOUNT} ORDER BY ds, row_id) AS nth FROM accounts_stage WHERE {ACTS}),
 stored AS (SELECT {ACCOUNT}, count(*) AS copies FROM accounts_dim GROUP BY ALL)
 SELECT ds, count(*) FILTER (applied) AS applied_rows, count(*) FILTER (NOT applied) AS missing_rows,
     max(row_id) FILTER (applied) AS last_applied_row_id, min(row_id) FILTER (NOT applied) AS first_missing_row_id
@@ -118,11 +135,13 @@ def log_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CHANGE_SEQUENCE_FAULTS_SQL = """
 WITH compared AS (
-    SELECT id, rowkind, last_updated_on < max(last_updated_on) OVER earlier AS is_stale, count(*) OVER earlier AS rows_before,
+    SELECT id, rowkind, last_updated_on < max(last_updated_on) OVER earlier AS is_stale,
+        count(*) OVER earlier AS rows_before,
         max(inserted_at) FILTER (rowkind = 'DELETE') OVER earlier AS deleted_at,
         max(inserted_at) FILTER (rowkind = 'INSERT') OVER earlier AS created_at
     FROM accounts_log WHERE rowkind IN ('INSERT', 'UPDATE', 'DELETE') AND id IS NOT NULL AND inserted_at IS NOT NULL
-    WINDOW earlier AS (PARTITION BY id ORDER BY epoch_us(inserted_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    WINDOW earlier AS (
+        PARTITION BY id ORDER BY epoch_us(inserted_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT id, count(*) AS change_count, count(*) FILTER (is_stale) AS stale_changes,
     count(*) FILTER (rowkind = 'INSERT' AND rows_before > 0) AS late_inserts,
     count(*) FILTER (rowkind = 'UPDATE' AND deleted_at > coalesce(created_at, '-infinity')) AS updates_after_delete
@@ -143,7 +162,8 @@ WITH flags AS (
     FROM accounts_dim WHERE id IS NOT NULL GROUP BY id),
 steps AS (
     SELECT id, epoch_us(row_effective) - epoch_us(max(row_expiration) OVER (
-        PARTITION BY id ORDER BY row_effective, row_expiration ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS step
+        PARTITION BY id ORDER BY row_effective, row_expiration
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS step
     FROM accounts_dim WHERE row_effective < row_expiration)
 SELECT flags.*, count(*) FILTER (step < 0) AS overlap_count, count(*) FILTER (step > 0) AS gap_count,
     coalesce(sum(step) FILTER (step > 0), 0)::BIGINT AS gap_micros

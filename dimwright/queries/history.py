@@ -4,10 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimwright.operators.current import changes_between
 from dimwright.plans import history, publishing
 from dimwright.queries.sql_parts import ACCOUNT, ACTS, OPEN, descending, same
 from dimwright.queries.workspace import Workspace
 from dimwright.sources.tables import read_table
+from dimwright.specs import ACCOUNTS
 
 HISTORY_REBUILD_SQL = f"""
 SELECT {ACCOUNT}, last_updated_on AS row_effective, lead(last_updated_on, 1, {OPEN}) OVER in_time AS row_expiration,
@@ -22,8 +24,9 @@ WINDOW in_time AS (PARTITION BY id ORDER BY last_updated_on)
 def history_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Account history rebuilt from the whole log in order of change time."""
     tables = Workspace(spark, sf_dir)
-    history.rebuild_history(spark, "accounts", src_table=tables.input("accounts_log"), dst_table=tables.output("history"))
-    return read_table(spark, tables.output("history"))
+    log, rebuilt = tables.input("accounts_log"), tables.output("history")
+    history.rebuild_history(spark, "accounts", src_table=log, dst_table=rebuilt)
+    return read_table(spark, rebuilt)
 
 
 HISTORY_LATE_CORRECTIONS_SQL = f"""
@@ -105,5 +108,27 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY {descending(f"row_effective,
 def dimension_current(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current row per account."""
     tables = Workspace(spark, sf_dir)
-    publishing.publish_current(spark, "accounts", dim_table=tables.input("accounts_dim"), dst_table=tables.output("current"))
-    return read_table(spark, tables.output("current"))
+    stored, published = tables.input("accounts_dim"), tables.output("current")
+    publishing.publish_current(spark, "accounts", dim_table=stored, dst_table=published)
+    return read_table(spark, published)
+
+
+def _accounts_at(day: str) -> str:
+    return f"""
+    SELECT {ACCOUNT} FROM accounts_dim WHERE id IS NOT NULL AND row_effective <= '{day}' AND '{day}' < row_expiration
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY {descending(f"row_effective, last_updated_on, {ACCOUNT}")}) = 1"""
+
+
+DIMENSION_CHANGE_FEED_SQL = f"""
+WITH earlier AS ({_accounts_at("2024-05-01")}), later AS ({_accounts_at("2024-06-01")})
+SELECT *, CASE WHEN id IN (SELECT id FROM earlier) THEN 'UPDATE' ELSE 'INSERT' END AS rowkind
+FROM (FROM later EXCEPT FROM earlier)
+UNION ALL SELECT *, 'DELETE' FROM earlier ANTI JOIN later USING (id)
+"""
+
+
+def dimension_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The net changes that take a copy of the accounts from the start of May 2024 to the start of June."""
+    accounts = Workspace(spark, sf_dir).read("accounts_dim")
+    return changes_between(accounts, ACCOUNTS, datetime(2024, 5, 1), datetime(2024, 6, 1))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimwright.operators.slices import preview_dimension
 from dimwright.plans import daily, dimension
+from dimwright.queries.history import SNAPSHOT_TO_CHANGES_SQL
 from dimwright.queries.sql_parts import ACCOUNT, ACTS, ARRIVAL_ORDER, OPEN, SECOND, applied, same
 from dimwright.queries.staging import FIRST_RANGE_END, SECOND_RANGE_END, WINDOW_FROM, WINDOW_TO
 from dimwright.queries.workspace import Workspace
@@ -42,7 +43,10 @@ DIMENSION_INCREMENTAL_SQL = applied(f"{_STAGED} AND row_id >= 0")
 
 def dimension_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The account dimension after one staged partition, showing the first changes and some rows on the way."""
-    return _accounts_after_staged_day(spark, sf_dir, start=0, preview=True)
+    tables = Workspace(spark, sf_dir)
+    with tables.named_dimension_copy("accounts") as target:
+        _load_staged_day(spark, tables.named("accounts_stage"), target, start=0, preview=True)
+        return spark.table(target)
 
 
 DIMENSION_INCREMENTAL_RESUME_SQL = applied(f"""
@@ -74,19 +78,19 @@ STORES_DIMENSION_INCREMENTAL_SQL = applied(
 def stores_dimension_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The store dimension after its whole, unpartitioned change table."""
     tables = Workspace(spark, sf_dir)
-    target = tables.dimension_copy("stores")
-    dimension.incremental_load(
-        spark,
-        "stores",
-        src_table=tables.named("stores_log"),
-        dst_table=target,
-        row_kind_col="change_kind",
-        index_col="change_id",
-        start=0,
-        load_time=datetime(2024, 6, 29),
-        preview=False,
-    )
-    return read_table(spark, target)
+    with tables.named_dimension_copy("stores") as target:
+        dimension.incremental_load(
+            spark,
+            "stores",
+            src_table=tables.named("stores_log"),
+            dst_table=target,
+            row_kind_col="change_kind",
+            index_col="change_id",
+            start=0,
+            load_time=datetime(2024, 6, 29),
+            preview=False,
+        )
+        return spark.table(target)
 
 
 DAILY_ACCOUNTS_LOAD_SQL = applied(f"""
@@ -128,7 +132,9 @@ def daily_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     sources = {"log_table": tables.named("accounts_log"), "stage_table": tables.output("stage")}
     daily.daily_load(spark, "accounts", **sources, dim_table=target, run_date=date(2024, 6, 3))
     daily.stage_day(spark, "accounts", **sources, run_date=date(2024, 6, 4))
-    daily.load_days(spark, "accounts", **sources, dim_table=target, first_date=date(2024, 6, 3), last_date=date(2024, 6, 5))
+    daily.load_days(
+        spark, "accounts", **sources, dim_table=target, first_date=date(2024, 6, 3), last_date=date(2024, 6, 5)
+    )
     return read_table(spark, target)
 
 
@@ -141,8 +147,8 @@ DIMENSION_CATCH_UP_SQL = applied("""
 def dimension_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The account dimension after all daily partitions from 3 June 2024 on."""
     tables = Workspace(spark, sf_dir)
-    target = tables.dimension_copy("accounts")
-    dimension.catch_up(spark, "accounts", src_table=tables.named("accounts_stage"), dst_table=target, since=date(2024, 6, 3))
+    stage, target = tables.named("accounts_stage"), tables.dimension_copy("accounts")
+    dimension.catch_up(spark, "accounts", src_table=stage, dst_table=target, since=date(2024, 6, 3))
     return read_table(spark, target)
 
 
@@ -160,6 +166,20 @@ def dimension_initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, target)
 
 
+DIMENSION_EXPORT_SYNC_SQL = applied(
+    f"SELECT *, 0 AS step, TIMESTAMP '2024-06-05' AS load_time FROM ({SNAPSHOT_TO_CHANGES_SQL})",
+    closing="'UPDATE', 'DELETE'",
+)
+
+
+def dimension_export_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The account dimension, brought in line with the full export of 5 June 2024."""
+    tables = Workspace(spark, sf_dir)
+    export, target = tables.input("accounts_snapshot"), tables.dimension_copy("accounts")
+    dimension.sync_with_export(spark, "accounts", src_table=export, dst_table=target, load_time=datetime(2024, 6, 5))
+    return read_table(spark, target)
+
+
 DIMENSION_APPEND_INSERTS_SQL = f"""
 SELECT * FROM accounts_dim
 UNION ALL SELECT {ACCOUNT}, load_time, {OPEN}, true FROM ({_STAGED}) WHERE rowkind = 'INSERT'
@@ -208,8 +228,10 @@ judged AS (
     FROM events AS e),
 grouped AS (SELECT *, count(*) FILTER (NOT in_place) OVER (PARTITION BY id ORDER BY place) AS version FROM judged),
 versions AS (
-    SELECT * REPLACE (last_value(points) OVER whole AS points, last_value(last_updated_on) OVER whole AS last_updated_on),
-        id IS NOT NULL AND place < max(place) FILTER (rowkind = 'UPDATE' AND NOT in_place) OVER (PARTITION BY id) AS ends
+    SELECT * REPLACE (
+            last_value(points) OVER whole AS points, last_value(last_updated_on) OVER whole AS last_updated_on),
+        id IS NOT NULL
+            AND place < max(place) FILTER (rowkind = 'UPDATE' AND NOT in_place) OVER (PARTITION BY id) AS ends
     FROM grouped
     WINDOW whole AS (PARTITION BY id, version ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
 SELECT {ACCOUNT}, row_effective, CASE WHEN ends THEN TIMESTAMP '2024-06-04' ELSE row_expiration END AS row_expiration,
@@ -227,7 +249,8 @@ def dimension_overwrite_points(spark: SparkSession, sf_dir: str) -> DataFrame:
 DIMENSION_CHANGE_TIME_LOAD_SQL = applied(f"""
     SELECT * REPLACE (last_updated_on AS load_time) FROM ({_STAGED}) AS c
     WHERE {ACTS} AND id IS NOT NULL AND last_updated_on IS NOT NULL
-        AND NOT EXISTS (FROM accounts_dim AS d WHERE d.id = c.id AND row_indicator AND row_effective > c.last_updated_on)
+        AND NOT EXISTS (
+            FROM accounts_dim AS d WHERE d.id = c.id AND row_indicator AND row_effective > c.last_updated_on)
     QUALIFY last_updated_on = max(last_updated_on) OVER (PARTITION BY id ORDER BY step)""")
 
 

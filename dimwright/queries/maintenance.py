@@ -41,7 +41,8 @@ def dimension_repair_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 DIMENSION_REMOVE_REPLAYS_SQL = f"""
 WITH placed AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {VERSION_ORDER}) AS place, count(*) OVER (PARTITION BY id) AS size
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY {VERSION_ORDER}) AS place,
+        count(*) OVER (PARTITION BY id) AS size
     FROM accounts_dim WHERE id IS NOT NULL),
 originals AS (
     SELECT {ACCOUNT}, row_effective, place, lead(place - 1, 1, size) OVER (PARTITION BY id ORDER BY place) AS run_end
@@ -55,8 +56,9 @@ UNION ALL SELECT *, 0 FROM accounts_dim WHERE id IS NULL
 def dimension_remove_replays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The account dimension without the versions that were loaded twice."""
     tables = Workspace(spark, sf_dir)
-    maintenance.remove_replays(spark, "accounts", dim_table=tables.dimension_copy("accounts"), dst_table=tables.output("cleaned"))
-    return read_table(spark, tables.output("cleaned"))
+    stored, cleaned = tables.dimension_copy("accounts"), tables.output("cleaned")
+    maintenance.remove_replays(spark, "accounts", dim_table=stored, dst_table=cleaned)
+    return read_table(spark, cleaned)
 
 
 DIMENSION_ARCHIVE_SQL = """
@@ -76,7 +78,8 @@ def dimension_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 ACCOUNT_ERASURE_SQL = f"""
 WITH deleted AS (
-    SELECT id FROM (SELECT id, max(inserted_at) AS deleted_at FROM accounts_log WHERE rowkind = 'DELETE' GROUP BY id) AS d
+    SELECT id
+    FROM (SELECT id, max(inserted_at) AS deleted_at FROM accounts_log WHERE rowkind = 'DELETE' GROUP BY id) AS d
     WHERE id IS NOT NULL AND deleted_at IS NOT NULL
         AND NOT EXISTS (FROM accounts_log AS l WHERE l.id = d.id AND {ACTS} AND inserted_at > deleted_at))
 SELECT *, false AS erased FROM accounts_dim ANTI JOIN deleted USING (id)
@@ -89,19 +92,22 @@ FROM accounts_dim SEMI JOIN deleted USING (id)
 def account_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The account dimension after deleted accounts have been erased from it, from staging and from the log."""
     tables = Workspace(spark, sf_dir)
-    names = ["accounts_dim", "accounts_stage", "accounts_log"]
     maintenance.erase_deleted(
         spark,
         "accounts",
         log_table=tables.input("accounts_log"),
-        src_tables=[tables.input(name) for name in names],
-        dst_tables=[tables.output(name) for name in names],
+        stage_table=tables.input("accounts_stage"),
+        dim_table=tables.dimension_copy("accounts"),
+        dst_log_table=tables.output("erased_log"),
+        dst_stage_table=tables.output("erased_stage"),
+        dst_dim_table=tables.output("erased_dim"),
     )
-    return read_table(spark, tables.output("accounts_dim"))
+    return read_table(spark, tables.output("erased_dim"))
 
 
 DIMENSION_VERSION_KEYS_SQL = f"""
-SELECT version_key, CASE WHEN id IS NOT NULL THEN row_number() OVER (PARTITION BY id ORDER BY version_key) END AS version_no,
+SELECT version_key,
+    CASE WHEN id IS NOT NULL THEN row_number() OVER (PARTITION BY id ORDER BY version_key) END AS version_no,
     * EXCLUDE (version_key)
 FROM (SELECT row_number() OVER (ORDER BY {VERSION_ORDER}) AS version_key, * FROM accounts_dim)
 """
@@ -110,8 +116,9 @@ FROM (SELECT row_number() OVER (ORDER BY {VERSION_ORDER}) AS version_key, * FROM
 def dimension_version_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The account dimension with a surrogate key and a version number on every row."""
     tables = Workspace(spark, sf_dir)
-    publishing.publish_version_keys(spark, "accounts", dim_table=tables.input("accounts_dim"), dst_table=tables.output("keyed"))
-    return read_table(spark, tables.output("keyed"))
+    stored, keyed = tables.input("accounts_dim"), tables.output("keyed")
+    publishing.publish_version_keys(spark, "accounts", dim_table=stored, dst_table=keyed)
+    return read_table(spark, keyed)
 
 
 DIMENSION_INFERRED_ACCOUNTS_SQL = f"""

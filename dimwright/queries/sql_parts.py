@@ -32,7 +32,7 @@ VERSION_ORDER = ascending(f"row_effective, row_expiration, last_updated_on, {ACC
 
 
 def applied(changes: str, *, dimension: str = "accounts_dim", columns: str = ACCOUNT, closing: str = "'UPDATE'") -> str:
-    """A dimension after some changes, which have ``rowkind``, a unique ``step`` and a ``load_time``.
+    """A dimension after some changes, which have ``rowkind``, a ``step`` unique per key and a ``load_time``.
 
     The first of the business columns is the key.
     """

@@ -21,7 +21,9 @@ FIRST_RANGE_END = 309237645312
 SECOND_RANGE_END = 618475290624
 
 
-def _stage_accounts(spark: SparkSession, log: str, stage: str, partition: str, window: tuple[int, int], *, gapless: bool = False) -> None:
+def _stage_accounts(
+    spark: SparkSession, log: str, stage: str, partition: str, window: tuple[int, int], *, gapless: bool = False
+) -> None:
     staging.historic_load(
         spark,
         src_table=log,
@@ -114,8 +116,8 @@ UNION ALL SELECT {LOGGED}, ds FROM accounts_stage WHERE ds NOT IN (SELECT ds FRO
 def staging_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The staging table after all requested runs, with their reruns, overlaps and empty windows."""
     tables = Workspace(spark, sf_dir)
-    stage = tables.stage_copy()
-    staging.backfill(spark, src_table=tables.input("accounts_log"), runs_table=tables.input("load_runs"), dst_table=stage)
+    log, runs, stage = tables.input("accounts_log"), tables.input("load_runs"), tables.stage_copy()
+    staging.backfill(spark, src_table=log, runs_table=runs, dst_table=stage)
     return read_table(spark, stage)
 
 
@@ -133,7 +135,9 @@ def staging_repeatable_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, tables.output("stage"))
 
 
-STAGING_CONSOLIDATE_WITHOUT_IDS_SQL = f"SELECT DISTINCT {LOGGED}, strftime(inserted_at, '%Y%m') AS ds FROM accounts_stage"
+STAGING_CONSOLIDATE_WITHOUT_IDS_SQL = f"""
+SELECT DISTINCT {LOGGED}, strftime(inserted_at, '%Y%m') AS ds FROM accounts_stage
+"""
 
 
 def staging_consolidate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -168,7 +172,9 @@ FROM accounts_stage WHERE ds = '20240603' AND row_id >= {FIRST_RANGE_END} AND ro
 def change_slice_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One id range of a staged partition, offered to SQL as the view ``change_slice``."""
     stage = Workspace(spark, sf_dir).read("accounts_stage")
-    changes = change_slice(stage, ROW_ID, partition_col=PARTITION, partition="20240603", start=FIRST_RANGE_END, end=SECOND_RANGE_END)
+    changes = change_slice(
+        stage, ROW_ID, partition_col=PARTITION, partition="20240603", start=FIRST_RANGE_END, end=SECOND_RANGE_END
+    )
     return slice_view(changes.select(ROW_ID, KIND, *ACCOUNTS.columns), ROW_ID, "change_slice")
 
 
@@ -196,8 +202,8 @@ FROM accounts_stage
 def staging_quality_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdict on every staged change, as read back from the accepted and the quarantined rows."""
     tables = Workspace(spark, sf_dir)
-    accepted, quarantine = tables.output("accepted"), tables.output("quarantine")
-    staging.quality_filter(spark, src_table=tables.input("accounts_stage"), dst_table=accepted, quarantine_table=quarantine)
+    stage, accepted, quarantine = tables.input("accounts_stage"), tables.output("accepted"), tables.output("quarantine")
+    staging.quality_filter(spark, src_table=stage, dst_table=accepted, quarantine_table=quarantine)
     judged = read_table(spark, accepted).withColumn(VERDICT, F.lit(ACCEPTED)).unionByName(read_table(spark, quarantine))
     return judged.select(PARTITION, ROW_ID, ACCOUNTS.key, VERDICT)
 
@@ -223,7 +229,7 @@ FROM parsed
 def import_typed_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accounts handed over as text: the typed table, and the quarantined rows typed as far as they go."""
     tables = Workspace(spark, sf_dir)
-    typed, quarantine = tables.output("typed"), tables.output("quarantine")
-    staging.import_text(spark, "accounts", src_table=tables.input("accounts_import"), dst_table=typed, quarantine_table=quarantine)
+    text, typed, quarantine = tables.input("accounts_import"), tables.output("typed"), tables.output("quarantine")
+    staging.import_text(spark, "accounts", src_table=text, dst_table=typed, quarantine_table=quarantine)
     faulty = type_text_rows(read_table(spark, quarantine), ACCOUNTS)
     return read_table(spark, typed).unionByName(faulty, allowMissingColumns=True)

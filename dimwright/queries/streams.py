@@ -85,7 +85,8 @@ def stream_hourly_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 STREAM_EDIT_SESSIONS_SQL = """
 WITH instants AS (
     SELECT id, last_updated_on AS changed, count(*) AS updates,
-        changed > lag(last_updated_on) OVER (PARTITION BY id ORDER BY last_updated_on) + INTERVAL 30 MINUTE AS after_pause
+        changed > lag(last_updated_on) OVER (PARTITION BY id ORDER BY last_updated_on) + INTERVAL 30 MINUTE
+            AS after_pause
     FROM accounts_log WHERE rowkind = 'UPDATE' AND id IS NOT NULL AND last_updated_on IS NOT NULL
     GROUP BY id, last_updated_on)
 SELECT id, min(changed) AS first_change, max(changed) AS last_change, sum(updates)::BIGINT AS updates

@@ -1,10 +1,13 @@
 """The tables that one example run reads and writes."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimwright.plans.dimension import adopt
+from dimwright.plans.dimension import adopt, name_dimension
 from dimwright.sources.scratch import scratch_folder
 from dimwright.sources.tables import overwrite_partitions, read_table
 from dimwright.specs import PARTITION
@@ -42,9 +45,19 @@ class Workspace:
     def dimension_copy(self, dimension: str) -> str:
         """The path of a dimension table that starts out with the rows of the input dimension."""
         table = f"{dimension}_dim"
-        adopt(self._spark, dimension, src_table=self.input(table), dst_table=self.output(table))
+        adopt(self._spark, dimension, src_table=self.input(table), dst_folder=self.output(table))
         return self.output(table)
 
+    @contextmanager
+    def named_dimension_copy(self, dimension: str) -> Iterator[str]:
+        """As :meth:`dimension_copy`, but by a name that the catalog knows for the length of a ``with`` block."""
+        name = f"dimwright_{dimension}_dim_{uuid.uuid4().hex}"
+        name_dimension(self._spark, folder=self.dimension_copy(dimension), name=name)
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP VIEW {name}")
+
     def stage_copy(self) -> str:
         """The path of a partitioned staging table that starts out with the rows of the input one."""
         overwrite_partitions(self.read("accounts_stage"), self.output("accounts_stage"), PARTITION)

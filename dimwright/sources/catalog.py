@@ -1,15 +1,15 @@
-"""Changing a table of the Spark catalog restartably, whatever its format.
+"""Changing an ordinary table of the Spark catalog restartably, whatever its format.
 
-Spark cannot update Parquet rows in place, nor overwrite a table that it is reading. So the table's new content is
-first written to the shared folder and recorded as pending in a table property; only then is the table
-overwritten. The next job that opens the table finishes a pending overwrite. Formats with atomic overwrites never
-show readers an in-between state; plain Parquet tables do while the overwrite runs.
+Spark cannot update Parquet rows in place, nor overwrite a table that it is reading. So the new rows are first
+written to the shared folder and recorded as pending in a table property; only then do they go into the table. The
+next job that opens the table finishes a pending write. Formats with atomic writes never show readers an in-between
+state; plain Parquet tables do while the write runs.
 
-Every write rewrites the whole table. Keep large dimensions in a folder, where a load leaves closed rows alone.
+Anything but an append rewrites the whole table. Keep large dimensions as versioned tables, where a load leaves
+closed rows alone; they can have a name in the catalog too.
 """
 
 import json
-from collections.abc import Callable, Collection
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from dimwright.functions.casts import match_by_name
 from dimwright.session import session_setting
 from dimwright.sources.scratch import scratch_folder
-from dimwright.sources.versioned import ConcurrentWriteError, Notes, empty_frame
+from dimwright.sources.stored import Commit, ConcurrentWriteError, Notes, Sections, StoredTable, empty_frame
+from dimwright.sources.views import table_properties
 
 OVERWRITE_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
 
-_PROPERTY = "dimwright.state"
+_STATE_PROPERTY = "dimwright.state"
 
 
-class CatalogTable:
-    """A catalog table, with the reading and writing methods of a versioned table."""
+class CatalogTable(StoredTable):
+    """A catalog table. ``section`` names, for each row, the section it belongs to."""
 
     def __init__(self, spark: SparkSession, name: str, section: Column | None = None) -> None:
         self.spark = spark
@@ -37,30 +38,28 @@ class CatalogTable:
 
     @property
     def exists(self) -> bool:
-        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self._name)
 
     @property
     def notes(self) -> Notes:
-        """What jobs have recorded with their writes."""
         return self._state["notes"]
 
     def sections(self) -> list[str]:
-        """The sections that have rows."""
-        return sorted(row[0] for row in self.read().select(self._section).distinct().collect())
+        return sorted(name for (name,) in self.read().select(self._section).distinct().collect())
 
-    def read(self, sections: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given sections, or of all."""
+    def read(self, sections: Sections = None) -> DataFrame:
         rows = self.spark.table(self._name)
         return rows if sections is None else rows.where(self._section.isin(list(sections)))
 
-    def prepare(self, rows: DataFrame, *, replace: Collection[str] | None, notes: Notes | None = None) -> Callable[[], None]:
-        """Write the table's next content aside, and return the function that puts it in place."""
+    def prepare(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> Commit:
+        aside = scratch_folder(self.spark, "pending")
+        pending: dict[str, Any] = {"path": aside.uri}
         if self.exists:
             rows = match_by_name(rows, self.read().schema)
-            if replace is not None:
+            if replace:
                 rows = rows.unionByName(self.read().where(~self._section.isin(list(replace))))
-        aside = scratch_folder(self.spark, "pending")
+            elif replace is not None:
+                pending["appended_to_rows"] = self.read().count()
         rows.write.parquet(aside.path)
 
         def commit() -> None:
@@ -68,39 +67,47 @@ class CatalogTable:
                 raise ConcurrentWriteError(f"{self._name} was changed by another job")
             if not self.exists:
                 empty_frame(self.spark, rows.schema).write.saveAsTable(self._name)
-            self._store_state({**self._next_state(notes), "pending": aside.path})
+            self._store_state({**self._next_state(notes), "pending": pending})
             self._finish_pending()
             aside.discard()
 
         return commit
 
-    def write(self, rows: DataFrame, *, replace: Collection[str] | None, notes: Notes | None = None) -> None:
-        """Write rows and put them in place; see :meth:`prepare`."""
-        self.prepare(rows, replace=replace, notes=notes)()
-
     def note(self, notes: Notes) -> None:
-        """Record notes without changing any row."""
         self._store_state(self._next_state(notes))
 
+    def compact(self, max_writes: int) -> None:
+        """Compacting a catalog table is left to the maintenance of its format."""
+
     def _next_state(self, notes: Notes | None) -> dict[str, Any]:
         return {"writes": self._state["writes"] + 1, "notes": {**self.notes, **(notes or {})}}
 
     def _finish_pending(self) -> None:
-        schema = self.read().schema
-        with session_setting(self.spark, OVERWRITE_MODE_SETTING, "static"):
-            self.spark.read.schema(schema).parquet(self._state["pending"]).write.insertInto(self._name, overwrite=True)
+        pending = self._state["pending"]
+        rows = self.spark.read.schema(self.read().schema).parquet(pending["path"])
+        if "appended_to_rows" in pending:
+            self._append_once(rows, pending["appended_to_rows"])
+        else:
+            with session_setting(self.spark, OVERWRITE_MODE_SETTING, "static"):
+                rows.write.insertInto(self._name, overwrite=True)
         self._store_state({name: value for name, value in self._state.items() if name != "pending"})
 
+    def _append_once(self, rows: DataFrame, rows_before: int) -> None:
+        """An append must not be repeated, so the table's size has to tell whether it has happened."""
+        added = self.read().count() - rows_before
+        if added == 0:
+            rows.write.insertInto(self._name)
+        elif added != rows.count():
+            raise RuntimeError(f"{self._name} holds part of an interrupted append; take out those {added} rows")
+
     def _stored_state(self) -> dict[str, Any]:
-        properties = {}
-        if self.exists:
-            properties = dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": self._name}).collect())
-        return json.loads(properties[_PROPERTY]) if _PROPERTY in properties else {"writes": 0, "notes": {}}
+        text = table_properties(self.spark, self._name).get(_STATE_PROPERTY)
+        return json.loads(text) if text else {"writes": 0, "notes": {}}
 
     def _store_state(self, state: dict[str, Any]) -> None:
         text = json.dumps(state)
         self.spark.sql(
-            f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_PROPERTY}' = :state)",
+            f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_STATE_PROPERTY}' = :state)",
             {"name": self._name, "state": text},
         )
         self._state = json.loads(text)

@@ -1,15 +1,18 @@
 """A stored type-2 dimension, together with the record of which changes it contains."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimwright.functions.casts import column_types, with_types
+from dimwright.functions.rows import clustered_by
 from dimwright.functions.times import day_stamp
+from dimwright.sources.stored import Commit, Notes, Sections, empty_frame
 from dimwright.sources.tables import open_table
-from dimwright.sources.versioned import Notes, VersionedTable, empty_frame
 from dimwright.specs import EXPIRATION, IS_CURRENT, DimensionSpec
 
 CURRENT = "current"
@@ -19,15 +22,27 @@ _APPLIED = "applied"
 
 
 @dataclass(frozen=True)
-class AppliedRange:
-    """Changes that a load has applied: those of one source partition with ``start <= index < end``."""
+class IndexRange:
+    """The ``rows`` changes that one load takes from a partition; they have ``start <= index < end``."""
 
-    source: str
     partition: str | None
     start: int
     end: int
+    rows: int
+
+
+@dataclass(frozen=True)
+class AppliedRange(IndexRange):
+    """A range that has been applied, with the table it came from and the time of its load."""
+
+    source: str
     load_time: str
 
+    @classmethod
+    def of(cls, pending: IndexRange, source: str, load_time: datetime) -> Self:
+        """The record for the load of a pending range."""
+        return cls(**asdict(pending), source=source, load_time=load_time.isoformat())
+
 
 def applied_note(ranges: Sequence[AppliedRange]) -> Notes:
     """The note that makes ``ranges`` a dimension's whole record of applied changes."""
@@ -54,7 +69,7 @@ class DimensionTable:
         """What has been loaded so far."""
         return [AppliedRange(**fields) for fields in self.table.notes.get(_APPLIED, [])]
 
-    def read(self, sections: Collection[str] | None = None) -> DataFrame:
+    def read(self, sections: Sections = None) -> DataFrame:
         """The rows of the given sections, or of all. A dimension that was never written is empty."""
         if not self.table.exists:
             return empty_frame(self.table.spark, self.spec.schema)
@@ -64,23 +79,17 @@ class DimensionTable:
         """All rows, for jobs to which a dimension that was never written can only mean a mistyped name."""
         return with_types(self.table.read(), column_types(self.spec.schema))
 
-    def prepare(self, rows: DataFrame, *, replace: Collection[str] | None, notes: Notes | None = None) -> Callable[[], None]:
+    def prepare(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> Commit:
         """Write rows that replace some sections (``None``: all), and return the function that publishes them."""
         if self._closed_by_day:
-            rows = rows.withColumn("_day", self.section).hint("rebalance", "_day").drop("_day")
+            rows = clustered_by(rows, self.section)
         return self.table.prepare(rows, replace=replace, notes=notes)
 
-    def write(self, rows: DataFrame, *, replace: Collection[str] | None, notes: Notes | None = None) -> None:
+    def write(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> None:
         """Write rows and publish them; see :meth:`prepare`."""
-        self.prepare(rows, replace=replace, notes=notes)()
+        commit = self.prepare(rows, replace=replace, notes=notes)
+        commit()
 
     def widened(self, rows: DataFrame) -> DataFrame:
-        """New versions, with nulls in any columns that the stored table has beyond those of its spec."""
-        return self.read().limit(0).unionByName(rows, allowMissingColumns=True)
-
-
-def adopt_parquet(spark: SparkSession, source: str, table: str, spec: DimensionSpec) -> None:
-    """Start a dimension folder from plain Parquet. The first load moves the rows over; ``source`` never changes."""
-    rows = spark.read.parquet(source)
-    with_types(rows, column_types(spec.schema))
-    VersionedTable(spark, table).adopt(source, rows.schema, CURRENT)
+        """New versions, with nulls in any columns of the stored table that they lack."""
+        return self.read([]).unionByName(rows, allowMissingColumns=True)

@@ -12,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -24,6 +25,10 @@ class Folder:
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self._root, name)
 
+    def subfolder(self, name: str) -> "Folder":
+        """A folder within this one."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._fs.isDirectory(self._root) and self._fs.exists(self._child(name))

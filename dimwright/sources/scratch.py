@@ -47,13 +47,13 @@ def pin(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage.
 
     They are written as Parquet rather than checkpointed, so later readers prune columns and Spark knows their
-    true size when it plans a join.
+    true size when it plans a join. Files this short-lived are not worth the time that dictionaries take to build.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "pinned")
     if (scope := _SCOPE.get()) is not None:
         scope.append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -8,8 +8,10 @@ from dimwright.functions.rows import quoted
 from dimwright.session import session_setting
 from dimwright.sources.catalog import OVERWRITE_MODE_SETTING, CatalogTable
 from dimwright.sources.filesystem import Folder
+from dimwright.sources.stored import StoredTable
 from dimwright.sources.upserts import read_upserted
 from dimwright.sources.versioned import VersionedTable, is_versioned
+from dimwright.sources.views import folder_behind
 
 _LAYOUT_FILE = "_layout.json"
 _INFER_PARTITION_TYPES_SETTING = "spark.sql.sources.partitionColumnTypeInference.enabled"
@@ -20,6 +22,11 @@ def is_path(table: str) -> bool:
     return "/" in table
 
 
+def is_plain_parquet(spark: SparkSession, table: str) -> bool:
+    """Whether a table is Parquet data that any tool can read by its path."""
+    return is_path(table) and not is_versioned(Folder(spark, table))
+
+
 def table_identity(spark: SparkSession, table: str) -> str:
     """One spelling for a table, whether it was given by a relative or a full path, a short or a qualified name."""
     if is_path(table):
@@ -42,9 +49,14 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
         return spark.read.parquet(table)
 
 
-def open_table(spark: SparkSession, table: str, section: Column | None = None) -> VersionedTable | CatalogTable:
-    """A table, opened for restartable writes."""
-    return VersionedTable(spark, table, section) if is_path(table) else CatalogTable(spark, table, section)
+def open_table(spark: SparkSession, table: str, section: Column | None = None) -> StoredTable:
+    """A table, opened for restartable writes. Whatever a stopped job has left unfinished is finished first."""
+    folder = table if is_path(table) else folder_behind(spark, table)
+    if folder is None:
+        return CatalogTable(spark, table, section)
+    versioned = VersionedTable(spark, folder, section)
+    versioned.refresh_view()
+    return versioned
 
 
 def replace_table(rows: DataFrame, table: str) -> None:
@@ -67,7 +79,7 @@ def overwrite_partitions(rows: DataFrame, table: str, *partition_cols: str) -> N
 def _overwrite_folder_partitions(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
     folder = Folder(rows.sparkSession, path)
     if not folder.holds(_LAYOUT_FILE):
-        found = _partition_cols_on_disk(rows.sparkSession, folder)
+        found = _partition_cols_on_disk(folder)
         if found is not None:
             _require_partitioning(path, found, partition_cols)
         schema = rows.schema if found is None else read_table(rows.sparkSession, path).schema
@@ -78,14 +90,14 @@ def _overwrite_folder_partitions(rows: DataFrame, path: str, partition_cols: lis
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
-def _partition_cols_on_disk(spark: SparkSession, folder: Folder) -> list[str] | None:
+def _partition_cols_on_disk(folder: Folder) -> list[str] | None:
     """How a folder written by some other tool is partitioned; ``None`` if it holds no data."""
     entries = [name for name in folder.names() if not name.startswith(("_", "."))]
     if not entries:
         return None
     if not all("=" in name for name in entries):
         return []
-    below = _partition_cols_on_disk(spark, Folder(spark, f"{folder.path}/{entries[0]}"))
+    below = _partition_cols_on_disk(folder.subfolder(entries[0]))
     return [entries[0].partition("=")[0], *(below or [])]
 
 

@@ -15,7 +15,7 @@ _RULE = "upsert_rule"
 def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> None:
     """Offer rows to a table in which, for each key, the greatest row by ``precedence`` wins.
 
-    Only the offered rows are written; readers pick the winners, and now and then the table is merged. As the
+    Only the offered rows are written; readers pick the winners, and now and then a section is merged. As the
     greatest row wins whenever it came, offering stale rows or the same rows again changes nothing.
     """
     rule = {"keys": list(keys), "precedence": list(precedence)}

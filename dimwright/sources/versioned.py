@@ -1,50 +1,45 @@
 """Parquet tables in a folder that change all at once or not at all.
 
 Plain Parquet has no transactions: a job that dies while overwriting leaves half a table. So every write goes to
-a new subfolder, and a small numbered commit file then lists the subfolders that make up the table::
+a new subfolder, and a small numbered file then lists the subfolders that make up the table::
 
     <table>/data/write-<random>/table_section=current/*.parquet
     <table>/_commits/0000000007.json
 
-A commit also carries notes, in which jobs record their progress together with the rows that it stands for.
 Nothing is ever overwritten or removed.
 """
 
-from collections.abc import Callable, Collection, Mapping
+import dataclasses
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dimwright.functions.casts import match_by_name
 from dimwright.sources.filesystem import Folder, FreshFolder
+from dimwright.sources.stored import Commit, ConcurrentWriteError, Notes, Sections, StoredTable, empty_frame
+from dimwright.sources.views import point_view_at
 
-Notes = Mapping[str, Any]
+# The section of rows that were stored without being divided. It counts as a part of every other section.
+UNDIVIDED = "undivided"
 
 _COMMITS = "_commits"
 _DATA = "data"
 _SECTION = "table_section"
-_ONLY_SECTION = "all"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table after this one read it. Nothing was committed, so the job can be rerun."""
 
 
 @dataclass(frozen=True)
-class _Commit:
+class _Contents:
+    """What one commit file says."""
+
     number: int = 0
     schema: dict[str, Any] | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame without rows, which the optimizer can see to be empty."""
-    return spark.range(1).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
+    view: str | None = None
 
 
 def is_versioned(folder: Folder) -> bool:
@@ -52,125 +47,134 @@ def is_versioned(folder: Folder) -> bool:
     return folder.holds(_COMMITS)
 
 
-class VersionedTable:
-    """A table as of its latest commit, or as of the commit numbered ``version``.
+class VersionedTable(StoredTable):
+    """A table as of its latest commit. ``section`` names, for each row written, the section it belongs to."""
 
-    ``section`` names, for each row written, the part of the table it belongs to. Sections are read and replaced
-    separately, so that a job pays only for the part it changes.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, section: Column | None = None, version: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, section: Column | None = None) -> None:
         self.spark = spark
         self._section = section
         self._root = Folder(spark, path)
-        self._log = Folder(spark, f"{self._root.path}/{_COMMITS}")
-        commits = [name for name in self._log.names() if name.endswith(".json")]
-        if version is not None:
-            commits = [name for name in commits if name == _commit_name(version)]
-            if not commits:
-                raise ValueError(f"{path} has no version {version}")
+        self._commits = self._root.subfolder(_COMMITS)
+        commits = [name for name in self._commits.names() if name.endswith(".json")]
         if not commits and set(self._root.names()) - {_COMMITS, _DATA}:
             raise ValueError(f"{path} already holds files that are not a versioned table")
-        self._head = _Commit(**self._log.read_json(commits[-1])) if commits else _Commit()
+        self._contents = _Contents(**self._commits.read_json(commits[-1])) if commits else _Contents()
 
     @property
     def exists(self) -> bool:
-        """Whether rows, even none, have been committed."""
-        return self._head.schema is not None
+        return self._contents.schema is not None
 
     @property
     def notes(self) -> Notes:
-        """What jobs have recorded with their commits; a later note replaces an earlier one of the same name."""
-        return self._head.notes
+        return self._contents.notes
 
     def sections(self) -> list[str]:
-        """The sections that have rows."""
-        return sorted(self._head.folders)
+        return sorted(self._contents.folders)
 
-    def writes_in(self, section: str = _ONLY_SECTION) -> int:
-        """The number of separate writes that make up a section."""
-        return len(self._head.folders.get(section, ()))
+    def read(self, sections: Sections = None) -> DataFrame:
+        schema = self._schema()
+        adopted, own = self._adopted_and_own(sections)
+        groups = [adopted, [f"{self._root.path}/{folder}" for folder in own]]
+        parts = [self.spark.read.schema(schema).parquet(*paths) for paths in groups if paths]
+        return reduce(DataFrame.unionByName, parts) if parts else empty_frame(self.spark, schema)
 
-    def read(self, sections: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given sections, or of all."""
-        if not self.exists:
-            raise ValueError(f"nothing has been committed to {self._root.path}")
-        schema = StructType.fromJson(self._head.schema)
-        paths = [
-            self._resolve(folder)
-            for section, folders in self._head.folders.items()
-            if sections is None or section in sections
-            for folder in folders
-        ]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
-
-    def prepare(self, rows: DataFrame, *, replace: Collection[str] | None, notes: Notes | None = None) -> Callable[[], None]:
-        """Write rows where no reader sees them, and return the function that commits them.
-
-        The commit drops the old rows of the sections in ``replace``. ``None`` replaces the whole table, schema
-        included; an empty collection appends.
-        """
-        folders: dict[str, list[str]] = {}
+    def prepare(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> Commit:
         if replace is not None and self.exists:
-            rows = match_by_name(rows, StructType.fromJson(self._head.schema))
-            folders = {name: list(kept) for name, kept in self._head.folders.items() if name not in replace}
+            rows = match_by_name(rows, self._schema())
+        dropped = self._stored(replace)
+        folders = {name: list(kept) for name, kept in self._contents.folders.items() if name not in dropped}
         for section, folder in self._write_files(rows).items():
             folders.setdefault(section, []).append(folder)
-        return partial(self._commit, rows.schema.jsonValue(), folders, notes)
-
-    def write(self, rows: DataFrame, *, replace: Collection[str] | None, notes: Notes | None = None) -> None:
-        """Write rows and commit them; see :meth:`prepare`."""
-        self.prepare(rows, replace=replace, notes=notes)()
+        return partial(self._commit, notes, schema=rows.schema.jsonValue(), folders=folders)
 
     def note(self, notes: Notes) -> None:
-        """Commit notes without changing any row."""
-        self._commit(self._head.schema, self._head.folders, notes)
+        self._commit(notes)
 
-    def adopt(self, path: str, schema: StructType, section: str) -> None:
+    def adopt(self, path: str, schema: StructType) -> None:
         """Start the table from Parquet data that lies elsewhere, without copying or ever changing that data."""
-        if self.exists:
-            raise ValueError(f"{self._root.path} already holds a table")
-        self._commit(schema.jsonValue(), {section: [Folder(self.spark, path).uri]}, None)
+        self._commit(None, schema=schema.jsonValue(), folders={UNDIVIDED: [Folder(self.spark, path).uri]})
+
+    def publish_as(self, name: str) -> None:
+        """Give the table a name in the catalog: a view that follows every commit."""
+        if name != self._contents.view and self.spark.catalog.tableExists(name):
+            raise ValueError(f"the catalog already has a table or view {name}")
+        self._point_view(name)
+        self._commit(None, view=name)
+
+    def refresh_view(self) -> None:
+        """Bring the table's view, if it has one, up to the latest commit."""
+        if self._contents.view:
+            self._point_view(self._contents.view)
+
+    def writes_in(self, sections: Sections = None) -> int:
+        """The number of separate writes that make up the given sections, or the whole table."""
+        return len({folder.partition(f"/{_SECTION}=")[0] for folder in self._folders(sections)})
 
     def compact(self, max_writes: int, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Rewrite the sections that consist of more than ``max_writes`` writes, optionally merging their rows."""
-        crowded = [section for section in self.sections() if self.writes_in(section) > max_writes]
+        crowded = [name for name, folders in self._contents.folders.items() if len(folders) > max_writes]
         if crowded:
             rows = self.read(crowded)
             self.write(merge(rows) if merge else rows, replace=crowded)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which the table's owner may remove while no job is running."""
-        used = {self._resolve(folder) for folders in self._head.folders.values() for folder in folders}
-        data = Folder(self.spark, f"{self._root.path}/{_DATA}")
-        unused = []
-        for write in (Folder(self.spark, f"{data.path}/{name}") for name in data.names()):
-            parts = {f"{write.path}/{name}" for name in write.names() if name.startswith(_SECTION)}
+        used, unused = set(self._folders(None)), []
+        for name in self._root.subfolder(_DATA).names():
+            write = f"{_DATA}/{name}"
+            parts = set(self._sections_of(write).values())
             if parts & used:
                 unused += sorted(parts - used)
-            elif write.path not in used:
-                unused.append(write.path)
-        return unused
+            elif write not in used:
+                unused.append(write)
+        return [f"{self._root.path}/{folder}" for folder in unused]
 
-    def _resolve(self, folder: str) -> str:
-        return f"{self._root.path}/{folder}" if folder.startswith(f"{_DATA}/") else folder
+    def _schema(self) -> StructType:
+        if not self.exists:
+            raise ValueError(f"nothing has been committed to {self._root.path}")
+        return StructType.fromJson(self._contents.schema)
+
+    def _stored(self, sections: Sections) -> list[str]:
+        """The stored sections that may hold rows of the given ones."""
+        if sections is None:
+            return self.sections()
+        wanted = {*sections, UNDIVIDED} if sections else set()
+        return [name for name in self.sections() if name in wanted]
+
+    def _folders(self, sections: Sections) -> list[str]:
+        return [folder for name in self._stored(sections) for folder in self._contents.folders[name]]
+
+    def _adopted_and_own(self, sections: Sections) -> tuple[list[str], list[str]]:
+        """The full paths of adopted data, and the relative ones of the table's own folders."""
+        folders = self._folders(sections)
+        adopted = [folder for folder in folders if not folder.startswith(f"{_DATA}/")]
+        return adopted, [folder for folder in folders if folder not in adopted]
+
+    def _point_view(self, name: str) -> None:
+        paths, own = self._adopted_and_own(None)
+        if own:
+            # One pattern for all folders keeps the view a single scan.
+            paths.append(self._root.uri + "/{" + ",".join(own) + "}")
+        point_view_at(self.spark, name, self._root.uri, paths, self._schema())
 
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         target = FreshFolder(self.spark, f"{self._root.path}/{_DATA}", "write")
-        relative = target.path.removeprefix(f"{self._root.path}/")
+        write = target.path.removeprefix(f"{self._root.path}/")
         if self._section is None:
             rows.write.parquet(target.path)
-            return {_ONLY_SECTION: relative}
+            return {UNDIVIDED: write}
         rows.withColumn(_SECTION, self._section).write.partitionBy(_SECTION).parquet(target.path)
-        written = [name for name in target.names() if name.startswith(_SECTION)]
-        return {name.removeprefix(f"{_SECTION}="): f"{relative}/{name}" for name in written}
-
-    def _commit(self, schema: dict[str, Any] | None, folders: dict[str, list[str]], notes: Notes | None) -> None:
-        commit = _Commit(self._head.number + 1, schema, folders, {**self._head.notes, **(notes or {})})
-        if not self._log.create_json(_commit_name(commit.number), asdict(commit)):
-            raise ConcurrentWriteError(f"{self._root.path} was changed by another job")
-        self._head = commit
+        return self._sections_of(write)
 
+    def _sections_of(self, write: str) -> dict[str, str]:
+        names = [name for name in self._root.subfolder(write).names() if name.startswith(_SECTION)]
+        return {name.removeprefix(f"{_SECTION}="): f"{write}/{name}" for name in names}
 
-def _commit_name(number: int) -> str:
-    return f"{number:010d}.json"
+    def _commit(self, notes: Notes | None, **changes: Any) -> None:
+        number = self._contents.number + 1
+        contents = dataclasses.replace(self._contents, number=number, notes={**self.notes, **(notes or {})}, **changes)
+        if not self._commits.create_json(f"{number:010d}.json", asdict(contents)):
+            raise ConcurrentWriteError(f"{self._root.path} was changed by another job")
+        self._contents = contents
+        if "folders" in changes:
+            self.refresh_view()

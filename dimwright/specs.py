@@ -70,7 +70,8 @@ class DimensionSpec:
     @property
     def schema(self) -> StructType:
         """Schema of the dimension table."""
-        return self._extended({EFFECTIVE: TimestampNTZType(), EXPIRATION: TimestampNTZType(), IS_CURRENT: BooleanType()})
+        validity = {EFFECTIVE: TimestampNTZType(), EXPIRATION: TimestampNTZType(), IS_CURRENT: BooleanType()}
+        return self._extended(validity)
 
     @property
     def log_schema(self) -> StructType:

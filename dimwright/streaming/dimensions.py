@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dimwright.functions.rows import arrival_order, filled, kind_is, source_order
-from dimwright.operators.history import revise_history
 from dimwright.operators.scd2 import closed_by_next, open_versions
 from dimwright.operators.sequences import Sequences
+from dimwright.plans.history import sections_to_revise
 from dimwright.sources.dimension import DimensionTable
 from dimwright.sources.upserts import upsert
 from dimwright.sources.versioned import VersionedTable
-from dimwright.specs import ARRIVED_AT, DELETE, EFFECTIVE, INSERT, KIND, UPDATE, DimensionSpec
+from dimwright.specs import ARRIVED_AT, DELETE, EFFECTIVE, EXPIRATION, INSERT, KIND, UPDATE, DimensionSpec
 from dimwright.streaming.runner import for_each_batch, progress_note
 
 IS_DELETED = "is_deleted"
 
+_MAX_WRITES_PER_DAY = 24
+
 
 def dimension_writer(log: DataFrame, spec: DimensionSpec, dim_table: str) -> DataStreamWriter:
     """Maintain a type-2 dimension by the batch load's rules, with each version starting at its time of arrival.
@@ -24,15 +26,15 @@ def dimension_writer(log: DataFrame, spec: DimensionSpec, dim_table: str) -> Dat
     turns up out of order, the versions from its time on are simply lined up again together with it.
     """
     target = DimensionTable(log.sparkSession, dim_table, spec, closed_by_day=True)
-    order = [EFFECTIVE, *arrival_order(spec)[1:]]
+    order = [EFFECTIVE, *arrival_order(spec)[1:], EXPIRATION]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        def line_up_again(affected: DataFrame) -> DataFrame:
-            reopened = open_versions(affected.unionByName(batch, allowMissingColumns=True), spec, F.col(EFFECTIVE), KIND)
-            return closed_by_next(Sequences.of(reopened, [spec.key], order), kind_is(UPDATE))
-
         if note := progress_note(batch, batch_id, target.table.notes):
-            revise_history(target, batch, line_up_again, note)
+            sections = sections_to_revise(target, batch)
+            versions = batch.unionByName(target.read(sections), allowMissingColumns=True)
+            revised = closed_by_next(Sequences.of(versions, [spec.key], order), kind_is(UPDATE))
+            target.write(revised, replace=sections, notes=note)
+            target.table.compact(_MAX_WRITES_PER_DAY)
 
     acting = log.where(kind_is(INSERT, UPDATE) & filled(ARRIVED_AT))
     return for_each_batch(open_versions(acting, spec, F.col(ARRIVED_AT), KIND), store)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dimwright.functions.rows import filled
-from dimwright.functions.times import month_stamp
-from dimwright.operators.skew import rereadable
+from dimwright.functions.rows import any_of, filled
+from dimwright.functions.times import instant, month_stamp
 from dimwright.operators.staging import stage_by_day
 from dimwright.sources.tables import overwrite_partitions
 from dimwright.sources.versioned import VersionedTable
@@ -46,15 +45,17 @@ def deduplicating_writer(log: DataFrame, spec: DimensionSpec, folder: str) -> Da
     month = F.coalesce(month_stamp(CHANGED_AT), F.lit("undated"))
     table = VersionedTable(log.sparkSession, folder, month)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def seen_around(batch: DataFrame) -> DataFrame:
+        spans = batch.groupBy(month).agg(F.min(CHANGED_AT), F.max(CHANGED_AT)).collect()
+        in_span = [F.col(CHANGED_AT).between(instant(first), instant(last)) for _, first, last in spans if first]
+        return table.read([name for name, _, _ in spans]).where(any_of([*in_span, F.isnull(CHANGED_AT)]))
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
         changes = batch.groupBy(*identity).agg(F.min(ARRIVED_AT).alias(ARRIVED_AT)).select(*spec.log_schema.names)
         if table.exists:
-            changes = rereadable(changes)
-            spans = changes.groupBy(month).agg(F.min(CHANGED_AT).cast("string"), F.max(CHANGED_AT).cast("string")).collect()
-            tests = [f"{CHANGED_AT} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'" for _, first, last in spans if first]
-            seen = table.read([span[0] for span in spans]).where(" OR ".join([*tests, f"{CHANGED_AT} IS NULL"]))
+            seen = seen_around(batch)
             changes = changes.join(seen, [changes[name].eqNullSafe(seen[name]) for name in identity], "left_anti")
-        table.write(changes.withColumn("_month", month).hint("rebalance", "_month").drop("_month"), replace=())
+        table.write(changes, replace=())
         table.compact(_MAX_WRITES_PER_MONTH)
 
     return for_each_batch(log, store)

@@ -34,7 +34,14 @@ def stream_to_staging(
 
 
 def stream_deduplicated(
-    spark: SparkSession, dimension: str, *, log_table: str, dst_folder: str, checkpoint: str, every: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    dimension: str,
+    *,
+    log_table: str,
+    dst_folder: str,
+    checkpoint: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> None:
     """Pass each change of a log on once, although the source delivers some again."""
     spec = dimension_spec(dimension)
@@ -43,7 +50,14 @@ def stream_deduplicated(
 
 
 def stream_to_dimension(
-    spark: SparkSession, dimension: str, *, log_table: str, dst_folder: str, checkpoint: str, every: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    dimension: str,
+    *,
+    log_table: str,
+    dst_folder: str,
+    checkpoint: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> None:
     """Maintain a type-2 dimension continuously from a change log."""
     spec = dimension_spec(dimension)
@@ -52,7 +66,14 @@ def stream_to_dimension(
 
 
 def stream_latest_state(
-    spark: SparkSession, dimension: str, *, log_table: str, dst_folder: str, checkpoint: str, every: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    dimension: str,
+    *,
+    log_table: str,
+    dst_folder: str,
+    checkpoint: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> None:
     """Keep each entity's newest state up to date from a change log, marking deleted ones."""
     spec = dimension_spec(dimension)
@@ -61,7 +82,14 @@ def stream_latest_state(
 
 
 def stream_hourly_counts(
-    spark: SparkSession, dimension: str, *, log_table: str, dst_folder: str, checkpoint: str, every: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    dimension: str,
+    *,
+    log_table: str,
+    dst_folder: str,
+    checkpoint: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> None:
     """Keep hourly counts of a log's changes by kind, and of those that were logged late."""
     log = read_stream(spark, log_table, dimension_spec(dimension).log_schema, max_files)
@@ -69,7 +97,14 @@ def stream_hourly_counts(
 
 
 def stream_edit_sessions(
-    spark: SparkSession, dimension: str, *, log_table: str, dst_folder: str, checkpoint: str, every: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    dimension: str,
+    *,
+    log_table: str,
+    dst_folder: str,
+    checkpoint: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> None:
     """Group each entity's updates into bursts of editing, to spot those that flood the dimension with versions."""
     spec = dimension_spec(dimension)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dimwright.functions.rows import filled, is_true, kind_counts, kind_is
-from dimwright.operators.sequences import Sequences, max_before, sum_before
+from dimwright.functions.rows import filled, kind_counts, kind_is
+from dimwright.functions.times import month_stamp
+from dimwright.operators.sessions import edit_sessions, merge_sessions
 from dimwright.sources.upserts import MAX_UNMERGED_WRITES, upsert
 from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import ARRIVED_AT, CHANGED_AT, UPDATE, DimensionSpec
 from dimwright.streaming.runner import for_each_batch, progress_note
 
 LATE_AFTER = timedelta(hours=1)
-SESSION_GAP = timedelta(minutes=30)
 
 
 def hourly_counts_writer(log: DataFrame, folder: str) -> DataStreamWriter:
@@ -34,20 +34,6 @@ def hourly_counts_writer(log: DataFrame, folder: str) -> DataStreamWriter:
     return for_each_batch(hours, lambda batch, _: upsert(table, batch, ["hour_start"], counts), "update")
 
 
-def merge_bursts(bursts: DataFrame, key: str) -> DataFrame:
-    """Join a key's bursts (``first_change``, ``last_change``, ``updates``) that lie within the session gap."""
-    starts_session = (~is_true(F.col("first_change") <= F.col("_reach") + SESSION_GAP)).cast("long")
-    return (
-        Sequences.of(bursts, [key], ["first_change"])
-        .scan(_reach=max_before("last_change"))
-        .scan(_sessions_before=sum_before(starts_session))
-        .rows()
-        .groupBy(key, (F.col("_sessions_before") + starts_session).alias("_session"))
-        .agg(F.min("first_change").alias("first_change"), F.max("last_change").alias("last_change"), F.sum("updates").alias("updates"))
-        .drop("_session")
-    )
-
-
 def edit_sessions_writer(log: DataFrame, spec: DimensionSpec, folder: str) -> DataStreamWriter:
     """Group each key's updates into bursts of editing; read them with :func:`read_edit_sessions`.
 
@@ -55,21 +41,18 @@ def edit_sessions_writer(log: DataFrame, spec: DimensionSpec, folder: str) -> Da
     sessions joins them when the table is read or compacted. ``session_window`` without a watermark would instead
     emit every session again in every batch, and keep all of a busy key's in one task.
     """
-    table = VersionedTable(log.sparkSession, folder)
+    table = VersionedTable(log.sparkSession, folder, month_stamp("first_change"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if note := progress_note(batch, batch_id, table.notes):
-            # Updates within one slot as long as the gap always share a session, so a flood shrinks before the shuffle.
-            slots = batch.groupBy(spec.key, F.window(CHANGED_AT, f"{SESSION_GAP.seconds} seconds")).agg(
-                F.min(CHANGED_AT).alias("first_change"), F.max(CHANGED_AT).alias("last_change"), F.count("*").alias("updates")
-            )
-            table.write(merge_bursts(slots.drop("window"), spec.key), replace=(), notes=note)
-            table.compact(MAX_UNMERGED_WRITES, lambda stored: merge_bursts(stored, spec.key))
+            table.write(edit_sessions(batch, spec.key), replace=(), notes=note)
+            table.compact(MAX_UNMERGED_WRITES, lambda stored: merge_sessions(stored, spec.key))
 
-    return for_each_batch(log.where(kind_is(UPDATE) & filled(spec.key, CHANGED_AT)).select(spec.key, CHANGED_AT), store)
+    updates = log.where(kind_is(UPDATE) & filled(spec.key, CHANGED_AT))
+    return for_each_batch(updates.select(spec.key, CHANGED_AT), store)
 
 
 def read_edit_sessions(spark: SparkSession, spec: DimensionSpec, folder: str) -> DataFrame:
     """All sessions so far, the ones still open included."""
     table = VersionedTable(spark, folder)
-    return merge_bursts(table.read(), spec.key) if table.writes_in() > 1 else table.read()
+    return merge_sessions(table.read(), spec.key) if table.writes_in() > 1 else table.read()

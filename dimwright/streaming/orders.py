@@ -1,74 +1,87 @@
-"""Joining the order stream with the stream of account changes."""
+"""Joining the order stream with the stream of account changes.
+
+A change counts however old it is and however late it comes, which rules out Spark's stream-stream outer join. The
+two streams are merged instead, and account states are kept in a table. An order's state can only be displaced by a
+greater one, so each batch offers its findings to the output and the greatest wins.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dimwright.functions.rows import filled, kind_is
-from dimwright.operators.skew import lookup
+from dimwright.functions.rows import clustered_by, filled, kind_is
+from dimwright.functions.times import day_stamp, instant, month_stamp
+from dimwright.operators.sequences import Sequences, following
+from dimwright.operators.skew import lookup, pin_if_large
 from dimwright.operators.temporal import join_latest
-from dimwright.sources.scratch import pin, pin_measured
-from dimwright.sources.upserts import upsert
+from dimwright.sources.scratch import pin_measured
+from dimwright.sources.upserts import MAX_UNMERGED_WRITES, upsert
 from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import ACCOUNTS, ARRIVED_AT, CHANGED_AT, INSERT, UPDATE
 from dimwright.streaming.runner import for_each_batch, progress_note
 
 _ORDER_COLUMNS = ["order_id", "account_id", "ordered_at"]
 _STATE_COLUMNS = ["state_time", ARRIVED_AT, "rank", "points"]
-_MAX_STATE_WRITES = 500
+
+# States are filed under the day on which a later one superseded them. Until then their section sorts after all days.
+_SUPERSEDED_AT = "superseded_at"
+_STANDING = "standing"
 
 
 def enriched_orders_writer(orders: DataFrame, log: DataFrame, folder: str, states_folder: str) -> DataStreamWriter:
-    """Give each order the rank and points that its account had when it was placed, correcting them as changes arrive.
-
-    A change counts however old it is and however late it comes, which rules out Spark's stream-stream outer join.
-    The two streams are merged instead, and account states are kept in a table. An order's state can only be
-    displaced by a greater one, so each batch offers its findings to the output and the greatest wins.
-    """
-    enriched, states = (VersionedTable(orders.sparkSession, path) for path in (folder, states_folder))
-    changes = log.where(kind_is(INSERT, UPDATE) & filled(ACCOUNTS.key, CHANGED_AT)).withColumnsRenamed(
-        {ACCOUNTS.key: "account_id", CHANGED_AT: "state_time"}
-    )
-    events = orders.select(*_ORDER_COLUMNS).unionByName(changes.select("account_id", *_STATE_COLUMNS), allowMissingColumns=True)
+    """Give each order the rank and points that its account had when it was placed, and correct them when need be."""
+    spark = orders.sparkSession
+    enriched = VersionedTable(spark, folder, F.coalesce(month_stamp("ordered_at"), F.lit("undated")))
+    states = VersionedTable(spark, states_folder, F.coalesce(day_stamp(_SUPERSEDED_AT), F.lit(_STANDING)))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         new_orders = batch.where(~filled("state_time")).select(*_ORDER_COLUMNS)
         new_states = batch.where(filled("state_time")).select("account_id", *_STATE_COLUMNS)
         if note := progress_note(batch, batch_id, states.notes):
-            states.write(new_states, replace=(), notes=note)
-            states.compact(_MAX_STATE_WRITES)
+            standing = new_states.withColumn(_SUPERSEDED_AT, F.lit(None).cast("timestamp_ntz"))
+            states.write(standing, replace=(), notes=note)
+        if states.writes_in([_STANDING]) > MAX_UNMERGED_WRITES:
+            _file_superseded(states)
         if enriched.exists:
-            findings = _with_state(new_orders, _states_for(new_orders, states.read()))
-            findings = findings.unionByName(_corrections(enriched.read(), new_states))
+            findings = _with_state(new_orders, _states_for(new_orders, states))
+            findings = findings.unionByName(_with_state(_orders_for(new_states, enriched), new_states))
         else:
             findings = _with_state(new_orders, states.read())
         upsert(enriched, findings, ["order_id"], _STATE_COLUMNS)
 
-    return for_each_batch(events, store)
+    changes = log.where(kind_is(INSERT, UPDATE) & filled(ACCOUNTS.key, CHANGED_AT)).select(
+        F.col(ACCOUNTS.key).alias("account_id"), F.col(CHANGED_AT).alias("state_time"), *_STATE_COLUMNS[1:]
+    )
+    return for_each_batch(orders.select(*_ORDER_COLUMNS).unionByName(changes, allowMissingColumns=True), store)
 
 
 def _with_state(orders: DataFrame, states: DataFrame) -> DataFrame:
-    offers = states.select("account_id", F.col("state_time").alias("ordered_at"), F.struct(*_STATE_COLUMNS).alias("state"))
-    return join_latest(orders, offers, key="account_id", time="ordered_at", state="state").select(*_ORDER_COLUMNS, "state.*")
-
-
-def _states_for(orders: DataFrame, states: DataFrame) -> DataFrame:
-    """The states that can matter to some orders: per account, those since its first order and the last one before."""
-    first_orders = pin(orders.groupBy("account_id").agg(F.min("ordered_at").alias("first_order")))
-    since_first_order = F.greatest("state_time", "first_order")
-    return (
-        lookup(states, first_orders, "account_id", "inner")
-        .groupBy("account_id", since_first_order)
-        .agg(F.max(F.struct(*_STATE_COLUMNS)).alias("state"))
-        .select("account_id", "state.*")
-    )
+    state = F.struct(*_STATE_COLUMNS).alias("state")
+    offers = states.select("account_id", F.col("state_time").alias("ordered_at"), state)
+    joined = join_latest(orders, offers, key="account_id", time="ordered_at", state="state")
+    return joined.select(*_ORDER_COLUMNS, "state.*")
 
 
-def _corrections(stored: DataFrame, new_states: DataFrame) -> DataFrame:
-    """What new states offer to stored orders. Only orders placed since the oldest of those states are read."""
-    oldest, measured = pin_measured(
-        new_states.groupBy("account_id").agg(F.min("state_time").alias("oldest")), overall=F.min("oldest").cast("string")
-    )
-    recent = stored.select(*_ORDER_COLUMNS).where(F.col("ordered_at") >= F.lit(measured["overall"]).cast("timestamp_ntz"))
-    exposed = lookup(recent, oldest, "account_id", "inner").where(F.col("ordered_at") >= F.col("oldest"))
-    return _with_state(exposed.select(*_ORDER_COLUMNS), new_states)
+def _file_superseded(states: VersionedTable) -> None:
+    """Move the states that have a successor out of the way of orders that are placed after it."""
+    in_time = Sequences.of(states.read([_STANDING]).drop(_SUPERSEDED_AT), ["account_id"], _STATE_COLUMNS)
+    filed = in_time.scan(**{_SUPERSEDED_AT: following("state_time")}).rows()
+    states.write(clustered_by(filed, day_stamp(_SUPERSEDED_AT)), replace=[_STANDING])
+
+
+def _states_for(orders: DataFrame, states: VersionedTable) -> DataFrame:
+    """The stored states that can matter to some orders: those of their accounts that stood at or after the first."""
+    per_account = orders.groupBy("account_id").agg(F.min("ordered_at").alias("first_order"))
+    accounts, first = pin_measured(per_account, day=day_stamp(F.min("first_order")))
+    recent = states.read([section for section in states.sections() if first["day"] and section >= first["day"]])
+    return pin_if_large(lookup(recent, accounts, "account_id", "left_semi"))
+
+
+def _orders_for(states: DataFrame, orders: VersionedTable) -> DataFrame:
+    """The stored orders to which some states can matter: those placed since their account's oldest one."""
+    per_account = states.groupBy("account_id").agg(F.min("state_time").alias("oldest"))
+    accounts, oldest = pin_measured(per_account, time=F.min("oldest"))
+    placed = F.col("ordered_at")
+    recent = orders.read().where(placed >= instant(oldest["time"])) if oldest["time"] else orders.read([])
+    exposed = lookup(recent, accounts, "account_id", "inner").where(placed >= F.col("oldest"))
+    return pin_if_large(exposed.select(*_ORDER_COLUMNS))

@@ -18,8 +18,8 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 def read_stream(spark: SparkSession, table: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A catalog table, or a Parquet folder or file with the declared schema, as a stream of bounded batches."""
-    reader = spark.readStream
-    reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    batch_limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    reader = spark.readStream.options(**batch_limit)
     if not is_path(table):
         return reader.table(table).to(schema)
     # The file source refuses the path of a single file, but takes a pattern that matches only that file.
@@ -27,7 +27,9 @@ def read_stream(spark: SparkSession, table: str, schema: StructType, max_files:
     return reader.schema(schema).parquet(f"{parent}/{{{name}}}" if name.endswith(".parquet") else table)
 
 
-def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None], output_mode: str = "append") -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, store: Callable[[DataFrame, int], None], output_mode: str = "append"
+) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``store`` and then discards the batch's intermediate tables."""
     return stream.writeStream.outputMode(output_mode).foreachBatch(scratch_scope()(store))
 
