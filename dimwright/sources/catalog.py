@@ -76,7 +76,7 @@ class CatalogTable(StoredTable):
     def note(self, notes: Notes) -> None:
         self._store_state(self._next_state(notes))
 
-    def compact(self, max_writes: int) -> None:
+    def compact(self) -> None:
         """Compacting a catalog table is left to the maintenance of its format."""
 
     def _next_state(self, notes: Notes | None) -> dict[str, Any]:

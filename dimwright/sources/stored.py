@@ -58,8 +58,8 @@ class StoredTable(ABC):
         """Record notes without changing any row."""
 
     @abstractmethod
-    def compact(self, max_writes: int) -> None:
-        """Rewrite the sections that have been appended to more than ``max_writes`` times."""
+    def compact(self) -> None:
+        """Rewrite the sections that frequent appends have left in many small pieces."""
 
     def write(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> None:
         """Write rows and commit them; see :meth:`prepare`."""

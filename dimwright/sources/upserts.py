@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 from dimwright.functions.rows import greatest_per_key
 from dimwright.sources.versioned import VersionedTable
 
-MAX_UNMERGED_WRITES = 24
-
 _RULE = "upsert_rule"
 
 
@@ -20,12 +18,12 @@ def upsert(table: VersionedTable, rows: DataFrame, keys: Sequence[str], preceden
     """
     rule = {"keys": list(keys), "precedence": list(precedence)}
     table.write(_winners(rows, **rule), replace=(), notes={_RULE: rule})
-    table.compact(MAX_UNMERGED_WRITES, lambda stored: _winners(stored, **rule))
+    table.compact(lambda stored: _winners(stored, **rule))
 
 
 def read_upserted(table: VersionedTable) -> DataFrame:
     """The rows of a table, without those that later upserts have superseded."""
-    if _RULE in table.notes and table.writes_in() > 1:
+    if _RULE in table.notes and not table.is_single_write:
         return _winners(table.read(), **table.notes[_RULE])
     return table.read()
 

@@ -26,6 +26,8 @@ from dimwright.sources.views import point_view_at
 # The section of rows that were stored without being divided. It counts as a part of every other section.
 UNDIVIDED = "undivided"
 
+MAX_WRITES_PER_SECTION = 200
+
 _COMMITS = "_commits"
 _DATA = "data"
 _SECTION = "table_section"
@@ -106,14 +108,18 @@ class VersionedTable(StoredTable):
         if self._contents.view:
             self._point_view(self._contents.view)
 
-    def writes_in(self, sections: Sections = None) -> int:
-        """The number of separate writes that make up the given sections, or the whole table."""
-        return len({folder.partition(f"/{_SECTION}=")[0] for folder in self._folders(sections)})
+    @property
+    def is_single_write(self) -> bool:
+        """Whether all rows of the table were written together."""
+        return len({folder.partition(f"/{_SECTION}=")[0] for folder in self._folders(None)}) <= 1
+
+    def crowded_sections(self) -> list[str]:
+        """The sections that have been appended to so often that they are due for a rewrite."""
+        return [name for name, folders in self._contents.folders.items() if len(folders) > MAX_WRITES_PER_SECTION]
 
-    def compact(self, max_writes: int, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite the sections that consist of more than ``max_writes`` writes, optionally merging their rows."""
-        crowded = [name for name, folders in self._contents.folders.items() if len(folders) > max_writes]
-        if crowded:
+    def compact(self, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the crowded sections, optionally merging their rows."""
+        if crowded := self.crowded_sections():
             rows = self.read(crowded)
             self.write(merge(rows) if merge else rows, replace=crowded)
 

@@ -16,8 +16,6 @@ from dimwright.streaming.runner import for_each_batch, progress_note
 
 IS_DELETED = "is_deleted"
 
-_MAX_WRITES_PER_DAY = 24
-
 
 def dimension_writer(log: DataFrame, spec: DimensionSpec, dim_table: str) -> DataStreamWriter:
     """Maintain a type-2 dimension by the batch load's rules, with each version starting at its time of arrival.
@@ -34,7 +32,7 @@ def dimension_writer(log: DataFrame, spec: DimensionSpec, dim_table: str) -> Dat
             versions = batch.unionByName(target.read(sections), allowMissingColumns=True)
             revised = closed_by_next(Sequences.of(versions, [spec.key], order), kind_is(UPDATE))
             target.write(revised, replace=sections, notes=note)
-            target.table.compact(_MAX_WRITES_PER_DAY)
+            target.table.compact()
 
     acting = log.where(kind_is(INSERT, UPDATE) & filled(ARRIVED_AT))
     return for_each_batch(open_versions(acting, spec, F.col(ARRIVED_AT), KIND), store)

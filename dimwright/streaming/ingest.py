@@ -16,7 +16,6 @@ BATCH_ID = "batch_id"
 
 # Leaves room for a trillion rows per day and batch, and for eight million batches.
 _ROW_IDS_PER_BATCH = 2**40
-_MAX_WRITES_PER_MONTH = 500
 
 
 def staging_writer(log: DataFrame, spec: DimensionSpec, stage_table: str, quarantine_table: str) -> DataStreamWriter:
@@ -56,6 +55,6 @@ def deduplicating_writer(log: DataFrame, spec: DimensionSpec, folder: str) -> Da
             seen = seen_around(batch)
             changes = changes.join(seen, [changes[name].eqNullSafe(seen[name]) for name in identity], "left_anti")
         table.write(changes, replace=())
-        table.compact(_MAX_WRITES_PER_MONTH)
+        table.compact()
 
     return for_each_batch(log, store)

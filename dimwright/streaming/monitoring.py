@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dimwright.functions.rows import filled, kind_counts, kind_is
 from dimwright.functions.times import month_stamp
 from dimwright.operators.sessions import edit_sessions, merge_sessions
-from dimwright.sources.upserts import MAX_UNMERGED_WRITES, upsert
+from dimwright.sources.upserts import upsert
 from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import ARRIVED_AT, CHANGED_AT, UPDATE, DimensionSpec
 from dimwright.streaming.runner import for_each_batch, progress_note
@@ -46,7 +46,7 @@ def edit_sessions_writer(log: DataFrame, spec: DimensionSpec, folder: str) -> Da
     def store(batch: DataFrame, batch_id: int) -> None:
         if note := progress_note(batch, batch_id, table.notes):
             table.write(edit_sessions(batch, spec.key), replace=(), notes=note)
-            table.compact(MAX_UNMERGED_WRITES, lambda stored: merge_sessions(stored, spec.key))
+            table.compact(lambda stored: merge_sessions(stored, spec.key))
 
     updates = log.where(kind_is(UPDATE) & filled(spec.key, CHANGED_AT))
     return for_each_batch(updates.select(spec.key, CHANGED_AT), store)
@@ -55,4 +55,4 @@ def edit_sessions_writer(log: DataFrame, spec: DimensionSpec, folder: str) -> Da
 def read_edit_sessions(spark: SparkSession, spec: DimensionSpec, folder: str) -> DataFrame:
     """All sessions so far, the ones still open included."""
     table = VersionedTable(spark, folder)
-    return merge_sessions(table.read(), spec.key) if table.writes_in() > 1 else table.read()
+    return table.read() if table.is_single_write else merge_sessions(table.read(), spec.key)

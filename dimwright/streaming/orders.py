@@ -15,7 +15,7 @@ from dimwright.operators.sequences import Sequences, following
 from dimwright.operators.skew import lookup, pin_if_large
 from dimwright.operators.temporal import join_latest
 from dimwright.sources.scratch import pin_measured
-from dimwright.sources.upserts import MAX_UNMERGED_WRITES, upsert
+from dimwright.sources.upserts import upsert
 from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import ACCOUNTS, ARRIVED_AT, CHANGED_AT, INSERT, UPDATE
 from dimwright.streaming.runner import for_each_batch, progress_note
@@ -40,7 +40,7 @@ def enriched_orders_writer(orders: DataFrame, log: DataFrame, folder: str, state
         if note := progress_note(batch, batch_id, states.notes):
             standing = new_states.withColumn(_SUPERSEDED_AT, F.lit(None).cast("timestamp_ntz"))
             states.write(standing, replace=(), notes=note)
-        if states.writes_in([_STANDING]) > MAX_UNMERGED_WRITES:
+        if _STANDING in states.crowded_sections():
             _file_superseded(states)
         if enriched.exists:
             findings = _with_state(new_orders, _states_for(new_orders, states))

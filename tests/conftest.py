@@ -1,13 +1,26 @@
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from dimwright.operators.skew import HOT_KEY_ROWS_SETTING
 from dimwright.session import build_session, session_setting
+from tests.helpers import SPLIT_KEYS
+from tests.made_up import write_tables
+
+# Settings that only lower the fixed cost of a job, which is all that thousands of tiny jobs consist of.
+QUICK_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+}
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "dimwright tests",
         {
+            **QUICK_TINY_JOBS,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
@@ -34,11 +48,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def split_keys(spark: SparkSession) -> Iterator[None]:
-    """Treat a handful of rows as a hot key and keep tiny partitions apart, so that small inputs take the large path."""
-    with (
-        session_setting(spark, HOT_KEY_ROWS_SETTING, "1"),
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-    ):
+    """Let small inputs take the path that large ones take."""
+    with ExitStack() as settings:
+        for key, value in SPLIT_KEYS.items():
+            settings.enter_context(session_setting(spark, key, value))
         yield
 
 
@@ -55,6 +68,12 @@ def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def made_up_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder with small tables that are made up for the tests, and full of nulls, ties and copies."""
+    return write_tables(tmp_path_factory.mktemp("made_up"), seed=1, size=240)
+
+
 @pytest.fixture(params=["folder", "catalog"])
 def new_table(request: pytest.FixtureRequest, tmp_path: Path) -> Callable[[], str]:
     """Hands out names for tables that do not exist yet; a test runs once with paths and once with catalog names."""

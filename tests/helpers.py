@@ -13,12 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from dimwright.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from dimwright.specs import ACCOUNTS, OPEN_END
 
 Record = dict[str, Any]
 
 STAGE_SCHEMA = StructType([*ACCOUNTS.log_schema, StructField("ds", StringType()), StructField("row_id", LongType())])
 
+# With these settings a handful of rows is a hot key, no lookup table is broadcast, and tiny partitions stay apart.
+SPLIT_KEYS = {
+    HOT_KEY_ROWS_SETTING: "1",
+    BROADCAST_ROWS_SETTING: "1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def june(day: int, hour: int = 0, minute: int = 0, second: int = 0, micros: int = 0) -> datetime:
     return datetime(2024, 6, day, hour, minute, second, micros)
@@ -81,6 +89,11 @@ def assert_ids_follow_arrival(stage: DataFrame) -> None:
         assert ds != next_ds or (row_id < next_id and arrived <= next_arrived)
 
 
+def data_files(table: DataFrame) -> set[str]:
+    """The files behind a table. Spark never reuses a file name, so a file that is still listed was not rewritten."""
+    return set(table.inputFiles())
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -91,3 +104,18 @@ def sql_result(folder: str, query: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(query).to_arrow_table()
+
+
+def assert_matches_sql(actual: DataFrame, folder: str, query: str) -> None:
+    """Compare rows with a query's result, in those columns that the query states."""
+    expected = sql_result(folder, query)
+    assert_same_rows(actual.select(*expected.column_names), expected.to_pylist())
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_arguments: Any, **_options: Any) -> None:
+    """Put this in place of a function to stop a job when it gets there."""
+    raise Stop

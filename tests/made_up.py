@@ -102,8 +102,8 @@ class MadeUp:
         seconds = [None, 1717342319, 1717342320, 1718811120, 1718811121, 1717342320000]
         return self.with_copies(
             [
-                {"change_id": number, **self.store(), "logged_at": self.pick(*seconds), "change_kind": self.pick(*KINDS)}
-                for number in range(size - 3, -3, -1)
+                {"change_id": n, **self.store(), "logged_at": self.pick(*seconds), "change_kind": self.pick(*KINDS)}
+                for n in range(size - 3, -3, -1)
             ]
         )
 
@@ -135,6 +135,7 @@ def write_tables(folder: Path, seed: int, size: int) -> str:
     store_log = StructType().add("change_id", "long")
     for column in STORES.schema[: len(STORES.columns)]:
         store_log.add(column)
+    store_log.add("logged_at", "long").add("change_kind", "string")
     tables = {
         "accounts_log": (log, ACCOUNTS.log_schema),
         "accounts_stage": (made_up.stage(log), STAGE_SCHEMA),
@@ -144,7 +145,7 @@ def write_tables(folder: Path, seed: int, size: int) -> str:
             made_up.text_accounts(size // 4),
             "line_no long, " + ", ".join(f"{name} string" for name in ACCOUNTS.columns),
         ),
-        "stores_log": (made_up.store_changes(size // 4), store_log.add("logged_at", "long").add("change_kind", "string")),
+        "stores_log": (made_up.store_changes(size // 4), store_log),
         "stores_dim": ([{**made_up.store(), **made_up.validity()} for _ in range(size // 8)], STORES.schema),
         "delivery_orders": (made_up.orders(size // 2), ORDERS_SCHEMA),
         "load_runs": (made_up.runs(size // 24), "run_id long, ds string, ts_from long, ts_to long"),

@@ -25,7 +25,8 @@ def test_epoch_seconds_go_downward_and_ignore_the_session_zone(spark):
 
 def test_epoch_micros_convert_back_exactly(spark):
     moments = [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2024, 3, 10, 2, 30), datetime.max]
-    assert_maps(spark, "timestamp_ntz", lambda time: times.from_epoch_micros(times.epoch_micros(time)), {moment: moment for moment in moments})
+    unchanged = {moment: moment for moment in moments}
+    assert_maps(spark, "timestamp_ntz", lambda time: times.from_epoch_micros(times.epoch_micros(time)), unchanged)
 
 
 def test_a_zoned_moment_becomes_utc():
@@ -64,7 +65,13 @@ def test_decimals_and_flags_convert_only_without_loss(spark):
 
 def test_contacts_compare_by_their_ascii_form(spark):
     # The addresses and numbers are made up for the test.
-    emails = {" A@Made.TEST ": "a@made.test", "É@made.test": "É@made.test", "\ta@b": "\ta@b", "a@@b": None, "none": None}
+    emails = {
+        " A@Made.TEST ": "a@made.test",
+        "É@made.test": "É@made.test",
+        "\ta@b": "\ta@b",
+        "a@@b": None,
+        "none": None,
+    }
     assert_maps(spark, "string", comparable_email, emails)
     assert_maps(spark, "string", comparable_phone, {"+999 (0) 12-3": "9990123", "n/a": None, "٣": None, "": None})
 

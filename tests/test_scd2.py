@@ -1,4 +1,5 @@
 from datetime import UTC
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from dimwright.functions.times import instant
 from dimwright.operators import scd2, scd2_variants
 from dimwright.operators.skew import HOT_KEY_ROWS_SETTING
 from dimwright.session import session_setting
-from dimwright.specs import ACCOUNTS, OPEN_END
+from dimwright.specs import ACCOUNTS, DELETE, OPEN_END, UPDATE
 from tests import one_by_one
 from tests.helpers import STAGE_SCHEMA, assert_same_rows, bag, frame, june, plan_of, staged, version
 from tests.made_up import MadeUp
@@ -20,16 +21,21 @@ def as_changes(rows, effective=None):
     return scd2.as_changes(rows, ACCOUNTS, kind_col="rowkind", sequence=F.col("row_id"), effective=effective)
 
 
-def after_load(spark, dimension, changes, operator=scd2.apply_load):
+def load(spark, dimension, changes, closing=(UPDATE,)):
+    batch = as_changes(frame(spark, changes, STAGE_SCHEMA))
+    return scd2.apply_load(frame(spark, dimension, ACCOUNTS.schema), batch, ACCOUNTS, LOADED, closing)
+
+
+def after_load(spark, dimension, changes, closing=(UPDATE,)):
     """The key, points and flag of each row after a load."""
-    result = operator(frame(spark, dimension, ACCOUNTS.schema), as_changes(frame(spark, changes, STAGE_SCHEMA)), ACCOUNTS)
+    result = load(spark, dimension, changes, closing)
     assert bag(result, "row_expiration", "row_indicator").keys() <= {(LOADED, False), (OPEN_END, True)} | set(
         bag(dimension, "row_expiration", "row_indicator")
     )
     return sorted(bag(result, "id", "points", "row_indicator").elements(), key=lambda row: (row[1], row[2] or False))
 
 
-def test_update_closes_every_current_row_of_its_key(spark):
+def test_update_closes_every_current_row_of_its_key(spark, either_path):
     dimension = [version("a", june(1), points=1), version("a", june(2), points=2), version("A", june(1), points=3)]
     assert after_load(spark, dimension, [staged(0, "UPDATE", "a", points=4)]) == [
         ("a", 1, False),
@@ -39,8 +45,12 @@ def test_update_closes_every_current_row_of_its_key(spark):
     ]
 
 
-def test_insert_closes_nothing_and_index_order_decides(spark):
-    changes = [staged(9, "INSERT", "a", points=3), staged(5, "UPDATE", "a", points=2), staged(1, "INSERT", "a", points=1)]
+def test_insert_closes_nothing_and_index_order_decides(spark, either_path):
+    changes = [
+        staged(9, "INSERT", "a", points=3),
+        staged(5, "UPDATE", "a", points=2),
+        staged(1, "INSERT", "a", points=1),
+    ]
     assert after_load(spark, [], changes) == [("a", 1, False), ("a", 2, True), ("a", 3, True)]
 
 
@@ -48,33 +58,40 @@ def test_of_two_copies_of_an_update_one_stays_current(spark, either_path):
     assert after_load(spark, [], [staged(1, "UPDATE", "a", points=1)] * 2) == [("a", 1, False), ("a", 1, True)]
 
 
-def test_null_keys_and_rows_that_are_not_current_are_never_closed(spark):
+def test_null_keys_and_rows_that_are_not_current_are_never_closed(spark, either_path):
     dimension = [
         version(None, june(1), points=1),
         version("a", june(1), points=2, row_indicator=None),
         version("a", june(1), points=3, row_indicator=False),
     ]
-    changes = [staged(1, "UPDATE", None, points=4), staged(2, "UPDATE", None, points=5), staged(3, "UPDATE", "a", points=6)]
+    changes = [
+        staged(1, "UPDATE", None, points=4),
+        staged(2, "UPDATE", None, points=5),
+        staged(3, "UPDATE", "a", points=6),
+    ]
     assert [flag for _, _, flag in after_load(spark, dimension, changes)] == [True, None, False, True, True, True]
 
 
-def test_kinds_are_compared_exactly(spark):
+def test_kinds_are_compared_exactly(spark, either_path):
     changes = [staged(n, kind, "a", points=2) for n, kind in enumerate(["DELETE", "insert", "UPDATE ", "", None])]
     assert after_load(spark, [version("a", june(1), points=1)], changes) == [("a", 1, True)]
 
 
-def test_delete_ends_a_version_and_a_later_change_starts_another(spark):
+def test_delete_ends_a_version_and_a_later_change_starts_another(spark, either_path):
     dimension = [version("a", june(1), points=1), version("b", june(1), points=2)]
     changes = [staged(1, "DELETE", "a"), staged(2, "DELETE", "b"), staged(3, "INSERT", "b", points=3)]
-    assert after_load(spark, dimension, changes, scd2.apply_with_deletes) == [("a", 1, False), ("b", 2, False), ("b", 3, True)]
+    rows = after_load(spark, dimension, changes, closing=(UPDATE, DELETE))
+    assert rows == [("a", 1, False), ("b", 2, False), ("b", 3, True)]
 
 
 def test_versions_get_the_declared_types_and_lose_the_staging_columns(spark):
     loose = ", ".join(f"{name} string" for name in ACCOUNTS.columns[:-1]) + ", last_updated_on timestamp, ds string"
-    row = {"nickname": "o'\"\\", "points": "12", "created_on": "2024-06-01", "last_updated_on": june(2).replace(tzinfo=UTC)}
+    row = {"nickname": "o'\"\\", "points": "12", "created_on": "2024-06-01"}
+    row["last_updated_on"] = june(2).replace(tzinfo=UTC)
     versions = scd2.open_versions(frame(spark, [row], loose), ACCOUNTS, instant(LOADED))
     assert versions.schema.simpleString() == ACCOUNTS.schema.simpleString()
-    assert_same_rows(versions, [version(None, LOADED, nickname="o'\"\\", points=12, created_on=june(1), last_updated_on=june(2))])
+    typed = version(None, LOADED, nickname="o'\"\\", points=12, created_on=june(1), last_updated_on=june(2))
+    assert_same_rows(versions, [typed])
 
 
 def random_batch(seed):
@@ -92,8 +109,8 @@ def random_batch(seed):
 @pytest.mark.parametrize(
     ("mode", "operator"),
     [
-        ("versions", scd2.apply_load),
-        ("deletes", scd2.apply_with_deletes),
+        ("versions", scd2.apply_changes),
+        ("deletes", partial(scd2.apply_changes, closing=(UPDATE, DELETE))),
         ("skip-unchanged", scd2_variants.apply_skipping_unchanged),
         ("overwrite", scd2_variants.apply_with_overwrites),
     ],
@@ -106,6 +123,16 @@ def test_loads_equal_applying_changes_one_by_one(spark, either_path, mode, opera
     assert_same_rows(operator(frame(spark, dimension, ACCOUNTS.schema), batch, ACCOUNTS), expected)
 
 
+@pytest.mark.parametrize("with_copies", [False, True])
+@pytest.mark.parametrize(("mode", "closing"), [("versions", (UPDATE,)), ("deletes", (UPDATE, DELETE))])
+def test_a_large_load_equals_applying_changes_one_by_one(spark, split_keys, mode, closing, with_copies):
+    dimension, changes = random_batch(6)
+    if with_copies:
+        changes = [row for row in changes for _ in range(1 + row["row_id"] % 3)]
+    expected, _ = one_by_one.load(dimension, [{**row, "at": LOADED} for row in changes], mode)
+    assert_same_rows(load(spark, dimension, changes[::-1], closing), expected)
+
+
 def test_index_order_decides_even_against_the_change_times(spark, either_path):
     dimension, changes = random_batch(3)
     changes = [{**row, "at": row["last_updated_on"]} for row in changes if row["last_updated_on"]]
@@ -125,10 +152,22 @@ def test_change_time_load_refuses_what_a_load_one_by_one_refuses(spark, either_p
     assert bag(refused, scd2.SEQUENCE) == bag(expected_refused, "row_id")
 
 
-def test_a_small_batch_does_not_shuffle_the_keys_it_leaves_alone(spark):
-    dimension = [version(str(number), june(1)) for number in range(2000)]
-    changes = [{**staged(1, "UPDATE", "7"), "at": LOADED}]
+@pytest.fixture
+def many_accounts(spark):
     with session_setting(spark, HOT_KEY_ROWS_SETTING, "100"):
-        result = scd2.apply_load(frame(spark, dimension, ACCOUNTS.schema), as_changes(frame(spark, changes, STAGE_SCHEMA)), ACCOUNTS)
-    assert "LeftAnti" in plan_of(result)
-    assert_same_rows(result, one_by_one.load(dimension, changes)[0])
+        yield [version(str(number), june(1)) for number in range(2000)]
+
+
+def test_a_load_of_few_keys_shuffles_no_version(spark, many_accounts):
+    changes = [{**staged(place, "UPDATE", "7"), "at": LOADED} for place in range(500)]
+    result = load(spark, many_accounts, changes)
+    assert "hashpartitioning" not in plan_of(result)
+    assert_same_rows(result, one_by_one.load(many_accounts, changes)[0])
+
+
+def test_keys_that_a_batch_leaves_alone_are_not_lined_up(spark, many_accounts):
+    changes = [{**staged(1, "UPDATE", "7"), "at": LOADED}]
+    dimension, batch = frame(spark, many_accounts, ACCOUNTS.schema), as_changes(frame(spark, changes, STAGE_SCHEMA))
+    lined_up, _ = scd2.line_up(dimension, batch, ACCOUNTS)
+    assert bag(lined_up.rows(), "id") == {("7",): 2}
+    assert_same_rows(scd2.apply_changes(dimension, batch, ACCOUNTS), one_by_one.load(many_accounts, changes)[0])

@@ -15,7 +15,7 @@ from dimwright.operators.sequences import (
     sorted_ids,
     sum_before,
 )
-from dimwright.operators.skew import HOT_KEY_ROWS_SETTING, hot_key_condition, is_small, lookup
+from dimwright.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, hot_key_condition, is_small, lookup
 from dimwright.session import session_setting
 from tests.helpers import assert_same_rows, bag, frame, nulls_first, plan_of
 
@@ -26,8 +26,8 @@ def random_rows(size=400):
     chance = random.Random(0)
     keys = ["hot"] * 8 + [None] * 5 + list("abcdef")
     return [
-        {"key": chance.choice(keys), "place": place, "value": chance.randint(-9, 99) if chance.random() < 0.05 else None}
-        for place in chance.sample(range(size), size)
+        {"key": chance.choice(keys), "place": at, "value": chance.randint(-9, 99) if chance.random() < 0.05 else None}
+        for at in chance.sample(range(size), size)
     ]
 
 
@@ -46,7 +46,11 @@ def test_scans_equal_a_loop_over_each_key(spark, either_path):
             found = {"last": before[-1] if before else None, "next": after[0] if after else None}
             expected.append({**row, **found, "most": max(before, default=None), "total": sum(before), "count": at})
     scanned = Sequences.of(frame(spark, rows, SCHEMA), ["key"], ["place"]).scan(
-        last=previous("value"), next=following("value"), most=max_before("value"), total=sum_before("value"), count=rows_before()
+        last=previous("value"),
+        next=following("value"),
+        most=max_before("value"),
+        total=sum_before("value"),
+        count=rows_before(),
     )
     assert_same_rows(scanned.rows(), expected)
 
@@ -79,14 +83,18 @@ def test_rows_are_numbered_per_key_or_over_the_whole_table(spark, either_path):
     ]
     table = frame(spark, rows, SCHEMA)
     assert_same_rows(number_rows(table, ["key"], ["place"], "number"), per_key)
-    assert_same_rows(number_rows(table, [], ["place"], "number", first=0), [{**row, "number": row["place"]} for row in rows])
+    overall = [{**row, "number": row["place"]} for row in rows]
+    assert_same_rows(number_rows(table, [], ["place"], "number", first=0), overall)
 
 
 @pytest.mark.parametrize("hot_place", ["id", "0"], ids=["distinct_rows", "exact_copies"])
 def test_no_task_gets_all_rows_of_a_hot_key(spark, hot_place):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 2 = 0, -1, id) AS key", f"if(id % 2 = 0, {hot_place}, id) AS place")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, -1, id) AS key", f"if(id % 2 = 0, {hot_place}, id) AS place"
+    )
     with (
         session_setting(spark, HOT_KEY_ROWS_SETTING, "1000"),
+        session_setting(spark, BROADCAST_ROWS_SETTING, "1000"),
         session_setting(spark, "spark.sql.adaptive.enabled", "false"),
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
     ):
@@ -114,3 +122,13 @@ def test_lookup_does_not_broadcast_a_large_table(spark):
     assert not is_small(large)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert "Broadcast" not in plan_of(lookup(spark.range(10), large, "id"))
+
+
+@pytest.mark.parametrize(("table_rows", "is_broadcast"), [(100, True), (101, False)])
+def test_lookup_counts_a_table_before_it_broadcasts_it(spark, table_rows, is_broadcast):
+    with (
+        session_setting(spark, HOT_KEY_ROWS_SETTING, "10"),
+        session_setting(spark, BROADCAST_ROWS_SETTING, "100"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        assert ("Broadcast" in plan_of(lookup(spark.range(5000), spark.range(table_rows), "id"))) == is_broadcast

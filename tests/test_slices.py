@@ -37,7 +37,8 @@ def test_time_slice_includes_both_seconds_whole(spark, data_type, first, last):
 
 
 def test_time_slice_with_reversed_or_huge_bounds(spark):
-    table = frame(spark, [(EPOCH, date(1970, 1, 1)), (datetime(9999, 12, 31), date(1970, 1, 2))], "time timestamp_ntz, day date")
+    rows = [(EPOCH, date(1970, 1, 1)), (datetime(9999, 12, 31), date(1970, 1, 2))]
+    table = frame(spark, rows, "time timestamp_ntz, day date")
     assert time_slice(table, "time", 1, 0).count() == 0
     assert time_slice(table, "time", -(2**63), 2**63 - 1).count() == 2
     assert time_slice(table, "day", 0, 86_399).count() == 1

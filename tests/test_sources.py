@@ -1,15 +1,19 @@
+import uuid
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from dimwright.sources import upserts
+from dimwright.sources import upserts, versioned
+from dimwright.sources.catalog import CatalogTable
 from dimwright.sources.scratch import pin, scratch_scope, shared_folder
-from dimwright.sources.tables import overwrite_partitions, read_table, replace_table
-from dimwright.sources.versioned import ConcurrentWriteError, VersionedTable
-from tests.helpers import bag, frame
+from dimwright.sources.stored import ConcurrentWriteError
+from dimwright.sources.tables import open_table, overwrite_partitions, read_table, replace_table
+from dimwright.sources.versioned import VersionedTable
+from tests.helpers import Stop, bag, frame, stop
 
 SCHEMA = "part string, value long"
 
@@ -62,32 +66,77 @@ def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, new_table):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, new_table):
     table = new_table()
     replace_table(frame(spark, [("a", 1)], SCHEMA), table)
+    failing = spark.range(8).selectExpr("'b' AS part", "if(id = 7, raise_error('broken on purpose'), id) AS value")
     with pytest.raises(Exception, match="broken on purpose"):
-        replace_table(spark.range(8).selectExpr("'b' AS part", "if(id = 7, raise_error('broken on purpose'), id) AS value"), table)
+        replace_table(failing, table)
     assert content(spark, table) == [("a", 1)]
 
 
 def test_sections_are_replaced_separately_and_old_versions_stay_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), F.col("part"))
     table.write(frame(spark, [("a", 1), ("b", 2)], SCHEMA), replace=None, notes={"first": 1})
+    opened_earlier = read_table(spark, str(tmp_path))
     table.write(frame(spark, [("b", 3)], SCHEMA), replace=["a"], notes={"second": 2})
     assert content(spark, str(tmp_path)) == [("b", 2), ("b", 3)]
     assert VersionedTable(spark, str(tmp_path)).notes == {"first": 1, "second": 2}
-    assert set(bag(VersionedTable(spark, str(tmp_path), version=1).read())) == {("a", 1), ("b", 2)}
+    assert set(bag(opened_earlier)) == {("a", 1), ("b", 2)}
     assert [Path(folder).name for folder in table.unused_folders()] == ["table_section=a"]
 
 
-def test_of_two_writers_the_later_one_fails_without_effect(spark, tmp_path):
-    first, second = VersionedTable(spark, str(tmp_path)), VersionedTable(spark, str(tmp_path))
+def test_of_two_writers_the_later_one_fails_without_effect(spark, new_table):
+    table = new_table()
+    first, second = open_table(spark, table), open_table(spark, table)
     commit_second = second.prepare(frame(spark, [("b", 2)], SCHEMA), replace=None)
     first.write(frame(spark, [("a", 1)], SCHEMA), replace=None)
     with pytest.raises(ConcurrentWriteError):
         commit_second()
-    assert content(spark, str(tmp_path)) == [("a", 1)]
+    assert content(spark, table) == [("a", 1)]
+
+
+def test_rows_stored_without_sections_count_as_part_of_every_section(spark, tmp_path):
+    replace_table(frame(spark, [("a", 1), ("b", 2)], SCHEMA), str(tmp_path))
+    table = VersionedTable(spark, str(tmp_path), F.col("part"))
+    table.write(frame(spark, [("c", 3)], SCHEMA), replace=[])
+    table.write(table.read(["a"]), replace=["a"])
+    assert table.sections() == ["a", "b", "c"]
+    assert content(spark, str(tmp_path)) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_a_view_follows_its_table_even_past_a_stop(spark, tmp_path, monkeypatch):
+    name, table = f"default.view_{uuid.uuid4().hex}", VersionedTable(spark, f"{tmp_path}/it's here", F.col("part"))
+    table.write(frame(spark, [], SCHEMA), replace=None)
+    table.publish_as(name)
+    assert content(spark, name) == []
+    table.write(frame(spark, [("a", 1), ("b", 2)], SCHEMA), replace=[])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(versioned, "point_view_at", stop)
+        table.write(frame(spark, [("b", 3)], SCHEMA), replace=["a"])
+    assert content(spark, name) == [("a", 1), ("b", 2)]
+    open_table(spark, name)
+    assert content(spark, name) == [("b", 2), ("b", 3)]
+    with pytest.raises(ValueError, match="already has"):
+        VersionedTable(spark, f"{tmp_path}/other").publish_as(name)
+
+
+@pytest.mark.parametrize("stops_after_inserting", [False, True])
+@pytest.mark.parametrize(("replace", "expected"), [(None, [("b", 2)]), ([], [("a", 1), ("b", 2)])])
+def test_a_stopped_catalog_write_is_finished_once(spark, monkeypatch, stops_after_inserting, replace, expected):
+    name, insert = f"table_{uuid.uuid4().hex}", DataFrameWriter.insertInto
+    replace_table(frame(spark, [("a", 1)], SCHEMA), name)
+
+    def insert_and_stop(*arguments, **options):
+        insert(*arguments, **options)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(DataFrameWriter, "insertInto", insert_and_stop if stops_after_inserting else stop)
+        CatalogTable(spark, name).write(frame(spark, [("b", 2)], SCHEMA), replace=replace, notes={"done": True})
+    assert CatalogTable(spark, name).notes == {"done": True}
+    assert content(spark, name) == expected
 
 
 def test_upserts_keep_the_greatest_row_before_and_after_merging(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_UNMERGED_WRITES", 2)
+    monkeypatch.setattr(versioned, "MAX_WRITES_PER_SECTION", 2)
     table = VersionedTable(spark, str(tmp_path))
     for offered, expected in [
         ([("a", 1), ("a", 5)], [("a", 5)]),
@@ -96,7 +145,7 @@ def test_upserts_keep_the_greatest_row_before_and_after_merging(spark, tmp_path,
     ]:
         upserts.upsert(table, frame(spark, offered, SCHEMA), ["part"], ["value"])
         assert content(spark, str(tmp_path)) == expected
-    assert table.writes_in() == 1
+    assert table.is_single_write
 
 
 def test_a_scope_discards_only_what_was_pinned_inside_it(spark):

@@ -43,18 +43,21 @@ def test_the_valid_version_equals_a_search_through_all_versions(spark, either_pa
         start = chance.randint(-60, 60)
         spans.append((key, start, start + chance.choice([-1, 0, 1, 1, 2, 3, 8, 40])))
     versions = [
-        version(key, EPOCH + start * unit, EPOCH + end * unit, rank=chance.choice([None, "x", "y"])) for key, start, end in spans
+        version(key, EPOCH + start * unit, EPOCH + end * unit, rank=chance.choice([None, "x", "y"]))
+        for key, start, end in spans
     ]
     versions.append(version("a", EPOCH - 70 * unit, rank="never closed"))
     probes = [(key, EPOCH + step * unit) for key in ["nested", "busy", None, *"abcdefgh"] for step in range(-72, 105)]
 
     def search(key, time):
-        fitting = [row for row in versions if key and row["id"] == key and row["row_effective"] <= time < row["row_expiration"]]
+        own = [row for row in versions if key and row["id"] == key]
+        fitting = [row for row in own if row["row_effective"] <= time < row["row_expiration"]]
         best = max(fitting, key=nulls_first("row_effective", "rank"), default={})
         return key, time, best.get("row_effective"), best.get("rank")
 
     periods = timeline(frame(spark, versions, ACCOUNTS.schema), "id", ["rank"])
-    found = join_valid_version(frame(spark, probes, "who string, time timestamp_ntz"), periods, key="who", time="time", name="found")
+    asking = frame(spark, probes, "who string, time timestamp_ntz")
+    found = join_valid_version(asking, periods, key="who", time="time", name="found")
     assert bag(found, "who", "time", "found.row_effective", "found.rank") == Counter(search(*probe) for probe in probes)
 
 
@@ -69,3 +72,16 @@ def test_null_keys_and_times_find_no_state(spark, either_path):
         state="state",
     )
     assert bag(found) == Counter((*probe, state) for probe, state in zip(probes, [None, 5, 2, None, None], strict=True))
+
+
+def test_copies_are_dropped_while_different_rows_of_the_same_instant_stay(spark, either_path):
+    orders = [(1, "a", june(2)), (2, "a", june(2)), (3, None, None), (4, None, None)]
+    found = join_latest(
+        frame(spark, orders * 30, "order_id long, key string, time timestamp_ntz"),
+        frame(spark, [("a", june(2), 7)], "key string, time timestamp_ntz, state long"),
+        key="key",
+        time="time",
+        state="state",
+        once_per="order_id",
+    )
+    assert bag(found, "order_id", "state") == Counter([(1, 7), (2, 7), (3, None), (4, None)])
