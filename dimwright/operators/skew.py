@@ -61,10 +61,10 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     key_hash = F.xxhash64(*map(quoted, keys))
     counts = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0).rollup("key_hash").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
+    candidates = counts.where(F.col("count") > least_rows * fraction)
+    largest = dict(candidates.orderBy(F.desc("count")).take(partitions + 1))
     sample_size = largest.pop(None, 0)
-    threshold = max(least_rows * fraction, sample_size / partitions)
-    hot = [value for value, sampled in largest.items() if sampled > threshold]
+    hot = [value for value, sampled in largest.items() if sampled > sample_size / partitions]
     return key_hash.isin(hot) if hot else None
 
 

@@ -18,8 +18,9 @@ from dimwright.operators.current import changes_from_snapshot
 from dimwright.operators.progress import pending_changes
 from dimwright.operators.skew import pin_if_large
 from dimwright.operators.slices import partition_slice, preview_changes, preview_dimension
-from dimwright.sources.dimension import CURRENT, AppliedRange, DimensionTable, applied_note
+from dimwright.sources.dimension import AppliedRange, DimensionTable, applied_note
 from dimwright.sources.scratch import scratch_scope
+from dimwright.sources.stored import CURRENT
 from dimwright.sources.tables import is_plain_parquet, overwrite_partitions, read_table, table_identity
 from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import CHANGED_AT, DELETE, KIND, PARTITION, ROW_ID, UPDATE, dimension_spec

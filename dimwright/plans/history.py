@@ -9,8 +9,9 @@ from dimwright.functions.rows import filled
 from dimwright.functions.times import day_stamp, instant
 from dimwright.operators.history import build_history, candidate_versions, corrections, merge_history
 from dimwright.operators.skew import lookup, pin_if_large
-from dimwright.sources.dimension import CLOSED, DimensionTable, applied_note
+from dimwright.sources.dimension import DimensionTable, applied_note
 from dimwright.sources.scratch import pin_measured, scratch_scope
+from dimwright.sources.stored import CLOSED
 from dimwright.sources.tables import read_table, replace_table
 from dimwright.specs import ARRIVED_AT, EFFECTIVE, EXPIRATION, IS_CURRENT, dimension_spec
 

@@ -24,6 +24,8 @@ _BEGUN_CUTOFF = "archive_cutoff"
 def rollback(spark: SparkSession, dimension: str, *, dim_table: str, before: datetime) -> None:
     """Return a dimension to its state just before a time. The loads undone are forgotten, so they can run again.
 
+    This goes by the times on the versions, so it does not undo loads in the modes 'overwrite' and 'change-time'.
+
     Args:
         dim_table: The dimension table.
         before: The load time of the first load to undo, in UTC.

@@ -2,29 +2,36 @@
 
 Spark cannot update Parquet rows in place, nor overwrite a table that it is reading. So the new rows are first
 written to the shared folder and recorded as pending in a table property; only then do they go into the table. The
-next job that opens the table finishes a pending write. Formats with atomic writes never show readers an in-between
-state; plain Parquet tables do while the write runs.
+next job that opens the table finishes a pending write. Until it is finished, readers may see part of it.
 
-Anything but an append rewrites the whole table. Keep large dimensions as versioned tables, where a load leaves
-closed rows alone; they can have a name in the catalog too.
+A dimension that is partitioned by its current-row flag, as those created here are, has just its current partition
+replaced by a load. Any other is rewritten whole.
 """
 
 import json
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimwright.functions.casts import match_by_name
+from dimwright.functions.rows import is_true
 from dimwright.session import session_setting
 from dimwright.sources.scratch import scratch_folder
-from dimwright.sources.stored import Commit, ConcurrentWriteError, Notes, Sections, StoredTable, empty_frame
+from dimwright.sources.stored import CURRENT, Commit, ConcurrentWriteError, Notes, Sections, StoredTable, empty_frame
 from dimwright.sources.views import table_properties
+from dimwright.specs import IS_CURRENT
 
 OVERWRITE_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
 
 _STATE_PROPERTY = "dimwright.state"
 
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """The columns by which a catalog table is partitioned."""
+    return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+
+
 class CatalogTable(StoredTable):
     """A catalog table. ``section`` names, for each row, the section it belongs to."""
 
@@ -34,7 +41,7 @@ class CatalogTable(StoredTable):
         self._section = section
         self._state = self._stored_state()
         if "pending" in self._state:
-            self._finish_pending()
+            self._finish_pending(**self._state["pending"])
 
     @property
     def exists(self) -> bool:
@@ -52,23 +59,23 @@ class CatalogTable(StoredTable):
         return rows if sections is None else rows.where(self._section.isin(list(sections)))
 
     def prepare(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> Commit:
-        aside = scratch_folder(self.spark, "pending")
-        pending: dict[str, Any] = {"path": aside.uri}
+        aside, method = scratch_folder(self.spark, "pending"), self._method_for(replace)
+        pending = {"path": aside.uri, "method": method, "kept_rows": 0}
         if self.exists:
             rows = match_by_name(rows, self.read().schema)
-            if replace:
+            pending["kept_rows"] = self.read().where(_kept_by(method)).count()
+            if method == "overwrite" and replace:
                 rows = rows.unionByName(self.read().where(~self._section.isin(list(replace))))
-            elif replace is not None:
-                pending["appended_to_rows"] = self.read().count()
         rows.write.parquet(aside.path)
 
         def commit() -> None:
             if self._stored_state() != self._state:
                 raise ConcurrentWriteError(f"{self._name} was changed by another job")
             if not self.exists:
-                empty_frame(self.spark, rows.schema).write.saveAsTable(self._name)
+                flag = [IS_CURRENT] if IS_CURRENT in rows.columns else None
+                empty_frame(self.spark, rows.schema).write.saveAsTable(self._name, partitionBy=flag)
             self._store_state({**self._next_state(notes), "pending": pending})
-            self._finish_pending()
+            self._finish_pending(**pending)
             aside.discard()
 
         return commit
@@ -79,27 +86,37 @@ class CatalogTable(StoredTable):
     def compact(self) -> None:
         """Compacting a catalog table is left to the maintenance of its format."""
 
-    def _next_state(self, notes: Notes | None) -> dict[str, Any]:
-        return {"writes": self._state["writes"] + 1, "notes": {**self.notes, **(notes or {})}}
-
-    def _finish_pending(self) -> None:
-        pending = self._state["pending"]
-        rows = self.spark.read.schema(self.read().schema).parquet(pending["path"])
-        if "appended_to_rows" in pending:
-            self._append_once(rows, pending["appended_to_rows"])
-        else:
-            with session_setting(self.spark, OVERWRITE_MODE_SETTING, "static"):
+    def _method_for(self, replace: Sections) -> str:
+        if replace is None or not self.exists:
+            return "overwrite"
+        if not replace:
+            return "append"
+        has_current_partition = IS_CURRENT in partition_columns(self.spark, self._name)
+        return "replace-current" if has_current_partition and set(replace) == {CURRENT} else "overwrite"
+
+    def _finish_pending(self, path: str, method: str, kept_rows: int) -> None:
+        rows = self.spark.read.schema(self.read().schema).parquet(path)
+        with session_setting(self.spark, OVERWRITE_MODE_SETTING, "static"):
+            if method == "overwrite":
                 rows.write.insertInto(self._name, overwrite=True)
+            else:
+                self._append_once(rows, _kept_by(method), kept_rows)
+            if method == "replace-current":
+                statement = f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({IS_CURRENT} = true) TABLE {{rows}}"
+                self.spark.sql(statement, {"name": self._name}, rows=rows.where(IS_CURRENT).drop(IS_CURRENT))
         self._store_state({name: value for name, value in self._state.items() if name != "pending"})
 
-    def _append_once(self, rows: DataFrame, rows_before: int) -> None:
-        """An append must not be repeated, so the table's size has to tell whether it has happened."""
-        added = self.read().count() - rows_before
+    def _append_once(self, rows: DataFrame, part: Column, rows_before: int) -> None:
+        """Append the rows of one part of the table, unless that part's size shows that this has happened."""
+        added = self.read().where(part).count() - rows_before
         if added == 0:
-            rows.write.insertInto(self._name)
-        elif added != rows.count():
+            rows.where(part).write.insertInto(self._name)
+        elif added != rows.where(part).count():
             raise RuntimeError(f"{self._name} holds part of an interrupted append; take out those {added} rows")
 
+    def _next_state(self, notes: Notes | None) -> dict[str, Any]:
+        return {"writes": self._state["writes"] + 1, "notes": {**self.notes, **(notes or {})}}
+
     def _stored_state(self) -> dict[str, Any]:
         text = table_properties(self.spark, self._name).get(_STATE_PROPERTY)
         return json.loads(text) if text else {"writes": 0, "notes": {}}
@@ -111,3 +128,8 @@ class CatalogTable(StoredTable):
             {"name": self._name, "state": text},
         )
         self._state = json.loads(text)
+
+
+def _kept_by(method: str) -> Column:
+    """True for the stored rows that a method of writing leaves where they are."""
+    return ~is_true(IS_CURRENT) if method == "replace-current" else F.lit(method == "append")

@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 from dimwright.functions.casts import column_types, with_types
 from dimwright.functions.rows import clustered_by
 from dimwright.functions.times import day_stamp
-from dimwright.sources.stored import Commit, Notes, Sections, empty_frame
+from dimwright.sources.stored import CLOSED, CURRENT, Commit, Notes, Sections, empty_frame
 from dimwright.sources.tables import open_table
 from dimwright.specs import EXPIRATION, IS_CURRENT, DimensionSpec
 
-CURRENT = "current"
-CLOSED = "closed"
-
 _APPLIED = "applied"
 
 

@@ -12,6 +12,10 @@ Notes = Mapping[str, Any]
 Sections = Collection[str] | None
 Commit = Callable[[], None]
 
+# The sections of a dimension: the rows that are flagged as current, and all others.
+CURRENT = "current"
+CLOSED = "closed"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one read it. Nothing was committed, so the job can be rerun."""

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from dimwright.operators.progress import RestagedError
 from dimwright.plans import daily, dimension, maintenance
-from dimwright.sources.dimension import CLOSED, DimensionTable
+from dimwright.sources.catalog import CatalogTable
+from dimwright.sources.dimension import DimensionTable
+from dimwright.sources.stored import CLOSED
 from dimwright.sources.tables import open_table, overwrite_partitions, read_table, replace_table
 from dimwright.specs import ACCOUNTS, OPEN_END
 from tests import one_by_one
@@ -126,6 +128,26 @@ def test_a_named_folder_is_loaded_without_rewriting_closed_rows_or_the_original(
         dimension.adopt(spark, "accounts", src_table=original, dst_folder=folder)
 
 
+def test_a_catalog_table_is_loaded_without_rewriting_closed_rows_even_past_a_stop(spark, stage, monkeypatch):
+    name, append = f"accounts_{uuid.uuid4().hex}", CatalogTable._append_once
+    replace_table(frame(spark, STORED, ACCOUNTS.schema), name)
+    closed = {file for file in data_files(spark.table(name)) if "row_indicator=true" not in file}
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(CatalogTable, "_append_once", lambda *arguments: stop(append(*arguments)))
+        load(spark, stage, name)
+    load(spark, stage, name)
+
+    assert closed and closed < data_files(spark.table(name))
+    assert_same_rows(spark.table(name), after(*[june(4)] * 4))
+
+
+def test_deleting_the_last_current_rows_leaves_none(spark, tmp_path, target):
+    stage = parquet(tmp_path / "deletes.parquet", [staged(0, "DELETE", "a")], STAGE_SCHEMA)
+    load(spark, stage, target, mode="deletes")
+    assert_same_rows(read_table(spark, target), [version("a", june(1), june(4), points=0), *STORED[1:]])
+
+
 def test_a_catalog_table_keeps_its_own_column_order_types_and_extra_columns(spark, stage):
     name = f"accounts_{uuid.uuid4().hex}"
     columns = [f"{column.name} {column.dataType.simpleString().removesuffix('_ntz')}" for column in ACCOUNTS.schema]
