@@ -10,7 +10,7 @@ from dimwright.functions.rows import filled, greatest_per_key
 from dimwright.functions.times import instant
 from dimwright.operators.sequences import Sequences, following, max_before, previous
 from dimwright.operators.skew import lookup, pin_if_large
-from dimwright.operators.temporal import join_valid_version, timeline
+from dimwright.operators.timeline import join_valid_version, timeline
 from dimwright.specs import ACCOUNTS, CHANGED_AT, EFFECTIVE, EXPIRATION, IS_CURRENT, OPEN_END, STORES
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dimwright.functions.rows import filled
 from dimwright.operators.sequences import Sequences, previous, sum_before
-from dimwright.operators.temporal import VALID_FROM, VALID_TO, VERSION, timeline, valid_at
+from dimwright.operators.temporal import valid_at
+from dimwright.operators.timeline import VALID_FROM, VALID_TO, VERSION, timeline
 from dimwright.specs import ACCOUNTS, CHANGED_AT, EFFECTIVE, EXPIRATION
 
 UNKNOWN = "UNKNOWN"

@@ -64,6 +64,7 @@ COMMANDS: dict[str, Command] = {
     "stream-hourly-counts": streams.stream_hourly_counts,
     "stream-edit-sessions": streams.stream_edit_sessions,
     "stream-enriched-orders": streams.stream_enriched_orders,
+    "applied-ranges": dimension.applied_ranges,
     "index-ranges": loads.index_ranges,
     "dry-run": loads.dry_run,
     "reconcile-log": loads.reconcile_log_with_stage,
@@ -97,13 +98,28 @@ COMMANDS: dict[str, Command] = {
     "score-changes": suspicion.score_changes,
 }
 
-_SHORT_FLAGS = {"ts_from": "--from", "ts_to": "--to"}
+# Options that are not simply named after their parameter.
+_FLAGS = {
+    "accounts": "--accounts-table",
+    "dimension": "--dim-table",
+    "log": "--log-table",
+    "orders": "--orders-table",
+    "runs": "--runs-table",
+    "stage": "--stage-table",
+    "ts_from": "--from",
+    "ts_to": "--to",
+}
 _COMMON_HELP = {
-    "checkpoint": "The folder from which a restarted stream carries on.",
-    "dst_folder": "The folder of the table to keep up to date.",
-    "every": "Keep running, with a batch every so long, such as '5 minutes'; by default stop at the end of the input.",
-    "log_table": "The change log.",
-    "max_files": "Read at most this many files per batch.",
+    "--accounts-table": "The account dimension.",
+    "--checkpoint": "The folder from which a restarted stream carries on.",
+    "--dim-table": "The dimension table.",
+    "--dst-folder": "The folder of the table to keep up to date.",
+    "--every": "Keep running, with a batch every so long, such as '5 minutes'; by default stop when the input ends.",
+    "--log-table": "The change log.",
+    "--max-files": "Read at most this many files per batch.",
+    "--orders-table": "The orders.",
+    "--runs-table": "The staging runs: run_id, ds, ts_from and ts_to.",
+    "--stage-table": "The staging table.",
 }
 
 
@@ -132,7 +148,7 @@ def _value_options(annotation: Any) -> dict[str, Any]:
 def _documentation(function: Command) -> tuple[str, dict[str, str]]:
     """A function's description, and what the 'Args:' part of its docstring says of each parameter."""
     description, _, arguments = inspect.getdoc(function).partition("\nArgs:\n")
-    return description, {**_COMMON_HELP, **dict(re.findall(r"^ {4}(\w+): (.*(?:\n {8}.*)*)", arguments, re.MULTILINE))}
+    return description, dict(re.findall(r"^ {4}(\w+): (.*(?:\n {8}.*)*)", arguments, re.MULTILINE))
 
 
 def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter, help_text: str | None) -> None:
@@ -142,12 +158,13 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
             parameter.name, type=_registered_name, metavar="dimension", help="A registered dimension, such as accounts."
         )
     else:
+        flag = _FLAGS.get(parameter.name, "--" + parameter.name.replace("_", "-"))
         parser.add_argument(
-            _SHORT_FLAGS.get(parameter.name, "--" + parameter.name.replace("_", "-")),
+            flag,
             dest=parameter.name,
             required=parameter.default is parameter.empty,
             default=argparse.SUPPRESS,
-            help=help_text,
+            help=help_text or _COMMON_HELP.get(flag),
             **_value_options(parameter.annotation),
         )
 

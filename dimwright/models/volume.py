@@ -1,29 +1,29 @@
 """Forecasting the hourly volume of changes, to plan capacity for the loads."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimwright.functions.times import instant, seconds_between
+from dimwright.functions.times import instant
 from dimwright.specs import ARRIVED_AT
 
 _HOURS_PER_DAY = 24
 _HOURS_PER_WEEK = 168
 
 
-def forecast_week(log: DataFrame, week_start: datetime, training_weeks: int = 3) -> DataFrame:
+def forecast_week(log: DataFrame, week_start: date, training_weeks: int = 3) -> DataFrame:
     """Forecast the arrivals in each hour of a week from the weeks before it, next to the true counts so far.
 
     The forecast is the average volume of the weekday times the share that the hour of day has in a day. Shares are
     averaged over all training days without each hour's highest and lowest count, so an outage and the burst after
     it are not forecast to recur. One scan counts the hours; all that follows works on a few hundred rows.
     """
-    start, arrived = instant(week_start), F.col(ARRIVED_AT)
-    first, beyond = instant(week_start - timedelta(weeks=training_weeks)), instant(week_start + timedelta(weeks=1))
-    arrivals = log.where((arrived >= first) & (arrived < beyond)).select(
-        F.floor(seconds_between(start, arrived) / 3600).cast("long").alias("hour"), F.lit(1).alias("rows")
-    )
+    start, arrived = datetime.combine(week_start, time.min), F.col(ARRIVED_AT)
+    first, beyond = instant(start - timedelta(weeks=training_weeks)), instant(start + timedelta(weeks=1))
+    hour_of_arrival = F.date_diff(F.to_date(arrived), F.lit(start.date())) * _HOURS_PER_DAY + F.hour(arrived)
+    in_span = log.where((arrived >= first) & (arrived < beyond))
+    arrivals = in_span.select(hour_of_arrival.alias("hour"), F.lit(1).alias("rows"))
     every_hour = log.sparkSession.range(-training_weeks * _HOURS_PER_WEEK, _HOURS_PER_WEEK, numPartitions=1)
     padded = arrivals.union(every_hour.withColumn("rows", F.lit(0)))
     hours = padded.groupBy("hour").agg(F.sum("rows").alias("actual_rows"))
@@ -39,5 +39,5 @@ def forecast_week(log: DataFrame, week_start: datetime, training_weeks: int = 3)
         hours.withColumn("usual", trimmed_total)
         .withColumn("forecast_rows", weekday_volume * share)
         .where(hour >= 0)
-        .select(F.timestamp_add("HOUR", hour, start).alias("hour_start"), "actual_rows", "forecast_rows")
+        .select(F.timestamp_add("HOUR", hour, instant(start)).alias("hour_start"), "actual_rows", "forecast_rows")
     )

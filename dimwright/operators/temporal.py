@@ -5,25 +5,16 @@ of it before the condition is tested, which is quadratic for a busy key. Here fa
 into one sequence per key, and each fact takes the last version before it.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimwright.functions.rows import filled, is_true
-from dimwright.functions.times import epoch_micros, instant
-from dimwright.operators.sequences import Sequences, following, max_before, previous
-from dimwright.operators.skew import pin_if_large
-from dimwright.sources.scratch import pin, pin_measured
+from dimwright.functions.times import instant
+from dimwright.operators.sequences import Sequences, previous
 from dimwright.specs import EFFECTIVE, EXPIRATION
 
-VALID_FROM = "valid_from"
-VALID_TO = "valid_to"
-VERSION = "version"
-
-_TICK_BITS = 63
-
 
 def valid_at(moment: datetime) -> Column:
     """True for the versions that were valid at an instant; the current-row flag plays no role."""
@@ -52,92 +43,3 @@ def join_latest(
         kept &= ~is_true(F.col("_one_before") == F.col(once_per))
     answered = Sequences.of(events, [key], order).scan(**scans).rows()
     return answered.where(kept).select(*rows.columns, F.col("_latest").alias(state))
-
-
-def join_valid_version(
-    rows: DataFrame, periods: DataFrame, *, key: str, time: str, name: str, once_per: str | None = None
-) -> DataFrame:
-    """Give each row, in a struct column ``name``, the version that a :func:`timeline` has for its key and time."""
-    states = periods.select(
-        F.col(periods.columns[0]).alias(key), F.col(VALID_FROM).alias(time), F.struct(VALID_TO, VERSION).alias(name)
-    )
-    period = F.col(name)
-    joined = join_latest(rows, states, key=key, time=time, state=name, once_per=once_per)
-    return joined.withColumn(name, F.when(F.col(time) < period[VALID_TO], period[VERSION]))
-
-
-def timeline(dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Cut each key's history into periods that do not overlap: the key, ``valid_from``, ``valid_to``, ``version``.
-
-    ``version`` is a struct of the effective time, the given columns and the expiration. Where versions overlap,
-    the greatest such struct represents the key, so the one that started last. Gaps in history stay gaps.
-
-    A version holds from its start until it ends or the next one starts. That is the whole answer unless some
-    version encloses its successor and so comes back when the successor ends; only then is there more to do.
-    """
-    start, end = F.col(VERSION)[EFFECTIVE], F.col(VERSION)[EXPIRATION]
-    versions = dimension.where(filled(key) & (F.col(EFFECTIVE) < F.col(EXPIRATION))).select(
-        key, F.struct(EFFECTIVE, *columns, EXPIRATION).alias(VERSION)
-    )
-    scanned = Sequences.of(versions, [key], [VERSION]).scan(
-        _next_start=following(start), _next_end=following(end), _reach=max_before(end)
-    )
-    enclosing_level = F.when(end > F.col("_next_end"), _level(_tick(start), _tick(end) - 1))
-    rows = scanned.rows().withColumn("_level", enclosing_level).drop("_next_end")
-    rows, measured = pin_measured(rows, levels=F.collect_set("_level"))
-    periods = rows.select(key, start.alias(VALID_FROM), F.least(end, "_next_start").alias(VALID_TO), VERSION)
-    periods = periods.where(F.col(VALID_FROM) < F.col(VALID_TO))
-    levels = sorted(measured["levels"])
-    return periods.unionByName(pin(_resurfacing_periods(rows, key, levels))) if levels else periods
-
-
-def _resurfacing_periods(rows: DataFrame, key: str, levels: list[int]) -> DataFrame:
-    """The periods in which the version that started last has ended while an older one still holds.
-
-    Within such a hole the representative can change only when an enclosing version ends. So it is looked up at the
-    start of each hole and at each of those ends.
-    """
-    end = F.col(VERSION)[EXPIRATION]
-    holes = rows.where((F.col("_reach") > end) & (F.least("_reach", "_next_start") > end)).select(
-        key, end.alias(VALID_FROM), F.least("_reach", "_next_start").alias("_hole_end")
-    )
-    enclosing = rows.where(filled("_level")).select(key, VERSION, "_level")
-    moments = holes.drop("_hole_end").unionByName(enclosing.select(key, end.alias(VALID_FROM)))
-    placed = join_latest(moments, holes, key=key, time=VALID_FROM, state="_hole_end")
-    in_holes = pin_if_large(placed.where(F.col(VALID_FROM) < F.col("_hole_end")).distinct())
-    return (
-        _greatest_covering(in_holes, enclosing, key, levels)
-        .groupBy(key, VERSION, F.least(end, "_hole_end").alias(VALID_TO))
-        .agg(F.min(VALID_FROM).alias(VALID_FROM))
-    )
-
-
-def _tick(time: Column | str) -> Column:
-    """A time as a count of microseconds that is never negative."""
-    return epoch_micros(time) + 2 ** (_TICK_BITS - 1)
-
-
-def _level(first: Column, last: Column) -> Column:
-    """The highest bit in which two ticks differ, or 0 if they are equal; so there are at most 63 levels."""
-    return F.length(F.bin(first.bitwiseXOR(last))) - 1
-
-
-def _greatest_covering(moments: DataFrame, versions: DataFrame, key: str, levels: list[int]) -> DataFrame:
-    """For each moment, the greatest version that covers it, in time linear in both however deeply they nest.
-
-    This is a centred interval tree, laid out as sort keys. Cut time into blocks of ``2 ** level`` ticks: a version
-    of that level starts in an even block and ends in the next. It covers the first block from its start on, and
-    the second up to its end. Walking even blocks forward and odd ones backward therefore makes the answer a
-    running maximum. A moment asks once for each level in use.
-    """
-    ticks = F.array(_tick(F.col(VERSION)[EFFECTIVE]), _tick(F.col(VERSION)[EXPIRATION]) - 1)
-    bounds = versions.withColumn("_tick", F.explode(ticks)).withColumn("_asks", F.lit(False))
-    questions = moments.withColumn("_level", F.explode(F.lit(levels))).withColumns(
-        {"_tick": _tick(VALID_FROM), "_asks": F.lit(True)}
-    )
-    block = F.expr("shiftright(_tick, _level)")
-    events = bounds.unionByName(questions, allowMissingColumns=True).withColumns(
-        {"_block": block, "_walk": F.when(block % 2 == 0, F.col("_tick")).otherwise(-F.col("_tick"))}
-    )
-    answered = Sequences.of(events, [key, "_level", "_block"], ["_walk", "_asks"]).scan(_covering=max_before(VERSION))
-    return answered.rows().where("_asks").groupBy(*moments.columns).agg(F.max("_covering").alias(VERSION))

@@ -5,6 +5,7 @@ nothing visible, and a load that is submitted again applies only the changes tha
 """
 
 import logging
+from dataclasses import asdict
 from datetime import date, datetime
 from typing import Literal, get_args
 
@@ -90,12 +91,12 @@ def incremental_load(
         changes = scd2.as_changes(batch, spec, kind_col=row_kind_col, sequence=F.col(index_col), effective=effective)
         rows, refused = _apply(mode, target, changes, load_time)
         replaced = [] if mode == "inserts-only" else [CURRENT]
-        commit = target.prepare(rows, replace=replaced, notes=applied_note([*target.applied, load]))
+        commit = target.table.prepare(rows, replace=replaced, notes=applied_note([*target.applied, load]))
         if publish:
             if refused is not None:
                 _quarantine(refused.withColumnRenamed(scd2.SEQUENCE, index_col), load, quarantine_table)
             commit()
-            _LOGGER.info("%s now contains %s", dst_table, load)
+        _LOGGER.info("%s %s on %s", "applied" if publish else "rehearsed", load, dst_table)
     else:
         _LOGGER.info("%s has no changes left to apply in the requested range", src_table)
 
@@ -156,6 +157,13 @@ def catch_up(spark: SparkSession, dimension: str, *, src_table: str, dst_table:
     _LOGGER.info("%s now contains the partitions up to %s", dst_table, loads[-1].partition)
 
 
+def applied_ranges(spark: SparkSession, dimension: str, *, dim_table: str) -> DataFrame:
+    """List the loads that a dimension contains, newest first, to see where a stopped series has got to."""
+    applied = DimensionTable(spark, dim_table, dimension_spec(dimension)).applied
+    columns = "source string, partition string, start long, end long, rows long, load_time string"
+    return spark.createDataFrame([asdict(load) for load in reversed(applied)], columns)
+
+
 def initial_load(
     spark: SparkSession, dimension: str, *, src_table: str, dst_table: str, load_time: datetime | None = None
 ) -> None:

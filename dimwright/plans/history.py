@@ -2,18 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from dimwright.functions.rows import filled
-from dimwright.functions.times import day_stamp, instant
+from dimwright.functions.rows import clustered_by
+from dimwright.functions.times import instant
 from dimwright.operators.history import build_history, candidate_versions, corrections, merge_history
-from dimwright.operators.skew import lookup, pin_if_large
+from dimwright.operators.skew import pin_if_large
+from dimwright.plans.revision import Revision
 from dimwright.sources.dimension import DimensionTable, applied_note
-from dimwright.sources.scratch import pin_measured, scratch_scope
-from dimwright.sources.stored import CLOSED
+from dimwright.sources.scratch import scratch_scope
 from dimwright.sources.tables import read_table, replace_table
-from dimwright.specs import ARRIVED_AT, EFFECTIVE, EXPIRATION, IS_CURRENT, dimension_spec
+from dimwright.specs import ARRIVED_AT, dimension_spec
 
 
 @scratch_scope()
@@ -31,7 +31,8 @@ def rebuild_history(
     if arrived_before:
         log = log.where(F.col(ARRIVED_AT) < instant(arrived_before))
     target = DimensionTable(spark, dst_table, spec, closed_by_day=True)
-    target.write(target.widened(build_history(log, spec)), replace=None, notes=applied_note([]))
+    versions = target.widened(build_history(log, spec))
+    target.write(clustered_by(versions, target.section), replace=None, notes=applied_note([]))
 
 
 @scratch_scope()
@@ -49,29 +50,7 @@ def merge_arrivals(
     spec, log = dimension_spec(dimension), read_table(spark, src_table)
     target = DimensionTable(spark, dst_table, spec, closed_by_day=True)
     arrivals = candidate_versions(log.where(F.col(ARRIVED_AT) >= instant(arrived_since)), spec)
-    sections = sections_to_revise(target, arrivals)
-    stored = target.read(sections)
-    merged = pin_if_large(merge_history(stored, arrivals, spec))
+    revision = Revision.by(arrivals, target)
+    merged = pin_if_large(merge_history(revision.affected, arrivals, spec))
     replace_table(corrections(merged, spec), report_table)
-    target.write(merged.select(*stored.columns), replace=sections)
-
-
-def sections_to_revise(history: DimensionTable, versions: DataFrame) -> list[str]:
-    """The sections of a stored history that new versions, which may lie in the past, can change.
-
-    A stored row can change only if it was still valid at its key's earliest new version. Going key by key keeps a
-    single very old change from causing a rewrite of all days since.
-    """
-    if not history.table.exists:
-        return []
-    key = history.spec.key
-    per_key = versions.where(filled(key)).groupBy(key).agg(F.min(EFFECTIVE).alias("_earliest"))
-    earliest, overall = pin_measured(per_key, day=day_stamp(F.min("_earliest")))
-    if overall["day"] is None:
-        return []
-    # Sections are named after their day; the names of the others sort after every day.
-    recent = history.read([section for section in history.table.sections() if section >= overall["day"]])
-    still_valid = F.col(IS_CURRENT) | (F.col(EXPIRATION) >= F.col("_earliest"))
-    touched = lookup(recent, earliest, key, "inner").where(still_valid).select(history.section).distinct()
-    # Maintenance jobs store closed rows without dividing them by day.
-    return [CLOSED, *(section for (section,) in touched.collect())]
+    revision.commit(merged.select(*revision.affected.columns))

@@ -1,19 +1,21 @@
 """Jobs that derive further tables from dimensions, logs and facts. A rerun replaces what the last run wrote."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from dimwright.analytics.orders import link_orders, unknown_accounts
 from dimwright.audits.loads import load_records
-from dimwright.functions.times import utc_now
+from dimwright.functions.times import instant, utc_now
 from dimwright.operators.current import changes_from_snapshot, current_versions, upsert_current
 from dimwright.operators.maintenance import with_version_keys
 from dimwright.operators.slices import partition_slice
 from dimwright.sources.dimension import DimensionTable
 from dimwright.sources.scratch import scratch_scope
-from dimwright.sources.tables import overwrite_partitions, read_table, replace_table
-from dimwright.specs import ACCOUNTS, PARTITION, dimension_spec
+from dimwright.sources.stored import month_section
+from dimwright.sources.tables import open_table, overwrite_partitions, read_table, replace_table
+from dimwright.specs import ACCOUNTS, EXPIRATION, PARTITION, dimension_spec
 
 
 def publish_current(spark: SparkSession, dimension: str, *, dim_table: str, dst_table: str) -> None:
@@ -93,7 +95,13 @@ def infer_accounts(
 
 @scratch_scope()
 def load_order_facts(
-    spark: SparkSession, *, orders_table: str, accounts_table: str, stores_table: str, dst_table: str
+    spark: SparkSession,
+    *,
+    orders_table: str,
+    accounts_table: str,
+    stores_table: str,
+    dst_table: str,
+    since: date | None = None,
 ) -> None:
     """Load the order fact table, linking each order to the account and store versions valid when it was placed.
 
@@ -102,6 +110,13 @@ def load_order_facts(
         accounts_table: The account dimension.
         stores_table: The store dimension.
         dst_table: The fact table.
+        since: Load only the months from this date's on, and the orders without a time; earlier months stay.
     """
     orders, accounts, stores = (read_table(spark, table) for table in (orders_table, accounts_table, stores_table))
-    replace_table(link_orders(orders, accounts, stores), dst_table)
+    facts, replaced = open_table(spark, dst_table, month_section("ordered_at")), None
+    if since:
+        start = instant(datetime(since.year, since.month, 1))
+        orders = orders.where(F.isnull("ordered_at") | (F.col("ordered_at") >= start))
+        accounts, stores = (versions.where(F.col(EXPIRATION) > start) for versions in (accounts, stores))
+        replaced = facts.sections_from(f"{since:%Y%m}")
+    facts.write(link_orders(orders, accounts, stores), replace=replaced)

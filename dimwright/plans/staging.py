@@ -11,7 +11,7 @@ from dimwright.operators.load_windows import backfill_rows
 from dimwright.operators.quality import ACCEPTED, BAD_COLUMNS, VERDICT
 from dimwright.operators.slices import partition_slice, time_slice
 from dimwright.sources.scratch import scratch_scope
-from dimwright.sources.tables import overwrite_partitions, read_table, replace_table
+from dimwright.sources.tables import open_table, overwrite_partitions, read_table, replace_table
 from dimwright.specs import PARTITION, dimension_spec
 
 
@@ -109,18 +109,19 @@ def quality_filter(
 ) -> None:
     """Divide staged account changes into those fit to load and those to look into.
 
-    Both outputs are replaced whole, so a row that has been mended since the last run leaves the quarantine.
+    The partitions checked are replaced in both outputs, so a row that has been mended leaves the quarantine.
 
     Args:
         src_table: The staging table.
         dst_table: The accepted rows, with all staging columns.
         quarantine_table: The other rows, with their verdict.
-        partition: Check only this partition.
+        partition: Check only this partition, and keep what earlier runs have found in the others.
     """
     staged = partition_slice(read_table(spark, src_table), PARTITION if partition else None, partition)
     judged = quality.judge_account_changes(staged)
-    replace_table(judged.where(F.col(VERDICT) != ACCEPTED), quarantine_table)
-    replace_table(judged.where(F.col(VERDICT) == ACCEPTED).drop(VERDICT), dst_table)
+    passes, checked = F.col(VERDICT) == ACCEPTED, [partition] if partition else None
+    open_table(spark, quarantine_table, F.col(PARTITION)).write(judged.where(~passes), replace=checked)
+    open_table(spark, dst_table, F.col(PARTITION)).write(judged.where(passes).drop(VERDICT), replace=checked)
 
 
 def import_text(spark: SparkSession, dimension: str, *, src_table: str, dst_table: str, quarantine_table: str) -> None:

@@ -1,6 +1,6 @@
 """Predictions from the change log and from account history."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ def rank_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def change_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly volume of changes in the week from 22 June 2024, forecast from the three weeks before."""
-    return volume.forecast_week(Workspace(spark, sf_dir).read("accounts_log"), datetime(2024, 6, 22), training_weeks=3)
+    return volume.forecast_week(Workspace(spark, sf_dir).read("accounts_log"), date(2024, 6, 22), training_weeks=3)
 
 
 def account_lapse_model(spark: SparkSession, sf_dir: str) -> DataFrame:

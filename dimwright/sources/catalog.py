@@ -52,6 +52,8 @@ class CatalogTable(StoredTable):
         return self._state["notes"]
 
     def sections(self) -> list[str]:
+        if not self.exists:
+            return []
         return sorted(name for (name,) in self.read().select(self._section).distinct().collect())
 
     def read(self, sections: Sections = None) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimwright.functions.casts import column_types, with_types
-from dimwright.functions.rows import clustered_by
 from dimwright.functions.times import day_stamp
-from dimwright.sources.stored import CLOSED, CURRENT, Commit, Notes, Sections, empty_frame
+from dimwright.sources.stored import CLOSED, CURRENT, Notes, Sections, empty_frame
 from dimwright.sources.tables import open_table
 from dimwright.specs import EXPIRATION, IS_CURRENT, DimensionSpec
 
@@ -59,7 +58,6 @@ class DimensionTable:
         self.spec = spec
         self.section = F.when(F.col(IS_CURRENT), CURRENT).otherwise(closed)
         self.table = open_table(spark, table, self.section)
-        self._closed_by_day = closed_by_day
 
     @property
     def applied(self) -> list[AppliedRange]:
@@ -76,16 +74,9 @@ class DimensionTable:
         """All rows, for jobs to which a dimension that was never written can only mean a mistyped name."""
         return with_types(self.table.read(), column_types(self.spec.schema))
 
-    def prepare(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> Commit:
-        """Write rows that replace some sections (``None``: all), and return the function that publishes them."""
-        if self._closed_by_day:
-            rows = clustered_by(rows, self.section)
-        return self.table.prepare(rows, replace=replace, notes=notes)
-
     def write(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> None:
-        """Write rows and publish them; see :meth:`prepare`."""
-        commit = self.prepare(rows, replace=replace, notes=notes)
-        commit()
+        """Store rows in the place of some sections, or with ``None`` of all."""
+        self.table.write(rows, replace=replace, notes=notes)
 
     def widened(self, rows: DataFrame) -> DataFrame:
         """New versions, with nulls in any columns of the stored table that they lack."""

@@ -4,10 +4,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dimwright.functions.times import month_stamp
+
 Notes = Mapping[str, Any]
 Sections = Collection[str] | None
 Commit = Callable[[], None]
@@ -21,6 +23,11 @@ class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one read it. Nothing was committed, so the job can be rerun."""
 
 
+def month_section(time: str) -> Column:
+    """The section of a row in a table that is divided by the month of a time column."""
+    return F.coalesce(month_stamp(time), F.lit("undated"))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer can see to be empty."""
     return spark.range(1).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)
@@ -65,6 +72,10 @@ class StoredTable(ABC):
     def compact(self) -> None:
         """Rewrite the sections that frequent appends have left in many small pieces."""
 
+    def sections_from(self, first: str | None) -> list[str]:
+        """In a table divided by day or month, the sections from one on; those with words for names sort last."""
+        return [name for name in self.sections() if first is not None and name >= first]
+
     def write(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> None:
         """Write rows and commit them; see :meth:`prepare`."""
         commit = self.prepare(rows, replace=replace, notes=notes)

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -174,7 +175,7 @@ class VersionedTable(StoredTable):
 
     def _sections_of(self, write: str) -> dict[str, str]:
         names = [name for name in self._root.subfolder(write).names() if name.startswith(_SECTION)]
-        return {name.removeprefix(f"{_SECTION}="): f"{write}/{name}" for name in names}
+        return {unquote(name.removeprefix(f"{_SECTION}=")): f"{write}/{name}" for name in names}
 
     def _commit(self, notes: Notes | None, **changes: Any) -> None:
         number = self._contents.number + 1

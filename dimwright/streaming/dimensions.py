@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dimwright.functions.rows import arrival_order, filled, kind_is, source_order
 from dimwright.operators.scd2 import closed_by_next, open_versions
 from dimwright.operators.sequences import Sequences
-from dimwright.plans.history import sections_to_revise
+from dimwright.plans.revision import Revision
 from dimwright.sources.dimension import DimensionTable
 from dimwright.sources.upserts import upsert
 from dimwright.sources.versioned import VersionedTable
@@ -28,10 +28,9 @@ def dimension_writer(log: DataFrame, spec: DimensionSpec, dim_table: str) -> Dat
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if note := progress_note(batch, batch_id, target.table.notes):
-            sections = sections_to_revise(target, batch)
-            versions = batch.unionByName(target.read(sections), allowMissingColumns=True)
-            revised = closed_by_next(Sequences.of(versions, [spec.key], order), kind_is(UPDATE))
-            target.write(revised, replace=sections, notes=note)
+            revision = Revision.by(batch, target)
+            versions = batch.unionByName(revision.affected, allowMissingColumns=True)
+            revision.commit(closed_by_next(Sequences.of(versions, [spec.key], order), kind_is(UPDATE)), note)
             target.table.compact()
 
     acting = log.where(kind_is(INSERT, UPDATE) & filled(ARRIVED_AT))

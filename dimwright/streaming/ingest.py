@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dimwright.functions.rows import any_of, filled
-from dimwright.functions.times import instant, month_stamp
+from dimwright.functions.times import instant
 from dimwright.operators.staging import stage_by_day
+from dimwright.sources.stored import month_section
 from dimwright.sources.tables import overwrite_partitions
 from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import ARRIVED_AT, CHANGED_AT, KIND, PARTITION, ROW_ID, DimensionSpec
@@ -41,7 +42,7 @@ def deduplicating_writer(log: DataFrame, spec: DimensionSpec, folder: str) -> Da
     is divided by the month of that time, and a batch is compared only with the times it spans in each month.
     """
     identity = [*spec.columns, KIND]
-    month = F.coalesce(month_stamp(CHANGED_AT), F.lit("undated"))
+    month = month_section(CHANGED_AT)
     table = VersionedTable(log.sparkSession, folder, month)
 
     def seen_around(batch: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dimwright.functions.rows import filled, kind_counts, kind_is
-from dimwright.functions.times import month_stamp
 from dimwright.operators.sessions import edit_sessions, merge_sessions
+from dimwright.sources.stored import month_section
 from dimwright.sources.upserts import upsert
 from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import ARRIVED_AT, CHANGED_AT, UPDATE, DimensionSpec
@@ -41,7 +41,7 @@ def edit_sessions_writer(log: DataFrame, spec: DimensionSpec, folder: str) -> Da
     sessions joins them when the table is read or compacted. ``session_window`` without a watermark would instead
     emit every session again in every batch, and keep all of a busy key's in one task.
     """
-    table = VersionedTable(log.sparkSession, folder, month_stamp("first_change"))
+    table = VersionedTable(log.sparkSession, folder, month_section("first_change"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if note := progress_note(batch, batch_id, table.notes):

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dimwright.functions.rows import clustered_by, filled, kind_is
-from dimwright.functions.times import day_stamp, instant, month_stamp
+from dimwright.functions.times import day_stamp, instant
 from dimwright.operators.sequences import Sequences, following
 from dimwright.operators.skew import lookup, pin_if_large
 from dimwright.operators.temporal import join_latest
 from dimwright.sources.scratch import pin_measured
+from dimwright.sources.stored import month_section
 from dimwright.sources.upserts import upsert
 from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import ACCOUNTS, ARRIVED_AT, CHANGED_AT, INSERT, UPDATE
@@ -23,7 +24,7 @@ from dimwright.streaming.runner import for_each_batch, progress_note
 _ORDER_COLUMNS = ["order_id", "account_id", "ordered_at"]
 _STATE_COLUMNS = ["state_time", ARRIVED_AT, "rank", "points"]
 
-# States are filed under the day on which a later one superseded them. Until then their section sorts after all days.
+# States are filed under the day on which a later one superseded them, and until then as standing.
 _SUPERSEDED_AT = "superseded_at"
 _STANDING = "standing"
 
@@ -31,7 +32,7 @@ _STANDING = "standing"
 def enriched_orders_writer(orders: DataFrame, log: DataFrame, folder: str, states_folder: str) -> DataStreamWriter:
     """Give each order the rank and points that its account had when it was placed, and correct them when need be."""
     spark = orders.sparkSession
-    enriched = VersionedTable(spark, folder, F.coalesce(month_stamp("ordered_at"), F.lit("undated")))
+    enriched = VersionedTable(spark, folder, month_section("ordered_at"))
     states = VersionedTable(spark, states_folder, F.coalesce(day_stamp(_SUPERSEDED_AT), F.lit(_STANDING)))
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +74,7 @@ def _states_for(orders: DataFrame, states: VersionedTable) -> DataFrame:
     """The stored states that can matter to some orders: those of their accounts that stood at or after the first."""
     per_account = orders.groupBy("account_id").agg(F.min("ordered_at").alias("first_order"))
     accounts, first = pin_measured(per_account, day=day_stamp(F.min("first_order")))
-    recent = states.read([section for section in states.sections() if first["day"] and section >= first["day"]])
+    recent = states.read(states.sections_from(first["day"]))
     return pin_if_large(lookup(recent, accounts, "account_id", "left_semi"))
 
 

@@ -52,7 +52,7 @@ def test_a_dimension_that_the_user_registers_is_loaded_like_the_others(spark, tm
 
 
 def test_a_report_is_shown_or_stored(spark, made_up_tables, tmp_path, capsys):
-    report = f"balanced-windows --log {made_up_tables}/accounts_log.parquet --windows 3"
+    report = f"balanced-windows --log-table {made_up_tables}/accounts_log.parquet --windows 3"
     run(spark, report)
     assert "window_no" in capsys.readouterr().out
     for _ in range(2):

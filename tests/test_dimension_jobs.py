@@ -71,6 +71,8 @@ def test_a_load_in_ranges_applies_each_change_once(spark, stage, target):
     load(spark, stage, target, start=10, load_time=june(4, 3))
     load(spark, stage, target, start=11, end=2**34, load_time=june(4, 4))
     assert_same_rows(read_table(spark, target), after(june(4), june(4, 2), june(4, 2)))
+    record = dimension.applied_ranges(spark, "accounts", dim_table=target).collect()
+    assert [(load.start, load.end, load.rows) for load in record] == [(10, 2**34 + 1, 3), (0, 1, 1)]
 
 
 def test_a_partition_that_was_staged_again_after_its_load_is_refused(spark, tmp_path):

@@ -1,8 +1,10 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from dimwright.plans import dimension, history, maintenance, publishing
+from dimwright.plans.revision import Revision
 from dimwright.sources.dimension import DimensionTable
 from dimwright.sources.tables import read_table, replace_table
 from dimwright.specs import ACCOUNTS, ORDERS_SCHEMA
@@ -106,7 +108,18 @@ def test_merging_arrivals_equals_a_rebuild_and_can_be_repeated(spark, made_up_ta
         assert read_table(spark, report).isEmpty() != expects_corrections
 
 
-def test_a_late_change_rewrites_only_the_days_that_its_key_touches(spark, tmp_path, new_table):
+def test_only_rows_still_valid_at_a_new_version_are_lined_up_again(spark, tmp_path, split_keys):
+    rows = [version(key, *days) for key in "ab" for days in [(june(1), june(2)), (june(2), june(5)), (june(5),)]]
+    table = DimensionTable(spark, str(tmp_path), ACCOUNTS, closed_by_day=True)
+    table.write(frame(spark, rows, ACCOUNTS.schema), replace=None)
+    revision = Revision.by(frame(spark, [version("a", june(3))], ACCOUNTS.schema), table)
+    assert_same_rows(revision.affected, rows[1:3])
+    assert_same_rows(revision.unaffected, rows[4:])
+    revision.commit(revision.affected)
+    assert_same_rows(table.read(), rows)
+
+
+def test_a_late_change_rewrites_only_the_days_that_its_key_touches(spark, tmp_path, new_table, split_keys):
     changed = [("a", 1), ("a", 3), ("b", 1), ("b", 3), ("b", 5), ("b", 7)]
     rows = [staged(0, "UPDATE", key, last_updated_on=june(day), inserted_at=june(day)) for key, day in changed]
     rows.append(staged(0, "UPDATE", "a", last_updated_on=june(2), inserted_at=june(9)))
@@ -149,10 +162,17 @@ def test_merging_a_log_again_in_place_changes_nothing(spark, made_up_tables, tmp
     assert bag(read_table(spark, table)) == once
 
 
-def test_loading_facts_again_doubles_no_order(spark, made_up_tables, tmp_path):
+def test_loading_facts_again_wholly_or_from_a_month_on_changes_nothing(spark, made_up_tables, tmp_path):
     sources = {"orders_table": "delivery_orders", "accounts_table": "accounts_dim", "stores_table": "stores_dim"}
     tables = {argument: f"{made_up_tables}/{name}.parquet" for argument, name in sources.items()}
-    for _ in range(2):
-        publishing.load_order_facts(spark, **tables, dst_table=str(tmp_path))
+
+    def load(**options):
+        publishing.load_order_facts(spark, **tables, dst_table=str(tmp_path), **options)
+        return read_table(spark, str(tmp_path))
+
+    first, second, recent = load(), load(), load(since=june(15).date())
     placed = read_table(spark, tables["orders_table"]).distinct()
-    assert bag(read_table(spark, str(tmp_path)), *placed.columns) == bag(placed)
+    assert bag(first, *placed.columns) == bag(placed)
+    assert bag(first) == bag(second) == bag(recent)
+    kept = {Path(file).parent.name.partition("=")[2] for file in data_files(second) & data_files(recent)}
+    assert {"202404", "202405"} <= kept and "202406" not in kept

@@ -61,9 +61,9 @@ def test_the_forecast_repeats_a_steady_pattern_whatever_lies_outside_the_trainin
     lunches = [june(day, 12, 30) for day in range(1, 22)] * 2
     outside = [None, datetime(1969, 12, 31), june(1) - timedelta(microseconds=1), june(22), june(23, 12)] * 40
     log = frame(spark, [{"inserted_at": time} for time in lunches + outside], ACCOUNTS.log_schema)
-    for hour_start, _, forecast in volume.forecast_week(log, june(22)).collect():
+    for hour_start, _, forecast in volume.forecast_week(log, june(22).date()).collect():
         assert forecast == pytest.approx(2 if hour_start.hour == 12 else 0)
-    assert bag(volume.forecast_week(log.limit(0), june(22)), "forecast_rows") == {(0.0,): 168}
+    assert bag(volume.forecast_week(log.limit(0), june(22).date()), "forecast_rows") == {(0.0,): 168}
 
 
 def test_lapse_scores_rank_lapsed_accounts_above_the_others(spark, data_dir):

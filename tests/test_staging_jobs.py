@@ -97,6 +97,17 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, made_up_tab
     assert bag(read_table(spark, accepted)) + bag(refused.drop("verdict")) == bag(read_table(spark, source))
 
 
+def test_checking_one_partition_again_leaves_the_findings_in_the_others(spark, tmp_path, new_table):
+    partitions, outputs = ["2024/06/03", "2024/06/04"], {"dst_table": new_table(), "quarantine_table": new_table()}
+    sound = [staged(1, "INSERT", "a", ds, created_on=june(1), last_updated_on=june(2)) for ds in partitions]
+    broken = parquet(tmp_path / "broken.parquet", [{**row, "id": None} for row in sound], STAGE_SCHEMA)
+    mended = parquet(tmp_path / "mended.parquet", sound, STAGE_SCHEMA)
+    staging.quality_filter(spark, src_table=broken, **outputs)
+    staging.quality_filter(spark, src_table=mended, **outputs, partition=partitions[0])
+    assert bag(read_table(spark, outputs["dst_table"]), "ds") == {(partitions[0],): 1}
+    assert bag(read_table(spark, outputs["quarantine_table"]), "ds", "verdict") == {(partitions[1], "missing_id"): 1}
+
+
 def test_rows_that_do_not_convert_keep_their_text_in_the_quarantine(spark, tmp_path):
     # The malformed values are made up for the test.
     rows = [{"id": "good", "points": "+07"}, {"id": "bad", "points": "1,000", "last_updated_on": "2023-02-29"}]

@@ -5,7 +5,8 @@ from datetime import timedelta
 import pytest
 
 from dimwright.functions.times import EPOCH
-from dimwright.operators.temporal import as_of, join_latest, join_valid_version, timeline
+from dimwright.operators.temporal import as_of, join_latest
+from dimwright.operators.timeline import join_valid_version, timeline
 from dimwright.specs import ACCOUNTS, OPEN_END
 from tests.helpers import bag, frame, june, nulls_first, version
 
