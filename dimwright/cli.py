@@ -47,6 +47,7 @@ COMMANDS: dict[str, Command] = {
     "rollback": maintenance.rollback,
     "repair": maintenance.repair,
     "remove-replays": maintenance.remove_replays,
+    "fill-placeholders": maintenance.fill_placeholders,
     "archive": maintenance.archive,
     "erase-deleted": maintenance.erase_deleted,
     "unused-folders": maintenance.print_unused_folders,

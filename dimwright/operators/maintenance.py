@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.functions.rows import filled, is_true, kind_is, set_where, version_order
+from dimwright.functions.rows import any_of, filled, is_true, kind_is, set_where, version_order
 from dimwright.functions.times import instant
+from dimwright.operators.scd2 import close_versions
 from dimwright.operators.sequences import Sequences, following, number_rows, previous, rows_before
-from dimwright.operators.skew import lookup
+from dimwright.operators.skew import lookup, pin_if_large
 from dimwright.specs import (
     ARRIVED_AT,
     DELETE,
@@ -67,6 +68,23 @@ def remove_replays(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     return kept.withColumns(inherited).select(*dimension.drop(REPLAYS_REMOVED).columns, REPLAYS_REMOVED)
 
 
+def fill_placeholders(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Give each placeholder the values of its key's first real version, and let it end where that version starts.
+
+    A placeholder is a version that has nothing but its key. It keeps its start, since facts refer to it by that.
+    """
+    key, attributes = spec.key, [name for name in spec.columns if name != spec.key]
+    is_placeholder = filled(key) & ~any_of([filled(name) for name in attributes])
+    placeholders, real = dimension.where(is_placeholder), dimension.where(~is_placeholder)
+
+    awaited = lookup(real, pin_if_large(placeholders.select(key).distinct()), key, "left_semi")
+    firsts = pin_if_large(awaited.groupBy(key).agg(F.min(F.struct(*version_order(spec))).alias("_first")))
+    first = F.col("_first")
+    completed = lookup(placeholders, firsts, key).withColumns({name: first[name] for name in attributes})
+    ended = close_versions(completed, F.when(first.isNotNull(), F.greatest(first[EFFECTIVE], EFFECTIVE)))
+    return real.unionByName(ended.drop("_first"))
+
+
 def with_version_keys(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Add ``version_key``, which counts all versions in time order, and ``version_no``, which counts each key's."""
     keyed = number_rows(dimension, [], version_order(spec), VERSION_KEY)

@@ -27,7 +27,9 @@ def _setting(rows: DataFrame, name: str) -> int:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks among which a frame's session divides a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
 def is_small(rows: DataFrame) -> bool:

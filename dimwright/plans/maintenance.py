@@ -62,6 +62,19 @@ def remove_replays(spark: SparkSession, dimension: str, *, dim_table: str, dst_t
         target.write(cleaned.drop(maintenance.REPLAYS_REMOVED), replace=None)
 
 
+@scratch_scope()
+def fill_placeholders(spark: SparkSession, dimension: str, *, dim_table: str) -> None:
+    """Complete the placeholders of keys that have since reached the dimension.
+
+    Until then their facts have no attributes, and a key that arrived as an INSERT has two current rows.
+
+    Args:
+        dim_table: The dimension table.
+    """
+    target = DimensionTable(spark, dim_table, dimension_spec(dimension))
+    target.write(maintenance.fill_placeholders(target.read_existing(), target.spec), replace=None)
+
+
 def archive(
     spark: SparkSession, dimension: str, *, dim_table: str, archive_table: str, closed_before: datetime
 ) -> None:

@@ -4,12 +4,13 @@ Spark cannot update Parquet rows in place, nor overwrite a table that it is read
 written to the shared folder and recorded as pending in a table property; only then do they go into the table. The
 next job that opens the table finishes a pending write. Until it is finished, readers may see part of it.
 
-A dimension that is partitioned by its current-row flag, as those created here are, has just its current partition
-replaced by a load. Any other is rewritten whole.
+A dimension that is partitioned by just its current-row flag, as those created here are, has only its current
+partition replaced by a load. Any other is rewritten whole.
 """
 
 import json
-from typing import Any
+from collections.abc import Collection
+from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from dimwright.sources.stored import CURRENT, Commit, ConcurrentWriteError, Note
 from dimwright.sources.views import table_properties
 from dimwright.specs import IS_CURRENT
 
-OVERWRITE_MODE_SETTING = "spark.sql.sources.partitionOverwriteMode"
+_Method = Literal["overwrite", "append", "replace-current"]
 
 _STATE_PROPERTY = "dimwright.state"
 
@@ -32,6 +33,12 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
 
 
+def insert_overwrite(rows: DataFrame, name: str, mode: Literal["static", "dynamic"]) -> None:
+    """Overwrite a whole table, or in dynamic mode the partitions that the rows lie in. Columns go by position."""
+    with session_setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", mode):
+        rows.write.insertInto(name, overwrite=True)
+
+
 class CatalogTable(StoredTable):
     """A catalog table. ``section`` names, for each row, the section it belongs to."""
 
@@ -61,14 +68,17 @@ class CatalogTable(StoredTable):
         return rows if sections is None else rows.where(self._section.isin(list(sections)))
 
     def prepare(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> Commit:
-        aside, method = scratch_folder(self.spark, "pending"), self._method_for(replace)
-        pending = {"path": aside.uri, "method": method, "kept_rows": 0}
+        aside, method, kept_rows = scratch_folder(self.spark, "pending"), "overwrite", 0
         if self.exists:
             rows = match_by_name(rows, self.read().schema)
-            pending["kept_rows"] = self.read().where(_kept_by(method)).count()
-            if method == "overwrite" and replace:
-                rows = rows.unionByName(self.read().where(~self._section.isin(list(replace))))
         rows.write.parquet(aside.path)
+        if self.exists and replace is not None:
+            method = self._method_for(replace, self._read_aside(aside.path))
+            if method == "overwrite":
+                self.read().where(~self._section.isin(list(replace))).write.parquet(aside.path, mode="append")
+            else:
+                kept_rows = self.read().where(_kept_by(method)).count()
+        pending = {"path": aside.uri, "method": method, "kept_rows": kept_rows}
 
         def commit() -> None:
             if self._stored_state() != self._state:
@@ -88,24 +98,24 @@ class CatalogTable(StoredTable):
     def compact(self) -> None:
         """Compacting a catalog table is left to the maintenance of its format."""
 
-    def _method_for(self, replace: Sections) -> str:
-        if replace is None or not self.exists:
-            return "overwrite"
+    def _method_for(self, replace: Collection[str], rows: DataFrame) -> _Method:
+        """The cheapest way to write. A partition can only be replaced by rows that lie in it, so not by none."""
         if not replace:
             return "append"
-        has_current_partition = IS_CURRENT in partition_columns(self.spark, self._name)
-        return "replace-current" if has_current_partition and set(replace) == {CURRENT} else "overwrite"
-
-    def _finish_pending(self, path: str, method: str, kept_rows: int) -> None:
-        rows = self.spark.read.schema(self.read().schema).parquet(path)
-        with session_setting(self.spark, OVERWRITE_MODE_SETTING, "static"):
-            if method == "overwrite":
-                rows.write.insertInto(self._name, overwrite=True)
-            else:
-                self._append_once(rows, _kept_by(method), kept_rows)
-            if method == "replace-current":
-                statement = f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({IS_CURRENT} = true) TABLE {{rows}}"
-                self.spark.sql(statement, {"name": self._name}, rows=rows.where(IS_CURRENT).drop(IS_CURRENT))
+        is_partition = set(replace) == {CURRENT} and partition_columns(self.spark, self._name) == [IS_CURRENT]
+        return "replace-current" if is_partition and not rows.where(IS_CURRENT).isEmpty() else "overwrite"
+
+    def _read_aside(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.read().schema).parquet(path)
+
+    def _finish_pending(self, path: str, method: _Method, kept_rows: int) -> None:
+        rows = self._read_aside(path)
+        if method == "overwrite":
+            insert_overwrite(rows, self._name, "static")
+        else:
+            self._append_once(rows, _kept_by(method), kept_rows)
+        if method == "replace-current":
+            insert_overwrite(rows.where(IS_CURRENT), self._name, "dynamic")
         self._store_state({name: value for name, value in self._state.items() if name != "pending"})
 
     def _append_once(self, rows: DataFrame, part: Column, rows_before: int) -> None:
@@ -132,6 +142,6 @@ class CatalogTable(StoredTable):
         self._state = json.loads(text)
 
 
-def _kept_by(method: str) -> Column:
-    """True for the stored rows that a method of writing leaves where they are."""
-    return ~is_true(IS_CURRENT) if method == "replace-current" else F.lit(method == "append")
+def _kept_by(method: _Method) -> Column:
+    """True for the stored rows that a method other than an overwrite leaves where they are."""
+    return ~is_true(IS_CURRENT) if method == "replace-current" else F.lit(True)

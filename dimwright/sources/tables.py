@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 from dimwright.functions.casts import match_by_name
 from dimwright.functions.rows import quoted
 from dimwright.session import session_setting
-from dimwright.sources.catalog import OVERWRITE_MODE_SETTING, CatalogTable
+from dimwright.sources.catalog import CatalogTable, insert_overwrite, partition_columns
 from dimwright.sources.filesystem import Folder
 from dimwright.sources.stored import StoredTable
 from dimwright.sources.upserts import read_upserted
@@ -106,10 +106,8 @@ def _overwrite_catalog_partitions(rows: DataFrame, name: str, partition_cols: li
     if not spark.catalog.tableExists(name):
         rows.write.partitionBy(*partition_cols).saveAsTable(name)
         return
-    found = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
-    _require_partitioning(name, sorted(found), sorted(partition_cols))
-    with session_setting(spark, OVERWRITE_MODE_SETTING, "dynamic"):
-        match_by_name(rows, spark.table(name).schema).write.insertInto(name, overwrite=True)
+    _require_partitioning(name, sorted(partition_columns(spark, name)), sorted(partition_cols))
+    insert_overwrite(match_by_name(rows, spark.table(name).schema), name, "dynamic")
 
 
 def _require_partitioning(table: str, found: list[str], wanted: list[str]) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dimwright.functions.rows import any_of, filled
+from dimwright.functions.rows import any_of, clustered_by, filled
 from dimwright.functions.times import instant
 from dimwright.operators.staging import stage_by_day
 from dimwright.sources.stored import month_section
@@ -55,7 +55,7 @@ def deduplicating_writer(log: DataFrame, spec: DimensionSpec, folder: str) -> Da
         if table.exists:
             seen = seen_around(batch)
             changes = changes.join(seen, [changes[name].eqNullSafe(seen[name]) for name in identity], "left_anti")
-        table.write(changes, replace=())
+        table.write(clustered_by(changes, month), replace=())
         table.compact()
 
     return for_each_batch(log, store)

@@ -145,6 +145,22 @@ def test_placeholders_are_appended_once(spark, tmp_path, new_table):
     assert_same_rows(read_table(spark, table), [*known, version("new", june(3))])
 
 
+def test_a_placeholder_takes_the_values_of_the_first_real_version_and_ends_there(spark, tmp_path, either_path):
+    untouched = [
+        version("arrived", june(5), june(6), points=1),
+        version("arrived", june(6), points=2),
+        version("backdated", june(1), rank="GOLD"),
+        version("awaited", june(2)),
+        version(None, june(2)),
+        version(None, june(3), points=3),
+    ]
+    table = stored(spark, str(tmp_path), [*untouched, version("arrived", june(2)), version("backdated", june(2))])
+    completed = [version("arrived", june(2), june(5), points=1), version("backdated", june(2), june(2), rank="GOLD")]
+    for _ in range(2):
+        maintenance.fill_placeholders(spark, "accounts", dim_table=table)
+        assert_same_rows(read_table(spark, table), untouched + completed)
+
+
 def test_auditing_a_partition_again_replaces_only_its_record(spark, tmp_path, new_table):
     rows, audit = [staged(1, "INSERT", "a"), staged(1, "INSERT", "a", ds="20240604")], new_table()
     publishing.audit_loads(spark, src_table=parquet(tmp_path / "old.parquet", rows, STAGE_SCHEMA), dst_table=audit)
