@@ -1,6 +1,10 @@
-"""Estimates for sizing and timing loads. Each is one scan that shuffles only sketches of bounded size."""
+"""Estimates for sizing and timing loads. Each is one scan that shuffles only sketches of bounded size.
 
-from pyspark.sql import Column, DataFrame
+Every task of the scan makes sketches of its own. They are merged in two steps, first within each of a few hundred
+lanes, so that no single task has to take in those of a million others.
+"""
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dimwright.audits.loads import LOG_DAY
@@ -10,10 +14,10 @@ from dimwright.specs import ACCOUNTS, ARRIVED_AT, CHANGED_AT, INSERT, UPDATE
 
 # 2**16 registers give distinct counts a standard error of 0.4 percent.
 _DISTINCT_SKETCH_BITS = 16
-# Both quantile sketches err by less than a thousandth in rank.
-_LAG_SKETCH_SIZE = 4096
-_SECOND_ACCURACY = 10_000
+# A quantile sketch of this size errs by less than a thousandth in rank.
+_QUANTILE_SKETCH_SIZE = 4096
 _LAG_QUANTILES = {"p50_lag": 0.5, "p90_lag": 0.9, "p99_lag": 0.99}
+_LANES = 256
 _DAYS_PER_WEEK = 7
 
 
@@ -21,18 +25,26 @@ def _log_day() -> Column:
     return F.to_date(ARRIVED_AT).alias(LOG_DAY)
 
 
+def _in_lanes(rows: DataFrame, *keys: Column) -> GroupedData:
+    return rows.withColumn("_lane", F.spark_partition_id() % _LANES).groupBy(*keys, "_lane")
+
+
+def _quantile(sketch: str, share: float) -> Column:
+    return F.kll_sketch_get_quantile_bigint(sketch, F.lit(share))
+
+
 def changed_accounts(log: DataFrame) -> DataFrame:
     """Estimate how many different accounts change on each day, and in the week that ends with it.
 
     Weeks are unions of the daily sketches. Ids are hashed first, because the sketch would skip an empty one.
     """
+    changes = log.where(kind_is(INSERT, UPDATE) & filled(ACCOUNTS.key, ARRIVED_AT))
+    ids = F.hll_sketch_agg(F.xxhash64(ACCOUNTS.key), _DISTINCT_SKETCH_BITS)
     days = (
-        log.where(kind_is(INSERT, UPDATE) & filled(ACCOUNTS.key, ARRIVED_AT))
-        .groupBy(_log_day())
-        .agg(
-            F.count("*").alias("changes"),
-            F.hll_sketch_agg(F.xxhash64(ACCOUNTS.key), _DISTINCT_SKETCH_BITS).alias("ids"),
-        )
+        _in_lanes(changes, _log_day())
+        .agg(F.count("*").alias("changes"), ids.alias("ids"))
+        .groupBy(LOG_DAY)
+        .agg(F.sum("changes").alias("changes"), F.hll_union_agg("ids").alias("ids"))
     )
     same_day = F.col("days_later") == 0
     return (
@@ -52,20 +64,18 @@ def arrival_lag(log: DataFrame) -> DataFrame:
 
     The sketch keeps whole numbers, so every percentile is a lag that occurred, however large.
     """
-    lag = micros_between(CHANGED_AT, ARRIVED_AT)
-    days = (
-        log.where(filled(ARRIVED_AT, CHANGED_AT))
-        .select(_log_day(), lag.alias("lag"))
-        .groupBy(LOG_DAY)
-        .agg(
-            F.count("*").alias("change_count"),
-            F.max("lag").alias("max_lag"),
-            F.kll_sketch_agg_bigint("lag", _LAG_SKETCH_SIZE).alias("lags"),
-        )
+    changes = log.where(filled(ARRIVED_AT, CHANGED_AT)).withColumn("lag", micros_between(CHANGED_AT, ARRIVED_AT))
+    lanes = _in_lanes(changes, _log_day()).agg(
+        F.count("*").alias("changes"),
+        F.max("lag").alias("max_lag"),
+        F.kll_sketch_agg_bigint("lag", _QUANTILE_SKETCH_SIZE).alias("lags"),
     )
-    percentiles = [
-        F.kll_sketch_get_quantile_bigint("lags", F.lit(share)).alias(name) for name, share in _LAG_QUANTILES.items()
-    ]
+    days = lanes.groupBy(LOG_DAY).agg(
+        F.sum("changes").alias("change_count"),
+        F.max("max_lag").alias("max_lag"),
+        F.kll_merge_agg_bigint("lags", _QUANTILE_SKETCH_SIZE).alias("lags"),
+    )
+    percentiles = [_quantile("lags", share).alias(name) for name, share in _LAG_QUANTILES.items()]
     return days.select(LOG_DAY, "change_count", *percentiles, "max_lag")
 
 
@@ -75,30 +85,38 @@ def hot_accounts(log: DataFrame, share: float = 0.01) -> DataFrame:
     A frequent-items sketch that tracks ``40 / share`` ids errs by less than a tenth of the share, so cutting at
     three quarters of the share is safe on both sides.
     """
-    most_frequent = F.call_function("approx_top_k", F.col(ACCOUNTS.key), F.lit(int(2 / share)), F.lit(int(40 / share)))
+    tracked, reported = F.lit(int(40 / share)), F.lit(int(2 / share))
+    ids = F.call_function("approx_top_k_accumulate", F.col(ACCOUNTS.key), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("ids"), tracked)
+    most_frequent = F.call_function("approx_top_k_estimate", F.col("ids"), reported)
     return (
-        log.where(filled(ACCOUNTS.key, ARRIVED_AT))
-        .groupBy(_log_day())
-        .agg(F.count("*").alias("day_rows"), most_frequent.alias("frequent"))
-        .select(LOG_DAY, F.inline("frequent").alias(ACCOUNTS.key, "estimated_rows"), "day_rows")
+        _in_lanes(log.where(filled(ACCOUNTS.key, ARRIVED_AT)), _log_day())
+        .agg(F.count("*").alias("rows"), ids.alias("ids"))
+        .groupBy(LOG_DAY)
+        .agg(F.sum("rows").alias("day_rows"), merged.alias("ids"))
+        .select(LOG_DAY, F.inline(most_frequent).alias(ACCOUNTS.key, "estimated_rows"), "day_rows")
         .where(F.col("estimated_rows") >= F.col("day_rows") * share * 0.75)
     )
 
 
 def balanced_windows(log: DataFrame, windows: int = 16) -> DataFrame:
     """Split the log's time span into adjoining load windows with about equally many changes, to plan a backfill."""
-    shares = [number / windows for number in range(1, windows + 1)]
-    span = (
-        log.where(filled(ARRIVED_AT))
-        .select(epoch_second(ARRIVED_AT).alias("second"))
-        .agg(
-            F.min("second").alias("first"),
-            F.max("second").alias("last"),
-            F.percentile_approx("second", shares, _SECOND_ACCURACY).alias("cuts"),
-        )
+    lanes = _in_lanes(log.where(filled(ARRIVED_AT)).select(epoch_second(ARRIVED_AT).alias("second"))).agg(
+        F.min("second").alias("first"),
+        F.max("second").alias("last"),
+        F.kll_sketch_agg_bigint("second", _QUANTILE_SKETCH_SIZE).alias("seconds"),
     )
-    ends = F.array_append(F.sort_array(F.slice("cuts", 1, windows - 1)), F.col("last"))
+    span = lanes.agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.kll_merge_agg_bigint("seconds", _QUANTILE_SKETCH_SIZE).alias("seconds"),
+    )
+    ends = F.array(*(_quantile("seconds", number / windows) for number in range(1, windows)), "last")
     place = F.col("place")
-    return span.select("first", ends.alias("ends"), F.posexplode(ends).alias("place", "ts_to")).select(
-        (place + 1).alias("window_no"), F.coalesce(F.get("ends", place - 1) + 1, "first").alias("ts_from"), "ts_to"
+    start = F.coalesce(F.get("ends", place - 1) + 1, "first")
+    return (
+        span.where(filled("first"))
+        .select("first", ends.alias("ends"))
+        .select("*", F.posexplode("ends").alias("place", "ts_to"))
+        .select((place + 1).alias("window_no"), start.alias("ts_from"), "ts_to")
     )

@@ -36,22 +36,23 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
 
 
 def with_types(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
-    """Give the named columns their types and leave all others as they are."""
-    found = column_types(rows.schema)
-    missing = [name for name in types if name not in found]
+    """Give the named columns their types and leave all others as they are. As in Spark, case does not matter."""
+    found = {column.name.lower(): column.dataType for column in rows.schema}
+    missing = [name for name in types if name.lower() not in found]
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")
     casts = {
-        name: convert(F.col(quoted(name)), found[name], target)
+        name: convert(F.col(quoted(name)), found[name.lower()], target)
         for name, target in types.items()
-        if found[name].simpleString() != target.simpleString()
+        if found[name.lower()].simpleString() != target.simpleString()
     }
     return rows.withColumns(casts) if casts else rows
 
 
 def match_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     """Arrange rows for a table of the given schema, refusing missing and surplus columns."""
-    surplus = [name for name in rows.columns if name not in schema.names]
+    known = {name.lower() for name in schema.names}
+    surplus = [name for name in rows.columns if name.lower() not in known]
     if surplus:
         raise ValueError(f"the table has no column {', '.join(surplus)}")
     return with_types(rows, column_types(schema)).selectExpr(*map(quoted, schema.names))

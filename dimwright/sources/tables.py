@@ -86,8 +86,8 @@ def _overwrite_folder_partitions(rows: DataFrame, path: str, partition_cols: lis
         folder.create_json(_LAYOUT_FILE, {"schema": schema.jsonValue(), "partitioned_by": partition_cols})
     layout = folder.read_json(_LAYOUT_FILE)
     _require_partitioning(path, layout["partitioned_by"], partition_cols)
-    writer = match_by_name(rows, StructType.fromJson(layout["schema"])).write
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
+    writer = match_by_name(rows, StructType.fromJson(layout["schema"])).write.partitionBy(layout["partitioned_by"])
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def _partition_cols_on_disk(folder: Folder) -> list[str] | None:
@@ -111,5 +111,5 @@ def _overwrite_catalog_partitions(rows: DataFrame, name: str, partition_cols: li
 
 
 def _require_partitioning(table: str, found: list[str], wanted: list[str]) -> None:
-    if found != wanted:
+    if [name.lower() for name in found] != [name.lower() for name in wanted]:
         raise ValueError(f"{table} is partitioned by {', '.join(found) or 'nothing'}, not by {', '.join(wanted)}")

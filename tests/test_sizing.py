@@ -18,9 +18,13 @@ from tests.helpers import frame, records
 RANK_ERROR = 0.005
 
 
-@pytest.fixture(scope="module", params=["sample", "made_up"])
-def folder(request, data_dir, made_up_tables):
-    return f"{data_dir}/sf0.1" if request.param == "sample" else made_up_tables
+@pytest.fixture(scope="module", params=["sample", "sample_in_many_files", "made_up"])
+def folder(request, spark, data_dir, made_up_tables, tmp_path_factory):
+    if request.param != "sample_in_many_files":
+        return f"{data_dir}/sf0.1" if request.param == "sample" else made_up_tables
+    scattered, log = tmp_path_factory.mktemp("scattered"), spark.read.parquet(f"{data_dir}/sf0.1/accounts_log.parquet")
+    log.repartition(24).write.parquet(f"{scattered}/accounts_log.parquet")
+    return str(scattered)
 
 
 @pytest.fixture(scope="module")

@@ -30,6 +30,13 @@ def test_only_the_partitions_written_are_replaced(spark, new_table):
     assert content(spark, table) == [("007", 4), ("20240102", 3)]
 
 
+def test_columns_are_matched_whatever_their_case(spark, new_table):
+    table = new_table()
+    overwrite_partitions(frame(spark, [("a", 1), ("b", 2)], SCHEMA), table, "part")
+    overwrite_partitions(frame(spark, [(3, "a")], "VALUE int, Part string"), table, "PART")
+    assert content(spark, table) == [("a", 3), ("b", 2)]
+
+
 def test_rows_that_do_not_fit_the_table_are_refused(spark, new_table):
     table, rows = new_table(), frame(spark, [("a", 1)], SCHEMA)
     overwrite_partitions(rows, table, "part")
