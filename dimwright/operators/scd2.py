@@ -7,8 +7,8 @@ The result is that of applying the changes one after another:
 * a change with a null key closes nothing, and other kinds of change do nothing.
 
 Put another way, a row is closed by the first UPDATE of its key that follows it. :func:`apply_changes` finds that
-UPDATE with a window. If the whole batch has one load time, it only matters whether there is one, and
-:func:`apply_load` gets by with an aggregate.
+UPDATE with a window. Where changes are dated by their load, it only matters in which load there is one, so
+:func:`apply_load` and :func:`apply_successive_loads` get by with an aggregate and a join.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,7 @@ from dimwright.functions.casts import with_types
 from dimwright.functions.rows import filled, is_true, kind_is, set_where
 from dimwright.functions.times import instant
 from dimwright.operators.sequences import Sequences, following
-from dimwright.operators.skew import fits_broadcast, is_small, lookup
+from dimwright.operators.skew import fits_broadcast, is_small, lookup, pin_if_large
 from dimwright.sources.scratch import pin, pin_measured
 from dimwright.specs import EFFECTIVE, EXPIRATION, INSERT, IS_CURRENT, KIND, OPEN_END, UPDATE, DimensionSpec
 
@@ -69,9 +69,7 @@ def apply_load(
     A row is closed if it comes before the last closing change of its key. That is one number per changed key, however
     many changes the key has, and while those numbers are few enough to broadcast, no version is shuffled at all.
     """
-    is_current = is_true(IS_CURRENT)
-    added = changes.where(kind_is(INSERT, UPDATE))
-    versions = dimension.where(is_current).unionByName(added, allowMissingColumns=True)
+    versions = _current_and_added(dimension, changes)
     if is_small(versions):
         # The window takes a single job, which is what counts at this size.
         return apply_changes(dimension, changes, spec, closing)
@@ -87,7 +85,7 @@ def apply_load(
         tied = pin(lookup(closers, last_closers.where("_is_tied"), spec.key, "inner").where(is_tied))
         in_turn = closed_by_next(Sequences.of(tied, [spec.key], [KIND, *spec.columns]), F.lit(True))
         versions = versions.where(~is_tied).unionByName(in_turn.where(kind_is(UPDATE)))
-    return rejoin(dimension.where(~is_current), versions)
+    return rejoin(dimension.where(~is_true(IS_CURRENT)), versions)
 
 
 def _last_places(changes: DataFrame, key: str) -> DataFrame:
@@ -98,6 +96,32 @@ def _last_places(changes: DataFrame, key: str) -> DataFrame:
     )
 
 
+def apply_successive_loads(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """The dimension after several loads, each with one effective time and a sequence in which no place comes twice.
+
+    Every key gets a list of the last UPDATE it has in each load, so the list is no longer than the number of loads.
+    A row is closed by the first of them that follows it.
+    """
+    step = F.struct(EFFECTIVE, SEQUENCE)
+    last_updates = (
+        changes.where(kind_is(UPDATE) & filled(spec.key))
+        .groupBy(spec.key, EFFECTIVE)
+        .agg(F.max(SEQUENCE).alias(SEQUENCE))
+        .groupBy(spec.key)
+        .agg(F.collect_list(step).alias("_last_updates"))
+    )
+    versions = lookup(_current_and_added(dimension, changes), pin_if_large(last_updates), spec.key)
+    later = F.filter("_last_updates", lambda update: F.isnull(SEQUENCE) | (update > step))
+    versions = close_versions(versions.withColumn("_closer", F.array_min(later)), F.col("_closer")[EFFECTIVE])
+    return rejoin(dimension.where(~is_true(IS_CURRENT)), versions)
+
+
+def _current_and_added(dimension: DataFrame, changes: DataFrame) -> DataFrame:
+    """All versions that a batch may close. The stored ones have a null kind and sequence."""
+    added = changes.where(kind_is(INSERT, UPDATE))
+    return dimension.where(IS_CURRENT).unionByName(added, allowMissingColumns=True)
+
+
 def apply_changes(
     dimension: DataFrame, changes: DataFrame, spec: DimensionSpec, closing: Sequence[str] = (UPDATE,)
 ) -> DataFrame:

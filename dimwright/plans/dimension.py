@@ -151,8 +151,8 @@ def catch_up(spark: SparkSession, dimension: str, *, src_table: str, dst_table:
 
     loads = [AppliedRange.of(span, source, midnight_after(date.fromisoformat(span.partition))) for span in pending]
     effective = F.date_add(day, 1).cast("timestamp_ntz")
-    changes = scd2.as_changes(batch, spec, kind_col=KIND, sequence=F.struct(PARTITION, ROW_ID), effective=effective)
-    rows = scd2.apply_changes(target.read([CURRENT]), changes, spec)
+    changes = scd2.as_changes(batch, spec, kind_col=KIND, sequence=F.col(ROW_ID), effective=effective)
+    rows = scd2.apply_successive_loads(target.read([CURRENT]), changes, spec)
     target.write(rows, replace=[CURRENT], notes=applied_note([*target.applied, *loads]))
     _LOGGER.info("%s now contains the partitions up to %s", dst_table, loads[-1].partition)
 

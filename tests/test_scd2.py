@@ -133,6 +133,14 @@ def test_a_large_load_equals_applying_changes_one_by_one(spark, split_keys, mode
     assert_same_rows(load(spark, dimension, changes[::-1], closing), expected)
 
 
+def test_successive_loads_equal_applying_changes_one_by_one(spark, either_path):
+    dimension, changes = random_batch(7)
+    in_loads = [{**row, "row_id": row["row_id"] % 50, "inserted_at": june(4, row["row_id"] // 50)} for row in changes]
+    batch = as_changes(frame(spark, in_loads[::-1], STAGE_SCHEMA), F.col("inserted_at"))
+    expected, _ = one_by_one.load(dimension, [{**row, "at": row["inserted_at"]} for row in in_loads])
+    assert_same_rows(scd2.apply_successive_loads(frame(spark, dimension, ACCOUNTS.schema), batch, ACCOUNTS), expected)
+
+
 def test_index_order_decides_even_against_the_change_times(spark, either_path):
     dimension, changes = random_batch(3)
     changes = [{**row, "at": row["last_updated_on"]} for row in changes if row["last_updated_on"]]
