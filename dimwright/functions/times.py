@@ -35,8 +35,8 @@ def day_bounds(day: date) -> tuple[int, int]:
 
 
 def midnight_after(day: date) -> datetime:
-    """The midnight that ends a day, which is when that day's changes take effect."""
-    return datetime(day.year, day.month, day.day) + timedelta(days=1)
+    """The midnight that ends a day, which is when its changes take effect; at most the last time Python can hold."""
+    return datetime.max if day == date.max else datetime(day.year, day.month, day.day) + timedelta(days=1)
 
 
 def instant(moment: datetime) -> Column:

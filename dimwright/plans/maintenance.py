@@ -10,6 +10,7 @@ from dimwright.functions.times import as_utc, month_stamp
 from dimwright.operators import maintenance
 from dimwright.sources.dimension import DimensionTable, applied_note
 from dimwright.sources.scratch import pin, scratch_scope
+from dimwright.sources.stored import CURRENT
 from dimwright.sources.tables import overwrite_partitions, read_table, replace_table, table_identity
 from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import EXPIRATION, PARTITION, dimension_spec
@@ -98,12 +99,13 @@ def archive(
 
 
 def _move_to_archive(target: DimensionTable, archive_table: str, cutoff: str) -> None:
-    rows, moves = target.read_existing(), maintenance.closed_before(datetime.fromisoformat(cutoff))
+    closed = [section for section in target.table.sections() if section != CURRENT]
+    rows, moves = target.read_existing(closed), maintenance.closed_before(datetime.fromisoformat(cutoff))
     run = target.table.notes.get(_FINISHED_RUNS, 0) + 1
     target.table.note({_BEGUN_CUTOFF: cutoff})
     moved = rows.where(moves).withColumns({ARCHIVE_MONTH: month_stamp(EXPIRATION), ARCHIVE_RUN: F.lit(run)})
     overwrite_partitions(moved, archive_table, ARCHIVE_MONTH, ARCHIVE_RUN)
-    target.write(rows.where(~moves), replace=None, notes={_FINISHED_RUNS: run, _BEGUN_CUTOFF: None})
+    target.write(rows.where(~moves), replace=closed, notes={_FINISHED_RUNS: run, _BEGUN_CUTOFF: None})
 
 
 def read_with_archive(spark: SparkSession, dimension: str, *, dim_table: str, archive_table: str) -> DataFrame:

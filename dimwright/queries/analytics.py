@@ -20,7 +20,10 @@ SELECT * FROM accounts_dim WHERE row_effective <= TIMESTAMP '2024-04-01' AND TIM
 
 
 def dimension_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension as it stood at the start of April 2024."""
+    """The account dimension as it stood at the start of April 2024.
+
+    It goes by validity alone, so a report for a past date comes out as it did then.
+    """
     return as_of(Workspace(spark, sf_dir).read("accounts_dim"), datetime(2024, 4, 1))
 
 
@@ -39,7 +42,10 @@ FROM cells QUALIFY version_no > 1 AND old_value IS DISTINCT FROM new_value
 
 
 def dimension_column_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which attribute of which account changed when, from what to what."""
+    """Which attribute of which account changed when, from what to what.
+
+    Versions repeat every column; support and audit staff want to see only what differs from the version before.
+    """
     return changes.column_changes(Workspace(spark, sf_dir).read("accounts_dim"), ACCOUNTS)
 
 
@@ -74,7 +80,10 @@ FROM runs GROUP BY id, rank, run
 
 
 def rank_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The periods in which each account kept one rank."""
+    """The periods in which each account kept one rank.
+
+    Most versions change something else, so they have to be merged to tell how long a member held a rank.
+    """
     return ranks.rank_periods(Workspace(spark, sf_dir).read("accounts_dim"))
 
 
@@ -93,7 +102,10 @@ GROUP BY from_rank, to_rank
 
 
 def rank_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How accounts moved between ranks from April to June 2024."""
+    """How accounts moved between ranks from April to June 2024.
+
+    Promotions, demotions, newcomers and leavers each show as a pair of ranks with a count.
+    """
     accounts = Workspace(spark, sf_dir).read("accounts_dim")
     return ranks.rank_migration(accounts, datetime(2024, 4, 1), datetime(2024, 6, 1))
 
@@ -112,7 +124,10 @@ GROUP BY ALL
 
 
 def daily_rank_population(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Accounts and points per rank for each day since the dimension was started."""
+    """Accounts and points per rank for each day since the dimension was started.
+
+    The points that members hold are owed to them, and this is that debt as it stood at each midnight.
+    """
     return ranks.rank_population(Workspace(spark, sf_dir).read("accounts_dim"), date(2024, 1, 25), date(2024, 6, 4))
 
 
@@ -128,7 +143,10 @@ FROM movements WHERE moved <> 0 GROUP BY change_day
 
 
 def daily_points_movement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The points earned and spent per day."""
+    """The points earned and spent per day.
+
+    The log carries only balances, so a movement is the difference between two successive ones of an account.
+    """
     return changes.points_movement(Workspace(spark, sf_dir).read("accounts_log"))
 
 
@@ -142,7 +160,10 @@ GROUP BY ALL
 
 
 def virtual_number_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The relay numbers that different accounts held at the same time."""
+    """The relay numbers that different accounts held at the same time.
+
+    While two accounts share a number, a rider's call may reach the wrong customer.
+    """
     return identity.virtual_number_conflicts(Workspace(spark, sf_dir).read("accounts_dim"))
 
 
@@ -164,7 +185,10 @@ FROM (SELECT DISTINCT * FROM delivery_orders)
 
 
 def orders_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The order fact table, linked to the account and store versions valid at order time."""
+    """The order fact table, linked to the account and store versions valid at order time.
+
+    Every order appears once, however the versions overlap; where none fits, its links are null.
+    """
     tables = Workspace(spark, sf_dir)
     publishing.load_order_facts(
         spark,
@@ -197,7 +221,10 @@ FROM compared GROUP BY order_month, outcome
 
 
 def orders_link_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per month, the orders that find an account version, and why the others find none."""
+    """Per month, the orders that find an account version, and why the others find none.
+
+    Unlinked orders fall out of every report by account, and the reason tells which maintenance job is called for.
+    """
     tables = Workspace(spark, sf_dir)
     return orders.link_outcomes(tables.read("delivery_orders"), tables.read("accounts_dim"))
 
@@ -215,7 +242,10 @@ GROUP BY ALL
 
 
 def revenue_as_was_as_is(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Monthly revenue by the account's rank then and now."""
+    """Monthly revenue by the account's rank then and now.
+
+    The first says what each rank earned at the time, the second what today's members of a rank used to spend.
+    """
     tables = Workspace(spark, sf_dir)
     return orders.revenue_by_rank(tables.read("delivery_orders"), tables.read("accounts_dim"))
 
@@ -237,7 +267,11 @@ FROM members LEFT JOIN reached USING (id)
 
 
 def family_heads(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each account's head of family."""
+    """Each account's head of family.
+
+    A link may point to another member rather than to the head, so chains are followed to their end. Those that run in
+    a circle are flagged.
+    """
     return identity.family_heads(Workspace(spark, sf_dir).read("accounts_dim"))
 
 
@@ -260,5 +294,8 @@ SELECT id, min(label) AS group_id, count(*) OVER (PARTITION BY min(label)) AS gr
 
 
 def duplicate_account_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Groups of accounts that are linked by shared contact details."""
+    """Groups of accounts that are linked by shared contact details.
+
+    They probably belong to one person. Old versions count too, since changing an address does not make a new customer.
+    """
     return identity.duplicate_groups(Workspace(spark, sf_dir).read("accounts_dim"))

@@ -18,7 +18,10 @@ FROM accounts_stage GROUP BY ds
 
 
 def load_audit_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The audit table, with one record per staged partition."""
+    """The audit table, with one record per staged partition.
+
+    A load that was unusually small, or full of changes that the dimension ignores, stands out here.
+    """
     tables = Workspace(spark, sf_dir)
     publishing.audit_loads(spark, src_table=tables.input("accounts_stage"), dst_table=tables.output("audit"))
     return read_table(spark, tables.output("audit"))
@@ -56,7 +59,10 @@ FROM counted
 
 
 def dimension_dry_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per account, what loading one staged partition would do."""
+    """Per account, what loading one staged partition would do.
+
+    Nothing is written, so a doubtful partition can be judged before it becomes part of history.
+    """
     tables = Workspace(spark, sf_dir)
     return loads.dry_run(tables.read("accounts_stage"), tables.read("accounts_dim"), ACCOUNTS, "20240603")
 
@@ -76,7 +82,10 @@ WHERE inserted_at IS NOT NULL GROUP BY log_day
 
 
 def log_stage_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per day, the changes that were never staged or were staged too often."""
+    """Per day, the changes that were never staged or were staged too often.
+
+    Windows that leave gaps or overlap go unnoticed otherwise. Rows are matched on all their columns, copy by copy.
+    """
     tables = Workspace(spark, sf_dir)
     return loads.reconcile_log_with_stage(tables.read("accounts_log"), tables.read("accounts_stage"))
 
@@ -95,7 +104,10 @@ GROUP BY ds
 
 
 def stage_dimension_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far each staged partition has reached the account dimension."""
+    """How far each staged partition has reached the account dimension.
+
+    This goes by the rows alone, so it also shows where to resume a dimension that kept no record of its loads.
+    """
     tables = Workspace(spark, sf_dir)
     return loads.reconcile_stage_with_dimension(tables.read("accounts_stage"), tables.read("accounts_dim"), ACCOUNTS)
 
@@ -111,7 +123,10 @@ GROUP BY log_day
 
 
 def staging_window_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per day, the changes that the requested runs would stage never, once or several times."""
+    """Per day, the changes that the requested runs would stage never, once or several times.
+
+    It catches mistakes in a list of windows before the runs are carried out.
+    """
     tables = Workspace(spark, sf_dir)
     return loads.window_coverage(tables.read("accounts_log"), tables.read("load_runs"))
 
@@ -129,7 +144,10 @@ LOG_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 
 def log_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Nulls, blanks, distinct values and the longest text of every column of the account log."""
+    """Nulls, blanks, distinct values and the longest text of every column of the account log.
+
+    A source that has begun to send something unexpected usually shows here first. All figures are exact.
+    """
     return profile.column_profile(Workspace(spark, sf_dir).read("accounts_log"))
 
 
@@ -150,7 +168,10 @@ FROM compared GROUP BY id HAVING stale_changes + late_inserts + updates_after_de
 
 
 def change_sequence_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The accounts whose changes arrive in a harmful order."""
+    """The accounts whose changes arrive in a harmful order.
+
+    A load goes by arrival, so a stale change, a late INSERT or an UPDATE after a DELETE leaves a wrong current row.
+    """
     return integrity.sequence_faults(Workspace(spark, sf_dir).read("accounts_log"), ACCOUNTS)
 
 
@@ -172,25 +193,40 @@ FROM flags LEFT JOIN steps USING (id) GROUP BY ALL
 
 
 def dimension_integrity_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The faults in each account's history."""
+    """The faults in each account's history.
+
+    It tells whether a repair is due: a sound account has one current row, and zero in every count of faults.
+    """
     return integrity.dimension_faults(Workspace(spark, sf_dir).read("accounts_dim"), ACCOUNTS)
 
 
 def approx_changed_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """About how many different accounts change per day and per trailing week."""
+    """About how many different accounts change per day and per trailing week.
+
+    That number, more than the number of changes, decides how much a load has to close and whether it can broadcast.
+    """
     return sizing.changed_accounts(Workspace(spark, sf_dir).read("accounts_log"))
 
 
 def approx_arrival_lag(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily percentiles of the delay between a change and its arrival."""
+    """Daily percentiles of the delay between a change and its arrival.
+
+    They tell how long after midnight a load has to wait if it is to see nearly all of the day's changes.
+    """
     return sizing.arrival_lag(Workspace(spark, sf_dir).read("accounts_log"))
 
 
 def approx_hot_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The accounts that cause a hundredth or more of a day's changes."""
+    """The accounts that cause a hundredth or more of a day's changes.
+
+    Such accounts are usually shared or driven by a faulty client, and they swell the dimension with versions.
+    """
     return sizing.hot_accounts(Workspace(spark, sf_dir).read("accounts_log"), share=0.01)
 
 
 def approx_balanced_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sixteen load windows with about equally many changes."""
+    """Sixteen load windows with about equally many changes.
+
+    Equally long windows would make a backfill wait for its busiest one.
+    """
     return sizing.balanced_windows(Workspace(spark, sf_dir).read("accounts_log"), windows=16)

@@ -22,7 +22,10 @@ WINDOW in_time AS (PARTITION BY id ORDER BY last_updated_on)
 
 
 def history_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Account history rebuilt from the whole log in order of change time."""
+    """Account history rebuilt from the whole log in order of change time.
+
+    Starting afresh undoes whatever damage loads have done, and puts changes that arrived late where they belong.
+    """
     tables = Workspace(spark, sf_dir)
     log, rebuilt = tables.input("accounts_log"), tables.output("history")
     history.rebuild_history(spark, "accounts", src_table=log, dst_table=rebuilt)
@@ -50,7 +53,10 @@ WHERE old_expiration IS DISTINCT FROM row_expiration
 
 
 def history_late_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The versions added or shortened when the arrivals since 20 June 2024 are merged into the history until then."""
+    """The versions added or shortened when the arrivals since 20 June 2024 are merged into the history until then.
+
+    A change that comes late splits a version that reports have already used; these rows say which ones to restate.
+    """
     tables = Workspace(spark, sf_dir)
     both = {"src_table": tables.named("accounts_log"), "dst_table": tables.output("history")}
     cutoff, report = datetime(2024, 6, 20), tables.output("corrections")
@@ -73,7 +79,10 @@ UNION ALL SELECT {ACCOUNT} FROM accounts_snapshot ANTI JOIN winning USING (id)
 
 
 def accounts_current_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The exported accounts with the whole change log merged in."""
+    """The exported accounts with the whole change log merged in.
+
+    For readers who need no history: one row per living account, which a change replaces only if it is newer.
+    """
     tables = Workspace(spark, sf_dir)
     log, export, merged = tables.input("accounts_log"), tables.input("accounts_snapshot"), tables.output("accounts")
     publishing.merge_log(spark, "accounts", log_table=log, src_table=export, dst_table=merged)
@@ -91,7 +100,10 @@ SELECT DISTINCT id, 'DELETE' AS rowkind FROM current_rows ANTI JOIN accounts_sna
 
 
 def snapshot_to_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The changes that would bring the account dimension in line with the full export."""
+    """The changes that would bring the account dimension in line with the full export.
+
+    They show what the log has missed, and can stand in for a log where a source offers only exports.
+    """
     tables = Workspace(spark, sf_dir)
     export, stored, changes = tables.input("accounts_snapshot"), tables.input("accounts_dim"), tables.output("changes")
     publishing.derive_changes(spark, "accounts", snapshot_table=export, dim_table=stored, dst_table=changes)
@@ -106,7 +118,11 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY {descending(f"row_effective,
 
 
 def dimension_current(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One current row per account."""
+    """One current row per account.
+
+    A repeated INSERT leaves an account two current rows, and a join to those would double its facts. The newest
+    counts.
+    """
     tables = Workspace(spark, sf_dir)
     stored, published = tables.input("accounts_dim"), tables.output("current")
     publishing.publish_current(spark, "accounts", dim_table=stored, dst_table=published)

@@ -42,7 +42,11 @@ DIMENSION_INCREMENTAL_SQL = applied(f"{_STAGED} AND row_id >= 0")
 
 
 def dimension_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension after one staged partition, showing the first changes and some rows on the way."""
+    """The account dimension after one staged partition, showing the first changes and some rows on the way.
+
+    An INSERT adds a version; an UPDATE first closes the account's current ones. No old row is lost, so facts can
+    always be joined to the account as it was.
+    """
     tables = Workspace(spark, sf_dir)
     with tables.named_dimension_copy("accounts") as target:
         _load_staged_day(spark, tables.named("accounts_stage"), target, start=0, preview=True)
@@ -55,7 +59,10 @@ DIMENSION_INCREMENTAL_RESUME_SQL = applied(f"""
 
 
 def dimension_incremental_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Two id ranges of a partition. The second stops before its commit, is restarted, and is submitted once more."""
+    """Two id ranges of a partition. The second stops before its commit, is restarted, and is submitted once more.
+
+    The dimension records the ranges it has taken, so the stop loses nothing and the repeat doubles nothing.
+    """
     tables = Workspace(spark, sf_dir)
     stage, target = tables.named("accounts_stage"), tables.dimension_copy("accounts")
     second_range = {"start": FIRST_RANGE_END, "end": SECOND_RANGE_END, "load_time": datetime(2024, 6, 4, 1)}
@@ -76,7 +83,10 @@ STORES_DIMENSION_INCREMENTAL_SQL = applied(
 
 
 def stores_dimension_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The store dimension after its whole, unpartitioned change table."""
+    """The store dimension after its whole, unpartitioned change table.
+
+    Stores have another key and other columns than accounts, yet need no code of their own, only a registered spec.
+    """
     tables = Workspace(spark, sf_dir)
     with tables.named_dimension_copy("stores") as target:
         dimension.incremental_load(
@@ -126,7 +136,10 @@ DAILY_LOAD_RESTART_SQL = applied(f"""
 
 
 def daily_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Three days of the daily job, which gets as far as staging the second day and is then started afresh."""
+    """Three days of the daily job, which gets as far as staging the second day and is then started afresh.
+
+    The restart learns from the dimension which days it has, and ends with what an unbroken run would have stored.
+    """
     tables = Workspace(spark, sf_dir)
     target = tables.dimension_copy("accounts")
     sources = {"log_table": tables.named("accounts_log"), "stage_table": tables.output("stage")}
@@ -145,7 +158,10 @@ DIMENSION_CATCH_UP_SQL = applied("""
 
 
 def dimension_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension after all daily partitions from 3 June 2024 on."""
+    """The account dimension after all daily partitions from 3 June 2024 on.
+
+    Missed runs are made up for in one pass. Each change still takes effect at the end of its own day.
+    """
     tables = Workspace(spark, sf_dir)
     stage, target = tables.named("accounts_stage"), tables.dimension_copy("accounts")
     dimension.catch_up(spark, "accounts", src_table=stage, dst_table=target, since=date(2024, 6, 3))
@@ -159,7 +175,10 @@ FROM accounts_snapshot
 
 
 def dimension_initial_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A new account dimension, started from the full export."""
+    """A new account dimension, started from the full export.
+
+    The log does not reach back to when the oldest accounts were opened, so each starts with one current version.
+    """
     tables = Workspace(spark, sf_dir)
     export, target = tables.input("accounts_snapshot"), tables.output("accounts_dim")
     dimension.initial_load(spark, "accounts", src_table=export, dst_table=target, load_time=datetime(2024, 6, 5))
@@ -173,7 +192,10 @@ DIMENSION_EXPORT_SYNC_SQL = applied(
 
 
 def dimension_export_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension, brought in line with the full export of 5 June 2024."""
+    """The account dimension, brought in line with the full export of 5 June 2024.
+
+    Edits and deletions that never reached the log would otherwise stay wrong in the dimension for good.
+    """
     tables = Workspace(spark, sf_dir)
     export, target = tables.input("accounts_snapshot"), tables.dimension_copy("accounts")
     dimension.sync_with_export(spark, "accounts", src_table=export, dst_table=target, load_time=datetime(2024, 6, 5))
@@ -187,7 +209,10 @@ UNION ALL SELECT {ACCOUNT}, load_time, {OPEN}, true FROM ({_STAGED}) WHERE rowki
 
 
 def dimension_append_inserts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension with only the INSERTs of a staged partition appended."""
+    """The account dimension with only the INSERTs of a staged partition appended.
+
+    This is the cheapest way to get new accounts in, since no stored row is read or rewritten.
+    """
     return _accounts_after_staged_day(spark, sf_dir, mode="inserts-only")
 
 
@@ -195,7 +220,11 @@ DIMENSION_APPLY_DELETES_SQL = applied(_STAGED, closing="'UPDATE', 'DELETE'")
 
 
 def dimension_apply_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension after a staged partition whose deletions end current versions."""
+    """The account dimension after a staged partition whose deletions end current versions.
+
+    The plain load ignores a DELETE and so leaves the account current. Here it stops being current but keeps its
+    history.
+    """
     return _accounts_after_staged_day(spark, sf_dir, mode="deletes")
 
 
@@ -211,7 +240,10 @@ DIMENSION_SKIP_UNCHANGED_SQL = applied(f"""
 
 
 def dimension_skip_unchanged(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension after a staged partition whose empty updates add no version."""
+    """The account dimension after a staged partition whose empty updates add no version.
+
+    Sources often save an account without altering it, and each such save would otherwise lengthen its history.
+    """
     return _accounts_after_staged_day(spark, sf_dir, mode="skip-unchanged")
 
 
@@ -242,7 +274,10 @@ UNION ALL SELECT * FROM accounts_dim WHERE row_indicator IS NOT TRUE
 
 
 def dimension_overwrite_points(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension after a staged partition whose changes of points alone are made in place."""
+    """The account dimension after a staged partition whose changes of points alone are made in place.
+
+    Balances change with nearly every order; keeping only the latest stops them from swamping the history.
+    """
     return _accounts_after_staged_day(spark, sf_dir, mode="overwrite")
 
 
@@ -255,7 +290,11 @@ DIMENSION_CHANGE_TIME_LOAD_SQL = applied(f"""
 
 
 def dimension_change_time_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension after a staged partition whose changes are dated by their own times."""
+    """The account dimension after a staged partition whose changes are dated by their own times.
+
+    Validity then says when something was true rather than when it was loaded. A change older than the current version
+    would invert an interval, and goes to a quarantine instead.
+    """
     quarantine = Workspace(spark, sf_dir).output("quarantine")
     return _accounts_after_staged_day(spark, sf_dir, mode="change-time", quarantine_table=quarantine)
 

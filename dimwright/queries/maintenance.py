@@ -18,7 +18,10 @@ WHERE row_effective < TIMESTAMP '2024-06-03'
 
 
 def dimension_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension as it was before the load of 3 June 2024, which stopped midway."""
+    """The account dimension as it was before the load of 3 June 2024, which stopped midway.
+
+    A half-applied load cannot simply be run again. Its versions are removed and those it closed are reopened.
+    """
     target = Workspace(spark, sf_dir).dimension_copy("accounts")
     maintenance.rollback(spark, "accounts", dim_table=target, before=datetime(2024, 6, 3))
     return read_table(spark, target)
@@ -33,7 +36,10 @@ UNION ALL SELECT * FROM accounts_dim WHERE id IS NULL
 
 
 def dimension_repair_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension with unbroken validity and one current row for every account."""
+    """The account dimension with unbroken validity and one current row for every account.
+
+    Gaps lose facts in a join on time and overlaps double them, so each version is made to end where the next starts.
+    """
     target = Workspace(spark, sf_dir).dimension_copy("accounts")
     maintenance.repair(spark, "accounts", dim_table=target)
     return read_table(spark, target)
@@ -54,7 +60,10 @@ UNION ALL SELECT *, 0 FROM accounts_dim WHERE id IS NULL
 
 
 def dimension_remove_replays(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension without the versions that were loaded twice."""
+    """The account dimension without the versions that were loaded twice.
+
+    The version before a run of such copies takes over their validity, and ``replays_removed`` counts them.
+    """
     tables = Workspace(spark, sf_dir)
     stored, cleaned = tables.dimension_copy("accounts"), tables.output("cleaned")
     maintenance.remove_replays(spark, "accounts", dim_table=stored, dst_table=cleaned)
@@ -69,7 +78,10 @@ FROM accounts_dim
 
 
 def dimension_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The live and the archived rows after the versions closed before May 2024 have been moved out."""
+    """The live and the archived rows after the versions closed before May 2024 have been moved out.
+
+    Few queries go that far back, and the live table stays small. ``archive_month`` is null for the rows that stayed.
+    """
     tables = Workspace(spark, sf_dir)
     both = {"dim_table": tables.dimension_copy("accounts"), "archive_table": tables.output("archive")}
     maintenance.archive(spark, "accounts", **both, closed_before=datetime(2024, 5, 1))
@@ -90,7 +102,10 @@ FROM accounts_dim SEMI JOIN deleted USING (id)
 
 
 def account_erasure(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension after deleted accounts have been erased from it, from staging and from the log."""
+    """The account dimension after deleted accounts have been erased from it, from staging and from the log.
+
+    People who leave have a right to be forgotten, but past reports must still add up: only their contact details go.
+    """
     tables = Workspace(spark, sf_dir)
     maintenance.erase_deleted(
         spark,
@@ -114,7 +129,10 @@ FROM (SELECT row_number() OVER (ORDER BY {VERSION_ORDER}) AS version_key, * FROM
 
 
 def dimension_version_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The account dimension with a surrogate key and a version number on every row."""
+    """The account dimension with a surrogate key and a version number on every row.
+
+    Facts can then point at a version with one number. The same rows get the same keys in every run.
+    """
     tables = Workspace(spark, sf_dir)
     stored, keyed = tables.input("accounts_dim"), tables.output("keyed")
     publishing.publish_version_keys(spark, "accounts", dim_table=stored, dst_table=keyed)
@@ -131,7 +149,10 @@ GROUP BY account_id
 
 
 def dimension_inferred_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The placeholders appended to the account dimension for accounts that only the orders know."""
+    """The placeholders appended to the account dimension for accounts that only the orders know.
+
+    An order can be loaded before its account is. With a placeholder it is not dropped from joins in the meantime.
+    """
     tables = Workspace(spark, sf_dir)
     publishing.infer_accounts(
         spark,

@@ -10,24 +10,36 @@ from dimwright.specs import PARTITION, ROW_ID
 
 
 def rank_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A predicted rank for every staged change, learned from the history before June 2024."""
+    """A predicted rank for every staged change, learned from the history before June 2024.
+
+    It fills in for a missing rank, and a given rank that disagrees with it deserves a second look.
+    """
     tables = Workspace(spark, sf_dir)
     filled = rank.fill_ranks(tables.read("accounts_stage"), tables.read("accounts_dim"), datetime(2024, 6, 1))
     return filled.select(PARTITION, ROW_ID, "rank", "predicted_rank", "filled_rank")
 
 
 def change_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The hourly volume of changes in the week from 22 June 2024, forecast from the three weeks before."""
+    """The hourly volume of changes in the week from 22 June 2024, forecast from the three weeks before.
+
+    The cluster can then be sized for meal times and weekends. The true counts stand beside it for comparison.
+    """
     return volume.forecast_week(Workspace(spark, sf_dir).read("accounts_log"), date(2024, 6, 22), training_weeks=3)
 
 
 def account_lapse_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each account's chance of not ordering in June 2024, learned from who stopped in May."""
+    """Each account's chance of not ordering in June 2024, learned from who stopped in May.
+
+    Because the dimension keeps history, the model learns from accounts as they were then, without hindsight.
+    """
     tables = Workspace(spark, sf_dir)
     orders, accounts = tables.read("delivery_orders"), tables.read("accounts_dim")
     return lapse.lapse_scores(orders, accounts, learn_at=datetime(2024, 5, 1), score_at=datetime(2024, 6, 1))
 
 
 def suspicious_change_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How unusual each account change is, and why."""
+    """How unusual each account change is, and why.
+
+    Sorted by score, likely account takeovers come first, and can be looked into before they are loaded.
+    """
     return suspicion.score_changes(Workspace(spark, sf_dir).read("accounts_log"))

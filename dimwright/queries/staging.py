@@ -44,7 +44,10 @@ SELECT {LOGGED}, '20240620' AS ds FROM accounts_log WHERE {SECOND} BETWEEN {WIND
 
 
 def historic_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stage the load window of the account log as one partition, with ids in order of arrival."""
+    """Stage the load window of the account log as one partition, with ids in order of arrival.
+
+    Staging fixes which changes a run covers and in what order, so that the dimension load can be repeated or resumed.
+    """
     tables = Workspace(spark, sf_dir)
     _stage_accounts(spark, tables.named("accounts_log"), tables.output("stage"), "20240620", (WINDOW_FROM, WINDOW_TO))
     return read_table(spark, tables.output("stage"))
@@ -74,7 +77,11 @@ UNION ALL SELECT {LOGGED}, ds FROM accounts_stage WHERE ds <> '20240620' OR NOT
 
 
 def historic_load_rerun(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load a partition, load it again with a narrower window, then load another with a window that is empty."""
+    """Load a partition, load it again with a narrower window, then load another with a window that is empty.
+
+    This is what makes a scheduler's retries safe: the second load replaces the first, the empty one wipes nothing, and
+    all other partitions keep their files.
+    """
     tables = Workspace(spark, sf_dir)
     log, stage = tables.named("accounts_log"), tables.stage_copy()
     _stage_accounts(spark, log, stage, "20240620", (WINDOW_FROM, WINDOW_TO))
@@ -89,7 +96,10 @@ SELECT *, '20240620' AS load_day FROM stores_log WHERE logged_at BETWEEN {WINDOW
 
 
 def historic_load_epoch_seconds(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stage the store log, whose time column holds epoch seconds, without surrogate ids."""
+    """Stage the store log, whose time column holds epoch seconds, without surrogate ids.
+
+    The same job serves any log, because it only needs to be told the time column.
+    """
     tables = Workspace(spark, sf_dir)
     staging.historic_load(
         spark,
@@ -114,7 +124,10 @@ UNION ALL SELECT {LOGGED}, ds FROM accounts_stage WHERE ds NOT IN (SELECT ds FRO
 
 
 def staging_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The staging table after all requested runs, with their reruns, overlaps and empty windows."""
+    """The staging table after all requested runs, with their reruns, overlaps and empty windows.
+
+    After an outage many days are due at once; they are staged in one pass rather than in one scan of the log each.
+    """
     tables = Workspace(spark, sf_dir)
     log, runs, stage = tables.input("accounts_log"), tables.input("load_runs"), tables.stage_copy()
     staging.backfill(spark, src_table=log, runs_table=runs, dst_table=stage)
@@ -129,7 +142,10 @@ FROM accounts_log WHERE inserted_at IS NOT NULL
 
 
 def staging_repeatable_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The whole log staged by day, with ids that come out the same every time."""
+    """The whole log staged by day, with ids that come out the same every time.
+
+    Ids count from 0 within each day, so an id range that someone has noted still means the same rows after restaging.
+    """
     tables = Workspace(spark, sf_dir)
     staging.stage_all_days(spark, "accounts", src_table=tables.input("accounts_log"), dst_table=tables.output("stage"))
     return read_table(spark, tables.output("stage"))
@@ -141,7 +157,10 @@ SELECT DISTINCT {LOGGED}, strftime(inserted_at, '%Y%m') AS ds FROM accounts_stag
 
 
 def staging_consolidate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The daily partitions restaged as monthly ones, each change once."""
+    """The daily partitions restaged as monthly ones, each change once.
+
+    Old days are rarely read one by one, and overlapping windows have left some changes in two of them.
+    """
     tables = Workspace(spark, sf_dir)
     staging.consolidate(spark, src_table=tables.input("accounts_stage"), dst_table=tables.output("monthly"))
     return read_table(spark, tables.output("monthly"))
@@ -157,7 +176,10 @@ QUALIFY row_number() OVER (same_day ORDER BY {descending(f"inserted_at, last_upd
 
 
 def log_daily_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each account's last change of each day."""
+    """Each account's last change of each day.
+
+    A dimension that only needs the state at the end of each day can be loaded from this, with far fewer versions.
+    """
     tables = Workspace(spark, sf_dir)
     staging.compact_log(spark, "accounts", src_table=tables.input("accounts_log"), dst_table=tables.output("compacted"))
     return read_table(spark, tables.output("compacted"))
@@ -170,7 +192,10 @@ FROM accounts_stage WHERE ds = '20240603' AND row_id >= {FIRST_RANGE_END} AND ro
 
 
 def change_slice_view(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One id range of a staged partition, offered to SQL as the view ``change_slice``."""
+    """One id range of a staged partition, offered to SQL as the view ``change_slice``.
+
+    It lets someone look with plain SQL at exactly the changes that a load would take, numbered as they would apply.
+    """
     stage = Workspace(spark, sf_dir).read("accounts_stage")
     changes = change_slice(
         stage, ROW_ID, partition_col=PARTITION, partition="20240603", start=FIRST_RANGE_END, end=SECOND_RANGE_END
@@ -200,7 +225,11 @@ FROM accounts_stage
 
 
 def staging_quality_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The verdict on every staged change, as read back from the accepted and the quarantined rows."""
+    """The verdict on every staged change, as read back from the accepted and the quarantined rows.
+
+    A bad change is far easier to hold back than to take out of history again. The verdict names the first rule it
+    breaks.
+    """
     tables = Workspace(spark, sf_dir)
     stage, accepted, quarantine = tables.input("accounts_stage"), tables.output("accepted"), tables.output("quarantine")
     staging.quality_filter(spark, src_table=stage, dst_table=accepted, quarantine_table=quarantine)
@@ -227,7 +256,10 @@ FROM parsed
 
 
 def import_typed_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Accounts handed over as text: the typed table, and the quarantined rows typed as far as they go."""
+    """Accounts handed over as text: the typed table, and the quarantined rows typed as far as they go.
+
+    Nothing is trimmed or guessed: a value that does not convert as it stands is null and named in ``bad_columns``.
+    """
     tables = Workspace(spark, sf_dir)
     text, typed, quarantine = tables.input("accounts_import"), tables.output("typed"), tables.output("quarantine")
     staging.import_text(spark, "accounts", src_table=text, dst_table=typed, quarantine_table=quarantine)

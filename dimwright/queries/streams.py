@@ -22,7 +22,10 @@ SELECT {LOGGED}, strftime(inserted_at, '%Y%m%d') AS ds FROM accounts_log WHERE i
 
 
 def stream_log_to_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The staging table that the account log, read as a stream, fills day by day."""
+    """The staging table that the account log, read as a stream, fills day by day.
+
+    Changes are ready for loading minutes after they arrive, and there are no windows to get wrong.
+    """
     tables = Workspace(spark, sf_dir)
     stage, quarantine = tables.output("stage"), tables.output("quarantine")
     jobs.stream_to_staging(spark, "accounts", **_from_account_log(tables), dst_table=stage, quarantine_table=quarantine)
@@ -37,7 +40,10 @@ STREAM_DIMENSION_LOAD_SQL = applied(
 
 
 def stream_dimension_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The type-2 account dimension, maintained from the change stream."""
+    """The type-2 account dimension, maintained from the change stream.
+
+    It follows the daily load's rules, but a version starts when its change arrived instead of at the next midnight.
+    """
     tables = Workspace(spark, sf_dir)
     jobs.stream_to_dimension(spark, "accounts", **_from_account_log(tables), dst_folder=tables.output("accounts_dim"))
     return read_table(spark, tables.output("accounts_dim")).select(*ACCOUNTS.schema.names)
@@ -52,7 +58,10 @@ QUALIFY row_number() OVER (
 
 
 def stream_latest_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each account's newest state, kept up to date from the change stream."""
+    """Each account's newest state, kept up to date from the change stream.
+
+    Newest means by change time, so a change that is delivered late does not undo a more recent one.
+    """
     tables = Workspace(spark, sf_dir)
     jobs.stream_latest_state(spark, "accounts", **_from_account_log(tables), dst_folder=tables.output("latest"))
     return read_table(spark, tables.output("latest")).select(*ACCOUNTS.columns, IS_DELETED)
@@ -62,7 +71,10 @@ STREAM_DEDUPLICATE_CHANGES_WITHOUT_ARRIVAL_SQL = f"SELECT DISTINCT {ACCOUNT}, ro
 
 
 def stream_deduplicate_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each change of the stream once."""
+    """Each change of the stream once.
+
+    The source delivers at least once, and each repeat would otherwise become a version of its own.
+    """
     tables = Workspace(spark, sf_dir)
     jobs.stream_deduplicated(spark, "accounts", **_from_account_log(tables), dst_folder=tables.output("changes"))
     return read_table(spark, tables.output("changes"))
@@ -76,7 +88,10 @@ FROM accounts_log WHERE inserted_at IS NOT NULL GROUP BY hour_start
 
 
 def stream_hourly_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hourly counts of the change stream."""
+    """Hourly counts of the change stream.
+
+    An outage shows as missing hours followed by a burst of rows that were logged late.
+    """
     tables = Workspace(spark, sf_dir)
     jobs.stream_hourly_counts(spark, "accounts", **_from_account_log(tables), dst_folder=tables.output("hours"))
     return read_table(spark, tables.output("hours"))
@@ -96,7 +111,10 @@ GROUP BY id, pauses
 
 
 def stream_edit_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each account's bursts of editing."""
+    """Each account's bursts of editing.
+
+    A pause of more than half an hour ends a burst. Very long ones point to clients that save in a loop.
+    """
     tables = Workspace(spark, sf_dir)
     jobs.stream_edit_sessions(spark, "accounts", **_from_account_log(tables), dst_folder=tables.output("sessions"))
     return read_edit_sessions(spark, ACCOUNTS, tables.output("sessions"))
@@ -112,7 +130,10 @@ FROM (SELECT DISTINCT * FROM delivery_orders) ASOF LEFT JOIN states ON account_i
 
 
 def stream_orders_enrich(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each streamed order with its account's rank and points at order time."""
+    """Each streamed order with its account's rank and points at order time.
+
+    Orders need not wait for the nightly load, and are corrected if the change that applies to them comes later.
+    """
     tables = Workspace(spark, sf_dir)
     jobs.stream_enriched_orders(
         spark,

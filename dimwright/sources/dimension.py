@@ -68,11 +68,11 @@ class DimensionTable:
         """The rows of the given sections, or of all. A dimension that was never written is empty."""
         if not self.table.exists:
             return empty_frame(self.table.spark, self.spec.schema)
-        return with_types(self.table.read(sections), column_types(self.spec.schema))
+        return self.read_existing(sections)
 
-    def read_existing(self) -> DataFrame:
-        """All rows, for jobs to which a dimension that was never written can only mean a mistyped name."""
-        return with_types(self.table.read(), column_types(self.spec.schema))
+    def read_existing(self, sections: Sections = None) -> DataFrame:
+        """As :meth:`read`, for jobs to which a dimension that was never written can only mean a mistyped name."""
+        return with_types(self.table.read(sections), column_types(self.spec.schema))
 
     def write(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> None:
         """Store rows in the place of some sections, or with ``None`` of all."""

@@ -188,6 +188,13 @@ def test_catching_up_finishes_a_begun_day_and_equals_one_load_per_day(spark, sta
     assert_same_rows(read_table(spark, target), after(*[june(4)] * 4, june(5), june(6)))
 
 
+def test_catching_up_skips_partitions_that_name_no_date_but_not_the_last_of_all(spark, tmp_path):
+    changes = [staged(0, "INSERT", ds, ds=ds) for ds in ("20240602", "20240631", "20240603 ", "later", "99991231")]
+    stage, target = parquet(tmp_path / "stage.parquet", changes, STAGE_SCHEMA), str(tmp_path / "dimension")
+    dimension.catch_up(spark, "accounts", src_table=stage, dst_table=target, since=date(2024, 6, 3))
+    assert bag(read_table(spark, target), "id") == {("99991231",): 1}
+
+
 def test_an_initial_load_and_a_sync_each_act_once(spark, tmp_path, new_table):
     table, schema = new_table(), ACCOUNTS.schema[: len(ACCOUNTS.columns)]
     first = parquet(tmp_path / "first.parquet", [{"id": "same"}, {"id": "edited"}, {"id": "gone"}], schema)

@@ -50,7 +50,7 @@ def test_a_mistyped_dimension_is_not_taken_for_an_empty_one(spark, tmp_path):
 def test_archiving_neither_loses_nor_doubles_rows_when_it_stops(spark, new_table, monkeypatch):
     ends = [datetime(2024, 4, 10), datetime(2024, 4, 20), datetime(2024, 5, 5), june(1)]
     rows = [version("a", datetime(2024, 4, 1), end) for end in ends] * 2
-    rows.append(version("b", datetime(2024, 4, 1), ends[0], row_indicator=None))
+    rows += [version("a", june(1)), version("b", datetime(2024, 4, 1), ends[0], row_indicator=None)]
     tables = {"dim_table": stored(spark, new_table(), rows), "archive_table": new_table()}
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
