@@ -1,5 +1,6 @@
 """Telling which changes a dimension still lacks, from its record of the index ranges it has been given."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +38,10 @@ def pending_changes(
         return any_of([partition.eqNullSafe(r.partition) & index.between(r.start, r.end - 1) for r in ranges])
 
     requested = index_slice(changes, index_col, start, end)
-    recounted = [r for r in applied if (start is None or start <= r.start) and (end is None or r.end <= end)]
-    new_index = F.when(~within(applied), index)
+    lowest, beyond = -math.inf if start is None else start, math.inf if end is None else end
+    overlapping = [r for r in applied if lowest < r.end and r.start < beyond]
+    recounted = [r for r in overlapping if lowest <= r.start and r.end <= beyond]
+    new_index = F.when(~within(overlapping), index)
     per_partition = requested.groupBy(partition).agg(
         F.min(new_index), F.max(new_index), F.count(new_index), F.count_if(within(recounted))
     )
@@ -52,4 +55,5 @@ def pending_changes(
             )
         if new_rows:
             pending.append(IndexRange(name, first, last + 1, new_rows))
-    return requested.where(within(pending) & ~within(applied)), pending
+    begun = [r for r in overlapping if any(r.partition == new.partition for new in pending)]
+    return requested.where(within(pending) & ~within(begun)), pending

@@ -78,7 +78,7 @@ def incremental_load(
 
     staged = partition_slice(read_table(spark, src_table), partition_col, partition)
     target, source = DimensionTable(spark, dst_table, spec), table_identity(spark, src_table)
-    earlier = [applied for applied in target.applied if (applied.source, applied.partition) == (source, partition)]
+    earlier = [load for load in _loads_from(target, source, partition is not None) if load.partition == partition]
     batch, pending = pending_changes(
         staged, earlier, partition=F.lit(partition).cast("string"), index_col=index_col, start=start, end=end
     )
@@ -104,6 +104,14 @@ def incremental_load(
         preview_dimension(target.read(), spec).show()
 
 
+def _loads_from(target: DimensionTable, source: str, by_partition: bool) -> list[AppliedRange]:
+    """The earlier loads from a change table. Ranges of a partition and of the whole table cannot be compared."""
+    loads = [load for load in target.applied if load.source == source]
+    if any((load.partition is not None) != by_partition for load in loads):
+        raise ValueError(f"{source} has so far been loaded {'as a whole' if by_partition else 'by partition'}")
+    return loads
+
+
 def _apply(
     mode: LoadMode, target: DimensionTable, changes: DataFrame, load_time: datetime
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -140,10 +148,10 @@ def catch_up(spark: SparkSession, dimension: str, *, src_table: str, dst_table:
         dst_table: The dimension table.
         since: The first day that may be pending.
     """
-    spec, day = dimension_spec(dimension), stamped_day(PARTITION)
-    staged = read_table(spark, src_table).where((F.col(PARTITION) >= f"{since:%Y%m%d}") & day.isNotNull())
+    spec, day, first = dimension_spec(dimension), stamped_day(PARTITION), f"{since:%Y%m%d}"
+    staged = read_table(spark, src_table).where((F.col(PARTITION) >= first) & day.isNotNull())
     target, source = DimensionTable(spark, dst_table, spec), table_identity(spark, src_table)
-    earlier = [applied for applied in target.applied if applied.source == source]
+    earlier = [load for load in _loads_from(target, source, by_partition=True) if load.partition >= first]
     batch, pending = pending_changes(staged, earlier, partition=F.col(PARTITION), index_col=ROW_ID)
     if not pending:
         _LOGGER.info("%s has no pending partitions", src_table)
@@ -204,21 +212,24 @@ def sync_with_export(
 
 
 def adopt(spark: SparkSession, dimension: str, *, src_table: str, dst_folder: str) -> None:
-    """Start a dimension folder from a dimension that was kept in some other way. The original is never changed.
+    """Start a dimension folder from a dimension that was kept in some other way, along with its record of loads.
 
-    Plain Parquet with the declared types is not even copied until the first load, so keep it until a load other
-    than 'inserts-only' has run.
+    The original stays. Plain Parquet with the declared types is not even copied until the first load, so keep it
+    until a load other than 'inserts-only' has run.
 
     Args:
         src_table: The existing dimension.
         dst_folder: The folder for the dimension table.
     """
-    spec, rows = dimension_spec(dimension), read_table(spark, src_table)
-    table = VersionedTable(spark, dst_folder)
+    spec, table = dimension_spec(dimension), VersionedTable(spark, dst_folder)
     if table.exists:
         raise ValueError(f"{dst_folder} already holds a table")
-    declared = column_types(spec.schema)
-    if is_plain_parquet(spark, src_table) and column_types(rows.schema) == declared:
+    if not is_plain_parquet(spark, src_table):
+        original = DimensionTable(spark, src_table, spec)
+        table.write(original.read_existing(), replace=None, notes=original.table.notes)
+        return
+    rows, declared = read_table(spark, src_table), column_types(spec.schema)
+    if column_types(rows.schema) == declared:
         table.adopt(src_table, rows.schema)
     else:
         table.write(with_types(rows, declared), replace=None)

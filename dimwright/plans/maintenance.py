@@ -1,5 +1,6 @@
 """Jobs that rewrite a stored dimension. Each can be run again after a stop."""
 
+import uuid
 from dataclasses import replace
 from datetime import datetime
 
@@ -18,8 +19,7 @@ from dimwright.specs import EXPIRATION, PARTITION, dimension_spec
 ARCHIVE_MONTH = "archive_month"
 ARCHIVE_RUN = "archive_run"
 
-_FINISHED_RUNS = "archive_runs"
-_BEGUN_CUTOFF = "archive_cutoff"
+_UNFINISHED_RUN = "unfinished_archive_run"
 
 
 def rollback(spark: SparkSession, dimension: str, *, dim_table: str, before: datetime) -> None:
@@ -58,7 +58,7 @@ def remove_replays(spark: SparkSession, dimension: str, *, dim_table: str, dst_t
     target = DimensionTable(spark, dim_table, dimension_spec(dimension))
     cleaned = maintenance.remove_replays(target.read_existing(), target.spec)
     if dst_table:
-        DimensionTable(spark, dst_table, target.spec).write(cleaned, replace=None, notes=applied_note(target.applied))
+        DimensionTable(spark, dst_table, target.spec).write(cleaned, replace=None, notes=target.table.notes)
     else:
         target.write(cleaned.drop(maintenance.REPLAYS_REMOVED), replace=None)
 
@@ -81,9 +81,9 @@ def archive(
 ) -> None:
     """Move long-closed versions out of a dimension into an archive partitioned by the month they expired.
 
-    Two tables cannot change in one commit. So a run first notes its cut-off, then writes partitions that carry its
-    own number, and last drops the rows from the dimension. A stopped run is repeated with the same cut-off and
-    number, which replaces whatever it had written.
+    Two tables cannot change in one commit. So a run first notes its name and cut-off, then writes partitions that
+    carry that name, and last drops the rows from the dimension. A stopped run is repeated under the same name, which
+    replaces whatever it had written.
 
     Args:
         dim_table: The dimension table.
@@ -91,28 +91,26 @@ def archive(
         closed_before: Move the versions that were closed before this time, in UTC.
     """
     target = DimensionTable(spark, dim_table, dimension_spec(dimension))
-    cutoff = as_utc(closed_before).isoformat()
-    begun = target.table.notes.get(_BEGUN_CUTOFF)
-    if begun and begun != cutoff:
-        _move_to_archive(target, archive_table, begun)
-    _move_to_archive(target, archive_table, cutoff)
+    if stopped := target.table.notes.get(_UNFINISHED_RUN):
+        _move_to_archive(target, archive_table, **stopped)
+    _move_to_archive(target, archive_table, name=uuid.uuid4().hex, cutoff=as_utc(closed_before).isoformat())
 
 
-def _move_to_archive(target: DimensionTable, archive_table: str, cutoff: str) -> None:
+def _move_to_archive(target: DimensionTable, archive_table: str, *, name: str, cutoff: str) -> None:
     closed = [section for section in target.table.sections() if section != CURRENT]
     rows, moves = target.read_existing(closed), maintenance.closed_before(datetime.fromisoformat(cutoff))
-    run = target.table.notes.get(_FINISHED_RUNS, 0) + 1
-    target.table.note({_BEGUN_CUTOFF: cutoff})
-    moved = rows.where(moves).withColumns({ARCHIVE_MONTH: month_stamp(EXPIRATION), ARCHIVE_RUN: F.lit(run)})
+    target.table.note({_UNFINISHED_RUN: {"name": name, "cutoff": cutoff}})
+    moved = rows.where(moves).withColumns({ARCHIVE_MONTH: month_stamp(EXPIRATION), ARCHIVE_RUN: F.lit(name)})
     overwrite_partitions(moved, archive_table, ARCHIVE_MONTH, ARCHIVE_RUN)
-    target.write(rows.where(~moves), replace=closed, notes={_FINISHED_RUNS: run, _BEGUN_CUTOFF: None})
+    target.write(rows.where(~moves), replace=closed, notes={_UNFINISHED_RUN: None})
 
 
 def read_with_archive(spark: SparkSession, dimension: str, *, dim_table: str, archive_table: str) -> DataFrame:
     """All versions, live and archived, each once even while an archive run is under way or has stopped."""
-    target = DimensionTable(spark, dim_table, dimension_spec(dimension))
-    archived = read_table(spark, archive_table).where(F.col(ARCHIVE_RUN) <= target.table.notes.get(_FINISHED_RUNS, 0))
-    return target.read().unionByName(archived.drop(ARCHIVE_RUN), allowMissingColumns=True)
+    target, archived = DimensionTable(spark, dim_table, dimension_spec(dimension)), read_table(spark, archive_table)
+    if unfinished := target.table.notes.get(_UNFINISHED_RUN):
+        archived = archived.where(F.col(ARCHIVE_RUN) != unfinished["name"])
+    return target.read_existing().unionByName(archived.drop(ARCHIVE_RUN), allowMissingColumns=True)
 
 
 @scratch_scope()
@@ -126,6 +124,8 @@ def erase_deleted(
     dst_log_table: str,
     dst_stage_table: str,
     dst_dim_table: str,
+    archive_table: str | None = None,
+    dst_archive_table: str | None = None,
 ) -> None:
     """Copy log, staging table and dimension without the personal details of entities that the log shows as deleted.
 
@@ -139,17 +139,29 @@ def erase_deleted(
         dst_log_table: The copy of the log.
         dst_stage_table: The copy of the staging table.
         dst_dim_table: The copy of the dimension.
+        archive_table: The dimension's archive, if it has one.
+        dst_archive_table: The copy of the archive.
     """
+    if (archive_table is None) != (dst_archive_table is None):
+        raise ValueError("give an archive and its copy together, or neither")
     spec, log, stage = dimension_spec(dimension), read_table(spark, log_table), read_table(spark, stage_table)
     original = DimensionTable(spark, dim_table, spec)
     deleted = pin(maintenance.deleted_keys(log, spec))
     versions = maintenance.erase(original.read_existing(), deleted, spec)
 
-    replace_table(maintenance.erase(log, deleted, spec).drop(maintenance.ERASED), dst_log_table)
-    overwrite_partitions(maintenance.erase(stage, deleted, spec).drop(maintenance.ERASED), dst_stage_table, PARTITION)
+    def blanked(rows: DataFrame) -> DataFrame:
+        return maintenance.erase(rows, deleted, spec).select(*rows.columns)
+
+    replace_table(blanked(log), dst_log_table)
+    overwrite_partitions(blanked(stage), dst_stage_table, PARTITION)
+    if archive_table:
+        archived = maintenance.erase(read_table(spark, archive_table), deleted, spec)
+        overwrite_partitions(archived, dst_archive_table, ARCHIVE_MONTH, ARCHIVE_RUN)
+
     old_stage, new_stage = table_identity(spark, stage_table), table_identity(spark, dst_stage_table)
     applied = [replace(done, source=new_stage) if done.source == old_stage else done for done in original.applied]
-    DimensionTable(spark, dst_dim_table, spec).write(versions, replace=None, notes=applied_note(applied))
+    notes = {**original.table.notes, **applied_note(applied)}
+    DimensionTable(spark, dst_dim_table, spec).write(versions, replace=None, notes=notes)
 
 
 def print_unused_folders(spark: SparkSession, *, folder: str) -> None:

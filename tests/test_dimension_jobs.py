@@ -130,6 +130,18 @@ def test_a_named_folder_is_loaded_without_rewriting_closed_rows_or_the_original(
         dimension.adopt(spark, "accounts", src_table=original, dst_folder=folder)
 
 
+def test_an_adopted_dimension_remembers_its_loads(spark, stage, target, tmp_path):
+    folder = str(tmp_path / "adopted")
+    load(spark, stage, target, end=10)
+    dimension.adopt(spark, "accounts", src_table=target, dst_folder=folder)
+    load(spark, stage, folder)
+    assert_same_rows(read_table(spark, folder), after(*[june(4)] * 4))
+    with pytest.raises(ValueError, match="loaded by partition"):
+        dimension.incremental_load(
+            spark, "accounts", src_table=stage, dst_table=folder, row_kind_col="rowkind", index_col="row_id"
+        )
+
+
 def test_a_catalog_table_is_loaded_without_rewriting_closed_rows_even_past_a_stop(spark, stage, monkeypatch):
     name, append = f"accounts_{uuid.uuid4().hex}", CatalogTable._append_once
     replace_table(frame(spark, STORED, ACCOUNTS.schema), name)

@@ -92,6 +92,26 @@ def test_erased_copies_hold_no_personal_details_and_loads_carry_on_with_them(spa
     assert flags == {("gone", True): 1, ("stays", False): 1, ("stays", True): 1}
 
 
+def test_an_archive_is_erased_too_and_later_runs_add_to_its_copy(spark, tmp_path):
+    rows = [version("gone", june(day), june(day + 1), nickname="made up for the test") for day in (1, 2)]
+    deletion = [staged(0, "DELETE", "gone")]
+    history_tables = {"dim_table": stored(spark, f"{tmp_path}/dimension", rows), "archive_table": f"{tmp_path}/archive"}
+    originals = {
+        "log_table": parquet(tmp_path / "log.parquet", deletion, ACCOUNTS.log_schema),
+        "stage_table": parquet(tmp_path / "stage.parquet", deletion, STAGE_SCHEMA),
+        **history_tables,
+    }
+    copies = {f"dst_{name}": str(tmp_path / f"erased_{name}") for name in originals}
+    erased_history = {name: copies[f"dst_{name}"] for name in history_tables}
+
+    maintenance.archive(spark, "accounts", **history_tables, closed_before=june(3))
+    maintenance.erase_deleted(spark, "accounts", **originals, **copies)
+    maintenance.archive(spark, "accounts", **erased_history, closed_before=june(4))
+
+    archived = read_table(spark, erased_history["archive_table"])
+    assert bag(archived, "row_effective", "nickname") == {(june(1), None): 1, (june(2), None): 1}
+
+
 @pytest.mark.parametrize("repaired_first", [False, True])
 def test_merging_arrivals_equals_a_rebuild_and_can_be_repeated(spark, made_up_tables, tmp_path, repaired_first):
     log = f"{made_up_tables}/accounts_log.parquet"
