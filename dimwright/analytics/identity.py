@@ -7,7 +7,7 @@ from dimwright.functions.contacts import comparable_email, comparable_phone
 from dimwright.functions.rows import filled, greatest_per_key
 from dimwright.operators.graph import follow_to_roots, smallest_connected
 from dimwright.operators.sequences import Sequences, following, max_before
-from dimwright.operators.skew import lookup, pin_if_large
+from dimwright.operators.skew import lookup, pin_if_large, unmatched
 from dimwright.sources.scratch import pin
 from dimwright.specs import CHANGED_AT, EFFECTIVE, EXPIRATION, IS_CURRENT
 
@@ -56,7 +56,7 @@ def duplicate_groups(accounts: DataFrame) -> DataFrame:
     links = pin(lookup(holders, shared, "contact", "inner").select(F.col("id").alias("node"), "other"))
 
     joined = smallest_connected(links).select(F.col("node").alias("id"), F.col("smallest").alias("group_id"))
-    smallest = known.select("id").distinct().join(joined, "id", "left_anti").withColumn("group_id", F.col("id"))
+    smallest = unmatched(known.select("id").distinct(), joined, "id").withColumn("group_id", F.col("id"))
     joiners = pin_if_large(joined.groupBy("group_id").agg(F.count("*").alias("joiners")))
     everyone = lookup(joined, joiners, "group_id").unionByName(smallest.join(joiners, "group_id", "left"))
     return everyone.select("id", "group_id", (F.coalesce("joiners", F.lit(0)) + 1).alias("group_size"))

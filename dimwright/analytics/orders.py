@@ -9,7 +9,7 @@ from dimwright.analytics.ranks import named_rank
 from dimwright.functions.rows import filled, greatest_per_key
 from dimwright.functions.times import instant
 from dimwright.operators.sequences import Sequences, following, max_before, previous
-from dimwright.operators.skew import lookup, pin_if_large
+from dimwright.operators.skew import lookup, pin_if_large, unmatched
 from dimwright.operators.timeline import join_valid_version, timeline
 from dimwright.specs import ACCOUNTS, CHANGED_AT, EFFECTIVE, EXPIRATION, IS_CURRENT, OPEN_END, STORES
 
@@ -57,7 +57,7 @@ def unknown_accounts(orders: DataFrame, accounts: DataFrame, load_time: datetime
     """A placeholder version for each account that has orders but no version, valid from its first order on."""
     key = ACCOUNTS.key
     placed = orders.where(filled("account_id")).withColumnRenamed("account_id", key)
-    unknown = pin_if_large(placed.select(key).distinct().join(accounts.select(key).distinct(), key, "left_anti"))
+    unknown = pin_if_large(unmatched(placed.select(key).distinct(), accounts.select(key).distinct(), key))
     waiting = lookup(placed, unknown, key, "left_semi")
     return waiting.groupBy(key).agg(
         F.coalesce(F.min("ordered_at"), instant(load_time)).alias(EFFECTIVE),

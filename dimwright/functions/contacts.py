@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 def comparable_email(email: Column | str) -> Column:
     """An address without outer spaces and with ASCII letters in lower case; null unless it has exactly one '@'."""
-    address = F.translate(F.trim(email), string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(address.rlike(r"^[^@]*@[^@]*\z"), address)
+    # lower is much quicker than translate, but would also change letters outside ASCII.
+    is_ascii = F.octet_length(email) == F.length(email)
+    translated = F.translate(email, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(is_ascii, F.lower(email)).otherwise(translated)
+    return F.when(F.rlike(email, F.lit(r"^[^@]*@[^@]*\z")), F.trim(lowered))
 
 
 def comparable_phone(phone: Column | str) -> Column:

@@ -6,6 +6,7 @@ changes that show it. A score is the sum of the weights, so rare signals, and se
 """
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ TAKEOVER_WINDOW = timedelta(hours=24)
 DRAINED_SHARE = 0.9
 DRAINED_POINTS = 1000
 
-_STATE = ["email", "phone", "payment", "role", "points", KIND]
+_STATE = ["email", "phone_number", "payment", "role", "points", KIND]
 
 
 def _replaced(name: str) -> Column:
@@ -29,14 +30,19 @@ def _replaced(name: str) -> Column:
     return is_true(F.col(name) != F.col("_before")[name])
 
 
+def _contact_replaced(name: str, comparable: Callable[[Column], Column]) -> Column:
+    """As :func:`_replaced`, but another spelling of the same contact does not count either."""
+    return is_true(F.when(_replaced(name), comparable(F.col(name)) != comparable(F.col("_before")[name])))
+
+
 def _signals() -> dict[str, Column]:
     balance = F.col("_before.points").cast("double")
     drained = is_true(balance - F.col("points") >= F.greatest(balance * DRAINED_SHARE, F.lit(DRAINED_POINTS)))
     changed_lately = is_true(F.col(CHANGED_AT) <= F.col("_contact_changed") + TAKEOVER_WINDOW)
-    contact_is_new = _replaced("email") | _replaced("phone") | changed_lately
+    contact_is_new = F.col("new_email") | F.col("new_phone") | changed_lately
     return {
-        "new_email": _replaced("email"),
-        "new_phone": _replaced("phone"),
+        "new_email": F.col("new_email"),
+        "new_phone": F.col("new_phone"),
         "new_role": _replaced("role"),
         "points_drained": drained,
         "payment_after_new_contact": _replaced("payment") & contact_is_new,
@@ -47,24 +53,20 @@ def _signals() -> dict[str, Column]:
 
 def score_changes(log: DataFrame) -> DataFrame:
     """Score each account's change at each change time, and name the signals behind the score; 0 is an ordinary one."""
-    changes = log.where(kind_is(INSERT, UPDATE, DELETE) & filled("id", CHANGED_AT)).select(
-        "id",
-        CHANGED_AT,
-        ARRIVED_AT,
-        KIND,
-        "points",
-        "role",
-        F.upper("payment").alias("payment"),
-        comparable_email("email").alias("email"),
-        comparable_phone("phone_number").alias("phone"),
-    )
+    usable = log.where(kind_is(INSERT, UPDATE, DELETE) & filled("id", CHANGED_AT))
+    changes = usable.select("id", CHANGED_AT, ARRIVED_AT, *_STATE).withColumn("payment", F.upper("payment"))
+    new_contacts = {
+        "new_email": _contact_replaced("email", comparable_email),
+        "new_phone": _contact_replaced("phone_number", comparable_phone),
+    }
     signals = _signals()
     compared = (
         Sequences.of(changes, ["id"], [CHANGED_AT, ARRIVED_AT, *_STATE])
         .scan(_next_time=following(CHANGED_AT))
         .where(~F.equal_null("_next_time", CHANGED_AT))
         .scan(_before=previous(F.struct(*_STATE)))
-        .scan(_contact_changed=previous(F.when(_replaced("email") | _replaced("phone"), F.col(CHANGED_AT))))
+        .with_columns(new_contacts)
+        .scan(_contact_changed=previous(F.when(F.col("new_email") | F.col("new_phone"), F.col(CHANGED_AT))))
         .rows()
         .select("id", CHANGED_AT, ARRIVED_AT, KIND, *(signal.alias(name) for name, signal in signals.items()))
     )

@@ -25,18 +25,16 @@ _POSITION = "_position"
 _WHOLE_TABLE = "_whole_table"
 
 
-def sorted_ids(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def sorted_ids(rows: DataFrame, order: Sequence[str], name: str, tasks: int | None = None) -> DataFrame:
     """Sort rows across tasks and add ids that are unique, not negative and rising in that order, with gaps.
 
     A sort sends all rows that tie to one task. So ties are broken by the number of the task that read the row, which
     keeps them as spread out as they were and, unlike a random salt, comes out the same when a task is retried.
+    Unless ``tasks`` fixes their number, Spark sizes the tasks by bytes.
     """
-    return (
-        rows.withColumn("_tie_breaker", F.spark_partition_id())
-        .orderBy(*map(quoted, order), "_tie_breaker")
-        .drop("_tie_breaker")
-        .withColumn(name, F.monotonically_increasing_id())
-    )
+    rows, by = rows.withColumn("_tie_breaker", F.spark_partition_id()), [*map(quoted, order), "_tie_breaker"]
+    in_order = rows.repartitionByRange(tasks, *by).sortWithinPartitions(*by) if tasks else rows.orderBy(*by)
+    return in_order.drop("_tie_breaker").withColumn(name, F.monotonically_increasing_id())
 
 
 @dataclass(frozen=True)
@@ -110,6 +108,13 @@ class Sequences:
 
     Null is a key like any other. Rows that tie keep one arbitrary order through successive scans, and successive
     scans share one shuffle and one sort.
+
+    Attributes:
+        keys: The columns that group the rows.
+        order: The columns that order the rows of a key.
+        ordinary: The rows of the keys that fit a task, if any.
+        segmented: The rows of the hot keys, if any, each with its segment and its position.
+        scanned: Whether an earlier scan has already given each segment a task of its own.
     """
 
     keys: Sequence[str]
@@ -169,7 +174,7 @@ class Sequences:
     def reordered(self, order: Sequence[str]) -> Self:
         """Order the rows of each key anew. Ordinary keys are sorted again but not shuffled again."""
         order = [name for name in order if name not in self.keys]
-        return replace(self, order=order)._each(
+        return replace(self, order=order, scanned=False)._each(
             lambda rows: rows, lambda rows: _segments(rows.drop(_SEGMENT, _POSITION), [*self.keys, *order])
         )
 
@@ -224,5 +229,9 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
 
 
 def _segments(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut rows into sorted ranges. They are pinned, because Spark draws new range bounds on every run."""
-    return pin(sorted_ids(rows, order, _POSITION).withColumn(_SEGMENT, F.spark_partition_id()))
+    """Cut rows into sorted ranges. They are pinned, because Spark draws new range bounds on every run.
+
+    The rows of one key compress so well that ranges sized by bytes would be far too long, so their number is fixed.
+    """
+    tasks = None if is_small(rows) else shuffle_partitions(rows)
+    return pin(sorted_ids(rows, order, _POSITION, tasks).withColumn(_SEGMENT, F.spark_partition_id()))

@@ -87,3 +87,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
         return rows.join(table, key, how)
     in_place = rows.where(hot).join(F.broadcast(table.where(hot)), key, how)
     return rows.where(~hot).join(table, key, how).unionByName(in_place)
+
+
+def unmatched(aggregated: DataFrame, table: DataFrame, on: str | list[Column]) -> DataFrame:
+    """The rows of an aggregate that match no row of a table with at most one row per key.
+
+    This is not written as an anti join, which the optimizer may move below the aggregate, where keys are still hot.
+    """
+    marked = aggregated.join(table.withColumn("_matched", F.lit(True)), on, "left")
+    return marked.where(F.isnull("_matched")).select(*(aggregated[name] for name in aggregated.columns))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dimwright.functions.rows import any_of, clustered_by, filled
+from dimwright.functions.rows import any_of, filled
 from dimwright.functions.times import instant
+from dimwright.operators.skew import unmatched
 from dimwright.operators.staging import stage_by_day
 from dimwright.sources.stored import month_section
 from dimwright.sources.tables import overwrite_partitions
@@ -54,8 +55,9 @@ def deduplicating_writer(log: DataFrame, spec: DimensionSpec, folder: str) -> Da
         changes = batch.groupBy(*identity).agg(F.min(ARRIVED_AT).alias(ARRIVED_AT)).select(*spec.log_schema.names)
         if table.exists:
             seen = seen_around(batch)
-            changes = changes.join(seen, [changes[name].eqNullSafe(seen[name]) for name in identity], "left_anti")
-        table.write(clustered_by(changes, month), replace=())
+            changes = unmatched(changes, seen, [changes[name].eqNullSafe(seen[name]) for name in identity])
+        # Each file then covers a short span of time, so that later batches can skip most files.
+        table.write(changes.repartitionByRange(CHANGED_AT, F.xxhash64(*identity)), replace=())
         table.compact()
 
     return for_each_batch(log, store)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dimwright.functions.rows import clustered_by, filled, kind_counts, kind_is
+from dimwright.functions.rows import filled, kind_counts, kind_is
 from dimwright.operators.sessions import edit_sessions, merge_sessions
 from dimwright.sources.stored import month_section
 from dimwright.sources.upserts import upsert
@@ -41,12 +41,12 @@ def edit_sessions_writer(log: DataFrame, spec: DimensionSpec, folder: str) -> Da
     sessions joins them when the table is read or compacted. ``session_window`` without a watermark would instead
     emit every session again in every batch, and keep all of a busy key's in one task.
     """
-    month = month_section("first_change")
-    table = VersionedTable(log.sparkSession, folder, month)
+    table = VersionedTable(log.sparkSession, folder, month_section("first_change"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if note := progress_note(batch, batch_id, table.notes):
-            table.write(clustered_by(edit_sessions(batch, spec.key), month), replace=(), notes=note)
+            sessions = edit_sessions(batch, spec.key).repartitionByRange("first_change", spec.key)
+            table.write(sessions, replace=(), notes=note)
             table.compact(lambda stored: merge_sessions(stored, spec.key))
 
     updates = log.where(kind_is(UPDATE) & filled(spec.key, CHANGED_AT))

@@ -104,6 +104,31 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, hot_place):
         assert largest_task_share(lookup(rows, rows.groupBy("key").count(), "key")) < 0.2
 
 
+def test_adaptive_execution_does_not_merge_the_segments_of_a_hot_key_again(spark, split_keys):
+    rows = spark.range(20_000, numPartitions=8).selectExpr("0 AS key", "id AS place", "-id AS value")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "true"):
+        forward = Sequences.of(rows, ["key"], ["place"]).scan(forward=rows_before())
+        backward = forward.reordered(["value"]).scan(backward=rows_before())
+        assert largest_task_share(forward.rows()) < 0.2
+        assert largest_task_share(backward.rows()) < 0.2
+
+
+def test_a_sort_neither_loses_nor_doubles_tied_rows_when_an_executor_is_lost(spark, split_keys):
+    rows = spark.range(20_000, numPartitions=5).selectExpr("0 AS key", "id")
+    in_another_order_each_time = rows.sortWithinPartitions(F.expr("reflect('java.util.UUID', 'randomUUID')"))
+    unstable = in_another_order_each_time.withColumn("place", F.monotonically_increasing_id())
+    tasks = sorted_ids(unstable, ["key"], "number").rdd
+    everything = list(range(tasks.getNumPartitions()))
+
+    before_the_loss = spark.sparkContext.runJob(tasks, list, everything[::2])
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    after_the_loss = spark.sparkContext.runJob(tasks, list, everything[1::2])
+
+    assert before_the_loss and after_the_loss
+    assert sorted(row.id for row in before_the_loss + after_the_loss) == list(range(20_000))
+
+
 def test_only_keys_beyond_a_partition_s_share_are_hot(spark, split_keys):
     table = frame(spark, random_rows(), SCHEMA)
     assert set(bag(table.where(hot_key_condition(table, ["key"])), "key")) == {("hot",), (None,)}
