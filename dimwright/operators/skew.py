@@ -19,6 +19,7 @@ _DEFAULTS = {HOT_KEY_ROWS_SETTING: 250_000, BROADCAST_ROWS_SETTING: 500_000}
 
 _STORED_BYTES_PER_ROW = 64
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_TASKS_PER_HOT_KEY = 4
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -52,6 +53,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() <= _setting(rows, BROADCAST_ROWS_SETTING)
 
 
+def tasks_by_rows(rows: DataFrame) -> int | None:
+    """Count rows and tell over how many tasks to spread them; ``None`` if they are too few for it to matter.
+
+    Left to itself Spark goes by compressed bytes, and so gives one task any number of rows that are copies.
+    """
+    if is_small(rows):
+        return None
+    return min(shuffle_partitions(rows), rows.count() * _TASKS_PER_HOT_KEY // _setting(rows, HOT_KEY_ROWS_SETTING) + 1)
+
+
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the rows of hot keys, or ``None`` if no key is hot.
 

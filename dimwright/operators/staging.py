@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dimwright.functions.rows import arrival_order, filled, greatest_per_key, kind_is, unique
 from dimwright.functions.times import day_stamp, month_stamp
 from dimwright.operators.sequences import number_rows, sorted_ids
+from dimwright.operators.skew import tasks_by_rows
 from dimwright.specs import ARRIVED_AT, INSERT, KIND, PARTITION, ROW_ID, UPDATE, DimensionSpec
 
 
@@ -25,7 +26,7 @@ def surrogate_ids(rows: DataFrame, order: Sequence[str], name: str, *, gapless:
     by the remaining columns, so the same rows always get the same ids; that takes one more pass.
     """
     if not gapless:
-        return sorted_ids(rows, order, name)
+        return sorted_ids(rows, order, name, tasks_by_rows(rows))
     return number_rows(rows, [], unique([*order, *rows.columns]), name, first=0)
 
 

@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
 from dimwright.functions.times import day_bounds
 from dimwright.plans import staging
+from dimwright.session import session_setting
 from dimwright.sources.tables import overwrite_partitions, read_table
 from dimwright.specs import ACCOUNTS
 from tests.helpers import STAGE_SCHEMA, assert_ids_follow_arrival, bag, data_files, frame, june, parquet, staged
@@ -42,6 +44,19 @@ def test_staging_a_staged_table_replaces_its_partition_value_and_ids(spark, tmp_
     assert bag(result, "ds", "row_id") == {("0001", 0): 1}
 
 
+def test_a_flood_of_copies_is_staged_by_several_tasks(spark, tmp_path, split_keys):
+    for part in range(6):
+        parquet(tmp_path / "log" / f"{part}.parquet", [{"id": "a", "inserted_at": june(3)}] * 500, ACCOUNTS.log_schema)
+    with (
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "true"),
+        session_setting(spark, "spark.sql.files.minPartitionNum", "6"),
+    ):
+        result = stage(spark, str(tmp_path / "log"), str(tmp_path / "stage"), "20240603", JUNE_3)
+    assert max(bag(result.select(F.input_file_name())).values()) <= 1000
+    assert result.count() == 3000
+    assert_ids_follow_arrival(result)
+
+
 def test_a_backfill_equals_its_runs_one_after_another_and_can_be_repeated(spark, log, tmp_path):
     runs = [
         (1, "a", *JUNE_4),
