@@ -84,13 +84,21 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join rows, whose keys may be hot, to a table that has at most one row per key.
 
-    A table with few rows is broadcast. Otherwise the rows of hot keys stay where they are and meet a broadcast of
-    just their table rows, one for each hot key, while the others are joined by shuffle.
+    A table that passes the size check is broadcast; any other goes through :func:`lookup_by_shuffle`.
     """
     if is_small(rows):
         return rows.join(table, key, how)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
+    return lookup_by_shuffle(rows, table, key, how)
+
+
+def lookup_by_shuffle(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A :func:`lookup` in a table that is too large to broadcast.
+
+    The rows of hot keys stay where they are and meet a broadcast of just their table rows, one for each hot key,
+    while the others are joined by shuffle.
+    """
     if rows.schema[key].dataType != table.schema[key].dataType:
         raise ValueError(f"{key} must have the same type on both sides of a lookup")
     hot = hot_key_condition(rows, [key])

@@ -48,11 +48,15 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, content: Any) -> bool:
-        """Create a JSON file that appears whole or not at all. Returns false if the name is already taken."""
+        """Create a JSON file as :meth:`create_file` does."""
+        return self.create_file(name, json.dumps(content, indent=1).encode())
+
+    def create_file(self, name: str, content: bytes) -> bool:
+        """Create a file that appears whole or not at all. Returns false if the name is already taken."""
         draft, final = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         created = not self._fs.exists(final) and self._fs.rename(draft, final)

@@ -1,16 +1,23 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from dimwright.session import session_setting
 from dimwright.sources.filesystem import FreshFolder
 
 _SCOPE: ContextVar[list[FreshFolder] | None] = ContextVar("scratch_scope", default=None)
+_FOLDERS: WeakKeyDictionary[DataFrame, FreshFolder] = WeakKeyDictionary()
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_Arguments = ParamSpec("_Arguments")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,17 +51,43 @@ def scratch_scope() -> Iterator[None]:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage.
+    """Compute rows once and cut their lineage. The shuffle files that it took to compute them go at once.
 
     They are written as Parquet rather than checkpointed, so later readers prune columns and Spark knows their
     true size when it plans a join. Files this short-lived are not worth the time that dictionaries take to build.
     """
+    return _pin(rows, _SCOPE.get())
+
+
+def _pin(rows: DataFrame, scope: list[FreshFolder] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "pinned")
-    if (scope := _SCOPE.get()) is not None:
+    if scope is not None:
         scope.append(folder)
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
+    pinned = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[pinned] = folder
+    return pinned
+
+
+def release(*pinned: DataFrame) -> None:
+    """Discard tables that :func:`pin` returned and that nothing will read again. Other frames are left alone."""
+    for rows in pinned:
+        if (folder := _FOLDERS.pop(rows, None)) is not None:
+            folder.discard()
+
+
+def pins_result(compute: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a function pin its result and then discard all other tables that it has pinned."""
+
+    @wraps(compute)
+    def computed(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> DataFrame:
+        callers_scope = _SCOPE.get()
+        with scratch_scope():
+            return _pin(compute(*arguments, **options), callers_scope)
+
+    return computed
 
 
 def pin_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
