@@ -1,12 +1,12 @@
 """Learning membership rank from history, to fill missing ranks in staged changes and point out doubtful ones."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +15,8 @@ from dimwright.functions.times import days_between, instant
 from dimwright.sources.scratch import pin, scratch_scope
 from dimwright.specs import CHANGED_AT, EFFECTIVE
 
-# The payment methods and roles that the model tells apart; any other value counts as none of them.
-_CATEGORIES = {
-    "payment": ("CARD", "WALLET", "TRANSFER", "CASH", "VOUCHER"),
-    "role": ("MEMBER", "OWNER", "RIDER", "STAFF"),
-}
 _STEPS_PER_DOUBLING = 6
 _MISSING = -1000.0
-_MAX_RANKS = 32
 _TREE_DEPTH = 6
 
 
@@ -32,46 +26,50 @@ def _magnitude(amount: Column) -> Column:
     return F.coalesce(F.signum(amount) * steps, F.lit(_MISSING))
 
 
-def _inputs() -> Column:
-    indicators = [
-        F.upper(name).eqNullSafe(value).cast("double") for name, values in _CATEGORIES.items() for value in values
-    ]
-    return F.array(_magnitude(F.col("points")), _magnitude(days_between("created_on", CHANGED_AT)), *indicators)
+def _amounts() -> dict[str, Column]:
+    return {"_points": _magnitude(F.col("points")), "_age": _magnitude(days_between("created_on", CHANGED_AT))}
+
+
+def _categories() -> dict[str, Column]:
+    """Null is a value like any other. The prefix tells it from empty text, which the encoder would refuse."""
+    return {f"_{name}": F.concat_ws("=", F.lit(name), F.upper(name)) for name in ("payment", "role")}
 
 
 @dataclass(frozen=True)
 class RankModel:
     """A decision tree over points, account age, payment method and role."""
 
-    tree: DecisionTreeClassificationModel
-    ranks: Sequence[str]
+    steps: PipelineModel
 
     @classmethod
     @scratch_scope()
     def learn(cls, versions: DataFrame) -> Self:
-        """Learn from the rows that have a rank. The model chooses among the commonest ranks, not among stray values.
+        """Learn from all rows that have a rank. The ranks, payment methods and roles are those that occur in them.
 
-        Inputs are stepped, so one pass reduces any amount of history to a bounded table of weighted combinations,
-        and the tree's many passes go over that.
+        Inputs are stepped, so one pass reduces any amount of history to a small table of weighted combinations,
+        and the tree's many passes go over that. The tree gets deeper with the number of ranks to tell apart.
         """
-        combinations = pin(versions.where(filled("rank")).groupBy(_inputs().alias("inputs"), "rank").count())
-        by_frequency = combinations.groupBy("rank").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows"), "rank")
-        ranks = [row["rank"] for row in by_frequency.take(_MAX_RANKS)]
-        if not ranks:
+        inputs = _amounts() | _categories()
+        combinations = pin(versions.where(filled("rank")).withColumns(inputs).groupBy(*inputs, "rank").count())
+        if combinations.isEmpty():
             raise ValueError("there are no rows with a rank to learn from")
-        examples = combinations.where(F.col("rank").isin(ranks)).select(
-            array_to_vector(F.col("inputs")).alias("features"),
-            (F.array_position(F.lit(ranks), F.col("rank")) - 1).alias("label"),
-            "count",
-        )
-        learner = DecisionTreeClassifier(weightCol="count", maxDepth=_TREE_DEPTH, maxBins=128, seed=0)
-        return cls(learner.fit(examples), ranks)
+        ranks = StringIndexer(inputCol="rank", outputCol="label", stringOrderType="alphabetAsc").fit(combinations)
+        codes, flags = ([f"{name}_{form}" for name in _categories()] for form in ("code", "flags"))
+        depth = _TREE_DEPTH + 2 * max(0, (len(ranks.labels) - 1).bit_length() - 2)
+        steps = [
+            StringIndexer(inputCols=list(_categories()), outputCols=codes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=codes, outputCols=flags),
+            VectorAssembler(inputCols=[*_amounts(), *flags], outputCol="features"),
+            DecisionTreeClassifier(weightCol="count", impurity="entropy", maxDepth=min(depth, 30), maxBins=256, seed=0),
+        ]
+        fitted = Pipeline(stages=steps).fit(ranks.transform(combinations))
+        naming = IndexToString(inputCol="prediction", outputCol="predicted_rank", labels=ranks.labels)
+        return cls(PipelineModel([*fitted.stages, naming]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rank``, which is never null."""
-        scored = self.tree.transform(rows.withColumn("features", array_to_vector(_inputs())))
-        rank = F.lit(list(self.ranks))[F.col("prediction").cast("int")]
-        return scored.select(*rows.columns, rank.alias("predicted_rank"))
+        scored = self.steps.transform(rows.withColumns(_amounts() | _categories()))
+        return scored.select(*rows.columns, "predicted_rank")
 
 
 def fill_ranks(stage: DataFrame, accounts: DataFrame, learn_before: datetime) -> DataFrame:

@@ -1,6 +1,6 @@
 """Scoring account changes by how unusual they are, so that likely takeovers can be looked at before loading.
 
-No labels exist, so the log itself says what is usual. Each change is compared with its account's earlier states for
+It needs no labels, for the log itself says what is usual. Each change is compared with its account's earlier states for
 a number of signals, and a signal weighs as much as it is surprising: minus the binary logarithm of the share of
 changes that show it. A score is the sum of the weights, so rare signals, and several at once, stand out.
 """
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from dimwright.functions.contacts import comparable_email, comparable_phone
 from dimwright.functions.rows import filled, is_true, kind_is
-from dimwright.operators.sequences import Sequences, following, previous
+from dimwright.operators.sequences import Sequences, previous
+from dimwright.operators.skew import pin_if_large
 from dimwright.sources.scratch import pin_measured
-from dimwright.specs import ARRIVED_AT, CHANGED_AT, DELETE, INSERT, KIND, UPDATE
+from dimwright.specs import ACCOUNTS, ARRIVED_AT, CHANGED_AT, DELETE, INSERT, KIND, UPDATE
 
 TAKEOVER_WINDOW = timedelta(hours=24)
 DRAINED_SHARE = 0.9
@@ -52,19 +53,23 @@ def _signals() -> dict[str, Column]:
 
 
 def score_changes(log: DataFrame) -> DataFrame:
-    """Score each account's change at each change time, and name the signals behind the score; 0 is an ordinary one."""
-    usable = log.where(kind_is(INSERT, UPDATE, DELETE) & filled("id", CHANGED_AT))
-    changes = usable.select("id", CHANGED_AT, ARRIVED_AT, *_STATE).withColumn("payment", F.upper("payment"))
+    """Score every distinct change, and name the signals behind the score; 0 is an ordinary one.
+
+    A change that is delivered again counts once, at its first arrival. Changes made at the same time are taken in
+    order of arrival. One without an id, a time or a known kind has nothing to be compared with, and scores 0.
+    """
+    delivered = log.groupBy(*ACCOUNTS.columns, KIND).agg(F.min(ARRIVED_AT).alias(ARRIVED_AT))
+    changes = delivered.select("id", CHANGED_AT, ARRIVED_AT, *_STATE).withColumn("payment", F.upper("payment"))
+    comparable = kind_is(INSERT, UPDATE, DELETE) & filled("id", CHANGED_AT)
     new_contacts = {
         "new_email": _contact_replaced("email", comparable_email),
         "new_phone": _contact_replaced("phone_number", comparable_phone),
     }
     signals = _signals()
     compared = (
-        Sequences.of(changes, ["id"], [CHANGED_AT, ARRIVED_AT, *_STATE])
-        .scan(_next_time=following(CHANGED_AT))
-        .where(~F.equal_null("_next_time", CHANGED_AT))
-        .scan(_before=previous(F.struct(*_STATE)))
+        Sequences.of(pin_if_large(changes), ["id"], [CHANGED_AT, ARRIVED_AT, *_STATE])
+        .scan(_before=previous(F.when(comparable, F.struct(*_STATE))))
+        .with_columns({"_before": F.when(comparable, F.col("_before"))})
         .with_columns(new_contacts)
         .scan(_contact_changed=previous(F.when(F.col("new_email") | F.col("new_phone"), F.col(CHANGED_AT))))
         .rows()

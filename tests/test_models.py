@@ -38,6 +38,14 @@ def test_null_and_unseen_inputs_get_a_rank_and_later_history_is_not_learned(spar
     assert set(bag(filled, "row_id", "filled_rank")) == {(0, "low"), (1, "high"), (2, "low")}
 
 
+def test_any_number_of_ranks_and_any_payment_method_is_learned(spark):
+    inputs = [{"points": 3**level, "payment": method} for level in range(20) for method in ("SHELLS", "BEADS")]
+    history = [version("a", MAY, rank=f"rank {number}", **values) for number, values in enumerate(inputs)]
+    stage = frame(spark, [staged(number, None, None, **values) for number, values in enumerate(inputs)], STAGE_SCHEMA)
+    filled = rank.fill_ranks(stage, frame(spark, history, ACCOUNTS.schema), june(1))
+    assert set(bag(filled, "row_id", "filled_rank")) == {(number, f"rank {number}") for number in range(40)}
+
+
 def test_ranks_cannot_be_learned_from_nothing(spark):
     with pytest.raises(ValueError, match="no rows with a rank"):
         rank.RankModel.learn(frame(spark, [version("a", MAY)], ACCOUNTS.schema))
@@ -123,7 +131,7 @@ def test_a_takeover_scores_above_each_of_its_parts(spark, either_path):
     scored = suspicion.score_changes(frame(spark, log[::-1] * 2 + unusable, ACCOUNTS.log_schema)).collect()
     worst = {row.id: row for row in sorted(scored, key=lambda row: row.score)}
 
-    assert len(scored) == len(log)
+    assert len(scored) == len(log) + len(unusable)
     assert worst["quiet"].score == worst["respelled"].score == 0
     assert worst["robbed"].score > max(worst["moved"].score, worst["spent"].score)
     assert [worst[key].signals for key in ("moved", "spent", "robbed")] == [
@@ -133,12 +141,25 @@ def test_a_takeover_scores_above_each_of_its_parts(spark, either_path):
     ]
 
 
+@pytest.mark.parametrize("thief", ["a@made.test", "z@made.test"])
+def test_a_takeover_that_ties_in_time_with_a_harmless_change_scores_highest(spark, thief):
+    # The account and its takeover are made up for the test.
+    states = [(1, "owner@made.test", 9000), (2, "owner@made.test", 9001), (2, thief, 0)]
+    log = [
+        {"id": "a", "rowkind": "UPDATE", "last_updated_on": june(3, hour), "email": email, "points": points}
+        for hour, email, points in states
+    ]
+    scored = suspicion.score_changes(frame(spark, log, ACCOUNTS.log_schema)).collect()
+    assert len(scored) == 3
+    assert max(scored, key=lambda row: row.score).signals == "new_email,points_drained,drained_after_new_contact"
+
+
 def test_every_change_is_scored_once_and_most_are_ordinary(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     result = models.suspicious_change_scores(spark, folder)
-    changes = """
-        SELECT DISTINCT id, last_updated_on FROM accounts_log
-        WHERE rowkind IN ('INSERT', 'UPDATE', 'DELETE') AND id IS NOT NULL AND last_updated_on IS NOT NULL"""
+    changes = f"""
+        SELECT id, last_updated_on, rowkind, min(inserted_at) AS inserted_at
+        FROM accounts_log GROUP BY rowkind, {", ".join(ACCOUNTS.columns)}"""
     assert_matches_sql(result, folder, changes)
     rows = result.collect()
     assert all((row.score > 0) == (row.signals is not None) for row in rows)
