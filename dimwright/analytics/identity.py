@@ -8,10 +8,11 @@ from dimwright.functions.rows import filled, greatest_per_key
 from dimwright.operators.graph import follow_to_roots, smallest_connected
 from dimwright.operators.sequences import Sequences, following, max_before
 from dimwright.operators.skew import lookup, pin_if_large, unmatched
-from dimwright.sources.scratch import pin
+from dimwright.sources.scratch import pin, pins_result
 from dimwright.specs import CHANGED_AT, EFFECTIVE, EXPIRATION, IS_CURRENT
 
 
+@pins_result
 def family_heads(accounts: DataFrame) -> DataFrame:
     """Follow each current account's family link to the head of its family, and flag links that run in circles.
 
@@ -38,6 +39,7 @@ def family_heads(accounts: DataFrame) -> DataFrame:
     )
 
 
+@pins_result
 def duplicate_groups(accounts: DataFrame) -> DataFrame:
     """Group the accounts that ever shared an email address or a phone number, directly or through others.
 

@@ -1,18 +1,17 @@
 """Following links between entities.
 
 Both algorithms need a number of passes that is about the logarithm of the longest chain. Each pass is pinned, so
-a lost executor costs one pass at most, and all joins go through ``lookup``, so a node that most others point to
-does not overload a task. The first pass reads the input several times, so give them stored rows.
+a lost executor costs one pass at most, and is discarded once the next is written. All joins go through ``lookup``, so
+a node that most others point to does not overload a task. The first pass reads the input several times, so give them
+stored rows.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimwright.functions.rows import filled, is_true
 from dimwright.operators.skew import lookup, pin_if_large
-from dimwright.sources.scratch import pin_measured
+from dimwright.sources.scratch import pins_result, release
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -24,24 +23,27 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     that is still unfinished but has a root contains a node that the next pass finishes, so once a pass finishes
     none, only circles are left.
     """
-    pending = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS finished")
-    finished: list[DataFrame] = []
+    known = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS finished")
+    left_before = None
     while True:
-        known = reduce(DataFrame.unionByName, finished, pending)
-        onward = known.select(F.col("node").alias("root"), F.struct("root", "depth", "finished").alias("onward"))
-        jumped = lookup(pending, onward, "root").select(
-            "node",
-            F.coalesce("onward.root", "root").alias("root"),
-            (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
-            (~filled("onward") | is_true("onward.finished")).alias("finished"),
-        )
-        jumped, counts = pin_measured(jumped, nodes=F.count("*"), finished=F.count_if("finished"))
-        finished.append(jumped.where("finished"))
-        pending = jumped.where("NOT finished")
-        if counts["finished"] in (0, counts["nodes"]):
-            break
-    resolved = reduce(DataFrame.unionByName, finished).drop("finished")
-    return resolved.unionByName(pending.select("node"), allowMissingColumns=True)
+        before, known = known, _jump(known)
+        release(before)
+        left = known.where("NOT finished").count()
+        if left in (0, left_before):
+            return known.selectExpr("node", "if(finished, root, NULL) AS root", "if(finished, depth, NULL) AS depth")
+        left_before = left
+
+
+@pins_result
+def _jump(known: DataFrame) -> DataFrame:
+    onward = known.select(F.col("node").alias("root"), F.struct("root", "depth", "finished").alias("onward"))
+    jumped = lookup(known.where("NOT finished"), onward, "root").select(
+        "node",
+        F.coalesce("onward.root", "root").alias("root"),
+        (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
+        (~filled("onward") | is_true("onward.finished")).alias("finished"),
+    )
+    return known.where("finished").unionByName(jumped)
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -54,11 +56,17 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
         F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
     )
     while True:
-        edges, measured = pin_measured(_small_star(pin_if_large(_large_star(edges))), moved=F.count_if("moved"))
-        if not measured["moved"]:
+        before, edges = edges, _both_stars(edges)
+        release(before)
+        if edges.where("moved").isEmpty():
             return edges.select(F.col("high").alias("node"), F.col("low").alias("smallest"))
 
 
+@pins_result
+def _both_stars(edges: DataFrame) -> DataFrame:
+    return _small_star(pin_if_large(_large_star(edges)))
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return pin_if_large(edges.groupBy("high").agg(F.min("low").alias("lowest")))
 

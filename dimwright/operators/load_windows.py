@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dimwright.functions.rows import filled, greatest_per_key
 from dimwright.functions.times import SECONDS_PER_DAY, epoch_second
 from dimwright.operators.sequences import sorted_ids
-from dimwright.operators.skew import fits_broadcast
+from dimwright.operators.skew import fits_broadcast, tasks_by_rows
 from dimwright.operators.slices import time_slice
 from dimwright.sources.scratch import pin_measured
 from dimwright.specs import ARRIVED_AT, PARTITION, ROW_ID
@@ -61,11 +61,11 @@ def backfill_rows(log: DataFrame, runs: DataFrame) -> DataFrame:
         Arrivals.of(log)
         .with_runs(runs, "inner")
         .groupBy(PARTITION, "run_id")
-        .agg(F.min("second").alias("ts_from"), F.max("second").alias("ts_to"))
+        .agg(F.min("second").alias("ts_from"), F.max("second").alias("ts_to"), F.sum("log_rows").alias("run_rows"))
     )
-    deciding = greatest_per_key(non_empty, [PARTITION], ["run_id", "ts_from", "ts_to"])
-    deciding, span = pin_measured(deciding, first=F.min("ts_from"), last=F.max("ts_to"))
+    deciding = greatest_per_key(non_empty, [PARTITION], ["run_id", "ts_from", "ts_to", "run_rows"])
+    deciding, span = pin_measured(deciding, first=F.min("ts_from"), last=F.max("ts_to"), size=F.sum("run_rows"))
     first, last = span["first"] or 0, span["last"] or 0
     in_span = time_slice(log, ARRIVED_AT, first, last).withColumn("second", epoch_second(ARRIVED_AT))
     staged = _join_runs(in_span, deciding, first, last, "inner").select(*log.columns, PARTITION)
-    return sorted_ids(staged, [PARTITION, ARRIVED_AT], ROW_ID)
+    return sorted_ids(staged, [PARTITION, ARRIVED_AT], ROW_ID, tasks_by_rows(staged, span["size"] or 0))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dimwright.functions.rows import quoted
 from dimwright.operators.skew import hot_key_condition, is_small, shuffle_partitions
-from dimwright.sources.scratch import pin
+from dimwright.sources.scratch import pin, release
 
 _SEGMENT = "_segment"
 _POSITION = "_position"
@@ -132,7 +132,11 @@ class Sequences:
         hot = None if is_small(rows) else hot_key_condition(rows, keys)
         if hot is None:
             return cls(keys, order, rows, None)
-        return cls(keys, order, rows.where(~hot), _segments(rows.where(hot), [*keys, *order]))
+        # A range sort reads its input twice, so the hot rows are picked out first.
+        hot_rows = pin(rows.where(hot))
+        segmented = _segments(hot_rows, [*keys, *order])
+        release(hot_rows)
+        return cls(keys, order, rows.where(~hot), segmented)
 
     def scan(self, **scans: Scan) -> Self:
         """Add one column per scan."""
@@ -233,5 +237,5 @@ def _segments(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The rows of one key compress so well that ranges sized by bytes would be far too long, so their number is fixed.
     """
-    tasks = None if is_small(rows) else shuffle_partitions(rows)
+    tasks = 1 if is_small(rows) else shuffle_partitions(rows)
     return pin(sorted_ids(rows, order, _POSITION, tasks).withColumn(_SEGMENT, F.spark_partition_id()))

@@ -5,11 +5,14 @@ the result of a shuffle through :func:`pin_if_large` first.
 """
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, MapType, StringType, StructType
 
-from dimwright.functions.rows import quoted
+from dimwright.functions.rows import any_of, quoted
+from dimwright.sources.filesystem import parquet_rows
 from dimwright.sources.scratch import pin
 
 # Session settings: the rows of one key that a single task may be given, and the rows that may be broadcast.
@@ -18,6 +21,7 @@ BROADCAST_ROWS_SETTING = "spark.dimwright.broadcastRows"
 _DEFAULTS = {HOT_KEY_ROWS_SETTING: 250_000, BROADCAST_ROWS_SETTING: 500_000}
 
 _STORED_BYTES_PER_ROW = 64
+_BROADCAST_BYTES_PER_ROW = 128
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _TASKS_PER_HOT_KEY = 4
 
@@ -34,13 +38,23 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all inputs of a frame are so small (16 MB by default) that looking for skew costs more than skew can.
+    """Whether no input of a frame has as many rows as make a hot key, so that looking for skew would be wasted.
 
-    The sizes come from file listings and the catalog, so no job runs. An input of unknown size is large.
+    Inputs of many bytes, or of unknown size, are large without further ado. Few bytes may still be millions of copies,
+    so the rows of the others are counted, for Parquet files from their footers.
     """
-    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    stored = sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
-    return stored < _setting(rows, HOT_KEY_ROWS_SETTING) * _STORED_BYTES_PER_ROW
+    limit, leaves = _setting(rows, HOT_KEY_ROWS_SETTING), rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = [leaves.apply(place) for place in range(leaves.size())]
+    if sum(int(leaf.stats().sizeInBytes()) for leaf in inputs) >= limit * _STORED_BYTES_PER_ROW:
+        return False
+    return all(_input_rows(rows.sparkSession, leaf) < limit for leaf in inputs)
+
+
+def _input_rows(spark: SparkSession, leaf: Any) -> int:
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    rows = DataFrame(datasets.ofRows(spark._jsparkSession, leaf), spark)
+    files = rows.inputFiles()
+    return parquet_rows(spark, files) if files and all(file.endswith(".parquet") for file in files) else rows.count()
 
 
 def pin_if_large(rows: DataFrame) -> DataFrame:
@@ -49,18 +63,36 @@ def pin_if_large(rows: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Count rows, and tell whether there are few enough to send them to every executor."""
-    return rows.count() <= _setting(rows, BROADCAST_ROWS_SETTING)
-
-
-def tasks_by_rows(rows: DataFrame) -> int | None:
-    """Count rows and tell over how many tasks to spread them; ``None`` if they are too few for it to matter.
+    """Count rows and their bytes, and tell whether both are few enough (64 MB by default) to send to every executor."""
+    limit = _setting(rows, BROADCAST_ROWS_SETTING)
+    count, size = rows.agg(F.count("*"), F.sum(_bytes_of(F.struct("*"), rows.schema))).first()
+    return count <= limit and (size or 0) <= limit * _BROADCAST_BYTES_PER_ROW
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the memory that a value takes: a word, and whatever that points to."""
+    word = F.lit(8).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return word + F.coalesce(F.octet_length(value), F.lit(0))
+        case StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+        case ArrayType():
+            return F.coalesce(F.aggregate(value, word, lambda size, one: size + _bytes_of(one, kind.elementType)), word)
+        case MapType():
+            return _bytes_of(F.to_json(value), StringType())
+        case _:
+            return word
+
+
+def tasks_by_rows(rows: DataFrame, count: int | None = None) -> int:
+    """Tell over how many tasks to spread rows. Unless their ``count`` is given, all but small inputs are counted.
 
     Left to itself Spark goes by compressed bytes, and so gives one task any number of rows that are copies.
     """
-    if is_small(rows):
-        return None
-    return min(shuffle_partitions(rows), rows.count() * _TASKS_PER_HOT_KEY // _setting(rows, HOT_KEY_ROWS_SETTING) + 1)
+    if count is None:
+        count = 0 if is_small(rows) else rows.count()
+    return min(shuffle_partitions(rows), count * _TASKS_PER_HOT_KEY // _setting(rows, HOT_KEY_ROWS_SETTING) + 1)
 
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -72,13 +104,19 @@ def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     partitions, least_rows = shuffle_partitions(rows), _setting(rows, HOT_KEY_ROWS_SETTING)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
-    key_hash = F.xxhash64(*map(quoted, keys))
-    counts = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0).rollup("key_hash").count()
+    key_hash, lead = F.xxhash64(*map(quoted, keys)), F.col(quoted(keys[0]))
+    sample = rows.select(key_hash.alias("key_hash"), lead.alias("lead")).sample(fraction, seed=0)
+    counts = sample.rollup(F.struct("key_hash", "lead").alias("key")).count()
     candidates = counts.where(F.col("count") > least_rows * fraction)
-    largest = dict(candidates.orderBy(F.desc("count")).take(partitions + 1))
-    sample_size = largest.pop(None, 0)
-    hot = [value for value, sampled in largest.items() if sampled > sample_size / partitions]
-    return key_hash.isin(hot) if hot else None
+    largest = candidates.orderBy(F.desc("count")).take(partitions + 1)
+    hot = [key for key, sampled in largest if key is not None and sampled > largest[0]["count"] / partitions]
+    if not hot:
+        return None
+    is_hot = key_hash.isin([key.key_hash for key in hot])
+    if not isinstance(sample.schema["lead"].dataType, StringType | IntegralType):
+        return is_hot
+    # Naming the values as well lets a scan skip the files and partitions that hold none of them.
+    return any_of([lead.eqNullSafe(value) for value in {key.lead for key in hot}]) & is_hot
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -99,7 +137,7 @@ def lookup_by_shuffle(rows: DataFrame, table: DataFrame, key: str, how: str = "l
     The rows of hot keys stay where they are and meet a broadcast of just their table rows, one for each hot key,
     while the others are joined by shuffle.
     """
-    if rows.schema[key].dataType != table.schema[key].dataType:
+    if rows.schema[key].dataType.simpleString() != table.schema[key].dataType.simpleString():
         raise ValueError(f"{key} must have the same type on both sides of a lookup")
     hot = hot_key_condition(rows, [key])
     if hot is None:

@@ -2,7 +2,10 @@
 
 import json
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +77,22 @@ class FreshFolder(Folder):
     def discard(self) -> None:
         """Remove the folder and what was written into it."""
         self._fs.delete(self._root, True)
+
+
+def parquet_rows(spark: SparkSession, files: Iterable[str]) -> int:
+    """The rows in a few Parquet files, named as ``inputFiles`` names them, going by their footers."""
+    path, input_file, options, reader = (
+        getattr(spark._jvm, f"org.apache.{name}")
+        for name in (
+            "hadoop.fs.Path",
+            "parquet.hadoop.util.HadoopInputFile",
+            "parquet.HadoopReadOptions",
+            "parquet.hadoop.ParquetFileReader",
+        )
+    )
+    settings, rows = spark._jsc.hadoopConfiguration(), 0
+    read_options = options.builder(settings).build()
+    for file in files:
+        with closing(reader(input_file.fromPath(path(unquote(file)), settings), read_options)) as opened:
+            rows += opened.getRecordCount()
+    return rows

@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -94,6 +96,29 @@ def data_files(table: DataFrame) -> set[str]:
     return set(table.inputFiles())
 
 
+@dataclass
+class Work:
+    """What the tasks of some jobs did."""
+
+    rows_read: int = 0
+    rows_written: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Work]:
+    """Count the work of all jobs within a ``with`` block, those of streams too. The counts are there afterwards."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    first_job = context.dagScheduler().nextJobId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().nextJobId()))
+    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs if job for stage in job.stageIds}):
+        work.rows_read += stage.inputRecords()
+        work.rows_written += stage.outputRecords()
+        work.rows_shuffled += stage.shuffleWriteRecords()
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

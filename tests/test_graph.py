@@ -1,8 +1,11 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 from dimwright.operators.graph import follow_to_roots, smallest_connected
+from dimwright.sources.scratch import shared_folder
 from tests.helpers import bag, frame
 
 
@@ -40,3 +43,12 @@ def test_components_equal_merging_sets_edge_by_edge(spark, either_path):
         components |= dict.fromkeys(merged, merged)
     expected = Counter((node, min(members)) for node, members in components.items() if node != min(members))
     assert bag(smallest_connected(frame(spark, edges, "node long, other long"))) == expected
+
+
+def test_only_the_last_pass_is_kept(spark):
+    def pinned_tables():
+        return len(list(Path(urlparse(shared_folder(spark)).path).glob("*/pinned-*")))
+
+    chain, before = spark.range(8).selectExpr("id + 1 AS node", "id AS parent", "id AS other"), pinned_tables()
+    assert follow_to_roots(chain).count() == smallest_connected(chain).count() == 8
+    assert pinned_tables() == before + 2

@@ -15,7 +15,14 @@ from dimwright.operators.sequences import (
     sorted_ids,
     sum_before,
 )
-from dimwright.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING, hot_key_condition, is_small, lookup
+from dimwright.operators.skew import (
+    BROADCAST_ROWS_SETTING,
+    HOT_KEY_ROWS_SETTING,
+    fits_broadcast,
+    hot_key_condition,
+    is_small,
+    lookup,
+)
 from dimwright.session import session_setting
 from tests.helpers import assert_same_rows, bag, frame, nulls_first, plan_of
 
@@ -157,3 +164,14 @@ def test_lookup_counts_a_table_before_it_broadcasts_it(spark, table_rows, is_bro
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
     ):
         assert ("Broadcast" in plan_of(lookup(spark.range(5000), spark.range(table_rows), "id"))) == is_broadcast
+
+
+def test_millions_of_copies_in_a_small_file_are_not_small(spark, tmp_path):
+    spark.range(2_000_000).selectExpr("'guest' AS key").write.parquet(str(tmp_path / "copies"))
+    assert not is_small(spark.read.parquet(str(tmp_path / "copies")))
+
+
+def test_a_few_long_lists_do_not_fit_a_broadcast(spark):
+    with session_setting(spark, BROADCAST_ROWS_SETTING, "100"):
+        assert fits_broadcast(spark.range(10).selectExpr("array_repeat(struct(id, 'text'), 10) AS entries"))
+        assert not fits_broadcast(spark.range(10).selectExpr("array_repeat(struct(id, 'text'), 100) AS entries"))
