@@ -10,7 +10,7 @@ from dimwright.functions.rows import filled, greatest_per_key
 from dimwright.functions.times import instant
 from dimwright.operators.sequences import Sequences, following, max_before, previous
 from dimwright.operators.skew import lookup, pin_if_large, unmatched
-from dimwright.operators.timeline import join_valid_version, timeline
+from dimwright.operators.timeline import join_valid_version, join_valid_version_in_place, timeline
 from dimwright.specs import ACCOUNTS, CHANGED_AT, EFFECTIVE, EXPIRATION, IS_CURRENT, OPEN_END, STORES
 
 
@@ -22,8 +22,8 @@ def _with_account(orders: DataFrame, accounts: DataFrame) -> DataFrame:
 def link_orders(orders: DataFrame, accounts: DataFrame, stores: DataFrame) -> DataFrame:
     """Each order with the account version and the store version that were valid when it was placed, if any."""
     store_periods = timeline(stores, STORES.key, ["category"])
-    with_store = join_valid_version(orders, store_periods, key="store_id", time="ordered_at", name="store")
-    return _with_account(pin_if_large(with_store), accounts).select(
+    with_store = join_valid_version_in_place(orders, store_periods, key="store_id", time="ordered_at", name="store")
+    return _with_account(with_store, accounts).select(
         *orders.columns,
         F.col("account")[EFFECTIVE].alias("account_effective"),
         F.col("account.rank").alias("account_rank"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dimwright.functions.rows import filled
 from dimwright.functions.times import epoch_micros
 from dimwright.operators.sequences import Sequences, following, max_before
-from dimwright.operators.skew import pin_if_large
+from dimwright.operators.skew import fits_broadcast, pin_if_large
 from dimwright.operators.temporal import join_latest
 from dimwright.sources.scratch import pin, pin_measured
 from dimwright.specs import EFFECTIVE, EXPIRATION
@@ -25,6 +25,7 @@ VALID_TO = "valid_to"
 VERSION = "version"
 
 _TICK_BITS = 63
+_PERIODS_TRIED_PER_ROW = 500
 
 
 def timeline(dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -64,6 +65,20 @@ def join_valid_version(
     return joined.withColumn(name, F.when(F.col(time) < period[VALID_TO], period[VERSION]))
 
 
+def join_valid_version_in_place(rows: DataFrame, periods: DataFrame, *, key: str, time: str, name: str) -> DataFrame:
+    """As :func:`join_valid_version`, for a timeline that may be small; the result is cheap to read several times.
+
+    The timeline is broadcast, and the rows are not shuffled, if it passes the size check and no key has so many
+    periods that trying each of them for every row would cost more than the shuffle.
+    """
+    owner = periods.columns[0]
+    crowded = periods.groupBy(owner).count().where(F.col("count") > _PERIODS_TRIED_PER_ROW)
+    if not (fits_broadcast(periods) and crowded.isEmpty()):
+        return pin_if_large(join_valid_version(rows, periods, key=key, time=time, name=name))
+    holds = (rows[key] == periods[owner]) & (periods[VALID_FROM] <= rows[time]) & (rows[time] < periods[VALID_TO])
+    return rows.join(F.broadcast(periods), holds, "left").select(rows["*"], periods[VERSION].alias(name))
+
+
 def _resurfacing_periods(rows: DataFrame, key: str, levels: list[int]) -> DataFrame:
     """The periods in which the version that started last has ended while an older one still holds.
 
