@@ -31,6 +31,7 @@ COMMANDS: dict[str, Command] = {
     "dimension-incremental": dimension.incremental_load,
     "daily-load": daily.daily_load,
     "load-days": daily.load_days,
+    "reprocess-day": daily.reprocess_day,
     "catch-up": dimension.catch_up,
     "initial-load": dimension.initial_load,
     "sync-with-export": dimension.sync_with_export,
@@ -40,6 +41,7 @@ COMMANDS: dict[str, Command] = {
     "stage-all-days": staging.stage_all_days,
     "consolidate": staging.consolidate,
     "compact-log": staging.compact_log,
+    "purge-log": staging.purge_log,
     "quality-filter": staging.quality_filter,
     "import-text": staging.import_text,
     "rebuild-history": history.rebuild_history,
@@ -116,6 +118,7 @@ _COMMON_HELP = {
     "--dim-table": "The dimension table.",
     "--dst-folder": "The folder of the table to keep up to date.",
     "--every": "Keep running, with a batch every so long, such as '5 minutes'; by default stop when the input ends.",
+    "--log-day-col": "The log's partition column, if its values are the UTC days of the time column.",
     "--log-table": "The change log.",
     "--max-files": "Read at most this many files per batch.",
     "--orders-table": "The orders.",
@@ -134,7 +137,7 @@ def _registered_name(name: str) -> str:
 def _value_options(annotation: Any) -> dict[str, Any]:
     """How argparse reads a value of the given type."""
     if get_origin(annotation) is UnionType:
-        (annotation,) = set(get_args(annotation)) - {NoneType}
+        (annotation,) = {str} & set(get_args(annotation)) or set(get_args(annotation)) - {NoneType}
     if get_origin(annotation) is Literal:
         return {"choices": get_args(annotation)}
     if get_origin(annotation) is Sequence:

@@ -32,9 +32,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def change_order(spec: DimensionSpec, index: str) -> list[str]:
+    """The order in which changes are applied, going by an index column in which values may repeat."""
+    return unique([index, *_change_time(spec), KIND, *spec.columns])
+
+
 def arrival_order(spec: DimensionSpec) -> list[str]:
     """The order in which logged changes are staged and applied."""
-    return unique([ARRIVED_AT, *_change_time(spec), KIND, *spec.columns])
+    return change_order(spec, ARRIVED_AT)
 
 
 def source_order(spec: DimensionSpec) -> list[str]:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dimwright.functions.rows import any_of, filled, is_true, kind_is, set_where, version_order
 from dimwright.functions.times import instant
-from dimwright.operators.scd2 import close_versions
 from dimwright.operators.sequences import Sequences, following, number_rows, previous, rows_before
 from dimwright.operators.skew import lookup, pin_if_large
 from dimwright.specs import (
@@ -22,6 +21,7 @@ from dimwright.specs import (
     DimensionSpec,
 )
 
+COPIES_ADDED = "copies_added"
 ERASED = "erased"
 REPLAYS_REMOVED = "replays_removed"
 VERSION_KEY = "version_key"
@@ -36,6 +36,12 @@ def roll_back(dimension: DataFrame, before: datetime) -> DataFrame:
     return set_where(older, closed_since, {EXPIRATION: open_end, IS_CURRENT: F.lit(True)})
 
 
+def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row of which there are more or fewer than before, with the difference as ``copies_added``."""
+    signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))
+    return signed.groupBy(*after.columns).agg(F.sum("_sign").alias(COPIES_ADDED)).where(F.col(COPIES_ADDED) != 0)
+
+
 def repair_intervals(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Let every version end where its key's next one starts, and make the last one current."""
     rows = Sequences.of(dimension, [spec.key], version_order(spec)).scan(_next_start=following(EFFECTIVE)).rows()
@@ -72,6 +78,7 @@ def fill_placeholders(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Give each placeholder the values of its key's first real version, and let it end where that version starts.
 
     A placeholder is a version that has nothing but its key. It keeps its start, since facts refer to it by that.
+    One that a load has closed already gets the same end, so that it leaves neither a gap nor an overlap.
     """
     key, attributes = spec.key, [name for name in spec.columns if name != spec.key]
     is_placeholder = filled(key) & ~any_of([filled(name) for name in attributes])
@@ -81,8 +88,8 @@ def fill_placeholders(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:
     firsts = pin_if_large(awaited.groupBy(key).agg(F.min(F.struct(*version_order(spec))).alias("_first")))
     first = F.col("_first")
     completed = lookup(placeholders, firsts, key).withColumns({name: first[name] for name in attributes})
-    ended = close_versions(completed, F.when(first.isNotNull(), F.greatest(first[EFFECTIVE], EFFECTIVE)))
-    return real.unionByName(ended.drop("_first"))
+    ending = {EXPIRATION: F.greatest(first[EFFECTIVE], EFFECTIVE), IS_CURRENT: F.lit(False)}
+    return real.unionByName(set_where(completed, first.isNotNull(), ending).drop("_first"))
 
 
 def with_version_keys(dimension: DataFrame, spec: DimensionSpec) -> DataFrame:

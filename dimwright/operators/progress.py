@@ -1,59 +1,176 @@
-"""Telling which changes a dimension still lacks, from its record of the index ranges it has been given."""
+"""Telling which changes a dimension still lacks, from its record of the index ranges it has been given.
+
+Indexes alone cannot be trusted: staging a partition again gives the same numbers to other changes. So each range is
+recorded with the count and a checksum of its changes, and a load checks both before it goes by the range.
+"""
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from dimwright.functions.rows import any_of
-from dimwright.operators.slices import index_slice
-from dimwright.sources.dimension import IndexRange
+from dimwright.functions.casts import with_types
+from dimwright.functions.indexes import Bound, Index
+from dimwright.functions.rows import any_of, quoted
+from dimwright.operators.skew import lookup
+from dimwright.sources.dimension import AppliedRange, IndexRange
+from dimwright.sources.scratch import pin, pin_measured
+from dimwright.specs import DimensionSpec
+
+_FINGERPRINT = "_fingerprint"
 
 
 class RestagedError(ValueError):
-    """Changes that a dimension has been given have since been renumbered, added to or removed."""
-
-
-def pending_changes(
-    changes: DataFrame,
-    applied: Sequence[IndexRange],
-    *,
-    partition: Column,
-    index_col: str,
-    start: int | None = None,
-    end: int | None = None,
-) -> tuple[DataFrame, list[IndexRange]]:
-    """The changes from ``start`` to ``end`` that no applied range covers, and the range they span in each partition.
-
-    One pass over the index column finds those ranges and also counts the applied ones again. If a count is off, the
-    indexes no longer mean what they did, and going by them would skip or repeat changes.
+    """Changes that a dimension has been given have since been renumbered, altered or removed."""
+
+    @classmethod
+    def about(cls, ranges: Sequence[IndexRange]) -> Self:
+        """The error for ranges that no longer hold what was applied."""
+        partition = ranges[0].partition
+        rows = sum(span.rows for span in ranges if span.partition == partition)
+        return cls(
+            f"{rows} changes of {f'partition {partition}' if partition else 'the change table'} were applied, but "
+            "their index ranges now hold other rows; roll those loads back or reprocess them"
+        )
+
+
+@dataclass(frozen=True)
+class Progress:
+    """What a comparison with the record has found.
+
+    Attributes:
+        changes: The requested changes that no applied range covers.
+        pending: The range that they span in each partition.
+        altered: The applied ranges that were checked together and no longer hold what was applied.
+        cleared: The applied ranges whose rows are all gone.
     """
-    index = F.col(index_col)
-    if not isinstance(changes.select(index).schema[0].dataType, IntegralType):
-        raise ValueError(f"the index column {index_col} must hold whole numbers")
-
-    def within(ranges: Sequence[IndexRange]) -> Column:
-        return any_of([partition.eqNullSafe(r.partition) & index.between(r.start, r.end - 1) for r in ranges])
-
-    requested = index_slice(changes, index_col, start, end)
-    lowest, beyond = -math.inf if start is None else start, math.inf if end is None else end
-    overlapping = [r for r in applied if lowest < r.end and r.start < beyond]
-    recounted = [r for r in overlapping if lowest <= r.start and r.end <= beyond]
-    new_index = F.when(~within(overlapping), index)
-    per_partition = requested.groupBy(partition).agg(
-        F.min(new_index), F.max(new_index), F.count(new_index), F.count_if(within(recounted))
-    )
-    pending = []
-    for name, first, last, new_rows, applied_rows in sorted(per_partition.collect()):
-        recorded_rows = sum(r.rows for r in recounted if r.partition == name)
-        if applied_rows != recorded_rows:
-            raise RestagedError(
-                f"{recorded_rows} changes of {f'partition {name}' if name else 'the change table'} were applied, but "
-                f"their index ranges now hold {applied_rows}; roll those loads back, or start beyond them"
-            )
-        if new_rows:
-            pending.append(IndexRange(name, first, last + 1, new_rows))
-    begun = [r for r in overlapping if any(r.partition == new.partition for new in pending)]
-    return requested.where(within(pending) & ~within(begun)), pending
+
+    changes: DataFrame
+    pending: list[IndexRange]
+    altered: list[AppliedRange]
+    cleared: list[AppliedRange]
+
+
+@dataclass(frozen=True)
+class ChangeTable:
+    """The rows of a change table. ``partition`` gives each row's partition as text, or null if there are none."""
+
+    rows: DataFrame
+    spec: DimensionSpec
+    index_col: str
+    kind_col: str
+    partition: Column
+
+    @cached_property
+    def index(self) -> Index:
+        """The column that orders the changes."""
+        return Index.of(self.rows, self.index_col)
+
+    def progress(
+        self, applied: Sequence[AppliedRange], start: Bound | None = None, end: Bound | None = None
+    ) -> Progress:
+        """Compare the changes from ``start`` to ``end`` with the record, in one pass.
+
+        A partition is checked as a whole, since it is staged as a whole. Of a table without partitions, only the
+        ranges that the request touches are read. Ranges whose rows are all gone count as cleared away, unless their
+        partition now holds others.
+        """
+        checked = [span for span in applied if span.partition is not None] or self._touching(applied, start, end)
+        requested, is_old = self.index.from_until(start, end), self._within(checked)
+        index = F.col(self.index_col)
+        tallies = (
+            self._fingerprinted(self.rows.where(requested | is_old))
+            .groupBy(self.partition, is_old)
+            .agg(self.index.as_text(F.min(index)), self.index.as_text(F.max(index)), F.count("*"), _checksum())
+            .collect()
+        )
+        found = {(name, old): IndexRange(name, *span, int(checksum)) for name, old, *span, checksum in tallies}
+        pending, altered = [], []
+        for name in sorted({name for name, _ in found}):
+            recorded, old = [span for span in checked if span.partition == name], found.get((name, True))
+            expected = (sum(span.rows for span in recorded), sum(span.checksum for span in recorded))
+            is_intact = (old.rows, old.checksum) == expected if old else name is None
+            if not is_intact:
+                altered += recorded
+            if new := found.get((name, False)):
+                pending.append(new)
+        cleared = [span for span in checked if (span.partition, True) not in found]
+        return Progress(self.rows.where(self._within(pending) & ~is_old), pending, altered, cleared)
+
+    def receipts(self, changes: DataFrame) -> DataFrame:
+        """One number per change. Kept with a load, they later tell the changes it had from those that came late."""
+        return self._fingerprinted(changes).select(_FINGERPRINT)
+
+    def late_changes(self, altered: Sequence[AppliedRange]) -> DataFrame:
+        """The changes that have joined applied ranges since. If any has left them or been altered, that is an error."""
+        if not all(span.receipts for span in altered):
+            raise RestagedError.about(altered)
+        now = self._fingerprinted(self.rows.where(self._within(altered)))
+        then = self._receipts_of(altered)
+        signed = now.selectExpr(_FINGERPRINT, "1 AS sign").unionByName(then.selectExpr(_FINGERPRINT, "-1 AS sign"))
+        surplus = signed.groupBy(_FINGERPRINT).agg(F.sum("sign").alias("_surplus")).where("_surplus != 0")
+        surplus, least = pin_measured(surplus, copies=F.min("_surplus"))
+        if (least["copies"] or 0) <= 0:
+            raise RestagedError.about(altered)
+        late = lookup(now, surplus, _FINGERPRINT, "inner").dropDuplicates([_FINGERPRINT])
+        copies = late.withColumn("_copy", F.explode(F.expr("sequence(1, _surplus)")))
+        return copies.select(*map(quoted, self.rows.columns))
+
+    def applied_by(self, loads: Sequence[AppliedRange]) -> DataFrame:
+        """The rows that some loads have applied, without any that came late."""
+        rows = self._fingerprinted(self.rows.where(self._within(loads)))
+        if all(load.receipts for load in loads):
+            rows = lookup(rows, pin(self._receipts_of(loads).distinct()), _FINGERPRINT, "left_semi")
+        return rows.drop(_FINGERPRINT)
+
+    def load_number(self, loads: Sequence[AppliedRange]) -> Column:
+        """Which of some loads, counting from 0, applied each row; null if none did."""
+        numbers = [F.when(self._within([load]), number) for number, load in enumerate(loads)]
+        return F.coalesce(*numbers, F.lit(None).cast("int"))
+
+    def carried_over(self, loads: Sequence[AppliedRange], copy: DataFrame) -> list[AppliedRange]:
+        """The record of loads from this table, with the checksums that hold for a copy in which values were changed."""
+        if not loads:
+            return []
+        old, new = (
+            dict(self._fingerprinted(rows).groupBy(self.load_number(loads)).agg(_checksum()).collect())
+            for rows in (self.rows, copy)
+        )
+        return [
+            replace(load, checksum=load.checksum + int(new.get(number, 0)) - int(old.get(number, 0)), receipts=None)
+            for number, load in enumerate(loads)
+        ]
+
+    def _receipts_of(self, loads: Sequence[AppliedRange]) -> DataFrame:
+        return self.rows.sparkSession.read.parquet(*(load.receipts for load in loads))
+
+    def _fingerprinted(self, rows: DataFrame) -> DataFrame:
+        """The hash skips nulls, so it is also told where they are."""
+        names = [quoted(name) for name in (self.index_col, self.kind_col, *self.spec.columns)]
+        fingerprint = F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in names)})")
+        return with_types(rows, self.spec.types).withColumn(_FINGERPRINT, fingerprint)
+
+    def _within(self, ranges: Sequence[IndexRange]) -> Column:
+        return any_of([self.partition.eqNullSafe(r.partition) & self.index.between(r.first, r.last) for r in ranges])
+
+    def _touching(self, applied: Sequence[AppliedRange], start: Bound | None, end: Bound | None) -> list[AppliedRange]:
+        """The ranges that overlap a request, and those that overlap them in turn; only their sum can be checked."""
+        value, clusters, reach = self.index.value, [], None
+        for span in sorted(applied, key=lambda span: value(span.first)):
+            if reach is None or value(span.first) > reach:
+                clusters.append([])
+            clusters[-1].append(span)
+            reach = max(value(member.last) for member in clusters[-1])
+
+        def is_requested(span: IndexRange) -> bool:
+            reaches_start = start is None or value(start) <= value(span.last)
+            return reaches_start and (end is None or value(span.first) < value(end))
+
+        return [span for cluster in clusters if any(map(is_requested, cluster)) for span in cluster]
+
+
+def _checksum() -> Column:
+    return F.sum(F.col(_FINGERPRINT).cast("decimal(28, 0)"))

@@ -6,23 +6,21 @@ The result is that of applying the changes one after another:
 * an INSERT only adds a version, so a key may end up with several current rows;
 * a change with a null key closes nothing, and other kinds of change do nothing.
 
-Put another way, a row is closed by the first UPDATE of its key that follows it. :func:`apply_changes` finds that
-UPDATE with a window. Where changes are dated by their load, it only matters in which load there is one, so
-:func:`apply_load` and :func:`apply_successive_loads` get by with an aggregate and a join.
+Put another way, a row is closed by the first UPDATE of its key that follows it, and one window finds that UPDATE.
+Changes are taken by their sequence; those that share it by change time, kind and then the business columns.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimwright.functions.casts import with_types
-from dimwright.functions.rows import filled, is_true, kind_is, set_where
+from dimwright.functions.rows import change_order, filled, is_true, kind_is, set_where
 from dimwright.functions.times import instant
 from dimwright.operators.sequences import Sequences, following
-from dimwright.operators.skew import fits_broadcast, is_small, lookup, pin_if_large
-from dimwright.sources.scratch import pin, pin_measured
+from dimwright.operators.skew import fits_broadcast, is_small
+from dimwright.sources.scratch import pin
 from dimwright.specs import EFFECTIVE, EXPIRATION, INSERT, IS_CURRENT, KIND, OPEN_END, UPDATE, DimensionSpec
 
 SEQUENCE = "_sequence"
@@ -57,75 +55,10 @@ def inserted_versions(changes: DataFrame) -> DataFrame:
     return changes.where(kind_is(INSERT)).drop(KIND, SEQUENCE)
 
 
-def apply_load(
-    dimension: DataFrame,
-    changes: DataFrame,
-    spec: DimensionSpec,
-    load_time: datetime,
-    closing: Sequence[str] = (UPDATE,),
-) -> DataFrame:
-    """The dimension after changes that all take effect at ``load_time``. Only kinds in ``closing`` close rows.
-
-    A row is closed if it comes before the last closing change of its key. That is one number per changed key, however
-    many changes the key has, and while those numbers are few enough to broadcast, no version is shuffled at all.
-    """
-    versions = _current_and_added(dimension, changes)
-    if is_small(versions):
-        # The window takes a single job, which is what counts at this size.
-        return apply_changes(dimension, changes, spec, closing)
-
-    closers = changes.where(kind_is(*closing) & filled(spec.key))
-    last_closers, keys = pin_measured(_last_places(closers, spec.key), tied=F.count_if("_is_tied"))
-    place, last_place = F.col(SEQUENCE), F.col("_last_place")
-    superseded = last_place.isNotNull() & (place.isNull() | (place < last_place))
-    versions = close_versions(lookup(versions, last_closers, spec.key), F.when(superseded, instant(load_time)))
-    if keys["tied"]:
-        # A change that was delivered twice shares its place with its copy, and one of the two closes the other.
-        is_tied = is_true(F.col("_is_tied") & (place == last_place) & kind_is(*closing))
-        tied = pin(lookup(closers, last_closers.where("_is_tied"), spec.key, "inner").where(is_tied))
-        in_turn = closed_by_next(Sequences.of(tied, [spec.key], [KIND, *spec.columns]), F.lit(True))
-        versions = versions.where(~is_tied).unionByName(in_turn.where(kind_is(UPDATE)))
-    return rejoin(dimension.where(~is_true(IS_CURRENT)), versions)
-
-
-def _last_places(changes: DataFrame, key: str) -> DataFrame:
-    """Per key, the place of its last change, and whether several changes share that place."""
-    places = changes.groupBy(key, SEQUENCE).agg((F.count("*") > 1).alias("_is_tied"))
-    return places.groupBy(key).agg(
-        F.max(SEQUENCE).alias("_last_place"), F.max_by("_is_tied", SEQUENCE).alias("_is_tied")
-    )
-
-
-def apply_successive_loads(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The dimension after several loads, each with one effective time and a sequence in which no place comes twice.
-
-    Every key gets a list of the last UPDATE it has in each load, so the list is no longer than the number of loads.
-    A row is closed by the first of them that follows it.
-    """
-    step = F.struct(EFFECTIVE, SEQUENCE)
-    last_updates = (
-        changes.where(kind_is(UPDATE) & filled(spec.key))
-        .groupBy(spec.key, EFFECTIVE)
-        .agg(F.max(SEQUENCE).alias(SEQUENCE))
-        .groupBy(spec.key)
-        .agg(F.collect_list(step).alias("_last_updates"))
-    )
-    versions = lookup(_current_and_added(dimension, changes), pin_if_large(last_updates), spec.key)
-    later = F.filter("_last_updates", lambda update: F.isnull(SEQUENCE) | (update > step))
-    versions = close_versions(versions.withColumn("_closer", F.array_min(later)), F.col("_closer")[EFFECTIVE])
-    return rejoin(dimension.where(~is_true(IS_CURRENT)), versions)
-
-
-def _current_and_added(dimension: DataFrame, changes: DataFrame) -> DataFrame:
-    """All versions that a batch may close. The stored ones have a null kind and sequence."""
-    added = changes.where(kind_is(INSERT, UPDATE))
-    return dimension.where(IS_CURRENT).unionByName(added, allowMissingColumns=True)
-
-
 def apply_changes(
     dimension: DataFrame, changes: DataFrame, spec: DimensionSpec, closing: Sequence[str] = (UPDATE,)
 ) -> DataFrame:
-    """The dimension after changes that each have their own effective time. Only kinds in ``closing`` close rows."""
+    """The dimension after changes, each at its own effective time. Only kinds in ``closing`` close rows."""
     lined_up, unaffected = line_up(dimension, changes.where(kind_is(INSERT, UPDATE, *closing)), spec)
     rows = closed_by_next(lined_up, kind_is(*closing))
     return rejoin(unaffected, rows.where(F.col(KIND).isNull() | kind_is(INSERT, UPDATE)))
@@ -143,7 +76,8 @@ def line_up(dimension: DataFrame, changes: DataFrame, spec: DimensionSpec) -> tu
         if fits_broadcast(mentioned):
             stored, affected = dimension.join(F.broadcast(mentioned), spec.key, "left"), affected & filled("_mentioned")
     current, unaffected = (stored.where(part).select(*dimension.columns) for part in (affected, ~affected))
-    return Sequences.of(current.unionByName(changes, allowMissingColumns=True), [spec.key], [SEQUENCE]), unaffected
+    rows = current.unionByName(changes, allowMissingColumns=True)
+    return Sequences.of(rows, [spec.key], change_order(spec, SEQUENCE)), unaffected
 
 
 def closed_by_next(lined_up: Sequences, closes: Column) -> DataFrame:

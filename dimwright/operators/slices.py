@@ -1,10 +1,11 @@
-"""Selecting the part of a change table that a run works on. Every condition reaches the scan."""
+"""Selecting the part of a change table that a run works on."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
-from dimwright.functions.times import MICROS_PER_SECOND, from_epoch_micros
+from dimwright.functions.indexes import Bound, Index
+from dimwright.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, from_epoch_micros, stamped_day
 from dimwright.operators.sequences import number_rows
 from dimwright.specs import DimensionSpec
 
@@ -19,7 +20,8 @@ def time_slice(rows: DataFrame, timestamp_col: str, ts_from: int, ts_to: int) ->
     """The rows whose time lies in the epoch seconds ``ts_from`` to ``ts_to``, both included.
 
     The time may be a timestamp with or without zone, a date, or a number of epoch seconds. The bounds are
-    converted to the column's type rather than the reverse, so Parquet statistics can skip whole files.
+    converted to the column's type rather than the reverse, so Parquet statistics can skip files by a zoned time or a
+    number. Spark skips nothing by a ``timestamp_ntz``; such a log needs partitions and :func:`day_partitions`.
     """
     time = F.col(timestamp_col)
     first, beyond = _micros(ts_from), _micros(ts_to + 1)
@@ -34,6 +36,15 @@ def time_slice(rows: DataFrame, timestamp_col: str, ts_from: int, ts_to: int) ->
             return rows.where(F.floor(time.try_cast("decimal(38,9)")).between(ts_from, ts_to))
 
 
+def day_partitions(rows: DataFrame, day_col: str, ts_from: int, ts_to: int) -> DataFrame:
+    """The partitions that may hold the given epoch seconds.
+
+    Their values are UTC days: dates, yyyyMMdd or yyyy-MM-dd. A partition that names no day is always read.
+    """
+    day = stamped_day(F.replace(F.col(day_col).cast("string"), F.lit("-")))
+    return rows.where(F.unix_date(day).between(ts_from // SECONDS_PER_DAY, ts_to // SECONDS_PER_DAY) | day.isNull())
+
+
 def _micros(second: int) -> Column:
     return F.lit(max(-_FARTHEST_SECOND, min(second, _FARTHEST_SECOND)) * MICROS_PER_SECOND)
 
@@ -45,11 +56,9 @@ def partition_slice(rows: DataFrame, partition_col: str | None, partition: str |
     return rows if partition_col is None else rows.where(F.col(partition_col) == partition)
 
 
-def index_slice(rows: DataFrame, index_col: str, start: int | None = None, end: int | None = None) -> DataFrame:
+def index_slice(rows: DataFrame, index_col: str, start: Bound | None = None, end: Bound | None = None) -> DataFrame:
     """The rows with ``start <= index < end``, so adjoining ranges share no row. Either bound may be left open."""
-    index = F.col(index_col)
-    rows = rows.where(index.isNotNull() if start is None else index >= start)
-    return rows if end is None else rows.where(index < end)
+    return rows.where(Index.of(rows, index_col).from_until(start, end))
 
 
 def change_slice(
@@ -58,8 +67,8 @@ def change_slice(
     *,
     partition_col: str | None = None,
     partition: str | None = None,
-    start: int | None = None,
-    end: int | None = None,
+    start: Bound | None = None,
+    end: Bound | None = None,
 ) -> DataFrame:
     """The changes of one partition and index range. They are not sorted: loads order them per key."""
     return index_slice(partition_slice(rows, partition_col, partition), index_col, start, end)

@@ -1,14 +1,16 @@
 """Turning log rows into staging rows: a partition value, and ids that fix the order of the changes."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.functions.rows import arrival_order, filled, greatest_per_key, kind_is, unique
-from dimwright.functions.times import day_stamp, month_stamp
+from dimwright.functions.casts import column_types, with_types
+from dimwright.functions.rows import arrival_order, filled, greatest_per_key, is_true, kind_is, quoted, unique
+from dimwright.functions.times import day_stamp, instant, month_stamp
 from dimwright.operators.sequences import number_rows, sorted_ids
-from dimwright.operators.skew import tasks_by_rows
+from dimwright.operators.skew import lookup, pin_if_large, tasks_by_rows
 from dimwright.specs import ARRIVED_AT, INSERT, KIND, PARTITION, ROW_ID, UPDATE, DimensionSpec
 
 
@@ -42,6 +44,14 @@ def consolidate_by_month(stage: DataFrame) -> DataFrame:
     return sorted_ids(distinct.withColumn(PARTITION, month_stamp(ARRIVED_AT)), [PARTITION, ARRIVED_AT], ROW_ID)
 
 
+def without_staged(log: DataFrame, stage: DataFrame, arrived_before: datetime) -> DataFrame:
+    """The log without those rows from before a time that some staged row equals in every log column, nulls included."""
+    is_old, row = is_true(F.col(ARRIVED_AT) < instant(arrived_before)), F.struct(*map(quoted, log.columns)).alias("row")
+    staged = with_types(stage, column_types(log.schema)).where(is_old).select(row, F.lit(True).alias("staged"))
+    marked = lookup(log.where(is_old).select(row), pin_if_large(staged.distinct()), "row")
+    return log.where(~is_old).unionByName(marked.where(F.isnull("staged")).select("row.*"))
+
+
 def last_change_per_day(log: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Each key's last insert or update of each day, with the number of rows it stands for.
 

@@ -4,14 +4,19 @@ import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from dimwright.functions.rows import arrival_order
-from dimwright.functions.times import day_bounds, midnight_after
+from dimwright.functions.rows import arrival_order, is_true
+from dimwright.functions.times import day_bounds, instant, midnight_after
+from dimwright.operators import scd2
+from dimwright.operators.maintenance import roll_back, row_differences
+from dimwright.operators.progress import ChangeTable, RestagedError
 from dimwright.plans.dimension import incremental_load
 from dimwright.plans.staging import historic_load
-from dimwright.sources.dimension import DimensionTable
-from dimwright.sources.tables import table_identity
-from dimwright.specs import ARRIVED_AT, KIND, PARTITION, ROW_ID, dimension_spec
+from dimwright.sources.dimension import AppliedRange, DimensionTable, applied_note
+from dimwright.sources.scratch import pin, scratch_scope
+from dimwright.sources.tables import read_table, replace_table, table_identity
+from dimwright.specs import ARRIVED_AT, EFFECTIVE, EXPIRATION, IS_CURRENT, KIND, PARTITION, ROW_ID, dimension_spec
 
 _LOGGER = logging.getLogger(__name__)
 
@@ -25,6 +30,7 @@ def stage_day(
     run_date: date,
     ts_from: int | None = None,
     ts_to: int | None = None,
+    log_day_col: str | None = None,
 ) -> None:
     """The first step of :func:`daily_load`: replace the staging partition of the run date."""
     day_from, day_to = day_bounds(run_date)
@@ -39,6 +45,7 @@ def stage_day(
         ts_to=day_to if ts_to is None else ts_to,
         surrogate_col=ROW_ID,
         tie_break=arrival_order(dimension_spec(dimension))[1:],
+        log_day_col=log_day_col,
     )
 
 
@@ -53,11 +60,12 @@ def daily_load(
     ts_from: int | None = None,
     ts_to: int | None = None,
     load_time: datetime | None = None,
+    log_day_col: str | None = None,
 ) -> None:
     """Stage the changes of one run date and apply them to the dimension.
 
     After a failure in either step, run it again. A date that has reached the dimension, wholly or in part, is not
-    staged again, because that would renumber changes that are on record as applied.
+    staged again, because that would renumber changes that are on record as applied; reprocess-day corrects it.
 
     Args:
         log_table: The change log.
@@ -73,7 +81,7 @@ def daily_load(
     if any(done.partition == partition and done.source == table_identity(spark, stage_table) for done in applied):
         _LOGGER.info("%s has reached %s already and stays as it was staged", run_date, dim_table)
     else:
-        window = {"run_date": run_date, "ts_from": ts_from, "ts_to": ts_to}
+        window = {"run_date": run_date, "ts_from": ts_from, "ts_to": ts_to, "log_day_col": log_day_col}
         stage_day(spark, dimension, log_table=log_table, stage_table=stage_table, **window)
     incremental_load(
         spark,
@@ -98,6 +106,7 @@ def load_days(
     dim_table: str,
     first_date: date,
     last_date: date,
+    log_day_col: str | None = None,
 ) -> None:
     """Run the daily job for consecutive dates. After a stop, the same call carries on where it had got to.
 
@@ -110,4 +119,55 @@ def load_days(
     """
     tables = {"log_table": log_table, "stage_table": stage_table, "dim_table": dim_table}
     for offset in range((last_date - first_date).days + 1):
-        daily_load(spark, dimension, **tables, run_date=first_date + timedelta(days=offset))
+        daily_load(spark, dimension, **tables, run_date=first_date + timedelta(days=offset), log_day_col=log_day_col)
+
+
+@scratch_scope()
+def reprocess_day(
+    spark: SparkSession,
+    dimension: str,
+    *,
+    log_table: str,
+    stage_table: str,
+    dim_table: str,
+    report_table: str,
+    run_date: date,
+    log_day_col: str | None = None,
+) -> None:
+    """Correct a day that was loaded from a wrong slice: stage it whole, and redo its load and all later ones.
+
+    The later loads are taken from the staging table and keep their load times. Like a rollback, this goes by the times
+    on the versions. The dimension changes in one commit, so after a stop, run it again; a second run changes nothing.
+
+    Args:
+        report_table: Where to list the rows of which the dimension now has more or fewer.
+        run_date: The day to correct.
+    """
+    spec, partition = dimension_spec(dimension), f"{run_date:%Y%m%d}"
+    target, source = DimensionTable(spark, dim_table, spec), table_identity(spark, stage_table)
+    wrong = [load for load in target.applied if (load.source, load.partition) == (source, partition)]
+    since = min((datetime.fromisoformat(load.load_time) for load in wrong), default=midnight_after(run_date))
+    undone = [load for load in target.applied if datetime.fromisoformat(load.dated_until) >= since]
+    if any((load.source, load.mode) != (source, "versions") or load.partition is None for load in undone):
+        raise ValueError(f"only plain loads of partitions of {stage_table} can be redone")
+
+    window = {"run_date": run_date, "log_day_col": log_day_col}
+    stage_day(spark, dimension, log_table=log_table, stage_table=stage_table, **window)
+    later = [load for load in undone if load not in wrong]
+    staged = read_table(spark, stage_table).where(F.col(PARTITION).isin(partition, *(load.partition for load in later)))
+    table = ChangeTable(staged, spec, ROW_ID, KIND, F.col(PARTITION))
+    progress = table.progress(later)
+    if progress.altered or progress.cleared:
+        raise RestagedError.about(progress.altered or progress.cleared)
+    corrected = [AppliedRange.of(span, source, since) for span in progress.pending if span.partition == partition]
+    redone = sorted([*corrected, *later], key=lambda load: datetime.fromisoformat(load.load_time))
+
+    number, times = F.col("_load"), F.lit([load.load_time for load in redone]).cast("array<timestamp_ntz>")
+    batch = staged.withColumn("_load", table.load_number(redone)).where(number.isNotNull())
+    changes = scd2.as_changes(batch, spec, kind_col=KIND, sequence=F.struct(number, ROW_ID), effective=times[number])
+    stored = target.read_existing()
+    may_change = is_true(IS_CURRENT) | (F.greatest(EFFECTIVE, EXPIRATION) >= instant(since))
+    after = pin(scd2.apply_changes(roll_back(stored.where(may_change), since), changes, spec))
+    replace_table(row_differences(stored.where(may_change), after), report_table)
+    record = applied_note([*(load for load in target.applied if load not in undone), *redone])
+    target.write(stored.where(~may_change).unionByName(after), replace=None, notes=record)

@@ -5,7 +5,7 @@ nothing visible, and a load that is submitted again applies only the changes tha
 """
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date, datetime
 from typing import Literal, get_args
 
@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimwright.functions.casts import column_types, with_types
+from dimwright.functions.indexes import Bound
+from dimwright.functions.rows import is_true, kind_is
 from dimwright.functions.times import as_utc, instant, midnight_after, stamped_day, utc_now
 from dimwright.operators import scd2, scd2_variants
 from dimwright.operators.current import changes_from_snapshot
-from dimwright.operators.progress import pending_changes
-from dimwright.operators.skew import pin_if_large
+from dimwright.operators.progress import ChangeTable, RestagedError
+from dimwright.operators.skew import lookup, pin_if_large
 from dimwright.operators.slices import partition_slice, preview_changes, preview_dimension
 from dimwright.sources.dimension import AppliedRange, DimensionTable, applied_note
-from dimwright.sources.scratch import scratch_scope
+from dimwright.sources.scratch import pin, scratch_scope
 from dimwright.sources.stored import CURRENT
 from dimwright.sources.tables import is_plain_parquet, overwrite_partitions, read_table, table_identity
 from dimwright.sources.versioned import VersionedTable
-from dimwright.specs import CHANGED_AT, DELETE, KIND, PARTITION, ROW_ID, UPDATE, dimension_spec
+from dimwright.specs import CHANGED_AT, DELETE, EFFECTIVE, INSERT, KIND, PARTITION, ROW_ID, UPDATE, dimension_spec
 
 LoadMode = Literal["versions", "deletes", "skip-unchanged", "overwrite", "change-time", "inserts-only"]
 
@@ -42,8 +44,8 @@ def incremental_load(
     index_col: str,
     partition_col: str | None = None,
     partition: str | None = None,
-    start: int | None = None,
-    end: int | None = None,
+    start: Bound | None = None,
+    end: Bound | None = None,
     load_time: datetime | None = None,
     mode: LoadMode = "versions",
     quarantine_table: str | None = None,
@@ -52,11 +54,16 @@ def incremental_load(
 ) -> None:
     """Apply a partition and index range of a change table, in index order, to a type-2 dimension.
 
+    A partition that was staged anew since an earlier load is refused. In a table without partitions, changes that have
+    turned up within an applied range are applied now; one that a later change of its key has overtaken only joins the
+    history.
+
     Args:
         src_table: The changes, usually a staging table.
         dst_table: The dimension table; it is created if need be.
         row_kind_col: The column that says INSERT, UPDATE and so on.
-        index_col: The integer column that orders the changes.
+        index_col: The column that orders the changes: a number, a time, text or bytes. Changes that share an index
+            are taken by last_updated_on, kind and then the business columns.
         partition_col: The change table's partition column, if it has one.
         partition: The partition to apply.
         start: The first index to apply.
@@ -79,19 +86,33 @@ def incremental_load(
     staged = partition_slice(read_table(spark, src_table), partition_col, partition)
     target, source = DimensionTable(spark, dst_table, spec), table_identity(spark, src_table)
     earlier = [load for load in _loads_from(target, source, partition is not None) if load.partition == partition]
-    batch, pending = pending_changes(
-        staged, earlier, partition=F.lit(partition).cast("string"), index_col=index_col, start=start, end=end
-    )
+    table = ChangeTable(staged, spec, index_col, row_kind_col, F.lit(partition).cast("string"))
+    progress = table.progress(earlier, start, end)
+    batch, pending = progress.changes, progress.pending
+    if progress.altered:
+        late = table.late_changes(progress.altered).where(table.index.from_until(start, end))
+        batch = pin(with_types(batch, spec.types).unionByName(late))
+        pending = replace(table, rows=batch).progress([]).pending
     if preview:
         preview_changes(batch, index_col).show()
 
     if pending:
-        load = AppliedRange.of(pending[0], source, load_time)
+        load = AppliedRange.of(pending[0], source, load_time, mode)
         effective = F.col(CHANGED_AT) if mode == "change-time" else instant(load_time)
         changes = scd2.as_changes(batch, spec, kind_col=row_kind_col, sequence=F.col(index_col), effective=effective)
-        rows, refused = _apply(mode, target, changes, load_time)
+        if mode == "change-time":
+            (latest,) = changes.agg(F.greatest(F.max(EFFECTIVE), instant(load_time))).first()
+            load = replace(load, dated_until=latest.isoformat())
+        if partition is None:
+            load = replace(load, receipts=target.table.side_folder("receipts").uri)
+            table.receipts(batch).write.parquet(load.receipts)
+        ahead = [done for done in earlier if table.index.value(done.last) > table.index.value(load.first)]
+        if ahead and mode not in ("change-time", "inserts-only"):
+            rows, refused = _apply_behind(mode, target, changes, table, ahead), None
+        else:
+            rows, refused = _apply(mode, target, changes)
         replaced = [] if mode == "inserts-only" else [CURRENT]
-        commit = target.table.prepare(rows, replace=replaced, notes=applied_note([*target.applied, load]))
+        commit = target.prepare(rows, replace=replaced, notes=applied_note([*target.applied, load]))
         if publish:
             if refused is not None:
                 _quarantine(refused.withColumnRenamed(scd2.SEQUENCE, index_col), load, quarantine_table)
@@ -112,16 +133,14 @@ def _loads_from(target: DimensionTable, source: str, by_partition: bool) -> list
     return loads
 
 
-def _apply(
-    mode: LoadMode, target: DimensionTable, changes: DataFrame, load_time: datetime
-) -> tuple[DataFrame, DataFrame | None]:
+def _apply(mode: LoadMode, target: DimensionTable, changes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The rows that a load stores, and the changes that it refuses if its mode refuses any."""
     current, spec = target.read([CURRENT]), target.spec
     match mode:
         case "versions":
-            return scd2.apply_load(current, changes, spec, load_time), None
+            return scd2.apply_changes(current, changes, spec), None
         case "deletes":
-            return scd2.apply_load(current, changes, spec, load_time, closing=(UPDATE, DELETE)), None
+            return scd2.apply_changes(current, changes, spec, closing=(UPDATE, DELETE)), None
         case "skip-unchanged":
             return scd2_variants.apply_skipping_unchanged(current, changes, spec), None
         case "overwrite":
@@ -132,9 +151,23 @@ def _apply(
             return target.widened(scd2.inserted_versions(changes)), None
 
 
+def _apply_behind(
+    mode: LoadMode, target: DimensionTable, changes: DataFrame, table: ChangeTable, ahead: list[AppliedRange]
+) -> DataFrame:
+    """Apply changes after loads that went further. Where one of those has closed the key again, they close nothing."""
+    key, closing = target.spec.key, [UPDATE, DELETE] if mode == "deletes" else [UPDATE]
+    closers = table.applied_by(ahead).where(F.col(table.kind_col).isin(closing))
+    last_closers = pin(closers.groupBy(key).agg(F.max(table.index_col).alias("_last_closer")))
+    marked, overtaken = lookup(changes, last_closers, key), is_true(F.col(scd2.SEQUENCE) < F.col("_last_closer"))
+    rows, _ = _apply(mode, target, marked.where(~overtaken).drop("_last_closer"))
+    history = scd2.close_versions(marked.where(overtaken & kind_is(INSERT, UPDATE)), F.col(EFFECTIVE))
+    return rows.unionByName(history.select(*target.spec.schema.names), allowMissingColumns=True)
+
+
 def _quarantine(refused: DataFrame, load: AppliedRange, table: str) -> None:
     """Each load has a partition of its own in the quarantine, which its restart replaces."""
-    overwrite_partitions(refused.withColumn("load", F.lit(f"{load.partition or 'all'}_{load.start}")), table, "load")
+    name = f"{load.partition or 'all'}_{load.checksum % 2**64:016x}"
+    overwrite_partitions(refused.withColumn("load", F.lit(name)), table, "load")
 
 
 @scratch_scope()
@@ -152,15 +185,19 @@ def catch_up(spark: SparkSession, dimension: str, *, src_table: str, dst_table:
     staged = read_table(spark, src_table).where((F.col(PARTITION) >= first) & day.isNotNull())
     target, source = DimensionTable(spark, dst_table, spec), table_identity(spark, src_table)
     earlier = [load for load in _loads_from(target, source, by_partition=True) if load.partition >= first]
-    batch, pending = pending_changes(staged, earlier, partition=F.col(PARTITION), index_col=ROW_ID)
-    if not pending:
+    progress = ChangeTable(staged, spec, ROW_ID, KIND, F.col(PARTITION)).progress(earlier)
+    if progress.altered:
+        raise RestagedError.about(progress.altered)
+    if not progress.pending:
         _LOGGER.info("%s has no pending partitions", src_table)
         return
 
-    loads = [AppliedRange.of(span, source, midnight_after(date.fromisoformat(span.partition))) for span in pending]
-    effective = F.date_add(day, 1).cast("timestamp_ntz")
-    changes = scd2.as_changes(batch, spec, kind_col=KIND, sequence=F.col(ROW_ID), effective=effective)
-    rows = scd2.apply_successive_loads(target.read([CURRENT]), changes, spec)
+    loads = [
+        AppliedRange.of(span, source, midnight_after(date.fromisoformat(span.partition))) for span in progress.pending
+    ]
+    order = {"sequence": F.struct(PARTITION, ROW_ID), "effective": F.date_add(day, 1).cast("timestamp_ntz")}
+    changes = scd2.as_changes(progress.changes, spec, kind_col=KIND, **order)
+    rows = scd2.apply_changes(target.read([CURRENT]), changes, spec)
     target.write(rows, replace=[CURRENT], notes=applied_note([*target.applied, *loads]))
     _LOGGER.info("%s now contains the partitions up to %s", dst_table, loads[-1].partition)
 
@@ -168,7 +205,7 @@ def catch_up(spark: SparkSession, dimension: str, *, src_table: str, dst_table:
 def applied_ranges(spark: SparkSession, dimension: str, *, dim_table: str) -> DataFrame:
     """List the loads that a dimension contains, newest first, to see where a stopped series has got to."""
     applied = DimensionTable(spark, dim_table, dimension_spec(dimension)).applied
-    columns = "source string, partition string, start long, end long, rows long, load_time string"
+    columns = "source string, partition string, first string, last string, rows long, load_time string, mode string"
     return spark.createDataFrame([asdict(load) for load in reversed(applied)], columns)
 
 
@@ -208,7 +245,7 @@ def sync_with_export(
     current = target.read([CURRENT])
     differences = pin_if_large(changes_from_snapshot(read_table(spark, src_table), current, spec))
     changes = scd2.as_changes(differences, spec, kind_col=KIND, sequence=F.lit(0), effective=instant(load_time))
-    target.write(scd2.apply_load(current, changes, spec, load_time, closing=(UPDATE, DELETE)), replace=[CURRENT])
+    target.write(scd2.apply_changes(current, changes, spec, closing=(UPDATE, DELETE)), replace=[CURRENT])
 
 
 def adopt(spark: SparkSession, dimension: str, *, src_table: str, dst_folder: str) -> None:

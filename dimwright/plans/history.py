@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from dimwright.functions.rows import clustered_by
 from dimwright.functions.times import instant
 from dimwright.operators.history import build_history, candidate_versions, corrections, merge_history
 from dimwright.operators.skew import pin_if_large
@@ -32,7 +31,7 @@ def rebuild_history(
         log = log.where(F.col(ARRIVED_AT) < instant(arrived_before))
     target = DimensionTable(spark, dst_table, spec, closed_by_day=True)
     versions = target.widened(build_history(log, spec))
-    target.write(clustered_by(versions, target.section), replace=None, notes=applied_note([]))
+    target.write(target.clustered(versions), replace=None, notes=applied_note([]))
 
 
 @scratch_scope()

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from dimwright.functions.times import as_utc, month_stamp
 from dimwright.operators import maintenance
+from dimwright.operators.progress import ChangeTable
+from dimwright.sources.cells import period_of
 from dimwright.sources.dimension import DimensionTable, applied_note
 from dimwright.sources.scratch import pin, scratch_scope
 from dimwright.sources.stored import CURRENT
 from dimwright.sources.tables import overwrite_partitions, read_table, replace_table, table_identity
 from dimwright.sources.versioned import VersionedTable
-from dimwright.specs import EXPIRATION, PARTITION, dimension_spec
+from dimwright.specs import EXPIRATION, KIND, PARTITION, ROW_ID, dimension_spec
 
 ARCHIVE_MONTH = "archive_month"
 ARCHIVE_RUN = "archive_run"
@@ -25,14 +27,18 @@ _UNFINISHED_RUN = "unfinished_archive_run"
 def rollback(spark: SparkSession, dimension: str, *, dim_table: str, before: datetime) -> None:
     """Return a dimension to its state just before a time. The loads undone are forgotten, so they can run again.
 
-    This goes by the times on the versions, so it does not undo loads in the modes 'overwrite' and 'change-time'.
+    This goes by the times on the versions. These do not show what a load in mode 'overwrite' or 'change-time' did, so a
+    rollback that would reach such a load, or any version dated by it, is refused.
 
     Args:
         dim_table: The dimension table.
         before: The load time of the first load to undo, in UTC.
     """
     target = DimensionTable(spark, dim_table, dimension_spec(dimension))
-    kept = [applied for applied in target.applied if datetime.fromisoformat(applied.load_time) < as_utc(before)]
+    kept = [load for load in target.applied if datetime.fromisoformat(load.dated_until) < as_utc(before)]
+    for load in target.applied:
+        if load.mode in ("overwrite", "change-time") and load not in kept:
+            raise ValueError(f"the load of {load.load_time} in mode '{load.mode}' cannot be rolled back")
     target.write(maintenance.roll_back(target.read_existing(), before), replace=None, notes=applied_note(kept))
 
 
@@ -97,7 +103,7 @@ def archive(
 
 
 def _move_to_archive(target: DimensionTable, archive_table: str, *, name: str, cutoff: str) -> None:
-    closed = [section for section in target.table.sections() if section != CURRENT]
+    closed = [section for section in target.table.sections() if period_of(section) != CURRENT]
     rows, moves = target.read_existing(closed), maintenance.closed_before(datetime.fromisoformat(cutoff))
     target.table.note({_UNFINISHED_RUN: {"name": name, "cutoff": cutoff}})
     moved = rows.where(moves).withColumns({ARCHIVE_MONTH: month_stamp(EXPIRATION), ARCHIVE_RUN: F.lit(name)})
@@ -159,8 +165,11 @@ def erase_deleted(
         overwrite_partitions(archived, dst_archive_table, ARCHIVE_MONTH, ARCHIVE_RUN)
 
     old_stage, new_stage = table_identity(spark, stage_table), table_identity(spark, dst_stage_table)
-    applied = [replace(done, source=new_stage) if done.source == old_stage else done for done in original.applied]
-    notes = {**original.table.notes, **applied_note(applied)}
+    loads = [load for load in original.applied if load.source == old_stage]
+    partition = F.col(PARTITION) if any(load.partition for load in loads) else F.lit(None)
+    carried = ChangeTable(stage, spec, ROW_ID, KIND, partition).carried_over(loads, read_table(spark, dst_stage_table))
+    renewed = {old: replace(new, source=new_stage) for old, new in zip(loads, carried, strict=True)}
+    notes = {**original.table.notes, **applied_note([renewed.get(load, load) for load in original.applied])}
     DimensionTable(spark, dst_dim_table, spec).write(versions, replace=None, notes=notes)
 
 

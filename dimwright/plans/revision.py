@@ -6,11 +6,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.functions.rows import clustered_by, filled, is_true
+from dimwright.functions.rows import filled, is_true
 from dimwright.functions.times import day_stamp
 from dimwright.operators.skew import fits_broadcast, is_small, lookup
 from dimwright.sources.dimension import DimensionTable
-from dimwright.sources.scratch import pin_measured
+from dimwright.sources.scratch import pin
 from dimwright.sources.stored import CLOSED, Notes
 from dimwright.specs import EFFECTIVE, EXPIRATION, IS_CURRENT
 
@@ -40,14 +40,12 @@ class Revision:
         key, nothing = history.spec.key, history.read([])
         if not history.table.exists:
             return cls(history, [], nothing, nothing)
-        per_key = versions.where(filled(key)).groupBy(key).agg(F.min(EFFECTIVE).alias("_earliest"))
-        earliest, first = pin_measured(per_key, day=day_stamp(F.min("_earliest")))
+        earliest = pin(versions.where(filled(key)).groupBy(key).agg(F.min(EFFECTIVE).alias("_earliest")))
         still_valid = filled("_earliest") & is_true(F.col(IS_CURRENT) | (F.col(EXPIRATION) >= F.col("_earliest")))
 
-        recent = history.read(history.table.sections_from(first["day"]))
-        days = lookup(recent, earliest, key).where(still_valid).select(history.section).distinct()
+        recent = history.read(history.cells.since(history.table, earliest, day_stamp("_earliest")))
         # Maintenance jobs store closed rows without dividing them by day.
-        sections = [CLOSED, *(day for (day,) in days.collect())]
+        sections = [CLOSED, *history.cells.holding(history.table, lookup(recent, earliest, key).where(still_valid))]
 
         stored = history.read(sections)
         if is_small(stored) or not fits_broadcast(earliest):
@@ -59,5 +57,5 @@ class Revision:
 
     def commit(self, revised: DataFrame, notes: Notes | None = None) -> None:
         """Put revised rows in the place of the affected ones."""
-        rows = clustered_by(revised, self.history.section).unionByName(self.unaffected, allowMissingColumns=True)
+        rows = self.history.clustered(revised).unionByName(self.unaffected, allowMissingColumns=True)
         self.history.write(rows, replace=self.sections, notes=notes)

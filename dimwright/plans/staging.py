@@ -1,6 +1,7 @@
 """Jobs that fill and reorganise staging tables. Each replaces only the partitions it writes, so reruns are safe."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from dimwright.functions.rows import clustered_by
 from dimwright.operators import quality, staging
 from dimwright.operators.load_windows import backfill_rows
 from dimwright.operators.quality import ACCEPTED, BAD_COLUMNS, VERDICT
-from dimwright.operators.slices import partition_slice, time_slice
+from dimwright.operators.skew import pin_if_large
+from dimwright.operators.slices import day_partitions, partition_slice, time_slice
 from dimwright.sources.scratch import scratch_scope
 from dimwright.sources.tables import open_table, overwrite_partitions, read_table, replace_table
 from dimwright.specs import PARTITION, dimension_spec
@@ -29,10 +31,12 @@ def historic_load(
     surrogate_col: str | None = None,
     tie_break: Sequence[str] = (),
     gapless: bool = False,
+    log_day_col: str | None = None,
 ) -> None:
     """Cut a time slice out of a change log and write it as one partition of a staging table.
 
-    The log may have any columns. A slice without rows replaces nothing.
+    The log may have any columns, and is read once. A slice without rows replaces nothing. If the staging table has
+    further partition columns, only the combinations of values that occur in the slice are replaced.
 
     Args:
         src_table: The change log.
@@ -46,10 +50,13 @@ def historic_load(
         tie_break: Columns that order changes with equal times.
         gapless: Count ids from 0 without gaps, so that staging the same rows again repeats them.
     """
-    in_window = time_slice(read_table(spark, src_table), timestamp_col, ts_from, ts_to)
-    rows = staging.stamp_partition(in_window, partition_col, partition)
+    log = read_table(spark, src_table)
+    if log_day_col:
+        log = day_partitions(log, log_day_col, ts_from, ts_to)
+    rows = staging.stamp_partition(time_slice(log, timestamp_col, ts_from, ts_to), partition_col, partition)
     if surrogate_col:
-        rows = staging.surrogate_ids(rows, [timestamp_col, *tie_break], surrogate_col, gapless=gapless)
+        # Counting, sampling and sorting would each scan the log.
+        rows = staging.surrogate_ids(pin_if_large(rows), [timestamp_col, *tie_break], surrogate_col, gapless=gapless)
     else:
         # Without ids no reader can see an order across files, so sorting each file does, and saves the shuffle.
         rows = rows.sortWithinPartitions(partition_col, timestamp_col, *tie_break)
@@ -104,6 +111,20 @@ def compact_log(spark: SparkSession, dimension: str, *, src_table: str, dst_tabl
     overwrite_partitions(clustered_by(compacted, F.col(PARTITION)), dst_table, PARTITION)
 
 
+@scratch_scope()
+def purge_log(
+    spark: SparkSession, *, log_table: str, stage_table: str, arrived_before: datetime, dst_table: str | None = None
+) -> None:
+    """Keep a change log small by removing the old rows that staging holds. A row that staging lacks always stays.
+
+    Args:
+        arrived_before: Remove only rows that reached the log before this time, in UTC.
+        dst_table: Write what remains here instead of in place, as a log of plain Parquet files requires.
+    """
+    remaining = staging.without_staged(read_table(spark, log_table), read_table(spark, stage_table), arrived_before)
+    replace_table(remaining, dst_table or log_table)
+
+
 def quality_filter(
     spark: SparkSession, *, src_table: str, dst_table: str, quarantine_table: str, partition: str | None = None
 ) -> None:

@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dimwright.functions.times import SECONDS_PER_DAY, day_bounds
 from dimwright.operators.slices import preview_dimension
 from dimwright.plans import daily, dimension
 from dimwright.queries.history import SNAPSHOT_TO_CHANGES_SQL
@@ -12,7 +13,7 @@ from dimwright.queries.sql_parts import ACCOUNT, ACTS, ARRIVAL_ORDER, OPEN, SECO
 from dimwright.queries.staging import FIRST_RANGE_END, SECOND_RANGE_END, WINDOW_FROM, WINDOW_TO
 from dimwright.queries.workspace import Workspace
 from dimwright.sources.tables import read_table
-from dimwright.specs import ACCOUNTS, KIND, PARTITION, ROW_ID
+from dimwright.specs import ACCOUNTS, ARRIVED_AT, KIND, PARTITION, ROW_ID
 
 _STAGED = "SELECT *, row_id AS step, TIMESTAMP '2024-06-04' AS load_time FROM accounts_stage WHERE ds = '20240603'"
 
@@ -103,6 +104,30 @@ def stores_dimension_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
         return spark.table(target)
 
 
+_FIRST_RUN_START, _FIRST_RUN_END = datetime(2024, 6, 2, 15, 30), datetime(2024, 6, 19, 15, 32, 0, 900_000)
+DIMENSION_LOAD_ANY_INDEX_SQL = applied(f"""
+    SELECT *, row_number() OVER (ORDER BY {ARRIVAL_ORDER}) AS step,
+        if(inserted_at < '{_FIRST_RUN_END}', TIMESTAMP '2024-06-20', TIMESTAMP '2024-06-29') AS load_time
+    FROM accounts_log WHERE inserted_at >= '{_FIRST_RUN_START}'""")
+
+
+def dimension_load_any_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The account dimension after two runs straight from the log, with the time of arrival as the index.
+
+    A source that orders its changes by a time or a log position needs no staging step to number them.
+    """
+    tables = Workspace(spark, sf_dir)
+    log = {"src_table": tables.named("accounts_log"), "row_kind_col": KIND, "index_col": ARRIVED_AT, "preview": False}
+    runs = [
+        {"start": _FIRST_RUN_START, "end": _FIRST_RUN_END, "load_time": datetime(2024, 6, 20)},
+        {"start": _FIRST_RUN_END, "load_time": datetime(2024, 6, 29)},
+    ]
+    with tables.named_dimension_copy("accounts") as target:
+        for run in runs:
+            dimension.incremental_load(spark, "accounts", dst_table=target, **log, **run)
+        return spark.table(target)
+
+
 DAILY_ACCOUNTS_LOAD_SQL = applied(f"""
     WITH in_window AS (
         SELECT {ACCOUNT}, rowkind, row_number() OVER (ORDER BY {ARRIVAL_ORDER}) AS step
@@ -130,9 +155,10 @@ def daily_accounts_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, target)
 
 
-DAILY_LOAD_RESTART_SQL = applied(f"""
+_THREE_DAYS = f"""
     SELECT *, row_number() OVER (ORDER BY {ARRIVAL_ORDER}) AS step, (inserted_at::DATE + 1)::TIMESTAMP AS load_time
-    FROM accounts_log WHERE inserted_at::DATE BETWEEN '2024-06-03' AND '2024-06-05'""")
+    FROM accounts_log WHERE inserted_at::DATE BETWEEN '2024-06-03' AND '2024-06-05'"""
+DAILY_LOAD_RESTART_SQL = applied(_THREE_DAYS)
 
 
 def daily_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -151,6 +177,33 @@ def daily_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, target)
 
 
+DAILY_LOAD_REPROCESS_SQL = f"""
+SELECT * EXCLUDE (sign), sum(sign)::BIGINT AS copies_added FROM (
+    SELECT *, 1 AS sign FROM ({DAILY_LOAD_RESTART_SQL})
+    UNION ALL SELECT *, -1 FROM ({applied(f"{_THREE_DAYS} AND inserted_at >= '2024-06-03 12:00:00'")}))
+GROUP BY ALL HAVING copies_added <> 0
+"""
+
+
+def daily_load_reprocess(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The dimension rows that change when the first of three loaded days, which lacked its morning, is corrected.
+
+    A missed change alters more than its own version: the one before it ends earlier, and later days close other rows.
+    So the day is staged again, and all loads from it on are redone in one commit.
+    """
+    tables, first_day = Workspace(spark, sf_dir), date(2024, 6, 3)
+    stored = {
+        "log_table": tables.named("accounts_log"),
+        "stage_table": tables.output("stage"),
+        "dim_table": tables.dimension_copy("accounts"),
+    }
+    noon = day_bounds(first_day)[0] + SECONDS_PER_DAY // 2
+    daily.daily_load(spark, "accounts", **stored, run_date=first_day, ts_from=noon)
+    daily.load_days(spark, "accounts", **stored, first_date=date(2024, 6, 4), last_date=date(2024, 6, 5))
+    daily.reprocess_day(spark, "accounts", **stored, report_table=tables.output("report"), run_date=first_day)
+    return read_table(spark, tables.output("report"))
+
+
 DIMENSION_CATCH_UP_SQL = applied("""
     SELECT *, row_number() OVER (ORDER BY ds, row_id) AS step, try_strptime(ds, '%Y%m%d') + INTERVAL 1 DAY AS load_time
     FROM accounts_stage

@@ -162,3 +162,28 @@ def dimension_inferred_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
         load_time=datetime(2024, 6, 29),
     )
     return read_table(spark, tables.output("placeholders"))
+
+
+_ATTRIBUTES = ACCOUNT.split(", ")[1:]
+DIMENSION_FILL_PLACEHOLDERS_SQL = f"""
+WITH marked AS (
+    SELECT *, id IS NOT NULL AND {" AND ".join(f"{name} IS NULL" for name in _ATTRIBUTES)} AS is_placeholder
+    FROM accounts_dim_inferred),
+firsts AS (
+    FROM marked WHERE NOT is_placeholder QUALIFY row_number() OVER (PARTITION BY id ORDER BY {VERSION_ORDER}) = 1)
+SELECT id, {", ".join(f"firsts.{name}" for name in _ATTRIBUTES)}, marked.row_effective,
+    greatest(marked.row_effective, firsts.row_effective) AS row_expiration, false AS row_indicator
+FROM marked JOIN firsts USING (id) WHERE marked.is_placeholder
+UNION ALL SELECT * EXCLUDE (is_placeholder) FROM marked
+WHERE NOT (is_placeholder AND EXISTS (FROM firsts WHERE firsts.id = marked.id))
+"""
+
+
+def dimension_fill_placeholders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """An account dimension whose placeholders have taken the values of their accounts' first real versions.
+
+    Orders placed before an account reached the dimension then find it described, and it keeps just one current row.
+    """
+    target = Workspace(spark, sf_dir).dimension_copy("accounts", "accounts_dim_inferred")
+    maintenance.fill_placeholders(spark, "accounts", dim_table=target)
+    return read_table(spark, target)

@@ -1,12 +1,14 @@
 """Filling, refilling and checking the staging table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimwright.operators.quality import ACCEPTED, VERDICT, type_text_rows
 from dimwright.operators.slices import change_slice, preview_changes, slice_view
 from dimwright.plans import staging
-from dimwright.queries.sql_parts import ACCOUNT, ACTS, ARRIVAL_ORDER, LOGGED, SECOND, ascending, descending
+from dimwright.queries.sql_parts import ACCOUNT, ACTS, ARRIVAL_ORDER, LOGGED, SECOND, ascending, descending, same
 from dimwright.queries.workspace import Workspace
 from dimwright.sources.tables import read_table
 from dimwright.specs import ACCOUNTS, ARRIVED_AT, KIND, PARTITION, ROW_ID
@@ -265,3 +267,21 @@ def import_typed_accounts(spark: SparkSession, sf_dir: str) -> DataFrame:
     staging.import_text(spark, "accounts", src_table=text, dst_table=typed, quarantine_table=quarantine)
     faulty = type_text_rows(read_table(spark, quarantine), ACCOUNTS)
     return read_table(spark, typed).unionByName(faulty, allowMissingColumns=True)
+
+
+LOG_PURGE_STAGED_SQL = f"""
+FROM accounts_log AS logged
+WHERE (inserted_at < TIMESTAMP '2024-06-07') IS NOT TRUE
+    OR NOT EXISTS (FROM accounts_stage AS staged WHERE {same("logged", "staged", LOGGED)})
+"""
+
+
+def log_purge_staged(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The account log without the rows from before 7 June 2024 that are safely in staging.
+
+    Purging by age alone would lose for good the changes that a wrong window has missed; those stay, however old.
+    """
+    tables = Workspace(spark, sf_dir)
+    sources = {"log_table": tables.input("accounts_log"), "stage_table": tables.input("accounts_stage")}
+    staging.purge_log(spark, **sources, arrived_before=datetime(2024, 6, 7), dst_table=tables.output("accounts_log"))
+    return read_table(spark, tables.output("accounts_log"))

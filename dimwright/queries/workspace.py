@@ -42,9 +42,9 @@ class Workspace:
         self.read(table).createOrReplaceTempView(name)
         return name
 
-    def dimension_copy(self, dimension: str) -> str:
-        """The path of a dimension table that starts out with the rows of the input dimension."""
-        table = f"{dimension}_dim"
+    def dimension_copy(self, dimension: str, table: str | None = None) -> str:
+        """The path of a dimension table that starts out with the rows of the input dimension, or of another table."""
+        table = table or f"{dimension}_dim"
         adopt(self._spark, dimension, src_table=self.input(table), dst_folder=self.output(table))
         return self.output(table)
 

@@ -1,42 +1,57 @@
-"""Changing an ordinary table of the Spark catalog restartably, whatever its format.
+"""Changing an ordinary table of the Spark catalog so that a failed write leaves it as it was.
 
-Spark cannot update Parquet rows in place, nor overwrite a table that it is reading. So the new rows are first
-written to the shared folder and recorded as pending in a table property; only then do they go into the table. The
-next job that opens the table finishes a pending write. Until it is finished, readers may see part of it.
+Overwriting a table of files in place empties it first. So new rows are written to a folder beside the table, and
+recorded as pending in a table property; only then do they go in, by one of these methods:
 
-A dimension that is partitioned by just its current-row flag, as those created here are, has only its current
-partition replaced by a load. Any other is rewritten whole.
+* ``switch``, for an unpartitioned table of files: the table's location is moved to the new files.
+* ``replace-current``, for a dimension of files that is partitioned by just its current-row flag, as those created here
+  are: newly closed rows are appended, and then the current partition's location is moved. Closed rows stay untouched.
+* ``overwrite``, for any other table: partitions are swapped once all tasks have succeeded, or a table format with
+  transactions takes one commit.
+* ``append``, if nothing is replaced.
+
+Each method has at most one Spark job that changes the table, and no task runs after it. The next job that opens the
+table finishes a pending write. Files that a move has left behind stay until the table's owner removes them.
 """
 
 import json
-from collections.abc import Collection
+import uuid
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimwright.functions.casts import match_by_name
-from dimwright.functions.rows import is_true
+from dimwright.functions.rows import is_true, quoted
 from dimwright.session import session_setting
-from dimwright.sources.scratch import scratch_folder
+from dimwright.sources.filesystem import FreshFolder
+from dimwright.sources.scratch import pin, scratch_scope
 from dimwright.sources.stored import CURRENT, Commit, ConcurrentWriteError, Notes, Sections, StoredTable, empty_frame
 from dimwright.sources.views import table_properties
 from dimwright.specs import IS_CURRENT
 
-_Method = Literal["overwrite", "append", "replace-current"]
+_Method = Literal["switch", "replace-current", "overwrite", "append"]
 
 _STATE_PROPERTY = "dimwright.state"
 
+# The providers whose tables are plain folders of files.
+_FILE_PROVIDERS = {"parquet", "orc", "avro", "json", "csv", "hive"}
+
 
 def partition_columns(spark: SparkSession, name: str) -> list[str]:
     """The columns by which a catalog table is partitioned."""
     return [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
 
 
-def insert_overwrite(rows: DataFrame, name: str, mode: Literal["static", "dynamic"]) -> None:
-    """Overwrite a whole table, or in dynamic mode the partitions that the rows lie in. Columns go by position."""
-    with session_setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", mode):
-        rows.write.insertInto(name, overwrite=True)
+def insert(rows: DataFrame, name: str, overwrite: Literal["static", "dynamic"] | None = None) -> None:
+    """Append rows, or overwrite the whole table, or just the partitions that they lie in. Columns go by position."""
+    with session_setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", overwrite or "static"):
+        rows.write.insertInto(name, overwrite=overwrite is not None)
+
+
+def _text(value: str | None) -> str:
+    """A SQL literal, for the statements that take no parameters."""
+    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class CatalogTable(StoredTable):
@@ -67,18 +82,25 @@ class CatalogTable(StoredTable):
         rows = self.spark.table(self._name)
         return rows if sections is None else rows.where(self._section.isin(list(sections)))
 
+    @scratch_scope()
     def prepare(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> Commit:
-        aside, method, kept_rows = scratch_folder(self.spark, "pending"), "overwrite", 0
+        method, inserted, switched = self._method_for(replace), self.side_folder("pending"), self.side_folder("write")
         if self.exists:
             rows = match_by_name(rows, self.read().schema)
-        rows.write.parquet(aside.path)
-        if self.exists and replace is not None:
-            method = self._method_for(replace, self._read_aside(aside.path))
-            if method == "overwrite":
-                self.read().where(~self._section.isin(list(replace))).write.parquet(aside.path, mode="append")
-            else:
-                kept_rows = self.read().where(_kept_by(method)).count()
-        pending = {"path": aside.uri, "method": method, "kept_rows": kept_rows}
+        if replace and method in ("switch", "overwrite"):
+            rows = rows.unionByName(self.read().where(~self._section.isin(list(replace))))
+        if method == "switch":
+            self._write_like_table(rows, switched.uri)
+        elif method == "replace-current":
+            computed = pin(rows)
+            self._write_like_table(computed.where(IS_CURRENT), switched.uri)
+            switched.subfolder(f"{IS_CURRENT}=true").create_file("_SUCCESS", b"")
+            computed.where(_kept_by(method)).write.parquet(inserted.path)
+        else:
+            rows.write.parquet(inserted.path)
+        appends = self.exists and method in ("append", "replace-current")
+        kept_rows = self.read().where(_kept_by(method)).count() if appends else 0
+        pending = {"method": method, "inserted": inserted.uri, "switched": switched.uri, "kept_rows": kept_rows}
 
         def commit() -> None:
             if self._stored_state() != self._state:
@@ -88,46 +110,93 @@ class CatalogTable(StoredTable):
                 empty_frame(self.spark, rows.schema).write.saveAsTable(self._name, partitionBy=flag)
             self._store_state({**self._next_state(notes), "pending": pending})
             self._finish_pending(**pending)
-            aside.discard()
+            inserted.discard()
 
         return commit
 
     def note(self, notes: Notes) -> None:
         self._store_state(self._next_state(notes))
 
+    def side_folder(self, purpose: str) -> FreshFolder:
+        return FreshFolder(self.spark, self._side_root(), purpose)
+
     def compact(self) -> None:
         """Compacting a catalog table is left to the maintenance of its format."""
 
-    def _method_for(self, replace: Collection[str], rows: DataFrame) -> _Method:
-        """The cheapest way to write. A partition can only be replaced by rows that lie in it, so not by none."""
-        if not replace:
-            return "append"
-        is_partition = set(replace) == {CURRENT} and partition_columns(self.spark, self._name) == [IS_CURRENT]
-        return "replace-current" if is_partition and not rows.where(IS_CURRENT).isEmpty() else "overwrite"
+    def _location(self) -> str | None:
+        """The folder of a table of plain files; ``None`` for any other table."""
+        if not self.exists:
+            return None
+        details = {row[0]: row[1] for row in self._sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)").collect()}
+        return details.get("Location") if details.get("Provider", "").lower() in _FILE_PROVIDERS else None
 
-    def _read_aside(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.read().schema).parquet(path)
+    def _side_root(self) -> str:
+        """The folder beside the table's first location, or else in the warehouse."""
+        in_warehouse = f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self._name}"
+        return self._state.get("side_root") or f"{self._location() or in_warehouse}.writes"
 
-    def _finish_pending(self, path: str, method: _Method, kept_rows: int) -> None:
-        rows = self._read_aside(path)
-        if method == "overwrite":
-            insert_overwrite(rows, self._name, "static")
+    def _method_for(self, replace: Sections) -> _Method:
+        if not self.exists or (replace is not None and not replace):
+            return "append"
+        if self._location() is None:
+            return "overwrite"
+        if not (partitioned_by := partition_columns(self.spark, self._name)):
+            return "switch"
+        return "replace-current" if (set(replace or ()), partitioned_by) == ({CURRENT}, [IS_CURRENT]) else "overwrite"
+
+    def _write_like_table(self, rows: DataFrame, path: str) -> None:
+        """Write files in the table's own format, with its options and buckets, through a twin that is then dropped."""
+        twin = f"{self._name.replace('`', '')}_{uuid.uuid4().hex}"
+        self.spark.sql(f"CREATE TABLE {twin} LIKE {self._name} LOCATION {_text(path)}")
+        try:
+            insert(rows, twin)
+        finally:
+            self.spark.sql(f"DROP TABLE {twin}")
+
+    def _finish_pending(self, method: _Method, inserted: str, switched: str, kept_rows: int) -> None:
+        reader = self.spark.read.schema(self.read().schema)
+        if method == "switch":
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_text(switched)}")
+        elif method == "overwrite":
+            self._overwrite(reader.parquet(inserted))
         else:
-            self._append_once(rows, _kept_by(method), kept_rows)
+            self._append_once(reader.parquet(inserted), _kept_by(method), kept_rows)
         if method == "replace-current":
-            insert_overwrite(rows.where(IS_CURRENT), self._name, "dynamic")
+            current, location = f"PARTITION ({IS_CURRENT} = true)", _text(f"{switched}/{IS_CURRENT}=true")
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {current} LOCATION {location}")
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) {current} SET LOCATION {location}")
         self._store_state({name: value for name, value in self._state.items() if name != "pending"})
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        if self._location() is None:
+            insert(rows, self._name, "static")
+            return
+        insert(rows, self._name, "dynamic")
+        names = [quoted(name) for name in partition_columns(self.spark, self._name)]
+        stored, written = (side.select(*(F.col(name).cast("string") for name in names)) for side in (self.read(), rows))
+        for emptied in stored.subtract(written).collect():
+            values = ", ".join(f"{name} = {_text(value)}" for name, value in zip(names, emptied, strict=True))
+            self._sql(f"ALTER TABLE IDENTIFIER(:name) PARTITION ({values}) SET LOCATION {_text(self._empty_folder())}")
+
+    def _empty_folder(self) -> str:
+        folder = self.side_folder("empty")
+        folder.create_file("_SUCCESS", b"")
+        return folder.uri
+
+    def _sql(self, statement: str, **values: str) -> DataFrame:
+        return self.spark.sql(statement, {"name": self._name, **values})
+
     def _append_once(self, rows: DataFrame, part: Column, rows_before: int) -> None:
         """Append the rows of one part of the table, unless that part's size shows that this has happened."""
         added = self.read().where(part).count() - rows_before
         if added == 0:
-            rows.where(part).write.insertInto(self._name)
+            insert(rows.where(part), self._name)
         elif added != rows.where(part).count():
             raise RuntimeError(f"{self._name} holds part of an interrupted append; take out those {added} rows")
 
     def _next_state(self, notes: Notes | None) -> dict[str, Any]:
-        return {"writes": self._state["writes"] + 1, "notes": {**self.notes, **(notes or {})}}
+        notes = {**self.notes, **(notes or {})}
+        return {"writes": self._state["writes"] + 1, "side_root": self._side_root(), "notes": notes}
 
     def _stored_state(self) -> dict[str, Any]:
         text = table_properties(self.spark, self._name).get(_STATE_PROPERTY)
@@ -135,10 +204,7 @@ class CatalogTable(StoredTable):
 
     def _store_state(self, state: dict[str, Any]) -> None:
         text = json.dumps(state)
-        self.spark.sql(
-            f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_STATE_PROPERTY}' = :state)",
-            {"name": self._name, "state": text},
-        )
+        self._sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_STATE_PROPERTY}' = :state)", state=text)
         self._state = json.loads(text)
 
 

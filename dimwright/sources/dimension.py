@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimwright.functions.casts import column_types, with_types
+from dimwright.functions.rows import clustered_by
 from dimwright.functions.times import day_stamp
-from dimwright.sources.stored import CLOSED, CURRENT, Notes, Sections, empty_frame
-from dimwright.sources.tables import open_table
+from dimwright.sources.cells import Cells, period_of
+from dimwright.sources.stored import CLOSED, CURRENT, Commit, Notes, Sections, empty_frame
+from dimwright.sources.tables import is_path, open_table
+from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import EXPIRATION, IS_CURRENT, DimensionSpec
 
 _APPLIED = "applied"
@@ -19,25 +22,38 @@ _APPLIED = "applied"
 
 @dataclass(frozen=True)
 class IndexRange:
-    """The ``rows`` changes that one load takes from a partition; they have ``start <= index < end``."""
+    """The changes that one load takes from a partition: their first and last index as text, count and checksum."""
 
     partition: str | None
-    start: int
-    end: int
+    first: str
+    last: str
     rows: int
+    checksum: int
 
 
 @dataclass(frozen=True)
 class AppliedRange(IndexRange):
-    """A range that has been applied, with the table it came from and the time of its load."""
+    """A range that has been applied.
+
+    Attributes:
+        source: The table that it came from.
+        load_time: The time of its load.
+        mode: The rules by which it was applied.
+        dated_until: The latest time that the load has put on any version.
+        receipts: The folder with a fingerprint of each change, if the load kept them.
+    """
 
     source: str
     load_time: str
+    mode: str
+    dated_until: str
+    receipts: str | None = None
 
     @classmethod
-    def of(cls, pending: IndexRange, source: str, load_time: datetime) -> Self:
+    def of(cls, pending: IndexRange, source: str, load_time: datetime, mode: str = "versions") -> Self:
         """The record for the load of a pending range."""
-        return cls(**asdict(pending), source=source, load_time=load_time.isoformat())
+        time = load_time.isoformat()
+        return cls(**asdict(pending), source=source, load_time=time, mode=mode, dated_until=time)
 
 
 def applied_note(ranges: Sequence[AppliedRange]) -> Notes:
@@ -48,16 +64,20 @@ def applied_note(ranges: Sequence[AppliedRange]) -> Notes:
 class DimensionTable:
     """A dimension, stored with its current rows apart from the closed ones.
 
-    A load reads and rewrites only the current section and appends what it closes, so its cost follows the number
-    of entities and changes, not the length of history. With ``closed_by_day``, closed rows are further divided by
-    the day they expired, which lets late corrections rewrite only the days they touch.
+    A load reads and rewrites only the current rows and appends what it closes, so its cost follows the number of
+    entities and changes, not the length of history. With ``closed_by_day``, closed rows are further divided by the day
+    they expired, which lets late corrections rewrite only the days they touch. With ``by_key``, all rows are divided
+    into the cells of :mod:`dimwright.sources.cells`, so that a few changes rewrite only a few keys' rows.
     """
 
-    def __init__(self, spark: SparkSession, table: str, spec: DimensionSpec, *, closed_by_day: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, table: str, spec: DimensionSpec, *, closed_by_day: bool = False, by_key: bool = False
+    ) -> None:
         closed = day_stamp(EXPIRATION) if closed_by_day else F.lit(CLOSED)
+        period = F.when(F.col(IS_CURRENT), CURRENT).otherwise(closed)
         self.spec = spec
-        self.section = F.when(F.col(IS_CURRENT), CURRENT).otherwise(closed)
-        self.table = open_table(spark, table, self.section)
+        self.cells, self._by_key = Cells(period, spec.key), by_key and is_path(table)
+        self.table = open_table(spark, table, self.cells.section if self._by_key else period)
 
     @property
     def applied(self) -> list[AppliedRange]:
@@ -72,11 +92,25 @@ class DimensionTable:
 
     def read_existing(self, sections: Sections = None) -> DataFrame:
         """As :meth:`read`, for jobs to which a dimension that was never written can only mean a mistyped name."""
-        return with_types(self.table.read(sections), column_types(self.spec.schema))
+        return with_types(self.table.read(self._with_parts(sections)), column_types(self.spec.schema))
 
     def write(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> None:
         """Store rows in the place of some sections, or with ``None`` of all."""
-        self.table.write(rows, replace=replace, notes=notes)
+        self.prepare(rows, replace=replace, notes=notes)()
+
+    def prepare(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> Commit:
+        """As :meth:`write`, but the rows stay unseen until the function returned is called."""
+        return self.table.prepare(rows, replace=self._with_parts(replace), notes=notes)
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each day together, unless the table is divided by key and does that itself."""
+        return rows if self._by_key else clustered_by(rows, self.cells.day)
+
+    def _with_parts(self, sections: Sections) -> Sections:
+        """Sections, and the parts into which a stream has divided them by key."""
+        if not sections or not isinstance(self.table, VersionedTable):
+            return sections
+        return [*sections, *(name for name in self.table.sections() if period_of(name) in sections)]
 
     def widened(self, rows: DataFrame) -> DataFrame:
         """New versions, with nulls in any columns of the stored table that they lack."""

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimwright.functions.times import month_stamp
+from dimwright.functions.times import day_stamp, month_stamp
+from dimwright.sources.filesystem import Folder
 
 Notes = Mapping[str, Any]
 Sections = Collection[str] | None
@@ -23,6 +24,11 @@ class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one read it. Nothing was committed, so the job can be rerun."""
 
 
+def day_section(time: str) -> Column:
+    """The section of a row in a table that is divided by the day of a time column."""
+    return F.coalesce(day_stamp(time), F.lit("undated"))
+
+
 def month_section(time: str) -> Column:
     """The section of a row in a table that is divided by the month of a time column."""
     return F.coalesce(month_stamp(time), F.lit("undated"))
@@ -72,6 +78,10 @@ class StoredTable(ABC):
     def compact(self) -> None:
         """Rewrite the sections that frequent appends have left in many small pieces."""
 
+    @abstractmethod
+    def side_folder(self, purpose: str) -> Folder:
+        """A new folder that lasts as long as the table, for files that its notes refer to."""
+
     def sections_from(self, first: str | None) -> list[str]:
         """In a table divided by day or month, the sections from one on; those with words for names sort last."""
         return [name for name in self.sections() if first is not None and name >= first]

@@ -1,16 +1,16 @@
 """Tables as jobs name them: text with a slash is a Parquet folder or file, anything else a catalog table or view."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dimwright.functions.casts import match_by_name
 from dimwright.functions.rows import quoted
 from dimwright.session import session_setting
-from dimwright.sources.catalog import CatalogTable, insert_overwrite, partition_columns
+from dimwright.sources.catalog import CatalogTable, insert, partition_columns
 from dimwright.sources.filesystem import Folder
 from dimwright.sources.stored import StoredTable
 from dimwright.sources.upserts import read_upserted
-from dimwright.sources.versioned import VersionedTable, is_versioned
+from dimwright.sources.versioned import SectionRule, VersionedTable, is_versioned
 from dimwright.sources.views import folder_behind
 
 _LAYOUT_FILE = "_layout.json"
@@ -49,7 +49,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
         return spark.read.parquet(table)
 
 
-def open_table(spark: SparkSession, table: str, section: Column | None = None) -> StoredTable:
+def open_table(spark: SparkSession, table: str, section: SectionRule | None = None) -> StoredTable:
     """A table, opened for restartable writes. Whatever a stopped job has left unfinished is finished first."""
     folder = table if is_path(table) else folder_behind(spark, table)
     if folder is None:
@@ -64,30 +64,50 @@ def replace_table(rows: DataFrame, table: str) -> None:
     open_table(rows.sparkSession, table).write(rows, replace=None)
 
 
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether anything has been written to a table."""
+    return bool(Folder(spark, table).names()) if is_path(table) else spark.catalog.tableExists(table)
+
+
 def overwrite_partitions(rows: DataFrame, table: str, *partition_cols: str) -> None:
     """Replace exactly the partitions in which the rows lie, creating the table if need be.
 
-    Columns are matched by name. No rows replace nothing. A table that is partitioned in another way is refused,
-    because overwriting it would drop rows of other partitions.
+    Columns are matched by name. No rows replace nothing. A table may have further partition columns, and then only
+    the combinations of values that the rows have are replaced. One that is not partitioned by all the given columns
+    is refused, because overwriting it would drop rows of other partitions.
     """
+    _write_partitions(rows, table, list(partition_cols), "overwrite")
+
+
+def append_to_partitions(rows: DataFrame, table: str, *partition_cols: str) -> None:
+    """Add rows to a table such as :func:`overwrite_partitions` writes."""
+    _write_partitions(rows, table, list(partition_cols), "append")
+
+
+def _write_partitions(rows: DataFrame, table: str, partition_cols: list[str], mode: str) -> None:
+    spark = rows.sparkSession
     if is_path(table):
-        _overwrite_folder_partitions(rows, table, list(partition_cols))
+        schema, found = _folder_layout(Folder(spark, table), rows, partition_cols)
+        writer = match_by_name(rows, schema).write.partitionBy(found).option("partitionOverwriteMode", "dynamic")
+        writer.mode(mode).parquet(table)
+    elif not spark.catalog.tableExists(table):
+        rows.write.partitionBy(*partition_cols).saveAsTable(table)
     else:
-        _overwrite_catalog_partitions(rows, table, list(partition_cols))
+        _require_partitioning(table, partition_columns(spark, table), partition_cols)
+        insert(match_by_name(rows, spark.table(table).schema), table, "dynamic" if mode == "overwrite" else None)
 
 
-def _overwrite_folder_partitions(rows: DataFrame, path: str, partition_cols: list[str]) -> None:
-    folder = Folder(rows.sparkSession, path)
+def _folder_layout(folder: Folder, rows: DataFrame, partition_cols: list[str]) -> tuple[StructType, list[str]]:
+    """The schema and partition columns of a folder, which the first write fixes."""
     if not folder.holds(_LAYOUT_FILE):
-        found = _partition_cols_on_disk(folder)
+        schema, found = rows.schema, _partition_cols_on_disk(folder)
         if found is not None:
-            _require_partitioning(path, found, partition_cols)
-        schema = rows.schema if found is None else read_table(rows.sparkSession, path).schema
-        folder.create_json(_LAYOUT_FILE, {"schema": schema.jsonValue(), "partitioned_by": partition_cols})
+            _require_partitioning(folder.path, found, partition_cols)
+            schema = read_table(rows.sparkSession, folder.path).schema
+        folder.create_json(_LAYOUT_FILE, {"schema": schema.jsonValue(), "partitioned_by": found or partition_cols})
     layout = folder.read_json(_LAYOUT_FILE)
-    _require_partitioning(path, layout["partitioned_by"], partition_cols)
-    writer = match_by_name(rows, StructType.fromJson(layout["schema"])).write.partitionBy(layout["partitioned_by"])
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    _require_partitioning(folder.path, layout["partitioned_by"], partition_cols)
+    return StructType.fromJson(layout["schema"]), layout["partitioned_by"]
 
 
 def _partition_cols_on_disk(folder: Folder) -> list[str] | None:
@@ -101,15 +121,6 @@ def _partition_cols_on_disk(folder: Folder) -> list[str] | None:
     return [entries[0].partition("=")[0], *(below or [])]
 
 
-def _overwrite_catalog_partitions(rows: DataFrame, name: str, partition_cols: list[str]) -> None:
-    spark = rows.sparkSession
-    if not spark.catalog.tableExists(name):
-        rows.write.partitionBy(*partition_cols).saveAsTable(name)
-        return
-    _require_partitioning(name, sorted(partition_columns(spark, name)), sorted(partition_cols))
-    insert_overwrite(match_by_name(rows, spark.table(name).schema), name, "dynamic")
-
-
 def _require_partitioning(table: str, found: list[str], wanted: list[str]) -> None:
-    if [name.lower() for name in found] != [name.lower() for name in wanted]:
+    if not {name.lower() for name in found} >= {name.lower() for name in wanted}:
         raise ValueError(f"{table} is partitioned by {', '.join(found) or 'nothing'}, not by {', '.join(wanted)}")

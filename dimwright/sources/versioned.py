@@ -29,8 +29,11 @@ UNDIVIDED = "undivided"
 
 MAX_WRITES_PER_SECTION = 200
 
+SectionRule = Column | Callable[[DataFrame], Column]
+
 _COMMITS = "_commits"
 _DATA = "data"
+_SIDE = "side"
 _SECTION = "table_section"
 
 
@@ -51,15 +54,19 @@ def is_versioned(folder: Folder) -> bool:
 
 
 class VersionedTable(StoredTable):
-    """A table as of its latest commit. ``section`` names, for each row written, the section it belongs to."""
+    """A table as of its latest commit.
+
+    ``section`` names, for each row written, the section it belongs to. For a table of many sections it is a function
+    of the rows instead, and the rows of each section are brought together before they are written.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, section: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, section: SectionRule | None = None) -> None:
         self.spark = spark
         self._section = section
         self._root = Folder(spark, path)
         self._commits = self._root.subfolder(_COMMITS)
         commits = [name for name in self._commits.names() if name.endswith(".json")]
-        if not commits and set(self._root.names()) - {_COMMITS, _DATA}:
+        if not commits and set(self._root.names()) - {_COMMITS, _DATA, _SIDE}:
             raise ValueError(f"{path} already holds files that are not a versioned table")
         self._contents = _Contents(**self._commits.read_json(commits[-1])) if commits else _Contents()
 
@@ -93,6 +100,9 @@ class VersionedTable(StoredTable):
     def note(self, notes: Notes) -> None:
         self._commit(notes)
 
+    def side_folder(self, purpose: str) -> Folder:
+        return FreshFolder(self.spark, f"{self._root.path}/{_SIDE}", purpose)
+
     def adopt(self, path: str, schema: StructType) -> None:
         """Start the table from Parquet data that lies elsewhere, without copying or ever changing that data."""
         self._commit(None, schema=schema.jsonValue(), folders={UNDIVIDED: [Folder(self.spark, path).uri]})
@@ -170,7 +180,11 @@ class VersionedTable(StoredTable):
         if self._section is None:
             rows.write.parquet(target.path)
             return {UNDIVIDED: write}
-        rows.withColumn(_SECTION, self._section).write.partitionBy(_SECTION).parquet(target.path)
+        if isinstance(self._section, Column):
+            rows = rows.withColumn(_SECTION, self._section)
+        else:
+            rows = rows.withColumn(_SECTION, self._section(rows)).hint("rebalance", _SECTION)
+        rows.write.partitionBy(_SECTION).parquet(target.path)
         return self._sections_of(write)
 
     def _sections_of(self, write: str) -> dict[str, str]:

@@ -23,7 +23,7 @@ def dimension_writer(log: DataFrame, spec: DimensionSpec, dim_table: str) -> Dat
     The outcome does not depend on how the stream is cut or ordered. Versions keep their kind of change, so when one
     turns up out of order, the versions from its time on are simply lined up again together with it.
     """
-    target = DimensionTable(log.sparkSession, dim_table, spec, closed_by_day=True)
+    target = DimensionTable(log.sparkSession, dim_table, spec, closed_by_day=True, by_key=True)
     order = [EFFECTIVE, *arrival_order(spec)[1:], EXPIRATION]
 
     def store(batch: DataFrame, batch_id: int) -> None:

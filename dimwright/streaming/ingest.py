@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dimwright.functions.rows import any_of, filled
-from dimwright.functions.times import instant
+from dimwright.functions.rows import filled
 from dimwright.operators.skew import unmatched
 from dimwright.operators.staging import stage_by_day
-from dimwright.sources.stored import month_section
-from dimwright.sources.tables import overwrite_partitions
+from dimwright.session import session_setting
+from dimwright.sources.cells import Cells
+from dimwright.sources.filesystem import Folder
+from dimwright.sources.stored import day_section
+from dimwright.sources.tables import append_to_partitions, overwrite_partitions, read_table, table_exists
 from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import ARRIVED_AT, CHANGED_AT, KIND, PARTITION, ROW_ID, DimensionSpec
 from dimwright.streaming.runner import for_each_batch
@@ -19,19 +21,36 @@ BATCH_ID = "batch_id"
 # Leaves room for a trillion rows per day and batch, and for eight million batches.
 _ROW_IDS_PER_BATCH = 2**40
 
+# With version 1, the finished tasks of a killed append would be published by the next one.
+_COMMITTER_VERSION_SETTING = "mapreduce.fileoutputcommitter.algorithm.version"
 
-def staging_writer(log: DataFrame, spec: DimensionSpec, stage_table: str, quarantine_table: str) -> DataStreamWriter:
-    """Stage changes by day of arrival; those without one go to the quarantine.
 
-    Within a day, each micro-batch has a partition of its own and its own range of ids, above those of all earlier
-    batches. So late rows replace nothing, and a repeated batch replaces itself with the same rows and ids.
+def staging_writer(
+    log: DataFrame, spec: DimensionSpec, stage_table: str, quarantine_table: str, checkpoint: str
+) -> DataStreamWriter:
+    """Append changes to an ordinary staging table by day of arrival; those without one go to the quarantine.
+
+    A micro-batch numbers its rows from above every id that its days hold, and notes that first id in the checkpoint
+    before it writes. A repeated batch therefore gives its rows the same ids, and adds only those that are missing.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
-        staged = stage_by_day(batch, spec).withColumn(ROW_ID, F.col(ROW_ID) + F.col(BATCH_ID) * _ROW_IDS_PER_BATCH)
-        overwrite_partitions(staged, stage_table, PARTITION, BATCH_ID)
-        overwrite_partitions(batch.where(~filled(ARRIVED_AT)), quarantine_table, BATCH_ID)
+        spark, note, first_id = batch.sparkSession, f"{batch_id}.json", batch_id * _ROW_IDS_PER_BATCH
+        notes, present = Folder(spark, f"{checkpoint}/first_row_ids"), None
+        if table_exists(spark, stage_table):
+            days = [day for (day,) in batch.select(day_section(ARRIVED_AT)).distinct().collect()]
+            # Statistics on the ids let this skip the files of all earlier batches.
+            ids = read_table(spark, stage_table).select(PARTITION, ROW_ID)
+            present = ids.where(F.col(PARTITION).isin(days) & (F.col(ROW_ID) >= first_id))
+            first_id = present.agg(F.max(ROW_ID) + 1).first()[0] or first_id
+        is_repeat = not notes.create_json(note, first_id)
+        staged = stage_by_day(batch, spec).withColumn(ROW_ID, F.col(ROW_ID) + notes.read_json(note))
+        if is_repeat and present is not None:
+            staged = staged.join(present, [PARTITION, ROW_ID], "left_anti")
+        with session_setting(spark, _COMMITTER_VERSION_SETTING, "2"):
+            append_to_partitions(staged, stage_table, PARTITION)
+        undated = batch.where(~filled(ARRIVED_AT)).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+        overwrite_partitions(undated, quarantine_table, BATCH_ID)
 
     return for_each_batch(log, store)
 
@@ -39,25 +58,18 @@ def staging_writer(log: DataFrame, spec: DimensionSpec, stage_table: str, quaran
 def deduplicating_writer(log: DataFrame, spec: DimensionSpec, folder: str) -> DataStreamWriter:
     """Append each change once, however much later the source delivers it again.
 
-    The output is its own memory of what has been seen. A repeat has the change time of its original, so the table
-    is divided by the month of that time, and a batch is compared only with the times it spans in each month.
+    The output is its own memory of what has been seen. A repeat has the key and the change time of its original, so
+    the table is divided by both, and a batch is compared only with the sections that its own rows fall into.
     """
-    identity = [*spec.columns, KIND]
-    month = month_section(CHANGED_AT)
-    table = VersionedTable(log.sparkSession, folder, month)
-
-    def seen_around(batch: DataFrame) -> DataFrame:
-        spans = batch.groupBy(month).agg(F.min(CHANGED_AT), F.max(CHANGED_AT)).collect()
-        in_span = [F.col(CHANGED_AT).between(instant(first), instant(last)) for _, first, last in spans if first]
-        return table.read([name for name, _, _ in spans]).where(any_of([*in_span, F.isnull(CHANGED_AT)]))
+    identity, cells = [*spec.columns, KIND], Cells(day_section(CHANGED_AT), spec.key)
+    table = VersionedTable(log.sparkSession, folder, cells.section)
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         changes = batch.groupBy(*identity).agg(F.min(ARRIVED_AT).alias(ARRIVED_AT)).select(*spec.log_schema.names)
         if table.exists:
-            seen = seen_around(batch)
+            seen = table.read(cells.holding(table, batch))
             changes = unmatched(changes, seen, [changes[name].eqNullSafe(seen[name]) for name in identity])
-        # Each file then covers a short span of time, so that later batches can skip most files.
-        table.write(changes.repartitionByRange(CHANGED_AT, F.xxhash64(*identity)), replace=())
+        table.write(changes, replace=())
         table.compact()
 
     return for_each_batch(log, store)

@@ -30,7 +30,7 @@ def stream_to_staging(
     """
     spec = dimension_spec(dimension)
     log = read_stream(spark, log_table, spec.log_schema, max_files)
-    run_stream(ingest.staging_writer(log, spec, dst_table, quarantine_table), checkpoint, every)
+    run_stream(ingest.staging_writer(log, spec, dst_table, quarantine_table, checkpoint), checkpoint, every)
 
 
 def stream_deduplicated(

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dimwright.functions.rows import clustered_by, filled, kind_is
-from dimwright.functions.times import day_stamp, instant
+from dimwright.functions.rows import filled, kind_is
+from dimwright.functions.times import day_stamp
 from dimwright.operators.sequences import Sequences, following
 from dimwright.operators.skew import lookup, pin_if_large
 from dimwright.operators.temporal import join_latest
-from dimwright.sources.scratch import pin_measured
-from dimwright.sources.stored import month_section
+from dimwright.sources.cells import Cells, period_of
+from dimwright.sources.scratch import pin
+from dimwright.sources.stored import day_section
 from dimwright.sources.upserts import upsert
 from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import ACCOUNTS, ARRIVED_AT, CHANGED_AT, INSERT, UPDATE
@@ -32,8 +33,8 @@ _STANDING = "standing"
 def enriched_orders_writer(orders: DataFrame, log: DataFrame, folder: str, states_folder: str) -> DataStreamWriter:
     """Give each order the rank and points that its account had when it was placed, and correct them when need be."""
     spark = orders.sparkSession
-    enriched = VersionedTable(spark, folder, month_section("ordered_at"))
-    states = VersionedTable(spark, states_folder, F.coalesce(day_stamp(_SUPERSEDED_AT), F.lit(_STANDING)))
+    enriched = VersionedTable(spark, folder, _order_cells().section)
+    states = VersionedTable(spark, states_folder, _state_cells().section)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         new_orders = batch.where(~filled("state_time")).select(*_ORDER_COLUMNS)
@@ -41,8 +42,8 @@ def enriched_orders_writer(orders: DataFrame, log: DataFrame, folder: str, state
         if note := progress_note(batch, batch_id, states.notes):
             standing = new_states.withColumn(_SUPERSEDED_AT, F.lit(None).cast("timestamp_ntz"))
             states.write(standing, replace=(), notes=note)
-        if _STANDING in states.crowded_sections():
-            _file_superseded(states)
+        if crowded := [name for name in states.crowded_sections() if period_of(name) == _STANDING]:
+            _file_superseded(states, crowded)
         if enriched.exists:
             findings = _with_state(new_orders, _states_for(new_orders, states))
             findings = findings.unionByName(_with_state(_orders_for(new_states, enriched), new_states))
@@ -63,26 +64,30 @@ def _with_state(orders: DataFrame, states: DataFrame) -> DataFrame:
     return joined.select(*_ORDER_COLUMNS, "state.*")
 
 
-def _file_superseded(states: VersionedTable) -> None:
+def _order_cells() -> Cells:
+    return Cells(day_section("ordered_at"), "account_id")
+
+
+def _state_cells() -> Cells:
+    return Cells(F.coalesce(day_stamp(_SUPERSEDED_AT), F.lit(_STANDING)), "account_id")
+
+
+def _file_superseded(states: VersionedTable, sections: list[str]) -> None:
     """Move the states that have a successor out of the way of orders that are placed after it."""
-    in_time = Sequences.of(states.read([_STANDING]).drop(_SUPERSEDED_AT), ["account_id"], _STATE_COLUMNS)
-    filed = in_time.scan(**{_SUPERSEDED_AT: following("state_time")}).rows()
-    states.write(clustered_by(filed, day_stamp(_SUPERSEDED_AT)), replace=[_STANDING])
+    in_time = Sequences.of(states.read(sections).drop(_SUPERSEDED_AT), ["account_id"], _STATE_COLUMNS)
+    states.write(in_time.scan(**{_SUPERSEDED_AT: following("state_time")}).rows(), replace=sections)
 
 
 def _states_for(orders: DataFrame, states: VersionedTable) -> DataFrame:
     """The stored states that can matter to some orders: those of their accounts that stood at or after the first."""
-    per_account = orders.groupBy("account_id").agg(F.min("ordered_at").alias("first_order"))
-    accounts, first = pin_measured(per_account, day=day_stamp(F.min("first_order")))
-    recent = states.read(states.sections_from(first["day"]))
+    accounts = pin(orders.groupBy("account_id").agg(F.min("ordered_at").alias("first_order")))
+    recent = states.read(_state_cells().since(states, accounts, day_stamp("first_order")))
     return pin_if_large(lookup(recent, accounts, "account_id", "left_semi"))
 
 
 def _orders_for(states: DataFrame, orders: VersionedTable) -> DataFrame:
     """The stored orders to which some states can matter: those placed since their account's oldest one."""
-    per_account = states.groupBy("account_id").agg(F.min("state_time").alias("oldest"))
-    accounts, oldest = pin_measured(per_account, time=F.min("oldest"))
-    placed = F.col("ordered_at")
-    recent = orders.read().where(placed >= instant(oldest["time"])) if oldest["time"] else orders.read([])
-    exposed = lookup(recent, accounts, "account_id", "inner").where(placed >= F.col("oldest"))
+    accounts = pin(states.groupBy("account_id").agg(F.min("state_time").alias("oldest")))
+    recent = orders.read(_order_cells().since(orders, accounts, day_stamp("oldest")))
+    exposed = lookup(recent, accounts, "account_id", "inner").where(F.col("ordered_at") >= F.col("oldest"))
     return pin_if_large(exposed.select(*_ORDER_COLUMNS))

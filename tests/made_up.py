@@ -150,6 +150,8 @@ def write_tables(folder: Path, seed: int, size: int) -> str:
         "delivery_orders": (made_up.orders(size // 2), ORDERS_SCHEMA),
         "load_runs": (made_up.runs(size // 24), "run_id long, ds string, ts_from long, ts_to long"),
     }
+    placeholders = [{"id": made_up.pick(*IDS, "awaited"), **made_up.validity()} for _ in range(size // 8)]
+    tables["accounts_dim_inferred"] = (dimension + placeholders, ACCOUNTS.schema)
     for name, (rows, schema) in tables.items():
         parquet(folder / f"{name}.parquet", rows, schema)
     return str(folder)

@@ -1,20 +1,26 @@
+import itertools
 import uuid
-from datetime import date
+from datetime import UTC, date
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from dimwright.functions.times import day_bounds
 from dimwright.operators.progress import RestagedError
-from dimwright.plans import daily, dimension, maintenance
+from dimwright.plans import daily, dimension, maintenance, staging
+from dimwright.queries import loading
 from dimwright.sources.catalog import CatalogTable
 from dimwright.sources.dimension import DimensionTable
 from dimwright.sources.stored import CLOSED
 from dimwright.sources.tables import open_table, overwrite_partitions, read_table, replace_table
-from dimwright.specs import ACCOUNTS, OPEN_END
+from dimwright.specs import ACCOUNTS, OPEN_END, STORES
 from tests import one_by_one
 from tests.helpers import (
     STAGE_SCHEMA,
     Stop,
+    assert_matches_sql,
     assert_same_rows,
     bag,
     data_files,
@@ -72,7 +78,7 @@ def test_a_load_in_ranges_applies_each_change_once(spark, stage, target):
     load(spark, stage, target, start=11, end=2**34, load_time=june(4, 4))
     assert_same_rows(read_table(spark, target), after(june(4), june(4, 2), june(4, 2)))
     record = dimension.applied_ranges(spark, "accounts", dim_table=target).collect()
-    assert [(load.start, load.end, load.rows) for load in record] == [(10, 2**34 + 1, 3), (0, 1, 1)]
+    assert [(load.first, load.last, load.rows) for load in record] == [("10", str(2**34), 3), ("0", "0", 1)]
 
 
 def test_a_partition_that_was_staged_again_after_its_load_is_refused(spark, tmp_path):
@@ -97,7 +103,7 @@ def test_a_partition_that_was_staged_again_after_its_load_is_refused(spark, tmp_
         ({"mode": "merge"}, "unknown mode"),
         ({"mode": "change-time"}, "needs a quarantine"),
         ({"partition": None}, "together"),
-        ({"index_col": "id"}, "whole numbers"),
+        ({"index_col": "inserted_at", "start": "soon"}, "isoformat"),
         ({"name": "stores"}, "missing columns"),
     ],
 )
@@ -243,3 +249,124 @@ def test_the_daily_job_carries_on_after_either_step_has_failed(spark, tmp_path,
     daily.load_days(spark, "accounts", **tables, **days)
     assert_same_rows(read_table(spark, target), after(*[june(4)] * 4, june(5), june(6)))
     assert bag(read_table(spark, tables["stage_table"]), "ds") == bag(CHANGES, "ds")
+
+
+@pytest.mark.parametrize("gapless", [False, True])
+def test_after_restaging_a_load_is_exact_or_refused(spark, tmp_path, gapless):
+    stage, target, (midnight, _) = str(tmp_path / "stage"), str(tmp_path / "dimension"), day_bounds(date(2024, 6, 3))
+
+    def restage(first_hour, last_hour, nickname=None):
+        rows = [staged(0, "INSERT", str(hour), inserted_at=june(3, hour), nickname=nickname) for hour in range(6)]
+        log = parquet(tmp_path / f"{nickname}.parquet", rows, ACCOUNTS.log_schema)
+        window = {"ts_from": midnight + 3600 * first_hour, "ts_to": midnight + 3600 * last_hour, "gapless": gapless}
+        columns = {"partition_col": "ds", "timestamp_col": "inserted_at", "surrogate_col": "row_id"}
+        staging.historic_load(spark, src_table=log, dst_table=stage, partition="20240603", **window, **columns)
+
+    restage(2, 3)
+    load(spark, stage, target)
+    for other_slice in [(0, 5), (2, 3, "edited")]:
+        restage(*other_slice)
+        for start in (0, 2):
+            with pytest.raises(RestagedError):
+                load(spark, stage, target, start=start)
+    restage(2, 5)
+    load(spark, stage, target)
+    assert sorted(bag(read_table(spark, target), "id").elements()) == [("2",), ("3",), ("4",), ("5",)]
+
+
+def load_stores(spark, tmp_path, target, rows, index_type="long", **options):
+    """Add changes, given as index, store and name, to an unpartitioned change table and load from it."""
+    schema = f"position {index_type}, kind string, {STORES.schema[: len(STORES.columns)].toDDL()}"
+    changes = [{"position": index, "kind": "UPDATE", "store_id": key, "store_name": name} for index, key, name in rows]
+    parquet(tmp_path / "changes" / f"{uuid.uuid4().hex}.parquet", changes, schema)
+    tables = {"src_table": str(tmp_path / "changes"), "dst_table": target, "preview": False}
+    dimension.incremental_load(spark, "stores", **tables, row_kind_col="kind", index_col="position", **options)
+    return sorted(bag(read_table(spark, target), "store_name", "row_indicator").elements())
+
+
+@pytest.mark.parametrize("start", [0, 3])
+def test_late_changes_are_applied_once_and_never_displace_a_later_one(spark, tmp_path, start):
+    target = str(tmp_path / "dimension")
+    load_stores(spark, tmp_path, target, [(1, 1, "a"), (2, 2, "b"), (5, 2, "e")])
+    expected = [("a", False), ("b", False), ("c", True), ("d", False), ("e", True), ("f", True)]
+    assert load_stores(spark, tmp_path, target, [(3, 1, "c"), (4, 2, "d"), (6, 3, "f")], start=start) == expected
+    assert load_stores(spark, tmp_path, target, []) == expected
+
+
+@pytest.mark.parametrize(
+    ("index_type", "indexes", "between"),
+    [
+        ("decimal(30,1)", [Decimal("9.5"), Decimal("1E+25")], "9.54"),
+        ("timestamp", [june(3, 0, 0, 0, n).replace(tzinfo=UTC) for n in (1, 2)], "2024-06-03 00:00:00.000002"),
+        ("date", [date(2024, 6, 3), date(2024, 6, 4)], june(3, 12)),
+        ("float", [0.1, 0.3], 0.2),
+        ("binary", [b"\x0a", b"\xf0\x01"], "f0"),
+    ],
+)
+def test_an_index_of_any_ordered_type_loads_and_resumes(spark, tmp_path, index_type, indexes, between):
+    target, rows = str(tmp_path / "dimension"), list(zip(indexes, (1, 1), "ba", strict=True))
+    assert load_stores(spark, tmp_path, target, rows, index_type, end=between) == [("b", True)]
+    for _ in range(2):
+        assert load_stores(spark, tmp_path, target, [], index_type) == [("a", True), ("b", False)]
+
+
+@pytest.mark.parametrize("mode", ["versions", "deletes", "skip-unchanged", "inserts-only", "overwrite", "change-time"])
+def test_a_rollback_and_a_reload_double_nothing_in_any_mode(spark, tmp_path, mode):
+    changes = [staged(n, "UPDATE" if n else "INSERT", "a", last_updated_on=june(3, n), points=n) for n in range(2)]
+    stage, target = parquet(tmp_path / "stage.parquet", changes, STAGE_SCHEMA), str(tmp_path / "dimension")
+    options = {"mode": mode, "quarantine_table": str(tmp_path / "quarantine") if mode == "change-time" else None}
+    load(spark, stage, target, **options)
+    loaded = bag(read_table(spark, target))
+    if mode in ("overwrite", "change-time"):
+        with pytest.raises(ValueError, match="cannot be rolled back"):
+            maintenance.rollback(spark, "accounts", dim_table=target, before=june(4))
+    else:
+        maintenance.rollback(spark, "accounts", dim_table=target, before=june(4))
+    load(spark, stage, target, **options)
+    assert bag(read_table(spark, target)) == loaded
+
+
+@pytest.mark.parametrize("layout", ["", "PARTITIONED BY (row_indicator)", "PARTITIONED BY (row_expiration)"])
+def test_a_task_that_fails_in_any_insert_leaves_a_catalog_table_whole(spark, stage, monkeypatch, layout):
+    name, insert = f"accounts_{uuid.uuid4().hex}", DataFrameWriter.insertInto
+    spark.sql(f"CREATE TABLE {name} ({ACCOUNTS.schema.toDDL()}) USING parquet {layout}")
+    frame(spark, STORED, ACCOUNTS.schema).select(*spark.table(name).columns).write.insertInto(name)
+
+    def failing_after(successes):
+        calls = itertools.count()
+
+        def insert_or_fail(writer, *arguments, **options):
+            broken = writer._df.where("assert_true(rand() < 0.0 * length(id), 'broken on purpose') IS NULL")
+            insert(writer if next(calls) < successes else broken.write, *arguments, **options)
+
+        return insert_or_fail
+
+    for successes in range(2 if "row_indicator" in layout else 1):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="broken on purpose"):
+            patch.setattr(DataFrameWriter, "insertInto", failing_after(successes))
+            load(spark, stage, name)
+        assert_same_rows(spark.newSession().table(name), STORED)
+    load(spark, stage, name)
+    assert_same_rows(spark.table(name), after(*[june(4)] * 4))
+    assert not any("checkpoints" in file for file in data_files(spark.table(name)))
+
+
+def test_reprocessing_a_day_gives_what_whole_loads_give_and_a_second_time_nothing(spark, tmp_path, new_table):
+    arrivals = [{**change, "inserted_at": change["inserted_at"].replace(hour=n)} for n, change in enumerate(CHANGES)]
+    log, report, day = parquet(tmp_path / "log.parquet", arrivals, ACCOUNTS.log_schema), new_table(), date(2024, 6, 3)
+    tables = {"log_table": log, "stage_table": new_table(), "dim_table": new_table()}
+    replace_table(frame(spark, STORED, ACCOUNTS.schema), tables["dim_table"])
+    daily.daily_load(spark, "accounts", **tables, run_date=day, ts_from=day_bounds(day)[0] + 2 * 3600)
+    daily.daily_load(spark, "accounts", **tables, run_date=date(2024, 6, 4))
+    later_day = {file for file in data_files(read_table(spark, tables["stage_table"])) if "=20240604" in file}
+
+    for changed in ({("a", 1, june(4), 1): 1, ("b", 2, june(5), 1): 1}, {}):
+        daily.reprocess_day(spark, "accounts", **tables, report_table=report, run_date=day)
+        assert bag(read_table(spark, report), "id", "points", "row_expiration", "copies_added") == changed
+        assert_same_rows(read_table(spark, tables["dim_table"]), after(*[june(4)] * 4, june(5)))
+    assert later_day < data_files(read_table(spark, tables["stage_table"]))
+
+
+def test_the_reprocessing_example_matches_its_sql(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    assert_matches_sql(loading.daily_load_reprocess(spark, folder), folder, loading.DAILY_LOAD_REPROCESS_SQL)

@@ -17,6 +17,7 @@ EXPECTED = {
     staging.staging_repeatable_ids: staging.STAGING_REPEATABLE_IDS_SQL,
     staging.staging_consolidate: staging.STAGING_CONSOLIDATE_WITHOUT_IDS_SQL,
     staging.log_daily_compaction: staging.LOG_DAILY_COMPACTION_SQL,
+    staging.log_purge_staged: staging.LOG_PURGE_STAGED_SQL,
     staging.change_slice_view: staging.CHANGE_SLICE_VIEW_SQL,
     staging.change_slice_preview: staging.CHANGE_SLICE_PREVIEW_SQL,
     staging.staging_quality_filter: staging.STAGING_QUALITY_FILTER_SQL,
@@ -26,6 +27,7 @@ EXPECTED = {
     loading.stores_dimension_incremental: loading.STORES_DIMENSION_INCREMENTAL_SQL,
     loading.daily_accounts_load: loading.DAILY_ACCOUNTS_LOAD_SQL,
     loading.daily_load_restart: loading.DAILY_LOAD_RESTART_SQL,
+    loading.dimension_load_any_index: loading.DIMENSION_LOAD_ANY_INDEX_SQL,
     loading.dimension_catch_up: loading.DIMENSION_CATCH_UP_SQL,
     loading.dimension_initial_load: loading.DIMENSION_INITIAL_LOAD_SQL,
     loading.dimension_export_sync: loading.DIMENSION_EXPORT_SYNC_SQL,
@@ -47,6 +49,7 @@ EXPECTED = {
     maintenance.account_erasure: maintenance.ACCOUNT_ERASURE_SQL,
     maintenance.dimension_version_keys: maintenance.DIMENSION_VERSION_KEYS_SQL,
     maintenance.dimension_inferred_accounts: maintenance.DIMENSION_INFERRED_ACCOUNTS_SQL,
+    maintenance.dimension_fill_placeholders: maintenance.DIMENSION_FILL_PLACEHOLDERS_SQL,
     audits.load_audit_dimension: audits.LOAD_AUDIT_DIMENSION_SQL,
     audits.staging_index_ranges: audits.STAGING_INDEX_RANGES_SQL,
     audits.dimension_dry_run: audits.DIMENSION_DRY_RUN_SQL,

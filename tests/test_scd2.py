@@ -10,7 +10,7 @@ from dimwright.operators.skew import HOT_KEY_ROWS_SETTING
 from dimwright.session import session_setting
 from dimwright.specs import ACCOUNTS, DELETE, OPEN_END, UPDATE
 from tests import one_by_one
-from tests.helpers import STAGE_SCHEMA, assert_same_rows, bag, frame, june, plan_of, staged, version
+from tests.helpers import STAGE_SCHEMA, assert_same_rows, bag, frame, june, staged, version, work_done
 from tests.made_up import MadeUp
 
 LOADED = june(4)
@@ -23,7 +23,7 @@ def as_changes(rows, effective=None):
 
 def load(spark, dimension, changes, closing=(UPDATE,)):
     batch = as_changes(frame(spark, changes, STAGE_SCHEMA))
-    return scd2.apply_load(frame(spark, dimension, ACCOUNTS.schema), batch, ACCOUNTS, LOADED, closing)
+    return scd2.apply_changes(frame(spark, dimension, ACCOUNTS.schema), batch, ACCOUNTS, closing)
 
 
 def after_load(spark, dimension, changes, closing=(UPDATE,)):
@@ -58,6 +58,12 @@ def test_of_two_copies_of_an_update_one_stays_current(spark, either_path):
     assert after_load(spark, [], [staged(1, "UPDATE", "a", points=1)] * 2) == [("a", 1, False), ("a", 1, True)]
 
 
+def test_changes_that_share_an_index_go_by_time_then_kind_then_values(spark, either_path):
+    changes = [staged(1, kind, "a", points=points) for kind, points in [("UPDATE", 3), ("UPDATE", 2), ("INSERT", 4)]]
+    changes += [staged(1, "INSERT", "b", points=6, last_updated_on=june(2)), staged(1, "UPDATE", "b", points=5)]
+    assert [flag for _, _, flag in after_load(spark, [], changes)] == [False, True, False, True, True]
+
+
 def test_null_keys_and_rows_that_are_not_current_are_never_closed(spark, either_path):
     dimension = [
         version(None, june(1), points=1),
@@ -136,9 +142,10 @@ def test_a_large_load_equals_applying_changes_one_by_one(spark, split_keys, mode
 def test_successive_loads_equal_applying_changes_one_by_one(spark, either_path):
     dimension, changes = random_batch(7)
     in_loads = [{**row, "row_id": row["row_id"] % 50, "inserted_at": june(4, row["row_id"] // 50)} for row in changes]
-    batch = as_changes(frame(spark, in_loads[::-1], STAGE_SCHEMA), F.col("inserted_at"))
+    rows = frame(spark, in_loads[::-1], STAGE_SCHEMA)
+    batch = as_changes(rows.withColumn("row_id", F.struct("inserted_at", "row_id")), F.col("inserted_at"))
     expected, _ = one_by_one.load(dimension, [{**row, "at": row["inserted_at"]} for row in in_loads])
-    assert_same_rows(scd2.apply_successive_loads(frame(spark, dimension, ACCOUNTS.schema), batch, ACCOUNTS), expected)
+    assert_same_rows(scd2.apply_changes(frame(spark, dimension, ACCOUNTS.schema), batch, ACCOUNTS), expected)
 
 
 def test_index_order_decides_even_against_the_change_times(spark, either_path):
@@ -166,11 +173,11 @@ def many_accounts(spark):
         yield [version(str(number), june(1)) for number in range(2000)]
 
 
-def test_a_load_of_few_keys_shuffles_no_version(spark, many_accounts):
+def test_a_load_of_few_keys_shuffles_no_version_of_the_others(spark, many_accounts):
     changes = [{**staged(place, "UPDATE", "7"), "at": LOADED} for place in range(500)]
-    result = load(spark, many_accounts, changes)
-    assert "hashpartitioning" not in plan_of(result)
-    assert_same_rows(result, one_by_one.load(many_accounts, changes)[0])
+    with work_done(spark) as work:
+        assert_same_rows(load(spark, many_accounts, changes), one_by_one.load(many_accounts, changes)[0])
+    assert work.rows_shuffled < 3 * len(changes) < len(many_accounts)
 
 
 def test_keys_that_a_batch_leaves_alone_are_not_lined_up(spark, many_accounts):

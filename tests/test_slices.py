@@ -1,12 +1,12 @@
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 
 import pytest
 
 from dimwright.functions.times import EPOCH
 from dimwright.operators.slices import change_slice, index_slice, partition_slice, slice_view, time_slice
-from dimwright.session import session_setting
-from dimwright.sources.tables import overwrite_partitions, read_table
-from tests.helpers import STAGE_SCHEMA, bag, frame, june, parquet, plan_of, staged
+from dimwright.sources.tables import read_table
+from tests.helpers import bag, frame, parquet, work_done
 
 ENCODINGS = {
     "timestamp_ntz": lambda micros: EPOCH + timedelta(microseconds=micros),
@@ -61,14 +61,19 @@ def test_the_view_numbers_changes_in_index_order(spark):
     assert set(bag(spark.sql("SELECT apply_order, kind FROM numbered_changes"))) == {(1, "a"), (2, "b"), (3, None)}
 
 
-def test_slices_reach_the_scan(spark, tmp_path):
-    log = spark.read.parquet(parquet(tmp_path / "log.parquet", [staged(1, "INSERT", "a")], STAGE_SCHEMA))
-    overwrite_partitions(log, str(tmp_path / "stage"), "ds")
-    stage = read_table(spark, str(tmp_path / "stage"))
-    with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
-        by_time = plan_of(time_slice(log, "inserted_at", 1717200000, 1717286399))
-        by_index = plan_of(change_slice(stage, "row_id", partition_col="ds", partition="20240603", start=3, end=9))
-    assert f"GreaterThanOrEqual(inserted_at,{june(1):%Y-%m-%dT%H:%M})" in by_time
-    assert f"LessThan(inserted_at,{june(2):%Y-%m-%dT%H:%M})" in by_time
-    assert "GreaterThanOrEqual(row_id,3), LessThan(row_id,9)" in by_index
-    assert "= 20240603)" in by_index.partition("PartitionFilters")[2].partition("PushedFilters")[0]
+@pytest.mark.parametrize("data_type", ["timestamp", "long"])
+def test_a_time_slice_skips_the_files_of_other_times(spark, tmp_path, data_type):
+    for second in range(10):
+        parquet(tmp_path / f"{second}.parquet", [(ENCODINGS[data_type](second * 10**6),)] * 5, f"time {data_type}")
+    with work_done(spark) as work:
+        assert len(time_slice(spark.read.parquet(str(tmp_path)), "time", 3, 4).collect()) == 10
+    assert work.rows_read == 10
+
+
+def test_a_change_slice_skips_other_partitions_and_ids(spark, tmp_path):
+    for ds, row_id in product(("20240603", "20240604"), range(5)):
+        parquet(tmp_path / f"ds={ds}" / f"{row_id}.parquet", [(row_id,)], "row_id long")
+    wanted = change_slice(read_table(spark, str(tmp_path)), "row_id", partition_col="ds", partition="20240603", start=3)
+    with work_done(spark) as work:
+        assert values(wanted, "row_id") == [3, 4]
+    assert work.rows_read == 2

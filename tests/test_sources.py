@@ -4,7 +4,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from dimwright.sources import upserts, versioned
@@ -125,18 +124,20 @@ def test_a_view_follows_its_table_even_past_a_stop(spark, tmp_path, monkeypatch)
         VersionedTable(spark, f"{tmp_path}/other").publish_as(name)
 
 
-@pytest.mark.parametrize("stops_after_inserting", [False, True])
+@pytest.mark.parametrize("rows_are_in", [False, True])
 @pytest.mark.parametrize(("replace", "expected"), [(None, [("b", 2)]), ([], [("a", 1), ("b", 2)])])
-def test_a_stopped_catalog_write_is_finished_once(spark, monkeypatch, stops_after_inserting, replace, expected):
-    name, insert = f"table_{uuid.uuid4().hex}", DataFrameWriter.insertInto
+def test_a_stopped_catalog_write_is_finished_once(spark, monkeypatch, rows_are_in, replace, expected):
+    name, store = f"table_{uuid.uuid4().hex}", CatalogTable._store_state
     replace_table(frame(spark, [("a", 1)], SCHEMA), name)
 
-    def insert_and_stop(*arguments, **options):
-        insert(*arguments, **options)
-        raise Stop
+    def stop_while_pending(table, state):
+        if "pending" in state:
+            store(table, state)
+        if "pending" not in state or not rows_are_in:
+            raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(DataFrameWriter, "insertInto", insert_and_stop if stops_after_inserting else stop)
+        patch.setattr(CatalogTable, "_store_state", stop_while_pending)
         CatalogTable(spark, name).write(frame(spark, [("b", 2)], SCHEMA), replace=replace, notes={"done": True})
     assert CatalogTable(spark, name).notes == {"done": True}
     assert content(spark, name) == expected

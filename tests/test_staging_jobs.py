@@ -2,13 +2,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimwright.functions.times import day_bounds
+from dimwright.operators.skew import HOT_KEY_ROWS_SETTING
 from dimwright.plans import staging
 from dimwright.session import session_setting
-from dimwright.sources.tables import overwrite_partitions, read_table
+from dimwright.sources.tables import overwrite_partitions, read_table, replace_table
 from dimwright.specs import ACCOUNTS
-from tests.helpers import STAGE_SCHEMA, assert_ids_follow_arrival, bag, data_files, frame, june, parquet, staged
+from tests.helpers import (
+    STAGE_SCHEMA,
+    assert_ids_follow_arrival,
+    bag,
+    data_files,
+    frame,
+    june,
+    parquet,
+    staged,
+    work_done,
+)
 
 JUNE_3, JUNE_4, JUNE_9 = (day_bounds(june(day).date()) for day in (3, 4, 9))
+RUNS_SCHEMA = "run_id long, ds string, ts_from long, ts_to long"
 
 
 @pytest.fixture
@@ -44,14 +56,49 @@ def test_staging_a_staged_table_replaces_its_partition_value_and_ids(spark, tmp_
     assert bag(result, "ds", "row_id") == {("0001", 0): 1}
 
 
-def test_a_flood_of_copies_is_staged_by_several_tasks(spark, tmp_path, split_keys):
+@pytest.mark.parametrize(("layout", "day_col", "days_read"), [("%F", "day", 1), ("%Y%m%d", "day", 1), ("%d", None, 20)])
+def test_a_log_is_read_once_and_only_where_the_window_lies(spark, tmp_path, either_path, layout, day_col, days_read):
+    log = tmp_path / "log"
+    for day in map(june, range(1, 21)):
+        parquet(log / f"day={day:{layout}}" / "0.parquet", [{"inserted_at": day}] * 10, ACCOUNTS.log_schema)
+    with work_done(spark) as work:
+        result = stage(spark, str(log), str(tmp_path / "stage"), "20240603", JUNE_3, log_day_col=day_col)
+    passes_over_the_slice = 3
+    assert result.count() == 10
+    assert work.rows_read <= 10 * (days_read + passes_over_the_slice)
+
+
+def test_further_partition_columns_narrow_what_is_replaced(spark, log, new_table):
+    table, old_rows = new_table(), [staged(7, "INSERT", key, "20240603") for key in ("early", "other")]
+    overwrite_partitions(frame(spark, old_rows, STAGE_SCHEMA), table, "id", "ds")
+    result = stage(spark, log, table, "20240603", JUNE_3)
+    assert bag(result, "id", "rowkind") == {("early", None): 2, ("late", None): 2, ("other", "INSERT"): 1}
+
+
+def test_a_purge_keeps_what_is_recent_or_was_never_staged(spark, log, tmp_path, new_table):
+    table, in_staging = new_table(), [staged(0, None, "early"), staged(1, None, "next day", inserted_at=june(4))]
+    replace_table(read_table(spark, log), table)
+    stage_table = parquet(tmp_path / "stage.parquet", in_staging, STAGE_SCHEMA)
+    for _ in range(2):
+        staging.purge_log(spark, log_table=table, stage_table=stage_table, arrived_before=june(4))
+        assert bag(read_table(spark, table), "id") == {("late",): 2, ("next day",): 2, ("undated",): 2}
+
+
+@pytest.mark.parametrize("by_backfill", [False, True])
+def test_a_flood_of_copies_is_staged_by_several_tasks(spark, tmp_path, by_backfill):
+    runs = parquet(tmp_path / "runs.parquet", [(1, "20240603", *JUNE_3)], RUNS_SCHEMA)
+    log, table = str(tmp_path / "log"), str(tmp_path / "stage")
     for part in range(6):
         parquet(tmp_path / "log" / f"{part}.parquet", [{"id": "a", "inserted_at": june(3)}] * 500, ACCOUNTS.log_schema)
     with (
-        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "true"),
+        session_setting(spark, HOT_KEY_ROWS_SETTING, "1000"),
         session_setting(spark, "spark.sql.files.minPartitionNum", "6"),
     ):
-        result = stage(spark, str(tmp_path / "log"), str(tmp_path / "stage"), "20240603", JUNE_3)
+        if by_backfill:
+            staging.backfill(spark, src_table=log, runs_table=runs, dst_table=table)
+        else:
+            stage(spark, log, table, "20240603", JUNE_3)
+    result = read_table(spark, table)
     assert max(bag(result.select(F.input_file_name())).values()) <= 1000
     assert result.count() == 3000
     assert_ids_follow_arrival(result)
@@ -65,7 +112,7 @@ def test_a_backfill_equals_its_runs_one_after_another_and_can_be_repeated(spark,
         (4, "b", JUNE_3[1], JUNE_4[0]),
         (5, "kept", JUNE_4[1], JUNE_3[0]),
     ]
-    runs_table = parquet(tmp_path / "runs.parquet", runs[::-1], "run_id long, ds string, ts_from long, ts_to long")
+    runs_table = parquet(tmp_path / "runs.parquet", runs[::-1], RUNS_SCHEMA)
     together, in_turn = str(tmp_path / "together"), str(tmp_path / "in_turn")
     for table in (together, in_turn):
         old_rows = [staged(5, "INSERT", "old", ds=ds) for ds in ("a", "kept")]

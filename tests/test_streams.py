@@ -1,23 +1,27 @@
 """The continuous jobs on input that comes in pieces and out of order, with a stop on the way."""
 
-from collections import defaultdict
-from itertools import pairwise
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from dimwright.functions.times import EPOCH
+from dimwright.plans import daily, dimension, staging
 from dimwright.queries import streams
 from dimwright.sources import versioned
 from dimwright.sources.tables import read_table
 from dimwright.specs import ACCOUNTS, ORDERS_SCHEMA
 from dimwright.streaming import jobs
 from dimwright.streaming.monitoring import read_edit_sessions
-from tests.helpers import Stop, assert_matches_sql, bag, june, parquet
+from tests.helpers import Stop, assert_matches_sql, bag, june, parquet, work_done
 
 PIECES = 4
 STOPPED_BATCH = 1
+LOG = ACCOUNTS.log_schema
+
+
+def change(key, time):
+    return {"id": key, "rowkind": "UPDATE", "last_updated_on": time, "inserted_at": time}
 
 
 @pytest.fixture(autouse=True)
@@ -67,16 +71,49 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
-def test_staging_takes_each_row_once_and_gives_later_rows_greater_ids(spark, made_up_tables, run_with_a_stop, output):
+def test_staging_takes_each_row_once_and_gives_it_an_id_of_its_own(spark, made_up_tables, run_with_a_stop, output):
     run_with_a_stop(jobs.stream_to_staging, "accounts", dst_table=output, quarantine_table=f"{output}_quarantine")
     stage, log = read_table(spark, output), read_table(spark, f"{made_up_tables}/accounts_log.parquet")
     assert_matches_sql(stage, made_up_tables, streams.STREAM_LOG_TO_STAGING_WITHOUT_IDS_SQL)
     assert bag(read_table(spark, f"{output}_quarantine"), *log.columns) == bag(log.where("inserted_at IS NULL"))
-
-    ids_by_day = defaultdict(list)
-    for day, _, row_id in sorted(bag(stage, "ds", "batch_id", "row_id").elements()):
-        ids_by_day[day].append(row_id)
-    assert all(earlier < later for ids in ids_by_day.values() for earlier, later in pairwise([-1, *ids]))
+    assert max(bag(stage, "ds", "row_id").values()) == 1
+
+
+def test_a_streamed_table_is_an_ordinary_staging_table(spark, tmp_path, output):
+    log, day = str(tmp_path / "log"), june(3).date()
+
+    def stream(hour):
+        parquet(tmp_path / "log" / f"{hour}.parquet", [change("a", june(3)), change(str(hour), june(3, hour))], LOG)
+        outputs = {"dst_table": output, "quarantine_table": f"{output}_quarantine"}
+        jobs.stream_to_staging(spark, "accounts", log_table=log, **outputs, checkpoint=f"{output}_checkpoint")
+        return [key for _, key in sorted(bag(read_table(spark, output), "row_id", "id").elements())]
+
+    stream(9)
+    assert stream(5) == ["a", "9", "a", "5"]
+    staging.consolidate(spark, src_table=output, dst_table=f"{output}_monthly")
+    assert read_table(spark, f"{output}_monthly").count() == 3
+    daily.stage_day(spark, "accounts", log_table=log, stage_table=output, run_date=day)
+    assert stream(7) == ["a", "a", "5", "9", "a", "7"]
+    dimension.catch_up(spark, "accounts", src_table=output, dst_table=f"{output}_dimension", since=day)
+    assert read_table(spark, f"{output}_dimension").count() == 6
+
+
+@pytest.mark.parametrize("job", [jobs.stream_to_dimension, jobs.stream_deduplicated, jobs.stream_enriched_orders])
+def test_a_small_batch_with_an_ancient_row_touches_a_small_share_of_the_table(spark, tmp_path, output, job):
+    history = [change(str(number % 800), june(1 + number % 23)) for number in range(8000)]
+    options = {"log_table": str(tmp_path / "log"), "dst_folder": output, "checkpoint": f"{output}_checkpoint"}
+    if job is jobs.stream_enriched_orders:
+        orders = [{"order_id": n, "account_id": row["id"], "ordered_at": june(9)} for n, row in enumerate(history)]
+        parquet(tmp_path / "orders" / "0.parquet", orders, ORDERS_SCHEMA)
+        options |= {"orders_table": str(tmp_path / "orders"), "states_folder": f"{output}_states"}
+    else:
+        options["dimension"] = "accounts"
+    parquet(tmp_path / "log" / "0.parquet", history, LOG)
+    job(spark, **options)
+    parquet(tmp_path / "log" / "1.parquet", [change("7", EPOCH), change("7", june(24))], LOG)
+    with work_done(spark) as work:
+        job(spark, **options)
+    assert 0 < work.rows_read < len(history) / 4 and work.rows_written < len(history) / 10
 
 
 def test_the_dimension_does_not_depend_on_the_cut(spark, made_up_tables, run_with_a_stop, output, either_path):
