@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences: filter by quality, remove three kinds of repetition, then pack.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder that holds the tables. Its result
-is written as Parquet and read back, so no stage is computed twice and a lost executor costs part of one stage at most.
+Each stage takes a session, the documents that the stage before it kept, and the folder that holds the tables. Its
+result is written as Parquet and read back, so no stage is computed twice and a lost executor costs part of one at most.
 All stages but the last return the columns that they were given, whatever their names, and no rows give no rows.
 """
 
@@ -48,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every row and give each piece, with its packed ``ids``, a place in a sequence of 2,048 tokens."""
-    packed = pack_pieces(document_pieces(docs), streams_for(docs.count()))
+    packed = pack_pieces(document_pieces(docs), streams_for(docs))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 

@@ -33,9 +33,9 @@ def _pairwise_products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, co
     """The inner products of chosen pairs of rows. Doubles are summed in order, so equal vectors tie exactly."""
     products, step = np.empty(len(rows), left.dtype), max(1, _VALUES_PER_GATHER // left.shape[1])
     for start in range(0, len(rows), step):
-        one, two = left.take(rows[start : start + step], axis=0), right.take(columns[start : start + step], axis=0)
-        exact = left.dtype == np.float64
-        products[start : start + step] = np.cumsum(one * two, axis=1)[:, -1] if exact else np.einsum("ij,ij->i", one, two)
+        some = slice(start, start + step)
+        one, two = left.take(rows[some], axis=0), right.take(columns[some], axis=0)
+        products[some] = np.cumsum(one * two, axis=1)[:, -1] if left.dtype == float else np.einsum("ij,ij->i", one, two)
     return products
 
 
@@ -76,7 +76,7 @@ class Scan:
         self._queries, self._candidates, self._k = queries, candidates, k
         self.scores = np.full((len(queries.ids), k), -np.inf)
         self.ids = np.zeros((len(queries.ids), k), np.int64)
-        self.pairs_begun = self.pairs_finished = 0
+        self.blocks_read = 0
         width = queries.originals.shape[1]
         share = np.cumsum([block.shape[1] for block in queries.blocks]) / width
         deviation = np.sqrt(2 * share * (1 - share) / (width + 2))
@@ -96,17 +96,17 @@ class Scan:
         radii = (2 - 2 * np.clip(cosines, -1e6, 2)).astype(np.float32)
         distances = queries.squares[0][asking, None] + candidates.squares[0][some]
         distances -= 2 * queries.blocks[0][asking] @ candidates.blocks[0][some].T
-        self.pairs_begun += distances.size
+        self.blocks_read += distances.size
 
         alive = distances <= radii * self._allowed_shares[0] + _ROUNDING_SLACK
         rows, columns = np.nonzero(alive)
         rows, columns, distances, radii = asking[rows], columns + some.start, distances[alive], radii[alive]
         for block in range(1, len(queries.blocks)):
+            self.blocks_read += len(rows)
             products = _pairwise_products(queries.blocks[block], candidates.blocks[block], rows, columns)
             distances += queries.squares[block][rows] + candidates.squares[block][columns] - 2 * products
             alive = np.flatnonzero(distances <= radii * self._allowed_shares[block] + _ROUNDING_SLACK)
             rows, columns, distances, radii = rows[alive], columns[alive], distances[alive], radii[alive]
-        self.pairs_finished += len(rows)
         others = queries.ids[rows] != candidates.ids[columns]
         return rows[others], columns[others]
 

@@ -24,8 +24,13 @@ def single_spaced(text: Column | str) -> Column:
 
 
 def hashed_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
-    """At most ``size`` rows, picked by a hash of some columns and so the same however the rows are partitioned."""
-    return rows.orderBy(F.xxhash64(*by), *by).limit(size)
+    """At most ``size`` stored rows: those with the lowest hashes of some columns, however the rows are partitioned.
+
+    The rows are counted first, so that all tasks together pass on only about twice as many as are wanted.
+    """
+    draw, total = F.xxhash64(*by), max(1, rows.count())
+    ceiling = (2**64 - 1) * min(total, 2 * size + 100) // total - 2**63
+    return rows.where(draw <= ceiling).orderBy(draw, *by).limit(size)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

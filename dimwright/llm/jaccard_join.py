@@ -8,7 +8,7 @@
 4. A tile reports one row per document: its links there, and one edge that keeps it connected. Classes are the
    connected components of those edges.
 
-Counting the links within a group of *m* different near copies takes *m*\\ ² comparisons; tiles spread them over tasks.
+Counting the links within a group of different near copies means comparing them all; tiles spread that over tasks.
 """
 
 from functools import partial
@@ -50,7 +50,7 @@ def _sketch(batch: pa.RecordBatch, n: int, banding: Banding) -> dict:
 
 
 def _collisions(sets: DataFrame) -> DataFrame:
-    """The members of the buckets that have several: ``bucket``, ``doc_id``, the bucket's ``members`` and ``lowest`` id."""
+    """Each ``doc_id`` in a ``bucket`` of several, with the bucket's number of ``members`` and its ``lowest`` id."""
     entries = sets.select(F.explode("bands").alias("bucket"), "doc_id")
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc_id").alias("lowest"))
     shared = pin(buckets.where(F.col("members") > 1))
@@ -64,7 +64,8 @@ def _blocks(sets: DataFrame, collisions: DataFrame, block_documents: int) -> Dat
     mostly have the same home, and a home with too many for one block is split. Any choice would give the same result.
     """
     claim = F.struct((-F.floor(F.log(8.0, "members"))).alias("smallness"), "lowest")
-    homes = collisions.groupBy("doc_id").agg(F.min(claim)["lowest"].alias("home"), F.collect_list("bucket").alias("buckets"))
+    home = F.min(claim)["lowest"].alias("home")
+    homes = collisions.groupBy("doc_id").agg(home, F.collect_list("bucket").alias("buckets"))
     candidates = pin(sets.join(homes, "doc_id"))
     load = _SHINGLES_PER_DOCUMENT + F.col("size")
     sized = with_group_totals(candidates, ["home"], ["doc_id"], load=(F.sum, load))

@@ -87,7 +87,7 @@ FAMILIES = (
     LicenseFamily("CC-BY-ND", ("CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives")),
     LicenseFamily(
         "CC-BY-NC",
-        ("CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial"),
+        ("CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA", "CC BY-NC-ND", "Creative Commons Attribution-NonCommercial"),
     ),
     LicenseFamily(
         "public-domain",

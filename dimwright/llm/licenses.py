@@ -199,10 +199,10 @@ def _notices(spark: SparkSession, families: Sequence[LicenseFamily]) -> DataFram
 
 
 def _background(docs: DataFrame, paragraph_break: str, size: int, templates: Mapping[str, list]) -> DataFrame:
-    paragraphs = id_and_text(docs).select(F.split("text", paragraph_break).alias("all"), F.hash("text").alias("draw"))
-    picked = paragraphs.select(F.col("all")[F.pmod("draw", F.size("all"))].alias("text"), "draw")
-    sample = hashed_sample(picked, size, "draw", "text").select("draw", _words(F.col("text")).alias("words"))
-    sample = sample.select(F.lit(0).alias("label"), F.col("draw").cast("long"), _ngrams(F.col("words")).alias("ngrams"))
+    sample = hashed_sample(id_and_text(docs), size, "doc_id").withColumn("draw", F.xxhash64("text"))
+    paragraphs = F.split("text", paragraph_break)
+    sample = sample.select("draw", _words(paragraphs[F.pmod(F.hash("text"), F.size(paragraphs))]).alias("words"))
+    sample = sample.select(F.lit(0).alias("label"), "draw", _ngrams(F.col("words")).alias("ngrams"))
     all_templates = _literal([pairs for family in templates.values() for pairs in family], "array<array<string>>")
     plain = sample.where(_similarity(F.col("ngrams"), all_templates) < MIN_SIMILARITY)
     return plain.withColumn("from_corpus", F.lit(True))

@@ -4,8 +4,8 @@ Vectors are filed under the nearest of some centroids. The lists are laid end to
 equal size, which splits a crowded list and joins small ones. A query travels only to the shards that hold a list it
 probes. There, blocks of queries run :class:`dimwright.llm.dimension_scan.Scan`, and each shard's best are merged.
 
-Rows have a ``vec_id`` and an ``embedding``. A row takes no part if its id or vector is null, or if the vector is zero or
-has a null or non-finite component. Of rows that repeat an id, the one with the smallest vector counts.
+Rows have a ``vec_id`` and an ``embedding``. A row takes no part if its id or vector is null, or if the vector is zero
+or has a null or non-finite component. Of rows that repeat an id, the one with the smallest vector counts.
 """
 
 import math
@@ -168,7 +168,7 @@ class VectorIndex:
     ) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
-        Ties go to the lower id, and the vector with the query's own id is no candidate. Without ``probes``, their number
+        Ties go to the lower id, and the vector with the query's own id is no candidate. The default for ``probes``
         comes from :meth:`probes_for`. A query probes further lists until it has met ``k`` candidates, so it gets fewer
         rows only if the index has no more. A task holds about ``shard_rows`` vectors and ``queries_per_block`` queries.
         """
@@ -253,4 +253,5 @@ def _scan_shard(asked: pa.Table, held: pa.Table, k: int, significance: float, bl
         number = lists[order[start]]
         scan.visit(owners[order[start:end]], *np.searchsorted(held_lists, [number, number + 1]))
     rows, places = np.nonzero(scan.scores > -np.inf)
-    return pa.table({"query_id": queries.ids[rows], "vec_id": scan.ids[rows, places], "score": scan.scores[rows, places]})
+    found = [queries.ids[rows], scan.ids[rows, places], scan.scores[rows, places]]
+    return pa.table(found, ["query_id", "vec_id", "score"])

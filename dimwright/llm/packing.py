@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from dimwright.llm.batches import Batches, map_batches
 from dimwright.llm.tokens import ID_TYPE, token_count
+from dimwright.operators.skew import shuffle_partitions
 
 CAPACITY = 2048
 OPEN_BINS = 1024
@@ -83,9 +84,9 @@ def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return pieces.select("doc_id", "piece", start.alias("start"), tokens.alias("length"), "ids")
 
 
-def streams_for(documents: int) -> int:
-    """How many streams to deal that many documents into."""
-    return max(1, math.ceil(documents / _DOCUMENTS_PER_STREAM))
+def streams_for(docs: DataFrame) -> int:
+    """How many streams to deal stored documents into: one per shuffle partition, unless they would then be short."""
+    return max(1, min(shuffle_partitions(docs), math.ceil(docs.count() / _DOCUMENTS_PER_STREAM)))
 
 
 def pack_pieces(pieces: DataFrame, streams: int, capacity: int = CAPACITY, open_bins: int = OPEN_BINS) -> DataFrame:

@@ -80,7 +80,7 @@ def document_pieces(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plan the training sequences: where each document, or each piece of a long one, goes."""
     docs = Workspace(spark, sf_dir).read("documents")
-    return pack_pieces(document_pieces(docs).drop("ids"), streams_for(docs.count()))
+    return pack_pieces(document_pieces(docs).drop("ids"), streams_for(docs))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,6 +89,21 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_urls(pages, URL_RULES, UrlClassifier.fit(labelled_by_rules(pages, URL_RULES)))
 
 
+URL_VERDICTS_BY_RULE_SQL = r"""
+WITH rules(ruling, domain, prefix) AS (VALUES
+    ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+    ('block', 'net', '/es/'), ('block', 'net', '/fr/')),
+parts AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages)
+SELECT page_id, host, path, domain || prefix AS rule, ruling AS verdict
+FROM parts JOIN rules ON (host = domain OR ends_with(host, '.' || domain)) AND starts_with(path, prefix)
+QUALIFY length(rule) = max(length(rule)) OVER (PARTITION BY page_id)
+"""
+
+
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the licence notices in each document."""
     docs = Workspace(spark, sf_dir).read("documents")
@@ -102,7 +117,8 @@ def is_held_out() -> Column:
 
 def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality labels that may be learnt from."""
-    return Workspace(spark, sf_dir).read("labels").where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
+    labels = Workspace(spark, sf_dir).read("labels")
+    return labels.where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -158,4 +174,5 @@ def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
             sums = [zlib.crc32(ids[start:end].astype(ID_TYPE)) for start, end in pairwise(bounds)]
             yield batch.set_column(3, "ids_crc32", pa.array(sums, pa.int64()))
 
-    return map_batches(read_token_store(spark, store), checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    stored = read_token_store(spark, store)
+    return map_batches(stored, checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -233,9 +233,9 @@ def _cut_out(batch: pa.RecordBatch) -> dict:
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """Cut what :func:`find_repeats` has found out of the same documents.
 
-    Returns one row per input row: ``row``, a struct of all its columns but the text; the remaining ``text``; ``n_words``
-    before the cut; ``n_removed``; and the ``repeats``. Text outside repeats keeps its white space, and a text without
-    repeats is unchanged. A null text has no words and becomes empty.
+    Returns one row per input row: ``row``, a struct of all its columns but the text; the remaining ``text``;
+    ``n_words`` before the cut; ``n_removed``; and the ``repeats``. Text outside repeats keeps its white space, and a
+    text without repeats is unchanged. A null text has no words and becomes empty.
     """
     others = F.struct(*(quoted(name) for name in docs.columns if name.lower() != "text")).alias("row")
     rows = docs.select(others, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))

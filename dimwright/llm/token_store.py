@@ -6,8 +6,8 @@
     <store>/shards/    shard, base                                 the ids in all shards before each one
 
 ``first`` and ``end`` count ids within the shard, so writing needs no pass to count tokens beforehand. All of
-``doc_id``, ``first`` and ``end`` rise through a file, which lets row-group statistics and page indexes narrow a range of
-documents or of positions down to a few pages. A reader that wants only lengths never touches the ids.
+``doc_id``, ``first`` and ``end`` rise through a file, which lets row-group statistics and page indexes narrow a range
+of documents or of positions down to a few pages. A reader that wants only lengths never touches the ids.
 """
 
 from dataclasses import dataclass
@@ -108,7 +108,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
-    """The ids at the positions from ``start`` up to ``end``: per document ``doc_id``, ``start`` and its share of them."""
+    """The ids at the positions from ``start`` up to ``end``: per document ``doc_id``, ``start`` and ``ids``."""
     shards = _shards(spark, path).where((F.col("base") < end) & (F.col("base") + F.col("size") > start))
     overlaps = [
         (F.col("shard") == shard) & (F.col("end") > start - base) & (F.col("first") < end - base)

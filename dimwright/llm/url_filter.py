@@ -54,7 +54,7 @@ class Rule:
 def with_url_parts(rows: DataFrame) -> DataFrame:
     """Set ``host`` and ``path`` from ``url``. Both are empty if it is null or lacks ``://``.
 
-    The host runs up to the first ``/``, ``?`` or ``#``, with only A to Z lower-cased, and the path on to ``?`` or ``#``.
+    The host runs up to the first ``/``, ``?`` or ``#``, with only A to Z lower-cased; the path on to ``?`` or ``#``.
     """
     url, parts = F.coalesce("url", F.lit("")), r"://([^/?#]*)([^?#]*)"
     host = F.translate(F.regexp_extract(url, parts, 1), string.ascii_uppercase, string.ascii_lowercase)
