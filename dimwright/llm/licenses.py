@@ -202,7 +202,8 @@ def _background(docs: DataFrame, paragraph_break: str, size: int, templates: Map
     sample = hashed_sample(id_and_text(docs), size, "doc_id").withColumn("draw", F.xxhash64("text"))
     paragraphs = F.split("text", paragraph_break)
     sample = sample.select("draw", _words(paragraphs[F.pmod(F.hash("text"), F.size(paragraphs))]).alias("words"))
-    sample = sample.select(F.lit(0).alias("label"), "draw", _ngrams(F.col("words")).alias("ngrams"))
+    # Without the pin, the filter below would split a paragraph anew for every template.
+    sample = pin(sample.select(F.lit(0).alias("label"), "draw", _ngrams(F.col("words")).alias("ngrams")))
     all_templates = _literal([pairs for family in templates.values() for pairs in family], "array<array<string>>")
     plain = sample.where(_similarity(F.col("ngrams"), all_templates) < MIN_SIMILARITY)
     return plain.withColumn("from_corpus", F.lit(True))

@@ -24,7 +24,7 @@ from dimwright.llm.quality import score_quality
 from dimwright.llm.substring_dedup import find_repeats, remove_repeats
 from dimwright.llm.token_store import read_token_store, write_token_store
 from dimwright.llm.tokens import ID_TYPE, JsonTokenizer, encode_documents, token_count, tokenizer_file
-from dimwright.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, judge_urls, labelled_by_rules
+from dimwright.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, judge_urls, labelled_by_host_words
 from dimwright.queries.workspace import Workspace
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -84,9 +84,9 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Judge each page's URL by the rules, and where none fits by trees that have learnt from the rules' verdicts."""
+    """Judge each page's URL by the rules, and where none fits by trees that have learnt what unwanted URLs look like."""
     pages = Workspace(spark, sf_dir).read("pages")
-    return judge_urls(pages, URL_RULES, UrlClassifier.fit(labelled_by_rules(pages, URL_RULES)))
+    return judge_urls(pages, URL_RULES, UrlClassifier.fit(labelled_by_host_words(pages)))
 
 
 URL_VERDICTS_BY_RULE_SQL = r"""

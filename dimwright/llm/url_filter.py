@@ -23,6 +23,15 @@ from dimwright.sources.scratch import pin, pin_measured, release
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that mark gambling, adult, drug, advertising and spam sites.
+UNWANTED_HOST_WORDS = (
+    *("bet", "bets", "betting", "casino", "jackpot", "lottery", "poker", "slots"),
+    *("adult", "escort", "porn", "xxx"),
+    *("cialis", "pills", "viagra"),
+    *("ads", "adserver", "popunder", "tracker"),
+    *("keygen", "payday", "spam", "warez"),
+)
+
 # A suffix's share of blocked URLs is pulled towards the overall share by this many imagined URLs.
 _PRIOR_URLS = 20
 
@@ -72,9 +81,13 @@ def with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return with_url_parts(rows).withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
-def labelled_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Training rows (``url``, ``blocked``) from the URLs that rules decide, for a model that extends those rules."""
-    return with_rule(pages.select("url"), rules).select("url", (F.col("verdict") == BLOCK).alias("blocked"))
+def labelled_by_host_words(pages: DataFrame, words: Sequence[str] = UNWANTED_HOST_WORDS) -> DataFrame:
+    """Training rows (``url``, ``blocked``) for want of reviewed ones: blocked if the host has one of the words.
+
+    The trees never see the words, so they learn what such URLs look like and also catch those that the list misses.
+    """
+    blocked = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)).cast("array<string>"))
+    return with_url_parts(pages.select("url")).select("url", blocked.alias("blocked"))
 
 
 def _entropy(text: Column) -> Column:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from dimwright.llm.queries import URL_RULES, URL_VERDICTS_BY_RULE_SQL, url_verdicts
-from dimwright.llm.url_filter import Rule, UrlClassifier, judge_urls, labelled_by_rules, with_rule
+from dimwright.llm.url_filter import Rule, UrlClassifier, judge_urls, labelled_by_host_words, with_rule
 from tests.helpers import assert_matches_sql, bag, frame, plan_of
 from tests.llm.corpus import with_clashing_columns
 
@@ -39,7 +39,8 @@ def test_the_longest_rule_decides_and_the_model_only_where_there_is_none(spark):
 def test_the_sample_pages_get_the_verdicts_of_their_rules_in_plain_sql(spark, data_dir):
     judged = url_verdicts(spark, f"{data_dir}/sf0.01")
     assert_matches_sql(judged.where("rule IS NOT NULL"), f"{data_dir}/sf0.01", URL_VERDICTS_BY_RULE_SQL)
-    assert set(bag(judged.where("rule IS NULL"), "verdict")) == {("allow",), ("block",)}
+    suspects = bag(judged.where("block_probability >= 0.5"), "host")
+    assert any("casino" in host for (host,) in suspects) and suspects.total() < 0.2 * judged.count()
     assert not any(step in plan_of(judged) for step in ("Python", "UDF", "hashpartitioning"))
 
 
@@ -53,7 +54,7 @@ def test_equally_long_rules_are_settled_by_host_and_then_for_blocking(spark):
 
 def test_without_labels_everything_is_allowed(spark):
     nothing = frame(spark, [], PAGES)
-    model = UrlClassifier.fit(labelled_by_rules(nothing, URL_RULES))
+    model = UrlClassifier.fit(labelled_by_host_words(nothing))
     assert judge_urls(nothing, URL_RULES, model).isEmpty()
     assert judge_urls(frame(spark, [(1, "http://a.org/")], PAGES), [], model).first().verdict == "allow"
 
