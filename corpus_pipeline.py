@@ -5,16 +5,19 @@ result is written as Parquet and read back, so no stage is computed twice and a
 All stages but the last return the columns that they were given, whatever their names, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimwright.llm.exact_dedup import drop_exact_duplicates
 from dimwright.llm.frames import without_ids
 from dimwright.llm.jaccard_join import drop_near_duplicates, similarity_classes
-from dimwright.llm.packing import pack_pieces, streams_for
+from dimwright.llm.packing import assemble_sequences, pack_pieces, streams_for
 from dimwright.llm.quality import score_quality
 from dimwright.llm.queries import document_pieces, training_labels
 from dimwright.llm.substring_dedup import find_repeats, remove_repeats
+from dimwright.session import build_session
 from dimwright.sources.scratch import pins_result, release
 
 
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before, docs = docs, pins_result(stage)(spark, docs, sf_dir)
         release(before)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="The folder with documents.parquet and labels.parquet.")
+    parser.add_argument("output", help="A new folder for the sequences.")
+    arguments = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -84,7 +84,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Judge each page's URL by the rules, and where none fits by trees that have learnt what unwanted URLs look like."""
+    """Judge each page's URL by the rules, and where none fits by trees that know what unwanted URLs look like."""
     pages = Workspace(spark, sf_dir).read("pages")
     return judge_urls(pages, URL_RULES, UrlClassifier.fit(labelled_by_host_words(pages)))
 
