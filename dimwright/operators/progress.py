@@ -100,24 +100,21 @@ class ChangeTable:
         cleared = [span for span in checked if (span.partition, True) not in found]
         return Progress(self.rows.where(self._within(pending) & ~is_old), pending, altered, cleared)
 
-    def receipts(self, changes: DataFrame) -> DataFrame:
-        """One number per change. Kept with a load, they later tell the changes it had from those that came late."""
-        return self._fingerprinted(changes).select(_FINGERPRINT)
-
-    def late_changes(self, altered: Sequence[AppliedRange]) -> DataFrame:
-        """The changes that have joined applied ranges since. If any has left them or been altered, that is an error."""
-        if not all(span.receipts for span in altered):
-            raise RestagedError.about(altered)
-        now = self._fingerprinted(self.rows.where(self._within(altered)))
-        then = self._receipts_of(altered)
-        signed = now.selectExpr(_FINGERPRINT, "1 AS sign").unionByName(then.selectExpr(_FINGERPRINT, "-1 AS sign"))
-        surplus = signed.groupBy(_FINGERPRINT).agg(F.sum("sign").alias("_surplus")).where("_surplus != 0")
-        surplus, least = pin_measured(surplus, copies=F.min("_surplus"))
-        if (least["copies"] or 0) <= 0:
-            raise RestagedError.about(altered)
-        late = lookup(now, surplus, _FINGERPRINT, "inner").dropDuplicates([_FINGERPRINT])
-        copies = late.withColumn("_copy", F.explode(F.expr("sequence(1, _surplus)")))
-        return copies.select(*map(quoted, self.rows.columns))
+    def missing_from(
+        self, applied: Sequence[AppliedRange], start: Bound | None = None, end: Bound | None = None
+    ) -> tuple[DataFrame, list[IndexRange]]:
+        """The changes from ``start`` to ``end`` that no load has had, late ones too, and their range per partition."""
+        progress = self.progress(applied, start, end)
+        if not progress.altered:
+            return progress.changes, progress.pending
+        late = self._late_changes(progress.altered).where(self.index.from_until(start, end))
+        changes = pin(with_types(progress.changes, self.spec.types).unionByName(late))
+        return changes, replace(self, rows=changes).progress([]).pending
+
+    def write_receipts(self, changes: DataFrame, folder: str) -> str:
+        """Store one number per change, by which a later load tells them from late ones, and return the folder."""
+        self._fingerprinted(changes).select(_FINGERPRINT).write.parquet(folder)
+        return folder
 
     def applied_by(self, loads: Sequence[AppliedRange]) -> DataFrame:
         """The rows that some loads have applied, without any that came late."""
@@ -144,6 +141,21 @@ class ChangeTable:
             for number, load in enumerate(loads)
         ]
 
+    def _late_changes(self, altered: Sequence[AppliedRange]) -> DataFrame:
+        """The changes that have joined applied ranges since. If any has left them or been altered, that is an error."""
+        if not all(span.receipts for span in altered):
+            raise RestagedError.about(altered)
+        now = self._fingerprinted(self.rows.where(self._within(altered)))
+        then = self._receipts_of(altered)
+        signed = now.selectExpr(_FINGERPRINT, "1 AS sign").unionByName(then.selectExpr(_FINGERPRINT, "-1 AS sign"))
+        surplus = signed.groupBy(_FINGERPRINT).agg(F.sum("sign").alias("_surplus")).where("_surplus != 0")
+        surplus, least = pin_measured(surplus, copies=F.min("_surplus"))
+        if (least["copies"] or 0) <= 0:
+            raise RestagedError.about(altered)
+        late = lookup(now, surplus, _FINGERPRINT, "inner").dropDuplicates([_FINGERPRINT])
+        copies = late.withColumn("_copy", F.explode(F.expr("sequence(1, _surplus)")))
+        return copies.select(*map(quoted, self.rows.columns))
+
     def _receipts_of(self, loads: Sequence[AppliedRange]) -> DataFrame:
         return self.rows.sparkSession.read.parquet(*(load.receipts for load in loads))
 

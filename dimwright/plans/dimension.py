@@ -18,7 +18,7 @@ from dimwright.functions.rows import is_true, kind_is
 from dimwright.functions.times import as_utc, instant, midnight_after, stamped_day, utc_now
 from dimwright.operators import scd2, scd2_variants
 from dimwright.operators.current import changes_from_snapshot
-from dimwright.operators.progress import ChangeTable, RestagedError
+from dimwright.operators.progress import ChangeTable
 from dimwright.operators.skew import lookup, pin_if_large
 from dimwright.operators.slices import partition_slice, preview_changes, preview_dimension
 from dimwright.sources.dimension import AppliedRange, DimensionTable, applied_note
@@ -55,8 +55,8 @@ def incremental_load(
     """Apply a partition and index range of a change table, in index order, to a type-2 dimension.
 
     A partition that was staged anew since an earlier load is refused. In a table without partitions, changes that have
-    turned up within an applied range are applied now; one that a later change of its key has overtaken only joins the
-    history.
+    turned up within an applied range are applied now. A change that an applied, later change of its key has overtaken
+    only joins the history.
 
     Args:
         src_table: The changes, usually a staging table.
@@ -87,30 +87,21 @@ def incremental_load(
     target, source = DimensionTable(spark, dst_table, spec), table_identity(spark, src_table)
     earlier = [load for load in _loads_from(target, source, partition is not None) if load.partition == partition]
     table = ChangeTable(staged, spec, index_col, row_kind_col, F.lit(partition).cast("string"))
-    progress = table.progress(earlier, start, end)
-    batch, pending = progress.changes, progress.pending
-    if progress.altered:
-        late = table.late_changes(progress.altered).where(table.index.from_until(start, end))
-        batch = pin(with_types(batch, spec.types).unionByName(late))
-        pending = replace(table, rows=batch).progress([]).pending
+    batch, pending = table.missing_from(earlier, start, end)
     if preview:
         preview_changes(batch, index_col).show()
 
     if pending:
-        load = AppliedRange.of(pending[0], source, load_time, mode)
         effective = F.col(CHANGED_AT) if mode == "change-time" else instant(load_time)
         changes = scd2.as_changes(batch, spec, kind_col=row_kind_col, sequence=F.col(index_col), effective=effective)
+        load = AppliedRange.of(pending[0], source, load_time, mode)
         if mode == "change-time":
             (latest,) = changes.agg(F.greatest(F.max(EFFECTIVE), instant(load_time))).first()
             load = replace(load, dated_until=latest.isoformat())
         if partition is None:
-            load = replace(load, receipts=target.table.side_folder("receipts").uri)
-            table.receipts(batch).write.parquet(load.receipts)
+            load = replace(load, receipts=table.write_receipts(batch, target.table.side_folder("receipts").uri))
         ahead = [done for done in earlier if table.index.value(done.last) > table.index.value(load.first)]
-        if ahead and mode not in ("change-time", "inserts-only"):
-            rows, refused = _apply_behind(mode, target, changes, table, ahead), None
-        else:
-            rows, refused = _apply(mode, target, changes)
+        rows, refused = _apply_behind(mode, target, changes, table, ahead) if ahead else _apply(mode, target, changes)
         replaced = [] if mode == "inserts-only" else [CURRENT]
         commit = target.prepare(rows, replace=replaced, notes=applied_note([*target.applied, load]))
         if publish:
@@ -153,15 +144,17 @@ def _apply(mode: LoadMode, target: DimensionTable, changes: DataFrame) -> tuple[
 
 def _apply_behind(
     mode: LoadMode, target: DimensionTable, changes: DataFrame, table: ChangeTable, ahead: list[AppliedRange]
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame | None]:
     """Apply changes after loads that went further. Where one of those has closed the key again, they close nothing."""
+    if mode in ("change-time", "inserts-only"):
+        return _apply(mode, target, changes)
     key, closing = target.spec.key, [UPDATE, DELETE] if mode == "deletes" else [UPDATE]
     closers = table.applied_by(ahead).where(F.col(table.kind_col).isin(closing))
     last_closers = pin(closers.groupBy(key).agg(F.max(table.index_col).alias("_last_closer")))
     marked, overtaken = lookup(changes, last_closers, key), is_true(F.col(scd2.SEQUENCE) < F.col("_last_closer"))
     rows, _ = _apply(mode, target, marked.where(~overtaken).drop("_last_closer"))
     history = scd2.close_versions(marked.where(overtaken & kind_is(INSERT, UPDATE)), F.col(EFFECTIVE))
-    return rows.unionByName(history.select(*target.spec.schema.names), allowMissingColumns=True)
+    return rows.unionByName(history.select(*target.spec.schema.names), allowMissingColumns=True), None
 
 
 def _quarantine(refused: DataFrame, load: AppliedRange, table: str) -> None:
@@ -185,18 +178,14 @@ def catch_up(spark: SparkSession, dimension: str, *, src_table: str, dst_table:
     staged = read_table(spark, src_table).where((F.col(PARTITION) >= first) & day.isNotNull())
     target, source = DimensionTable(spark, dst_table, spec), table_identity(spark, src_table)
     earlier = [load for load in _loads_from(target, source, by_partition=True) if load.partition >= first]
-    progress = ChangeTable(staged, spec, ROW_ID, KIND, F.col(PARTITION)).progress(earlier)
-    if progress.altered:
-        raise RestagedError.about(progress.altered)
-    if not progress.pending:
+    batch, pending = ChangeTable(staged, spec, ROW_ID, KIND, F.col(PARTITION)).missing_from(earlier)
+    if not pending:
         _LOGGER.info("%s has no pending partitions", src_table)
         return
 
-    loads = [
-        AppliedRange.of(span, source, midnight_after(date.fromisoformat(span.partition))) for span in progress.pending
-    ]
+    loads = [AppliedRange.of(span, source, midnight_after(date.fromisoformat(span.partition))) for span in pending]
     order = {"sequence": F.struct(PARTITION, ROW_ID), "effective": F.date_add(day, 1).cast("timestamp_ntz")}
-    changes = scd2.as_changes(progress.changes, spec, kind_col=KIND, **order)
+    changes = scd2.as_changes(batch, spec, kind_col=KIND, **order)
     rows = scd2.apply_changes(target.read([CURRENT]), changes, spec)
     target.write(rows, replace=[CURRENT], notes=applied_note([*target.applied, *loads]))
     _LOGGER.info("%s now contains the partitions up to %s", dst_table, loads[-1].partition)

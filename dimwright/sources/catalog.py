@@ -61,6 +61,9 @@ class CatalogTable(StoredTable):
         self.spark = spark
         self._name = name
         self._section = section
+        if self.exists:
+            # Another session may have moved the table since this one last looked, and the old files are still there.
+            spark.catalog.refreshTable(name)
         self._state = self._stored_state()
         if "pending" in self._state:
             self._finish_pending(**self._state["pending"])
@@ -171,10 +174,11 @@ class CatalogTable(StoredTable):
         if self._location() is None:
             insert(rows, self._name, "static")
             return
-        insert(rows, self._name, "dynamic")
         names = [quoted(name) for name in partition_columns(self.spark, self._name)]
         stored, written = (side.select(*(F.col(name).cast("string") for name in names)) for side in (self.read(), rows))
-        for emptied in stored.subtract(written).collect():
+        left_without_rows = stored.subtract(written).collect()
+        insert(rows, self._name, "dynamic")
+        for emptied in left_without_rows:
             values = ", ".join(f"{name} = {_text(value)}" for name, value in zip(names, emptied, strict=True))
             self._sql(f"ALTER TABLE IDENTIFIER(:name) PARTITION ({values}) SET LOCATION {_text(self._empty_folder())}")
 

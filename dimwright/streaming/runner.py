@@ -12,6 +12,8 @@ from dimwright.sources.versioned import Notes
 
 MAX_BATCH_BYTES = 256 * 1024**3
 
+# By default the file source ignores a file that is a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500d"
 _PROGRESS = "stream_progress"
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -19,7 +21,7 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 def read_stream(spark: SparkSession, table: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """A catalog table, or a Parquet folder or file with the declared schema, as a stream of bounded batches."""
     batch_limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    reader = spark.readStream.options(**batch_limit)
+    reader = spark.readStream.options(**batch_limit, maxFileAge=_ANY_FILE_AGE)
     if not is_path(table):
         return reader.table(table).to(schema)
     # The file source refuses the path of a single file, but takes a pattern that matches only that file.

@@ -154,6 +154,17 @@ def test_a_takeover_that_ties_in_time_with_a_harmless_change_scores_highest(spar
     assert max(scored, key=lambda row: row.score).signals == "new_email,points_drained,drained_after_new_contact"
 
 
+def test_reviewed_takeovers_outscore_genuine_changes(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    reviews = spark.read.parquet(f"{folder}/change_reviews.parquet")
+    reviews = reviews.selectExpr("account_id AS id", "changed_at AS last_updated_on", "verdict")
+    rows = models.suspicious_change_scores(spark, folder).join(reviews, ["id", "last_updated_on"]).collect()
+    genuine = sorted(row.score for row in rows if row.verdict == "GENUINE")
+    takeovers = [row.score for row in rows if row.verdict == "TAKEOVER"]
+    beaten = fmean((bisect_left(genuine, score) + bisect_right(genuine, score)) / 2 for score in takeovers)
+    assert beaten / len(genuine) > 0.75
+
+
 def test_every_change_is_scored_once_and_most_are_ordinary(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     result = models.suspicious_change_scores(spark, folder)
