@@ -1,6 +1,7 @@
 """Working on Arrow batches inside tasks: in slices of bounded size, and on their buffers instead of row by row."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -33,7 +34,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder, name = scratch_folder(spark, "code"), f"{_PACKAGE.name}-tasks.zip"
+    folder, name = scratch_folder(spark, "code"), f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     folder.create_file(name, content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
     _SHIPPED.add(spark.sparkContext)

@@ -71,12 +71,13 @@ def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     All pieces of a document but the first fill a sequence. A row with null or no ids gives no piece.
     """
 
-    def ids_up_to(end: Column) -> Column:
-        length = F.least(end, F.lit(capacity))
-        return F.substring("ids", (end - length) * ID_TYPE.itemsize + 1, length * ID_TYPE.itemsize)
+    def cut(ids: Column) -> Column:
+        size, step = F.length(ids), F.lit(capacity * ID_TYPE.itemsize)
+        ends = F.sequence((size - 1) % step + 1, size, step)
+        return F.transform(ends, lambda end: F.substring(ids, end - F.least(end, step) + 1, F.least(end, step)))
 
-    tokens = token_count("ids")
-    parts = F.transform(F.sequence((tokens - 1) % capacity + 1, tokens, F.lit(capacity).cast("long")), ids_up_to)
+    # As the argument of a function, a long value is read from its row once rather than once per piece.
+    tokens, parts = token_count("ids"), F.flatten(F.transform(F.array("ids"), cut))
     pieces = encoded.where(tokens > 0).select(
         "doc_id", F.pmod(-tokens, F.lit(capacity)).alias("shortfall"), F.posexplode(parts).alias("piece", "ids")
     )
