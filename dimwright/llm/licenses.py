@@ -229,7 +229,8 @@ def scan_licenses(
 
     Returns one row per input row: ``doc_id``; ``license``, the first confirmed family in the text or ``unknown``;
     ``families``, all confirmed ones in alphabetical order; and ``notices``, every prediction with a ``confirmed`` flag.
-    A null or empty text has no notices. Null and repeated ids pass through.
+    A null or empty text has no notices. Null and repeated ids pass through, other columns are ignored, and no rows give
+    no rows.
     """
     predictions = classifier.predictions(F.split("text", paragraph_break), min_probability)
     notices = F.transform(predictions, lambda one: one.withField("confirmed", one["similarity"] >= min_similarity))

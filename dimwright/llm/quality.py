@@ -211,7 +211,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, reject_share: float | N
     Returns one row per input row: ``doc_id``, ``strength``, ``score`` from 0 to 1, and ``accepted``, which holds from
     ``PASS_SCORE`` on. Only the text enters a score, so equal texts tie, and a null text scores as an empty one. Null
     labels and labels of unknown documents are ignored; an id labelled both ways counts as bad. Without labels of both
-    kinds all texts tie, and they are accepted unless all labels are bad. Null and repeated ids pass through.
+    kinds all texts tie, and they are accepted unless all labels are bad. Null and repeated ids pass through, other
+    columns are ignored, a text of any length counts whole, and no rows give no rows.
     """
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("reject_share must lie between 0 and 1")

@@ -182,7 +182,8 @@ def find_repeats(
     """For each text with repeated words: ``doc_id``, ``text_hash`` and ``repeats``, as half-open ranges of words.
 
     ``anchor_words`` and ``seeds_per_slice`` decide how the work is spread and never change the result. Rows that share
-    an id are no earlier than one another, and rows without an id take no part.
+    an id are no earlier than one another, and rows without an id take no part. Nor does a text repeat itself. Texts of
+    any length count whole, other columns are ignored, and no rows give no rows.
     """
     if not 1 <= anchor_words <= min_words or seeds_per_slice < 1:
         raise ValueError("anchor_words must lie between 1 and min_words, and seeds_per_slice must be positive")

@@ -69,7 +69,8 @@ def write_token_store(docs: DataFrame, path: str, encoder: Encoder, end_id: int,
 
     Texts are sorted before they are encoded, so the only shuffle carries text and each text is encoded once. A null
     text gives the end id alone. Null ids come first; rows that repeat an id are all stored, ordered by a hash of their
-    text. No rows give an empty store. The shard table is written last, so a store that has one is complete.
+    text. Other columns are ignored, and no rows give an empty store. The shard table is written last, so a store that
+    has one is complete.
     """
     spark, options = docs.sparkSession, (layout or Layout()).writer_options()
     shared = spark.sparkContext.broadcast(encoder)

@@ -150,8 +150,9 @@ def _is_plain_byte_level(definition: dict) -> bool:
 def encode_documents(docs: DataFrame, encoder: Encoder, end_id: int | None = None) -> DataFrame:
     """One row per input row: ``doc_id`` and the packed ``ids`` of its whole text, then ``end_id`` if one is given.
 
-    A null text counts as empty. Null and repeated ids pass through. Nothing is shuffled, and only the vocabulary is
-    broadcast; a worker keeps it, and the words it has met, from one task to the next.
+    A null text counts as empty. Null and repeated ids pass through, other columns are ignored, and no rows give no
+    rows. Nothing is shuffled, and only the vocabulary is broadcast; a worker keeps it, and the words it has met, from
+    one task to the next.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 

@@ -224,7 +224,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], classifier: UrlClassifie
     """One row per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability``.
 
     The verdict is the rule's; without a rule, a URL is blocked from a probability of ``threshold`` on. A null URL is
-    judged as an empty one, and null or repeated ids pass through.
+    judged as an empty one, and a long one whole. Null and repeated ids pass through, other columns are ignored, and no
+    rows give no rows. Rules become one expression, so they should number hundreds at most.
     """
     ruled = with_rule(classifier.score(pages, "page_id"), rules)
     verdict = F.coalesce("verdict", F.when(F.col("block_probability") >= threshold, BLOCK).otherwise(ALLOW))

@@ -61,3 +61,7 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     kept = drop_exact_duplicates(docs.where("text != 'filtered out'"))
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter([(1, "a"), (1, "b"), (None, "c")])
+
+
+def test_an_empty_table_has_no_groups(spark, tmp_path):
+    assert find_exact_duplicates(spark, parquet(tmp_path / "documents.parquet", [], DOCUMENT_SCHEMA)).isEmpty()

@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 
 from dimwright.llm import queries
-from dimwright.llm.packing import BestFit, assemble_sequences, cut_pieces, pack_pieces
+from dimwright.llm.packing import BestFit, assemble_sequences, cut_pieces, pack_pieces, streams_for
 from tests.helpers import bag, frame, parquet
-from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, prose
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose
 from tests.llm.test_tokens import plain_ids
 
 
@@ -67,3 +67,8 @@ def test_packing_does_not_depend_on_partitions_and_sequences_can_be_assembled(sp
     sequences = [np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()]
     assert max(map(len, sequences)) == 16
     assert sorted(sum(sequences, [])) == sorted(np.frombuffer(b"".join(ids for _, ids in rows), "<u4"))
+
+
+def test_no_documents_give_no_sequences(spark):
+    nothing = documents(spark, [])
+    assert pack_pieces(queries.document_pieces(nothing), streams_for(nothing)).isEmpty()

@@ -64,3 +64,7 @@ def test_without_labels_every_row_is_accepted(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, None)])
     scored = score_quality(docs, frame(spark, [], "doc_id long, label int"))
     assert bag(scored, "doc_id", "accepted") == {(1, True): 2, (None, True): 1}
+
+
+def test_no_documents_give_no_scores(spark):
+    assert score_quality(documents(spark, []), frame(spark, [(1, 1), (2, 0)], "doc_id long, label int")).isEmpty()

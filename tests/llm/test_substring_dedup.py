@@ -59,3 +59,8 @@ def test_a_passage_in_a_thousand_documents_stays_only_in_the_first(spark, tmp_pa
     crowd = (f"{prose(seed, 8)} {prose(0, 20)} {prose(seed % 400 + 5000, 6)}" for seed in range(1, 1001))
     parquet(tmp_path / "documents.parquet", enumerate([*crowd, *[prose(-1, 30_000)] * 2, *ODD_TEXTS]), DOCUMENT_SCHEMA)
     assert_matches_sql(queries.repeated_passages(spark, str(tmp_path)), str(tmp_path), queries.REPEATED_PASSAGES_SQL)
+
+
+def test_no_documents_give_no_rows(spark):
+    nothing = documents(spark, [])
+    assert remove_repeats(nothing, find_repeats(nothing)).isEmpty()
