@@ -37,17 +37,25 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
+def has_few_bytes(rows: DataFrame) -> bool:
+    """Whether all inputs of a frame together are stored in few bytes, 16 MB by default. An unknown size is many."""
+    stored = sum(int(leaf.stats().sizeInBytes()) for leaf in _inputs(rows))
+    return stored < _setting(rows, HOT_KEY_ROWS_SETTING) * _STORED_BYTES_PER_ROW
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether no input of a frame has as many rows as make a hot key, so that looking for skew would be wasted.
 
-    Inputs of many bytes, or of unknown size, are large without further ado. Few bytes may still be millions of copies,
-    so the rows of the others are counted, for Parquet files from their footers.
+    Inputs of many bytes are large without further ado. Few bytes may still be millions of copies, so the rows of the
+    others are counted, for Parquet files from their footers.
     """
-    limit, leaves = _setting(rows, HOT_KEY_ROWS_SETTING), rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    inputs = [leaves.apply(place) for place in range(leaves.size())]
-    if sum(int(leaf.stats().sizeInBytes()) for leaf in inputs) >= limit * _STORED_BYTES_PER_ROW:
-        return False
-    return all(_input_rows(rows.sparkSession, leaf) < limit for leaf in inputs)
+    limit = _setting(rows, HOT_KEY_ROWS_SETTING)
+    return has_few_bytes(rows) and all(_input_rows(rows.sparkSession, leaf) < limit for leaf in _inputs(rows))
+
+
+def _inputs(rows: DataFrame) -> list[Any]:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(place) for place in range(leaves.size())]
 
 
 def _input_rows(spark: SparkSession, leaf: Any) -> int:

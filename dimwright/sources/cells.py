@@ -1,7 +1,7 @@
 """Dividing a table by time and by a hash of its key, so that a micro-batch opens only what it can touch.
 
-A section is named like ``20240603@5of16``: a period, and one of some shards of the keys. Writes with too few rows to
-fill a file for each day use the month, ``202406~``, which sorts after all its days. A period that is a word, such as
+A section is named like ``20240603@5of16``: a period, and one of some shards of the keys. Writes with too little data
+to fill a file for each day use the month, ``202406~``, which sorts after all its days. A period that is a word, such as
 ``current``, sorts after all months. Names say how they were made, so the number of shards may change at any time.
 """
 
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimwright.operators.skew import is_small
+from dimwright.operators.skew import has_few_bytes
 from dimwright.sources.stored import StoredTable
 from dimwright.sources.versioned import UNDIVIDED
 
@@ -38,7 +38,7 @@ class Cells:
         shards = int(rows.sparkSession.conf.get(KEY_SHARDS_SETTING, str(_DEFAULT_SHARDS)))
         if shards < 1 or _MAX_SHARDS % shards:
             raise ValueError(f"{KEY_SHARDS_SETTING} must be a power of two up to {_MAX_SHARDS}")
-        period = F.regexp_replace(self.day, "[0-9]{2}$", "~") if is_small(rows) else self.day
+        period = F.regexp_replace(self.day, "[0-9]{2}$", "~") if has_few_bytes(rows) else self.day
         return F.concat(period, F.lit("@"), (self._slot() % shards).cast("string"), F.lit(f"of{shards}"))
 
     def holding(self, table: StoredTable, rows: DataFrame) -> list[str]:

@@ -112,8 +112,11 @@ def work_done(spark: SparkSession) -> Iterator[Work]:
     first_job = context.dagScheduler().nextJobId()
     yield work
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first_job, context.dagScheduler().nextJobId()))
-    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs if job for stage in job.stageIds}):
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().nextJobId()))
+    # Spark soon forgets the stages that it has skipped.
+    stages = filter(tracker.getStageInfo, {stage for job in jobs if job for stage in job.stageIds})
+    for stage in map(context.statusStore().lastStageAttempt, stages):
         work.rows_read += stage.inputRecords()
         work.rows_written += stage.outputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
