@@ -3,7 +3,7 @@
 import logging
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimwright.functions.rows import arrival_order, is_true
@@ -162,12 +162,16 @@ def reprocess_day(
     corrected = [AppliedRange.of(span, source, since) for span in progress.pending if span.partition == partition]
     redone = sorted([*corrected, *later], key=lambda load: datetime.fromisoformat(load.load_time))
 
-    number, times = F.col("_load"), F.lit([load.load_time for load in redone]).cast("array<timestamp_ntz>")
-    batch = staged.withColumn("_load", table.load_number(redone)).where(number.isNotNull())
-    changes = scd2.as_changes(batch, spec, kind_col=KIND, sequence=F.struct(number, ROW_ID), effective=times[number])
     stored = target.read_existing()
     may_change = is_true(IS_CURRENT) | (F.greatest(EFFECTIVE, EXPIRATION) >= instant(since))
-    after = pin(scd2.apply_changes(roll_back(stored.where(may_change), since), changes, spec))
+    after = pin(scd2.apply_changes(roll_back(stored.where(may_change), since), _changes_of(redone, table), spec))
     replace_table(row_differences(stored.where(may_change), after), report_table)
     record = applied_note([*(load for load in target.applied if load not in undone), *redone])
     target.write(stored.where(~may_change).unionByName(after), replace=None, notes=record)
+
+
+def _changes_of(loads: list[AppliedRange], table: ChangeTable) -> DataFrame:
+    """The changes of successive loads as one batch, each effective at the time of its own load."""
+    number, times = F.col("_load"), F.lit([load.load_time for load in loads]).cast("array<timestamp_ntz>")
+    rows = table.rows.withColumn("_load", table.load_number(loads)).where(number.isNotNull())
+    return scd2.as_changes(rows, table.spec, kind_col=KIND, sequence=F.struct(number, ROW_ID), effective=times[number])
