@@ -1,5 +1,6 @@
 """Rewriting a dimension: undoing loads, mending history, numbering versions and erasing personal details."""
 
+from collections.abc import Collection, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,18 @@ def roll_back(dimension: DataFrame, before: datetime) -> DataFrame:
     return set_where(older, closed_since, {EXPIRATION: open_end, IS_CURRENT: F.lit(True)})
 
 
+def dated_at(column: str, times: Iterable[datetime]) -> Column:
+    """True where a time column holds exactly one of some times; never null."""
+    return is_true(any_of([F.col(column) == instant(time) for time in times]))
+
+
+def undo_loads(dimension: DataFrame, load_times: Collection[datetime]) -> DataFrame:
+    """Remove the versions that loads at exactly these times have added, and open again those that they have closed."""
+    closed_then = dated_at(EXPIRATION, load_times) & ~F.col(IS_CURRENT)
+    others = dimension.where(~dated_at(EFFECTIVE, load_times))
+    return set_where(others, closed_then, {EXPIRATION: instant(OPEN_END), IS_CURRENT: F.lit(True)})
+
+
 def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct row of which there are more or fewer than before, with the difference as ``copies_added``."""
     signed = after.withColumn("_sign", F.lit(1)).unionByName(before.withColumn("_sign", F.lit(-1)))

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimwright.functions.rows import arrival_order, is_true
-from dimwright.functions.times import day_bounds, instant, midnight_after
+from dimwright.functions.times import day_bounds, midnight_after
 from dimwright.operators import scd2
-from dimwright.operators.maintenance import roll_back, row_differences
+from dimwright.operators.maintenance import dated_at, row_differences, undo_loads
 from dimwright.operators.progress import ChangeTable, RestagedError
 from dimwright.plans.dimension import incremental_load
 from dimwright.plans.staging import historic_load
@@ -136,8 +136,9 @@ def reprocess_day(
 ) -> None:
     """Correct a day that was loaded from a wrong slice: stage it whole, and redo its load and all later ones.
 
-    The later loads are taken from the staging table and keep their load times. Like a rollback, this goes by the times
-    on the versions. The dimension changes in one commit, so after a stop, run it again; a second run changes nothing.
+    The later loads are taken from the staging table and keep their load times, by which their versions are recognised.
+    If a job other than a load has rewritten the dimension since, the day is refused. The dimension changes in one
+    commit, so after a stop, run it again; a second run changes nothing.
 
     Args:
         report_table: Where to list the rows of which the dimension now has more or fewer.
@@ -150,6 +151,8 @@ def reprocess_day(
     undone = [load for load in target.applied if datetime.fromisoformat(load.dated_until) >= since]
     if any((load.source, load.mode) != (source, "versions") or load.partition is None for load in undone):
         raise ValueError(f"only plain loads of partitions of {stage_table} can be redone")
+    if set(undone) & set(target.settled):
+        raise ValueError(f"another job has rewritten {dim_table} since {run_date} was loaded; roll back and load again")
 
     window = {"run_date": run_date, "log_day_col": log_day_col}
     stage_day(spark, dimension, log_table=log_table, stage_table=stage_table, **window)
@@ -162,9 +165,9 @@ def reprocess_day(
     corrected = [AppliedRange.of(span, source, since) for span in progress.pending if span.partition == partition]
     redone = sorted([*corrected, *later], key=lambda load: datetime.fromisoformat(load.load_time))
 
-    stored = target.read_existing()
-    may_change = is_true(IS_CURRENT) | (F.greatest(EFFECTIVE, EXPIRATION) >= instant(since))
-    after = pin(scd2.apply_changes(roll_back(stored.where(may_change), since), _changes_of(redone, table), spec))
+    stored, times = target.read_existing(), {datetime.fromisoformat(load.load_time) for load in undone}
+    may_change = is_true(IS_CURRENT) | dated_at(EFFECTIVE, times) | dated_at(EXPIRATION, times)
+    after = pin(scd2.apply_changes(undo_loads(stored.where(may_change), times), _changes_of(redone, table), spec))
     replace_table(row_differences(stored.where(may_change), after), report_table)
     record = applied_note([*(load for load in target.applied if load not in undone), *redone])
     target.write(stored.where(~may_change).unionByName(after), replace=None, notes=record)

@@ -18,6 +18,7 @@ from dimwright.sources.versioned import VersionedTable
 from dimwright.specs import EXPIRATION, IS_CURRENT, DimensionSpec
 
 _APPLIED = "applied"
+_SETTLED = "settled_loads"
 
 
 @dataclass(frozen=True)
@@ -84,6 +85,11 @@ class DimensionTable:
         """What has been loaded so far."""
         return [AppliedRange(**fields) for fields in self.table.notes.get(_APPLIED, [])]
 
+    @property
+    def settled(self) -> list[AppliedRange]:
+        """The loads after which some other job has rewritten rows. Replaying them would undo or double its work."""
+        return self.applied[: self.table.notes.get(_SETTLED, 0)]
+
     def read(self, sections: Sections = None) -> DataFrame:
         """The rows of the given sections, or of all. A dimension that was never written is empty."""
         if not self.table.exists:
@@ -100,6 +106,11 @@ class DimensionTable:
 
     def prepare(self, rows: DataFrame, *, replace: Sections, notes: Notes | None = None) -> Commit:
         """As :meth:`write`, but the rows stay unseen until the function returned is called."""
+        notes = dict(notes or {})
+        if _APPLIED in notes:
+            notes.setdefault(_SETTLED, min(len(self.settled), len(notes[_APPLIED])))
+        elif replace is None or replace:
+            notes[_SETTLED] = len(self.applied)
         return self.table.prepare(rows, replace=self._with_parts(replace), notes=notes)
 
     def clustered(self, rows: DataFrame) -> DataFrame:

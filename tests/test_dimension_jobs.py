@@ -355,7 +355,8 @@ def test_reprocessing_a_day_gives_what_whole_loads_give_and_a_second_time_nothin
     arrivals = [{**change, "inserted_at": change["inserted_at"].replace(hour=n)} for n, change in enumerate(CHANGES)]
     log, report, day = parquet(tmp_path / "log.parquet", arrivals, ACCOUNTS.log_schema), new_table(), date(2024, 6, 3)
     tables = {"log_table": log, "stage_table": new_table(), "dim_table": new_table()}
-    replace_table(frame(spark, STORED, ACCOUNTS.schema), tables["dim_table"])
+    postdated = version("c", june(20), june(21))
+    replace_table(frame(spark, [*STORED, postdated], ACCOUNTS.schema), tables["dim_table"])
     daily.daily_load(spark, "accounts", **tables, run_date=day, ts_from=day_bounds(day)[0] + 2 * 3600)
     daily.daily_load(spark, "accounts", **tables, run_date=date(2024, 6, 4))
     later_day = {file for file in data_files(read_table(spark, tables["stage_table"])) if "=20240604" in file}
@@ -363,9 +364,13 @@ def test_reprocessing_a_day_gives_what_whole_loads_give_and_a_second_time_nothin
     for changed in ({("a", 1, june(4), 1): 1, ("b", 2, june(5), 1): 1}, {}):
         daily.reprocess_day(spark, "accounts", **tables, report_table=report, run_date=day)
         assert bag(read_table(spark, report), "id", "points", "row_expiration", "copies_added") == changed
-        assert_same_rows(read_table(spark, tables["dim_table"]), after(*[june(4)] * 4, june(5)))
+        assert_same_rows(read_table(spark, tables["dim_table"]), [*after(*[june(4)] * 4, june(5)), postdated])
     assert later_day < data_files(read_table(spark, tables["stage_table"]))
 
+    maintenance.repair(spark, "accounts", dim_table=tables["dim_table"])
+    with pytest.raises(ValueError, match="another job has rewritten"):
+        daily.reprocess_day(spark, "accounts", **tables, report_table=report, run_date=day)
+
 
 def test_the_reprocessing_example_matches_its_sql(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
