@@ -14,8 +14,7 @@ from dimwright.sources.cells import period_of
 from dimwright.sources.dimension import DimensionTable, applied_note
 from dimwright.sources.scratch import pin, scratch_scope
 from dimwright.sources.stored import CURRENT
-from dimwright.sources.tables import overwrite_partitions, read_table, replace_table, table_identity
-from dimwright.sources.versioned import VersionedTable
+from dimwright.sources.tables import open_table, overwrite_partitions, read_table, replace_table, table_identity
 from dimwright.specs import EXPIRATION, KIND, PARTITION, ROW_ID, dimension_spec
 
 ARCHIVE_MONTH = "archive_month"
@@ -177,7 +176,7 @@ def print_unused_folders(spark: SparkSession, *, folder: str) -> None:
     """Print the subfolders that a table no longer needs. They may be removed while no job uses the table.
 
     Args:
-        folder: The folder of a versioned table.
+        folder: The folder of a versioned table, or the name of a catalog table.
     """
-    for path in VersionedTable(spark, folder).unused_folders():
+    for path in open_table(spark, folder).unused_folders():
         print(path)

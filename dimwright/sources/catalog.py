@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from dimwright.functions.casts import match_by_name
 from dimwright.functions.rows import is_true, quoted
 from dimwright.session import session_setting
-from dimwright.sources.filesystem import FreshFolder
+from dimwright.sources.filesystem import Folder, FreshFolder
 from dimwright.sources.scratch import pin, scratch_scope
 from dimwright.sources.stored import CURRENT, Commit, ConcurrentWriteError, Notes, Sections, StoredTable, empty_frame
 from dimwright.sources.views import table_properties
@@ -111,7 +111,8 @@ class CatalogTable(StoredTable):
             if not self.exists:
                 flag = [IS_CURRENT] if IS_CURRENT in rows.columns else None
                 empty_frame(self.spark, rows.schema).write.saveAsTable(self._name, partitionBy=flag)
-            self._store_state({**self._next_state(notes), "pending": pending})
+            move = {"moved_to": switched.uri} if method in ("switch", "replace-current") else {}
+            self._store_state({**self._next_state(notes), **move, "pending": pending})
             self._finish_pending(**pending)
             inserted.discard()
 
@@ -126,6 +127,11 @@ class CatalogTable(StoredTable):
     def compact(self) -> None:
         """Compacting a catalog table is left to the maintenance of its format."""
 
+    def unused_folders(self) -> list[str]:
+        root, in_use = Folder(self.spark, self._side_root()), self._state.get("moved_to", "")
+        writes = [name for name in root.names() if name.startswith(("write-", "pending-"))]
+        return [f"{root.path}/{name}" for name in writes if not in_use.endswith(name)]
+
     def _location(self) -> str | None:
         """The folder of a table of plain files; ``None`` for any other table."""
         if not self.exists:
@@ -200,7 +206,7 @@ class CatalogTable(StoredTable):
 
     def _next_state(self, notes: Notes | None) -> dict[str, Any]:
         notes = {**self.notes, **(notes or {})}
-        return {"writes": self._state["writes"] + 1, "side_root": self._side_root(), "notes": notes}
+        return {**self._state, "writes": self._state["writes"] + 1, "side_root": self._side_root(), "notes": notes}
 
     def _stored_state(self) -> dict[str, Any]:
         text = table_properties(self.spark, self._name).get(_STATE_PROPERTY)

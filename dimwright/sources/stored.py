@@ -82,6 +82,10 @@ class StoredTable(ABC):
     def side_folder(self, purpose: str) -> Folder:
         """A new folder that lasts as long as the table, for files that its notes refer to."""
 
+    @abstractmethod
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced or abandoned writes, which the table's owner may remove while no job is running."""
+
     def sections_from(self, first: str | None) -> list[str]:
         """In a table divided by day or month, the sections from one on; those with words for names sort last."""
         return [name for name in self.sections() if first is not None and name >= first]

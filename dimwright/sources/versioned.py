@@ -135,7 +135,6 @@ class VersionedTable(StoredTable):
             self.write(merge(rows) if merge else rows, replace=crowded)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, which the table's owner may remove while no job is running."""
         used, unused = set(self._folders(None)), []
         for name in self._root.subfolder(_DATA).names():
             write = f"{_DATA}/{name}"

@@ -69,6 +69,15 @@ def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, new_table):
     assert content(spark, table) == [("a", 2)]
 
 
+def test_only_replaced_writes_are_reported_as_unused(spark, new_table):
+    table, files = new_table(), []
+    for value in range(3):
+        replace_table(frame(spark, [("a", value)], SCHEMA), table)
+        files.append(read_table(spark, table).inputFiles()[0])
+    unused = {Path(folder).name for folder in open_table(spark, table).unused_folders()}
+    assert [Path(file).parent.name in unused for file in files[1:]] == [True, False]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, new_table):
     table = new_table()
     replace_table(frame(spark, [("a", 1)], SCHEMA), table)
