@@ -2,13 +2,15 @@
 
 1. Documents with the same set of n-grams are collapsed into one representative, so copies cost nothing further.
 2. Representatives are shuffled on their band hashes. Those that share a *bucket* are candidates.
-3. Candidates are verified on their full sets. No table of pairs is ever formed: documents that collide are gathered
-   into *blocks* of bounded size, and two blocks that share a bucket meet in a *tile*, where a matrix product gives all
-   overlaps. Each pair belongs to exactly one tile, however many bands it shares, so its link is counted once.
-4. A tile reports one row per document: its links there, and one edge that keeps it connected. Classes are the
+3. Candidates are verified on their full sets, and no table of pairs is ever formed. Documents that collide are gathered
+   in a *home*, and each is compared with the home's most central document. Those within half the allowed distance of it
+   are the *core*: as the Jaccard distance obeys the triangle inequality, they are all linked to one another. A tight
+   group of near copies thus costs one comparison per document, however large it is.
+4. All other pairs are compared outright. Homes are cut into *blocks* of bounded size, and two blocks that share a
+   bucket meet in a *tile*, where a matrix product gives all overlaps. Each pair belongs to exactly one tile, however
+   many bands it shares, so its link is counted once.
+5. Cores and tiles report one row per document: its links there, and one edge that keeps it connected. Classes are the
    connected components of those edges.
-
-Counting the links within a group of different near copies means comparing them all; tiles spread that over tasks.
 """
 
 from functools import partial
@@ -23,7 +25,7 @@ from dimwright.llm.batches import Batches, map_batches, map_texts, matrix_array,
 from dimwright.llm.frames import id_and_text, with_group_totals, without_ids
 from dimwright.llm.minhash import Banding, ShingleSets
 from dimwright.operators.graph import smallest_connected
-from dimwright.operators.skew import lookup, lookup_by_shuffle
+from dimwright.operators.skew import fits_broadcast, lookup, lookup_by_shuffle
 from dimwright.sources.scratch import pin, pins_result, release
 
 NGRAM_WORDS = 5
@@ -35,6 +37,8 @@ BLOCK_DOCUMENTS = 256
 # In a block, a document counts once more for every so many shingles that it has.
 _SHINGLES_PER_DOCUMENT = 2048
 
+_TEXT_KEY = ["doc_id", "text_hash"]
+_MEMBER_COLUMNS = ["doc_id", "home", "copies", "size", "buckets"]
 _TILE = ["low_home", "low_part", "high_home", "high_part"]
 
 
@@ -57,29 +61,60 @@ def _collisions(sets: DataFrame) -> DataFrame:
     return pin(lookup_by_shuffle(entries, shared.hint("shuffle_hash"), "bucket", "inner"))
 
 
-def _blocks(sets: DataFrame, collisions: DataFrame, block_documents: int) -> DataFrame:
-    """The candidates among the sets, each with its ``block`` and its shared ``buckets``.
+def _candidates(texts: DataFrame, sets: DataFrame, collisions: DataFrame) -> DataFrame:
+    """The sets that collide with any other, with their ``text``, shared ``buckets``, ``home`` and ``centrality``.
 
-    A document's home is the lowest id in the largest of its buckets, by order of magnitude. Documents that collide
-    mostly have the same home, and a home with too many for one block is split. Any choice would give the same result.
+    A document's home is the lowest id in the largest of its buckets, by order of magnitude, so documents that collide
+    mostly have the same home.
     """
     claim = F.struct((-F.floor(F.log(8.0, "members"))).alias("smallness"), "lowest")
-    home = F.min(claim)["lowest"].alias("home")
-    homes = collisions.groupBy("doc_id").agg(home, F.collect_list("bucket").alias("buckets"))
-    candidates = pin(sets.join(homes, "doc_id"))
-    load = _SHINGLES_PER_DOCUMENT + F.col("size")
-    sized = with_group_totals(candidates, ["home"], ["doc_id"], load=(F.sum, load))
+    homes = collisions.groupBy("doc_id").agg(
+        F.min(claim)["lowest"].alias("home"),
+        F.collect_list("bucket").alias("buckets"),
+        F.sum("members").alias("centrality"),
+    )
+    wanted = pin(sets.join(homes, "doc_id"))
+    if fits_broadcast(ids := wanted.select("doc_id")):
+        # The texts of all other documents then need not be shuffled.
+        texts = texts.join(F.broadcast(ids), "doc_id", "left_semi")
+    return pin(wanted.hint("shuffle_hash").join(texts, _TEXT_KEY).dropDuplicates(_TEXT_KEY))
+
+
+def _mark_core(batch: pa.RecordBatch, n: int, threshold: float) -> dict:
+    centres = batch["central_text"].dictionary_encode()
+    sets, central_sets = ShingleSets.of(batch["text"], n), ShingleSets.of(centres.dictionary, n)
+    distances = 1 - sets.similarities(central_sets, centres.indices.to_numpy())
+    # The margin leaves a pair that lies exactly on the threshold to the tiles, where no rounding adds up.
+    is_core = 2 * distances < 1 - threshold - 1e-9
+    return {**{name: batch[name] for name in _MEMBER_COLUMNS}, "is_core": is_core}
+
+
+def _blocks(candidates: DataFrame, n: int, threshold: float, block_documents: int) -> DataFrame:
+    """Each candidate's ``block``, and the ``all_copies`` and ``lowest`` id of its home's core or of the home's rest."""
+    central_text = F.max_by("text", F.struct("centrality", "doc_id")).alias("central_text")
+    centres = pin(candidates.groupBy("home").agg(central_text))
+    paired = lookup_by_shuffle(candidates.select(*_MEMBER_COLUMNS, "text"), centres, "home")
+    schema = f"{candidates.select(*_MEMBER_COLUMNS).schema.toDDL()}, is_core boolean"
+    members = pin(map_texts(paired, partial(_mark_core, n=n, threshold=threshold), schema))
+    totals = {
+        "load": (F.sum, _SHINGLES_PER_DOCUMENT + F.col("size")),
+        "all_copies": (F.sum, "copies"),
+        "lowest": (F.min, "doc_id"),
+    }
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("load") / (block_documents * _SHINGLES_PER_DOCUMENT)))
-    return pin(sized.withColumn("block", F.struct("home", part.alias("part"))).drop("home", "load", "size"))
-
-
-def _tiles(texts: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each candidate with its text, once for each block with which it shares a bucket, and sorted into tiles."""
-    entries = blocks.select("doc_id", "block", F.explode("buckets").alias("bucket"))
-    present = pin(entries.select("bucket", F.col("block").alias("other")).distinct())
-    meetings = entries.join(present, "bucket").groupBy("doc_id").agg(F.collect_set("other").alias("others"))
-    wanted = blocks.drop("buckets").join(meetings, "doc_id")
-    fetched = wanted.hint("shuffle_hash").join(texts, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
+    # Odd parts belong to the core.
+    block = F.struct("home", (2 * part + F.col("is_core").cast("int")).alias("part"))
+    return pin(with_group_totals(members, ["home", "is_core"], ["doc_id"], **totals).withColumn("block", block))
+
+
+def _tiles(candidates: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each candidate once for each block that it must be compared with, sorted into tiles."""
+    entries = blocks.select("doc_id", "home", "is_core", "block", F.explode("buckets").alias("bucket"))
+    sides = entries.groupBy("bucket", F.col("home").alias("other_home"), F.col("is_core").alias("other_is_core"))
+    present = pin(sides.agg(F.collect_set("block").alias("others")))
+    meetings = entries.join(present, "bucket").where("NOT (is_core AND other_is_core AND home = other_home)")
+    others = F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
+    fetched = candidates.join(meetings.groupBy("doc_id", "block").agg(others), "doc_id")
     low, high = F.least("block", "other"), F.greatest("block", "other")
     keys = [side[field] for side in (low, high) for field in ("home", "part")]
     tiles = fetched.withColumn("other", F.explode("others")).select(
@@ -87,7 +122,8 @@ def _tiles(texts: DataFrame, blocks: DataFrame) -> DataFrame:
         (F.col("block") != low).alias("is_high"),
         *("doc_id", "copies", "bands", "text"),
     )
-    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "is_high", "doc_id")
+    # Ranges give every task equally many rows, whereas hashing would let full tiles pile up in some.
+    return tiles.repartitionByRange(*_TILE).sortWithinPartitions(*_TILE, "is_high", "doc_id")
 
 
 def _links_in_tile(tile: pa.RecordBatch, n: int, banding: Banding, threshold: float) -> np.ndarray:
@@ -143,7 +179,8 @@ def similarity_classes(
 
     Words are compared as they are. A text of fewer than ``n`` words is linked only to those with the same words, and a
     null or wordless text to none. Rows that repeat an id are one document, for which the text with the lowest hash
-    counts. Rows without an id are left out.
+    counts. Rows without an id are left out. Texts of any length count whole, other columns are ignored, and no rows
+    give no rows.
     """
     if min(n, block_documents) < 1:
         raise ValueError("n and block_documents must be positive")
@@ -159,10 +196,12 @@ def similarity_classes(
     members = pin(with_group_totals(worded, ["digest"], ["doc_id"], **totals).drop("digest"))
     sets = pin(sketches.drop("digest").join(members.where("doc_id = set_id").drop("set_id"), "doc_id"))
 
-    blocks = _blocks(sets, _collisions(sets), block_documents)
+    candidates = _candidates(texts, sets, _collisions(sets))
+    blocks = _blocks(candidates, n, threshold, block_documents)
+    cores = blocks.where("is_core").selectExpr("doc_id AS node", "lowest AS other", "all_copies - copies AS links")
     verify = partial(_verify, threshold=threshold, **method)
-    found = pin(map_batches(_tiles(texts, blocks), verify, "node long, other long, links long"))
-    release(sets, blocks)
+    found = pin(cores.unionByName(map_batches(_tiles(candidates, blocks), verify, "node long, other long, links long")))
+    release(sets, candidates, blocks)
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked_sets = pin(links.join(smallest_connected(found), "node", "left").withColumnRenamed("node", "set_id"))

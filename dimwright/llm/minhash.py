@@ -78,6 +78,13 @@ class ShingleSets:
             signature[filled] = np.minimum.reduceat(permuted, starts)
         return mix(signatures + seeds[:, None]).reshape(banding.bands, banding.rows, -1).sum(axis=1).T.view(np.int64)
 
+    def similarities(self, others: Self, partners: np.ndarray) -> np.ndarray:
+        """The Jaccard similarity of each set with the one of ``others`` that ``partners`` names. None may be empty."""
+        own, theirs = (np.split(sets.shingles, sets.bounds[1:-1]) for sets in (self, others))
+        pairs = zip(own, partners, strict=True)
+        shared = np.array([len(np.intersect1d(one, theirs[partner], assume_unique=True)) for one, partner in pairs])
+        return shared / (self.sizes + others.sizes[partners] - shared)
+
     def overlaps(self, left: slice, right: slice) -> np.ndarray:
         """The number of shingles that each set of one range shares with each other set of another.
 

@@ -8,7 +8,7 @@ import pytest
 
 from dimwright.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from dimwright.llm.minhash import Banding, ShingleSets
-from tests.helpers import bag
+from tests.helpers import bag, work_done
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 
@@ -63,6 +63,18 @@ def test_classes_and_link_counts_are_exact(spark, block_documents):
     assert sorted(bag(classes, "doc_id", "class_id", "n_links").elements()) == expected_classes(texts)
 
 
+def test_a_large_tight_group_is_linked_without_comparing_all_pairs(spark):
+    original = prose(0, 200)
+    docs = documents(spark, ((number, f"{original} ending{number}") for number in range(2000)))
+    with work_done(spark) as work:
+        assert bag(similarity_classes(docs, block_documents=4), "class_id", "n_links") == {(0, 1999): 2000}
+    assert work.rows_shuffled < 2000 * 100
+
+
+def test_no_documents_give_no_classes(spark):
+    assert similarity_classes(documents(spark, [])).isEmpty()
+
+
 def test_repeated_rows_are_one_document_and_rows_without_an_id_stay(spark):
     docs = documents(spark, [(doc_id, prose(0, 20)) for doc_id in (3, 3, 4, 4, None)])
     classes = similarity_classes(docs)
