@@ -32,12 +32,12 @@ from dimwright.llm.batches import (
 )
 from dimwright.llm.dimension_scan import ColumnBlocks, Scan, unit_vectors
 from dimwright.llm.frames import hashed_sample
-from dimwright.operators.skew import lookup
+from dimwright.operators.skew import lookup, shuffle_partitions
 from dimwright.sources.scratch import pin, pins_result, release
 
 SIGNIFICANCE = 2.5
 BLOCK_WIDTH = 32
-SHARD_ROWS = 8192
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 512, 8192
 QUERIES_PER_BLOCK = 2048
 
 _KMEANS_ROUNDS = 8
@@ -163,7 +163,7 @@ class VectorIndex:
         probes: int | None = None,
         significance: float = SIGNIFICANCE,
         block_width: int = BLOCK_WIDTH,
-        shard_rows: int = SHARD_ROWS,
+        shard_rows: int | None = None,
         queries_per_block: int = QUERIES_PER_BLOCK,
     ) -> DataFrame:
         """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
@@ -171,7 +171,11 @@ class VectorIndex:
         Ties go to the lower id, and the vector with the query's own id is no candidate. The default for ``probes``
         comes from :meth:`probes_for`. A query probes further lists until it has met ``k`` candidates, so it gets fewer
         rows only if the index has no more. A task holds about ``shard_rows`` vectors and ``queries_per_block`` queries.
+        By default there is a shard for every shuffle partition, as far as the limits on a shard's size allow.
         """
+        if shard_rows is None:
+            even_share = math.ceil(self.list_bounds[-1] / shuffle_partitions(queries))
+            shard_rows = min(max(even_share, MIN_SHARD_ROWS), MAX_SHARD_ROWS)
         if min(k, block_width, shard_rows, queries_per_block) < 1:
             raise ValueError("k, block_width, shard_rows and queries_per_block must be positive")
         spark, queries = queries.sparkSession, pin(self._usable_queries(queries))
