@@ -62,10 +62,10 @@ def deduplicate_stream(
     """
     schema = spark.read.parquet(source).select("doc_id", "text").schema
     documents = read_stream(spark, source, schema, max_files)
-    # Both branches below read this one exchange, so a text is read and digested once.
-    sightings = documents.select(
-        F.col("doc_id").cast("long"), digest(single_spaced("text")).alias("digest"), *_locator(documents)
-    ).repartition(*_LOCATOR)
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    sighting = F.struct(doc_id, digest(single_spaced("text")).alias("digest"), *_locator(documents))
+    # Both branches below read this exchange, which as a single column looks the same to both. So a text is read once.
+    sightings = documents.select(sighting.alias("sighting")).repartition("sighting").select("sighting.*")
     # The time is that of the micro-batch, so a later batch never displaces what the state holds.
     arrival = F.struct(F.current_timestamp().alias("at"), F.isnull("doc_id").alias("unnamed"), "doc_id", *_LOCATOR)
     by_digest = sightings.withColumn("arrival", arrival).groupBy("digest")
