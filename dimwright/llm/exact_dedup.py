@@ -170,10 +170,12 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _folder_behind(docs: DataFrame) -> str | None:
+    """The Parquet folder or file of which a frame is an unchanged read, if it is one."""
     files = docs.inputFiles()
-    folders = {file.rpartition("/")[0] for file in files}
-    for path in (files if len(files) == 1 else []) + (list(folders) if len(folders) == 1 else []):
-        path = unquote(path)
-        if docs.sameSemantics(docs.sparkSession.read.schema(docs.schema).parquet(path)):
-            return path
-    return None
+    is_plain_scan = docs._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    if not (is_plain_scan and files and all(file.endswith(".parquet") for file in files)):
+        return None
+    paths = set(files) if len(files) == 1 else {file.rpartition("/")[0] for file in files}
+    path = unquote(min(paths))
+    stored = docs.sparkSession.read.parquet(path)
+    return path if (stored.schema, set(stored.inputFiles())) == (docs.schema, set(files)) else None

@@ -14,7 +14,7 @@ from dimwright.llm.exact_dedup import (
     find_exact_duplicates,
     read_ledger,
 )
-from tests.helpers import assert_matches_sql, bag, parquet
+from tests.helpers import assert_matches_sql, bag, data_files, parquet
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose
 
 ROWS = [
@@ -63,5 +63,13 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     assert bag(kept, "doc_id", "text") == Counter([(1, "a"), (1, "b"), (None, "c")])
 
 
+def test_a_stored_table_is_streamed_where_it_lies(spark, tmp_path):
+    for doc_id in range(2):
+        parquet(tmp_path / "a folder" / f"{doc_id}.parquet", [(doc_id, "same")], DOCUMENT_SCHEMA)
+    docs = spark.read.parquet(str(tmp_path / "a folder"))
+    kept = drop_exact_duplicates(docs)
+    assert bag(kept) == {(0, "same"): 1} and data_files(docs) < data_files(kept)
+
+
 def test_an_empty_table_has_no_groups(spark, tmp_path):
     assert find_exact_duplicates(spark, parquet(tmp_path / "documents.parquet", [], DOCUMENT_SCHEMA)).isEmpty()
