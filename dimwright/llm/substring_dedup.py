@@ -37,7 +37,7 @@ from dimwright.llm.batches import (
     run_starts,
     whole_groups,
 )
-from dimwright.llm.frames import id_and_text, single_spaced, with_group_totals
+from dimwright.llm.frames import broadcast_if_small, id_and_text, single_spaced, with_group_totals
 from dimwright.llm.words import Words, mix
 from dimwright.operators.skew import lookup_by_shuffle
 from dimwright.sources.scratch import pin, pins_result, release
@@ -242,7 +242,7 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     rows = docs.select(others, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     keyed = rows.withColumns({"doc_id": F.col("row.doc_id").cast("long"), "text_hash": F.xxhash64("text")})
     listed = F.coalesce("repeats", F.array()).cast(_REPEATS_TYPE).alias("repeats")
-    marked = keyed.join(repeats.hint("shuffle_hash"), _TEXT_KEY, "left").select("row", "text", listed)
+    marked = keyed.join(broadcast_if_small(repeats), _TEXT_KEY, "left").select("row", "text", listed)
     results = StructType.fromDDL(f"text binary, n_words long, n_removed long, repeats {_REPEATS_TYPE}")
     cut = map_texts(marked, _cut_out, StructType([rows.schema["row"], *results]))
     return cut.withColumn("text", F.col("text").cast("string"))
