@@ -22,10 +22,21 @@ Batches = Iterator[pa.RecordBatch]
 # The arrays derived from this much text stay in the processor's cache.
 SLICE_BYTES = 512 * 1024
 
+# A worker holds a batch several times over, and Spark's default of 64 MB is soon reached with texts.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 1024**2
+
 _PACKAGE = Path(__file__).resolve().parents[1]
 _SHIPPED: WeakSet[SparkContext] = WeakSet()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library to the executors, and unless the session says otherwise, have them work on small batches."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    ship_package(spark)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let the executors' Python import this library. One that runs from an archive has been sent along already."""
     if spark.sparkContext in _SHIPPED or not _PACKAGE.is_dir():
@@ -42,7 +53,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -63,7 +74,7 @@ def sliced_function(spark: SparkSession, function: Callable[[pa.Array], pa.Array
     def each_slice(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part[0]) for part in slices([pa.record_batch({"value": values})], "value")])
 
-    ship_package(spark)
+    prepare_workers(spark)
     return arrow_udf(each_slice, returns)
 
 
