@@ -148,7 +148,10 @@ def duplicate_groups(ledger: DataFrame) -> DataFrame:
 
 @pins_result
 def find_exact_duplicates(spark: SparkSession, source: str, digest: Digest = sha256) -> DataFrame:
-    """Stream a whole Parquet table through fresh state and return its :func:`duplicate_groups`; none if it is empty."""
+    """Stream a whole Parquet table through fresh state and return its :func:`duplicate_groups`.
+
+    Texts of any length count whole, other columns are ignored, and no rows give no rows.
+    """
     folder = scratch_folder(spark, "exact-dedup")
     try:
         deduplicate_stream(spark, source, folder.path, digest=digest)
@@ -158,24 +161,25 @@ def find_exact_duplicates(spark: SparkSession, source: str, digest: Digest = sha
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The kept documents with all their columns. A frame that is not simply a Parquet folder is stored as one first."""
-    spark, source = docs.sparkSession, _folder_behind(docs)
-    if source is None:
-        source = scratch_folder(spark, "documents").path
-        docs.write.parquet(source)
+    """The kept documents with all their columns. A frame that is not simply a Parquet folder is pinned as one first."""
+    spark, source = docs.sparkSession, _folder_behind(docs) or unquote(_parent(pin(docs).inputFiles()[0]))
     dropped = broadcast_if_small(find_exact_duplicates(spark, source).where("NOT kept").select(*_LOCATOR))
     stored = spark.read.parquet(source)
     same_row = [here == dropped[name] for here, name in zip(_locator(stored), _LOCATOR, strict=True)]
     return stored.join(dropped, same_row, "left_anti")
 
 
+def _parent(file: str) -> str:
+    return file.rpartition("/")[0]
+
+
 def _folder_behind(docs: DataFrame) -> str | None:
     """The Parquet folder or file of which a frame is an unchanged read, if it is one."""
     files = docs.inputFiles()
     is_plain_scan = docs._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
     if not (is_plain_scan and files and all(file.endswith(".parquet") for file in files)):
         return None
-    paths = set(files) if len(files) == 1 else {file.rpartition("/")[0] for file in files}
+    paths = set(files) if len(files) == 1 else set(map(_parent, files))
     path = unquote(min(paths))
     stored = docs.sparkSession.read.parquet(path)
     return path if (stored.schema, set(stored.inputFiles())) == (docs.schema, set(files)) else None

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimwright.llm import queries
@@ -14,6 +15,8 @@ from dimwright.llm.exact_dedup import (
     find_exact_duplicates,
     read_ledger,
 )
+from dimwright.sources.filesystem import Folder
+from dimwright.sources.scratch import scratch_folder, scratch_scope
 from tests.helpers import assert_matches_sql, bag, data_files, parquet
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose
 
@@ -63,6 +66,15 @@ def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     assert bag(kept, "doc_id", "text") == Counter([(1, "a"), (1, "b"), (None, "c")])
 
 
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_stored_copy_of_a_computed_frame_goes_with_the_scope(spark, copies):
+    scratch = Folder(spark, scratch_folder(spark, "unused").path.rpartition("/")[0])
+    before = scratch.names()
+    with scratch_scope():
+        assert drop_exact_duplicates(documents(spark, enumerate(["same"] * copies))).count() == min(copies, 1)
+    assert scratch.names() == before
+
+
 def test_a_stored_table_is_streamed_where_it_lies(spark, tmp_path):
     for doc_id in range(2):
         parquet(tmp_path / "a folder" / f"{doc_id}.parquet", [(doc_id, "same")], DOCUMENT_SCHEMA)
