@@ -4,7 +4,7 @@ import numpy as np
 
 import corpus_pipeline
 from dimwright.sources.scratch import pin
-from tests.helpers import frame, parquet
+from tests.helpers import bag, frame, parquet
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 from tests.llm.test_quality import labelled_texts
 from tests.llm.test_tokens import plain_ids
@@ -33,6 +33,18 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert not expected
 
 
+def test_the_quality_filter_judges_odd_and_repeated_rows(spark, tmp_path):
+    texts, labels = zip(*labelled_texts(100), strict=True)
+    good, bad = texts[1], texts[0]
+    odd = [*enumerate(ODD_TEXTS, 100), (200, good), (200, good), (201, good), (201, bad), (None, bad)]
+    rows = [(doc_id, text, None, None) for doc_id, text in [*enumerate(texts), *odd]]
+    parquet(tmp_path / "labels.parquet", [*enumerate(labels), (None, 1), (100, None)], LABELS)
+    docs = with_clashing_columns(frame(spark, rows, SCHEMA))
+    kept = bag(corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)), "doc_id")
+    assert [kept[(doc_id,)] for doc_id in (0, 1, 200, 201, None)] == [0, 1, 2, 0, 1]
+    assert kept[(100,)] == kept[(101,)]
+
+
 def test_odd_rows_pass_the_stages_after_the_quality_filter(spark, tmp_path):
     rows = [(doc_id, text, None, None) for doc_id, text in [*enumerate(ODD_TEXTS), (None, "no id")]]
     docs = frame(spark, rows, SCHEMA)
