@@ -50,7 +50,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and give each piece, with its packed ``ids``, a place in a sequence of 2,048 tokens."""
+    """Tokenise every row and give each piece, with its packed ``ids``, a place in a sequence of 2,048 tokens.
+
+    A null or empty text gives the end id alone, and a long one several pieces. Null and repeated ids are packed too.
+    """
     packed = pack_pieces(document_pieces(docs), streams_for(docs))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
