@@ -69,11 +69,20 @@ class ColumnBlocks:
 class Scan:
     """The search of some queries among some candidates for the ``k`` largest inner products, ties to the lower id.
 
-    ``significance`` is the number of standard deviations by which a partial distance must be too large.
+    ``significance`` is the number of standard deviations by which a partial distance must be too large. ``bars`` are
+    scores that the queries have reached ``k`` times elsewhere; candidates below them are abandoned from the start.
     """
 
-    def __init__(self, queries: ColumnBlocks, candidates: ColumnBlocks, k: int, significance: float) -> None:
+    def __init__(
+        self,
+        queries: ColumnBlocks,
+        candidates: ColumnBlocks,
+        k: int,
+        significance: float,
+        bars: np.ndarray | float = -np.inf,
+    ) -> None:
         self._queries, self._candidates, self._k = queries, candidates, k
+        self._bars = np.broadcast_to(bars, len(queries.ids))
         self.scores = np.full((len(queries.ids), k), -np.inf)
         self.ids = np.zeros((len(queries.ids), k), np.int64)
         self.blocks_read = 0
@@ -91,8 +100,9 @@ class Scan:
 
     def _survivors(self, asking: np.ndarray, some: slice) -> tuple[np.ndarray, np.ndarray]:
         queries, candidates = self._queries, self._candidates
+        needed = np.maximum(self.scores[asking, -1], self._bars[asking])
         # A candidate beats a score s exactly if the squared distance of the directions is below 2 - 2 s / (|q| |x|).
-        cosines = (self.scores[asking, -1] / queries.lengths[asking])[:, None] / candidates.lengths[some]
+        cosines = (needed / queries.lengths[asking])[:, None] / candidates.lengths[some]
         radii = (2 - 2 * np.clip(cosines, -1e6, 2)).astype(np.float32)
         distances = queries.squares[0][asking, None] + candidates.squares[0][some]
         distances -= 2 * queries.blocks[0][asking] @ candidates.blocks[0][some].T

@@ -4,11 +4,16 @@ Vectors are filed under the nearest of some centroids. The lists are laid end to
 equal size, which splits a crowded list and joins small ones. A query travels only to the shards that hold a list it
 probes. There, blocks of queries run :class:`dimwright.llm.dimension_scan.Scan`, and each shard's best are merged.
 
+A search has two passes. The first probes each query's few most promising lists, and the last of the best scores there
+becomes its *bar*. The second takes the bar to all other lists, so no shard has to find one anew: it abandons candidates
+from its first on, and reports only those that reach the bar.
+
 Rows have a ``vec_id`` and an ``embedding``. A row takes no part if its id or vector is null, or if the vector is zero
 or has a null or non-finite component. Of rows that repeat an id, the one with the smallest vector counts.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import pairwise
@@ -20,16 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimwright.llm.batches import (
-    Batches,
-    bounds_of,
-    list_array,
-    map_batches,
-    matrix_of,
-    ranges,
-    run_starts,
-    ship_package,
-)
+from dimwright.llm.batches import Batches, bounds_of, list_array, map_batches, matrix_of, ranges, run_starts
 from dimwright.llm.dimension_scan import ColumnBlocks, Scan, unit_vectors
 from dimwright.llm.frames import hashed_sample
 from dimwright.operators.skew import lookup, shuffle_partitions
@@ -172,6 +168,7 @@ class VectorIndex:
         comes from :meth:`probes_for`. A query probes further lists until it has met ``k`` candidates, so it gets fewer
         rows only if the index has no more. A task holds about ``shard_rows`` vectors and ``queries_per_block`` queries.
         By default there is a shard for every shuffle partition, as far as the limits on a shard's size allow.
+        Other columns are ignored, and no queries or no vectors give no rows.
         """
         if shard_rows is None:
             even_share = math.ceil(self.list_bounds[-1] / shuffle_partitions(queries))
@@ -180,24 +177,27 @@ class VectorIndex:
             raise ValueError("k, block_width, shard_rows and queries_per_block must be positive")
         spark, queries = queries.sparkSession, pin(self._usable_queries(queries))
         routes = _Routes(self.centroids, self.list_bounds, shard_rows, probes or self.probes_for(queries, k), k)
-        schema = f"{queries.schema.toDDL()}, shard long, lists array<int>"
-        visits = pin(map_batches(queries, partial(_route, routes=spark.sparkContext.broadcast(routes)), schema))
-        crowding = pin(visits.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_block).alias("blocks")))
-
-        bounds = F.from_json(F.lit(str(self.list_bounds.tolist())), "array<long>")
-        start, end = bounds[F.col("list")], bounds[F.col("list") + 1]
-        shard = F.floor((start + F.pmod(F.xxhash64("vec_id"), end - start)) / shard_rows)
-        stored = lookup(self.vectors.withColumn("shard", shard), crowding, "shard", "inner")
-        stored = stored.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        asking = lookup(visits, crowding, "shard", "inner").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+        route, stored = partial(_route, routes=spark.sparkContext.broadcast(routes)), self._in_shards(shard_rows)
+        width = self.centroids.shape[1]
 
         def scan(asked: pa.Table, held: pa.Table) -> pa.Table:
-            return _scan_shard(asked, held, k, significance, block_width)
+            return _scan_shard(asked, held, width, k, significance, block_width)
+
+        def probe(asking: DataFrame, leading: bool) -> DataFrame:
+            schema = f"{asking.schema.toDDL()}, shard long, lists array<int>"
+            visits = pin(map_batches(asking, partial(route, leading=leading), schema))
+            return _scan_in_blocks(visits, stored, scan, queries_per_block)
+
+        early = pin(_best(probe(queries.withColumn("bar", F.lit(None).cast("double")), leading=True), k))
+        bars = early.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
+        late = probe(queries.join(bars, "vec_id", "left"), leading=False)
+        return _best(early.drop("rank").unionByName(late), k).select("query_id", "rank", "vec_id", "score")
 
-        ship_package(spark)
-        cells = asking.drop("blocks").groupBy("shard", "block").cogroup(stored.drop("blocks").groupBy("shard", "block"))
-        found = cells.applyInArrow(scan, "query_id long, vec_id long, score double")
-        return _best(found, k).select("query_id", "rank", "vec_id", "score")
+    def _in_shards(self, shard_rows: int) -> DataFrame:
+        bounds = F.from_json(F.lit(str(self.list_bounds.tolist())), "array<long>")
+        start, end = bounds[F.col("list")], bounds[F.col("list") + 1]
+        place = start + F.pmod(F.xxhash64("vec_id"), end - start)
+        return self.vectors.withColumn("shard", F.floor(place / shard_rows))
 
     def measure_recall(self, queries: DataFrame, found: DataFrame, k: int) -> float:
         """The share of :meth:`exact_neighbours` that a search has found; 1 if there are none."""
@@ -216,15 +216,19 @@ class _Routes:
     k: int
 
 
-def _route(batches: Batches, routes: Broadcast) -> Batches:
-    """One row per query and shard, with the lists to probe there from the most promising on."""
+def _route(batches: Batches, routes: Broadcast, leading: bool) -> Batches:
+    """One row per query and shard, with either the leading or the other lists to probe there, the most promising first.
+
+    The leading lists number the square root of all probes, or as many more as it takes to meet ``k`` candidates.
+    """
     plan: _Routes = routes.value
     sizes, first_shards = np.diff(plan.list_bounds), plan.list_bounds[:-1] // plan.shard_rows
     spans = np.where(sizes > 0, (plan.list_bounds[1:] - 1) // plan.shard_rows - first_shards + 1, 0)
     for batch in _steps(batches, (len(sizes) + spans.sum()) * 4):
         ranked = np.argsort(-_affinities(batch["embedding"], plan.centroids), axis=1, kind="stable")
         met_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
-        queries, ranks = np.nonzero((np.arange(len(sizes)) < plan.probes) | (met_before <= plan.k))
+        leads = (np.arange(len(sizes)) < math.isqrt(plan.probes)) | (met_before <= plan.k)
+        queries, ranks = np.nonzero(leads if leading else (np.arange(len(sizes)) < plan.probes) & ~leads)
         lists = ranked[queries, ranks]
         shards = ranges(first_shards[lists], spans[lists])
         queries, lists = np.repeat(queries, spans[lists]), np.repeat(lists, spans[lists])
@@ -234,28 +238,38 @@ def _route(batches: Batches, routes: Broadcast) -> Batches:
         yield visits.append_column("lists", list_array(lists[order].astype(np.int32), np.append(firsts, len(order))))
 
 
+def _scan_in_blocks(visits: DataFrame, stored: DataFrame, scan: Callable, queries_per_block: int) -> DataFrame:
+    """Cut the visitors of each shard into blocks, and let each block scan a copy of that shard."""
+    crowding = pin(visits.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_block).alias("blocks")))
+    asking = lookup(visits, crowding, "shard", "inner").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks"))
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    held = lookup(stored, crowding, "shard", "inner").withColumn("block", every_block)
+    cells = asking.drop("blocks").groupBy("shard", "block").cogroup(held.drop("blocks").groupBy("shard", "block"))
+    return cells.applyInArrow(scan, "query_id long, vec_id long, score double")
+
+
 @cache
 def _rotation(width: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(0).standard_normal((width, width)))[0].astype(np.float32)
 
 
-def _scan_shard(asked: pa.Table, held: pa.Table, k: int, significance: float, block_width: int) -> pa.Table:
+def _scan_shard(asked: pa.Table, held: pa.Table, width: int, k: int, significance: float, block_width: int) -> pa.Table:
     """Each query scans its most promising list first, which sets a high bar for all the others."""
     held = held.sort_by([("list", "ascending"), ("vec_id", "ascending")])
-    width = len(asked["embedding"][0])
+    bars = asked["bar"].fill_null(-np.inf).to_numpy()
 
     def in_blocks(rows: pa.Table) -> ColumnBlocks:
         vectors = matrix_of(rows["embedding"].combine_chunks(), width)
         return ColumnBlocks.of(rows["vec_id"].to_numpy(), vectors, _rotation(width), block_width)
 
     queries, probed = in_blocks(asked), asked["lists"].combine_chunks()
-    scan, held_lists = Scan(queries, in_blocks(held), k, significance), held["list"].to_numpy()
+    scan, held_lists = Scan(queries, in_blocks(held), k, significance, bars), held["list"].to_numpy()
     counts, lists = probed.value_lengths().to_numpy(), probed.flatten().to_numpy()
     owners, is_later = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts) > 0
     order = np.lexsort((lists, is_later))
     for start, end in pairwise([*run_starts(is_later[order], lists[order]), len(order)]):
         number = lists[order[start]]
         scan.visit(owners[order[start:end]], *np.searchsorted(held_lists, [number, number + 1]))
-    rows, places = np.nonzero(scan.scores > -np.inf)
+    rows, places = np.nonzero((scan.scores > -np.inf) & (scan.scores >= bars[:, None]))
     found = [queries.ids[rows], scan.ids[rows, places], scan.scores[rows, places]]
     return pa.table(found, ["query_id", "vec_id", "score"])

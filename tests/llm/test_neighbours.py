@@ -30,6 +30,17 @@ def test_the_scan_abandons_most_candidates_and_hardly_a_neighbour():
     assert scan.blocks_read < 0.5 * 4 * 50 * 6000
 
 
+def test_a_bar_from_elsewhere_saves_work_and_keeps_what_reaches_it():
+    vectors, ids = np.random.default_rng(2).standard_normal((250, 128)), np.arange(250)
+    vectors[200:] = vectors[:50]
+    rotation = np.eye(128, dtype=np.float32)
+    queries, candidates = (ColumnBlocks.of(ids[at], vectors[at], rotation, 32) for at in (slice(50), slice(50, None)))
+    scan = Scan(queries, candidates, 10, 2.5, bars=np.square(vectors[:50]).sum(axis=1))
+    scan.visit(ids[:50], 0, 200)
+    assert scan.ids[:, 0].tolist() == list(range(200, 250))
+    assert scan.blocks_read < 0.3 * 4 * 50 * 200
+
+
 def test_recall_holds_with_uneven_lengths_a_crowded_list_and_many_shards(spark):
     draw = np.random.default_rng(1)
     vectors = (draw.standard_normal((2400, 40)) * draw.lognormal(0, 0.3, (2400, 1))).astype(np.float32)
@@ -55,6 +66,13 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     assert [row.query_id for row in found] == sorted([0, 3, 4, 5, 9] * 4)
 
 
+def test_ties_across_passes_go_to_the_lower_id_even_if_blocks_stay_empty(spark):
+    vectors = np.array([[1, 0, 0], *([2, side, up] for side in range(-9, 10, 3) for up in (-8, 0, 8))], np.float32)
+    rows = frame(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = VectorIndex.build(rows, lists=6).search(rows, 3, probes=6, shard_rows=8, queries_per_block=1).collect()
+    assert {(row.query_id, row.vec_id) for row in found} == true_neighbours(vectors, np.arange(len(vectors)), 3)
+
+
 def test_an_empty_index_finds_nothing(spark):
     nothing = frame(spark, [], SCHEMA)
     assert VectorIndex.build(nothing).search(nothing, 5).isEmpty()
