@@ -107,17 +107,27 @@ def _blocks(candidates: DataFrame, n: int, threshold: float, block_documents: in
     return pin(with_group_totals(members, ["home", "is_core"], ["doc_id"], **totals).withColumn("block", block))
 
 
+def _meetings(entries: DataFrame) -> DataFrame:
+    """For each ``block`` in a ``bucket``, every ``other`` one there, itself included, unless both are of one core.
+
+    A block is first matched with whole sides, each the core or the rest of a home, so no pair within a core is formed.
+    """
+    present = pin(entries.select("bucket", "block", F.struct("home", "is_core").alias("side")).distinct())
+    others = present.selectExpr("bucket", "side AS other_side", "block AS other")
+    facing = present.join(others.drop("other").distinct(), "bucket").where("NOT (side.is_core AND side = other_side)")
+    return facing.join(others, ["bucket", "other_side"]).select("bucket", "block", "other")
+
+
 def _tiles(candidates: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each candidate once for each block that it must be compared with, sorted into tiles."""
+    """Each candidate once for each block that it must be compared with, sorted into tiles.
+
+    Documents are joined by bucket and block together, so the members of a crowded bucket never meet in one task.
+    """
     entries = blocks.select("doc_id", "home", "is_core", "block", F.explode("buckets").alias("bucket"))
-    sides = entries.groupBy("bucket", F.col("home").alias("other_home"), F.col("is_core").alias("other_is_core"))
-    present = pin(sides.agg(F.collect_set("block").alias("others")))
-    meetings = entries.join(present, "bucket").where("NOT (is_core AND other_is_core AND home = other_home)")
-    others = F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
-    fetched = candidates.join(meetings.groupBy("doc_id", "block").agg(others), "doc_id")
+    visits = entries.join(_meetings(entries), ["bucket", "block"]).select("doc_id", "block", "other").distinct()
     low, high = F.least("block", "other"), F.greatest("block", "other")
     keys = [side[field] for side in (low, high) for field in ("home", "part")]
-    tiles = fetched.withColumn("other", F.explode("others")).select(
+    tiles = candidates.join(visits, "doc_id").select(
         *(key.alias(name) for key, name in zip(keys, _TILE, strict=True)),
         (F.col("block") != low).alias("is_high"),
         *("doc_id", "copies", "bands", "text"),

@@ -71,6 +71,15 @@ def test_a_large_tight_group_is_linked_without_comparing_all_pairs(spark):
     assert work.rows_shuffled < 2000 * 100
 
 
+def test_a_loose_member_meets_every_block_of_a_large_core_once(spark):
+    original = prose(0, 200)
+    texts = [*(f"{original} ending{number}" for number in range(2000)), edited(original, 50, 100, 150)]
+    with work_done(spark) as work:
+        classes = similarity_classes(documents(spark, enumerate(texts)), block_documents=16)
+        assert bag(classes, "class_id", "n_links") == {(0, 2000): 2001}
+    assert work.rows_shuffled < 2000 * 100
+
+
 def test_no_documents_give_no_classes(spark):
     assert similarity_classes(documents(spark, [])).isEmpty()
 
