@@ -53,12 +53,19 @@ def _sketch(batch: pa.RecordBatch, n: int, banding: Banding) -> dict:
     }
 
 
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Per set that is not empty, the sketch with the lowest id and its ``copies``. A task sends one row for a set."""
+    first = F.min(F.struct(*_TEXT_KEY, "size", "bands")).alias("first")
+    sets = sketches.where(F.col("size") > 0).groupBy("digest").agg(first, F.count("*").alias("copies"))
+    return sets.select("digest", "copies", "first.*")
+
+
 def _collisions(sets: DataFrame) -> DataFrame:
     """Each ``doc_id`` in a ``bucket`` of several, with the bucket's number of ``members`` and its ``lowest`` id."""
     entries = sets.select(F.explode("bands").alias("bucket"), "doc_id")
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), F.min("doc_id").alias("lowest"))
     shared = pin(buckets.where(F.col("members") > 1))
-    return pin(lookup_by_shuffle(entries, shared.hint("shuffle_hash"), "bucket", "inner"))
+    return lookup_by_shuffle(entries, shared.hint("shuffle_hash"), "bucket", "inner")
 
 
 def _candidates(texts: DataFrame, sets: DataFrame, collisions: DataFrame) -> DataFrame:
@@ -107,6 +114,11 @@ def _blocks(candidates: DataFrame, n: int, threshold: float, block_documents: in
     return pin(with_group_totals(members, ["home", "is_core"], ["doc_id"], **totals).withColumn("block", block))
 
 
+def _distinct_by(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows, from a shuffle that a join on ``key`` can use as well."""
+    return rows.repartition(key).distinct()
+
+
 def _meetings(entries: DataFrame) -> DataFrame:
     """For each ``block`` in a ``bucket``, every ``other`` one there, itself included, unless both are of one core.
 
@@ -114,7 +126,8 @@ def _meetings(entries: DataFrame) -> DataFrame:
     """
     present = pin(entries.select("bucket", "block", F.struct("home", "is_core").alias("side")).distinct())
     others = present.selectExpr("bucket", "side AS other_side", "block AS other")
-    facing = present.join(others.drop("other").distinct(), "bucket").where("NOT (side.is_core AND side = other_side)")
+    sides = _distinct_by(others.drop("other"), "bucket")
+    facing = present.join(sides, "bucket").where("NOT (side.is_core AND side = other_side)")
     return facing.join(others, ["bucket", "other_side"]).select("bucket", "block", "other")
 
 
@@ -124,10 +137,10 @@ def _tiles(candidates: DataFrame, blocks: DataFrame) -> DataFrame:
     Documents are joined by bucket and block together, so the members of a crowded bucket never meet in one task.
     """
     entries = blocks.select("doc_id", "home", "is_core", "block", F.explode("buckets").alias("bucket"))
-    visits = entries.join(_meetings(entries), ["bucket", "block"]).select("doc_id", "block", "other").distinct()
+    visits = entries.join(_meetings(entries), ["bucket", "block"]).select("doc_id", "block", "other")
     low, high = F.least("block", "other"), F.greatest("block", "other")
     keys = [side[field] for side in (low, high) for field in ("home", "part")]
-    tiles = candidates.join(visits, "doc_id").select(
+    tiles = candidates.join(_distinct_by(visits, "doc_id"), "doc_id").select(
         *(key.alias(name) for key, name in zip(keys, _TILE, strict=True)),
         (F.col("block") != low).alias("is_high"),
         *("doc_id", "copies", "bands", "text"),
@@ -169,6 +182,15 @@ def _verify(batches: Batches, n: int, banding: Banding, threshold: float) -> Bat
         yield pa.record_batch({"node": ids, "other": lowest, "links": links}).filter(links > 0)
 
 
+def _linked_sets(sets: DataFrame, found: DataFrame) -> DataFrame:
+    """By ``digest``, the ``class_id``, ``n_links`` and ``set_id`` of the sets that have copies or similar sets."""
+    links = found.groupBy("node").agg(F.sum("links").alias("links")).join(smallest_connected(found), "node", "left")
+    linked = sets.withColumnRenamed("doc_id", "node").join(links, "node", "left")
+    return linked.selectExpr(
+        "digest", "coalesce(smallest, node) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links", "node AS set_id"
+    ).where(F.col("n_links") > 0)
+
+
 @pins_result
 def similarity_classes(
     docs: DataFrame,
@@ -201,25 +223,17 @@ def similarity_classes(
     sketch = F.min(F.struct("text_hash", "digest", "size", "bands")).alias("sketch")
     sketches = pin(sketches.groupBy("doc_id").agg(sketch).select("doc_id", "sketch.*"))
 
-    worded = sketches.where(F.col("size") > 0).select("doc_id", "digest")
-    totals = {"set_id": (F.min, "doc_id"), "copies": (F.sum, F.lit(1))}
-    members = pin(with_group_totals(worded, ["digest"], ["doc_id"], **totals).drop("digest"))
-    sets = pin(sketches.drop("digest").join(members.where("doc_id = set_id").drop("set_id"), "doc_id"))
-
-    candidates = _candidates(texts, sets, _collisions(sets))
+    sets = pin(_distinct_sets(sketches))
+    candidates = _candidates(texts, sets.drop("digest"), _collisions(sets))
     blocks = _blocks(candidates, n, threshold, block_documents)
     cores = blocks.where("is_core").selectExpr("doc_id AS node", "lowest AS other", "all_copies - copies AS links")
     verify = partial(_verify, threshold=threshold, **method)
     found = pin(cores.unionByName(map_batches(_tiles(candidates, blocks), verify, "node long, other long, links long")))
-    release(sets, candidates, blocks)
+    release(candidates, blocks)
 
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked_sets = pin(links.join(smallest_connected(found), "node", "left").withColumnRenamed("node", "set_id"))
-    classes = lookup(members, linked_sets, "set_id").selectExpr(
-        "doc_id", "coalesce(smallest, set_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links", "set_id"
-    )
-    wordless = sketches.where(F.col("size") == 0)
-    return classes.unionByName(wordless.selectExpr("doc_id", "doc_id AS class_id", "0L AS n_links", "doc_id AS set_id"))
+    classes = lookup(sketches.select("doc_id", "digest"), pin(_linked_sets(sets, found)), "digest")
+    alone = {"class_id": F.col("doc_id"), "n_links": F.lit(0), "set_id": F.col("doc_id")}
+    return classes.select("doc_id", *(F.coalesce(name, value).alias(name) for name, value in alone.items()))
 
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:

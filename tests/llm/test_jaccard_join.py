@@ -80,6 +80,13 @@ def test_a_loose_member_meets_every_block_of_a_large_core_once(spark):
     assert work.rows_shuffled < 2000 * 100
 
 
+def test_floods_of_copies_and_of_empty_texts_are_classed_as_hot_keys(spark, split_keys):
+    original = prose(0, 120)
+    texts = [edited(original, 60), *[original, None] * 150, *(prose(seed // 2, 30) for seed in range(2, 60))]
+    classes = similarity_classes(documents(spark, enumerate(texts)))
+    assert sorted(bag(classes, "doc_id", "class_id", "n_links").elements()) == expected_classes(texts)
+
+
 def test_no_documents_give_no_classes(spark):
     assert similarity_classes(documents(spark, [])).isEmpty()
 
