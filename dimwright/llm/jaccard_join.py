@@ -114,33 +114,32 @@ def _blocks(candidates: DataFrame, n: int, threshold: float, block_documents: in
     return pin(with_group_totals(members, ["home", "is_core"], ["doc_id"], **totals).withColumn("block", block))
 
 
-def _distinct_by(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct rows, from a shuffle that a join on ``key`` can use as well."""
-    return rows.repartition(key).distinct()
-
-
-def _meetings(entries: DataFrame) -> DataFrame:
-    """For each ``block`` in a ``bucket``, every ``other`` one there, itself included, unless both are of one core.
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """Each ``block`` with every ``other`` one, itself included, and the buckets that they have ``in_common``.
 
     A block is first matched with whole sides, each the core or the rest of a home, so no pair within a core is formed.
+    A list of buckets is no longer than one block has documents times bands.
     """
-    present = pin(entries.select("bucket", "block", F.struct("home", "is_core").alias("side")).distinct())
+    side = F.struct("home", "is_core").alias("side")
+    present = pin(blocks.select(F.explode("buckets").alias("bucket"), "block", side).distinct())
     others = present.selectExpr("bucket", "side AS other_side", "block AS other")
-    sides = _distinct_by(others.drop("other"), "bucket")
+    # One shuffle by bucket serves both the distinct and the join.
+    sides = others.drop("other").repartition("bucket").distinct()
     facing = present.join(sides, "bucket").where("NOT (side.is_core AND side = other_side)")
-    return facing.join(others, ["bucket", "other_side"]).select("bucket", "block", "other")
+    meetings = facing.join(others, ["bucket", "other_side"]).groupBy("block", "other")
+    return meetings.agg(F.collect_list("bucket").alias("in_common"))
 
 
 def _tiles(candidates: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each candidate once for each block that it must be compared with, sorted into tiles.
 
-    Documents are joined by bucket and block together, so the members of a crowded bucket never meet in one task.
+    Documents are joined by block, so the members of a crowded bucket never meet in one task, and a document visits
+    another block once however many buckets it shares with it.
     """
-    entries = blocks.select("doc_id", "home", "is_core", "block", F.explode("buckets").alias("bucket"))
-    visits = entries.join(_meetings(entries), ["bucket", "block"]).select("doc_id", "block", "other")
+    visits = blocks.join(_meetings(blocks), "block").where(F.arrays_overlap("buckets", "in_common"))
     low, high = F.least("block", "other"), F.greatest("block", "other")
     keys = [side[field] for side in (low, high) for field in ("home", "part")]
-    tiles = candidates.join(_distinct_by(visits, "doc_id"), "doc_id").select(
+    tiles = candidates.join(visits.select("doc_id", "block", "other"), "doc_id").select(
         *(key.alias(name) for key, name in zip(keys, _TILE, strict=True)),
         (F.col("block") != low).alias("is_high"),
         *("doc_id", "copies", "bands", "text"),
