@@ -2,13 +2,14 @@
 
 A multinomial logistic regression on the presence of words and word pairs names the licence family of a paragraph, or
 calls it unknown. An L1 penalty keeps it sparse, and held-out paragraphs calibrate the unknown class. A prediction
-counts only once the paragraph also resembles a template of the predicted family.
+counts only once the paragraph also resembles a template of the predicted family. Some texts give a paragraph one line
+and others wrap it, so both single lines and the runs of lines between blank ones are classified.
 
 The fitted model is a set of literals in one expression, so a scan is a single pass without shuffle or broadcast.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
@@ -28,6 +29,10 @@ BLANK_LINE = r"\n\s*\n"
 # The share of a template's word pairs that a paragraph must contain to resemble it.
 MIN_SIMILARITY = 0.8
 
+# Within so many words and lines of another family's notice, "All rights reserved" is part of its copyright header.
+_HEADER_REACH = 40
+_RESERVATION = "rights reserved"
+
 _EXAMPLES_PER_CLASS = 300
 _DROPPED_WORD_PERCENT = 10
 _HELD_OUT_ONE_IN = 4
@@ -41,6 +46,11 @@ def _literal(value: Any, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is referred to."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
@@ -142,27 +152,29 @@ class LicenseClassifier:
     def predictions(self, paragraphs: Column, min_probability: float) -> Column:
         """For an array of paragraphs, those that are likelier than ``min_probability`` to belong to some family.
 
-        Each comes as its ``paragraph`` number from 0, its ``family`` (the first listed on a tie), the ``probability``
-        and the ``similarity`` to that family's templates. Every step maps the array of the step before, so no value is
-        computed twice.
+        Paragraphs are given as ``paragraph``, ``span`` and ``words``. In place of its words, each comes back with its
+        ``family`` (the first listed on a tie), the ``probability``, the ``similarity`` to that family's templates, and
+        the ``terms_similarity`` to those that do more than reserve rights. Every step maps the array of the step
+        before, so no value is computed twice.
         """
         classes = _literal(self.classes, "array<string>")
         templates = _literal(self.templates, "map<string, array<array<string>>>")
 
-        def described(ngrams: Column, number: Column) -> Column:
-            return F.struct(number.alias("paragraph"), ngrams.alias("ngrams"), self._known(ngrams).alias("known"))
-
         def judged(found: Column) -> Column:
             best = F.array_max(found["logits"])
             family = F.element_at(classes, F.array_position(found["logits"], best).cast("int"))
+            terms = F.filter(templates[family], lambda pairs: ~F.array_contains(pairs, _RESERVATION))
             return F.struct(
                 found["paragraph"].alias("paragraph"),
+                found["span"].alias("span"),
                 family.alias("family"),
                 _probability(found["logits"], best).alias("probability"),
                 _similarity(found["ngrams"], templates[family]).alias("similarity"),
+                F.coalesce(_similarity(found["ngrams"], terms), F.lit(0.0)).alias("terms_similarity"),
             )
 
-        found = F.transform(F.transform(F.transform(paragraphs, _words), _ngrams), described)
+        found = F.transform(paragraphs, lambda one: one.withField("ngrams", _ngrams(one["words"])))
+        found = F.transform(found, lambda one: one.withField("known", self._known(one["ngrams"])))
         found = F.filter(found, lambda one: F.size(one["known"]) > 0)
         found = F.transform(F.transform(found, lambda one: one.withField("logits", self._logits(one["known"]))), judged)
         return F.filter(found, lambda one: (one["family"] != UNKNOWN) & (one["probability"] >= min_probability))
@@ -217,23 +229,92 @@ def _vocabulary(examples: DataFrame) -> list[str]:
     return sorted(row.ngram for row in wanted.where("wanted").collect())
 
 
+def _paragraph(first: Column, span: Column, words: Column) -> Column:
+    return F.struct(first.alias("paragraph"), span.alias("span"), words.alias("words"))
+
+
+def _end(notice: Column) -> Column:
+    return notice["paragraph"] + notice["span"]
+
+
+def _wrapped_paragraphs(lines: Column, taken: Column) -> Column:
+    """The runs of several lines between those without words, both whole and cut at the ``taken`` line numbers.
+
+    A paragraph gets one family, so without the cut, a notice on a line of its own could hide a wrapped one beside it.
+    """
+
+    def between(breaks: Column) -> Column:
+        after, before = F.array_prepend(breaks, -1), F.array_append(breaks, F.size(lines))
+        return F.zip_with(after, before, lambda a, b: F.struct((a + 1).alias("first"), (b - a - 1).alias("span")))
+
+    def joined(run: Column) -> Column:
+        return _paragraph(run["first"], run["span"], F.flatten(F.slice(lines, run["first"] + 1, run["span"])))
+
+    blank = F.array_compact(F.transform(lines, lambda words, number: F.when(F.size(words) == 0, number)))
+    runs = _using(blank, lambda blank: F.array_union(between(blank), between(F.sort_array(F.concat(blank, taken)))))
+    return F.transform(F.filter(runs, lambda run: run["span"] > 1), joined)
+
+
+def _without_header_claims(notices: Column, lines: Column, min_similarity: float) -> Column:
+    """Withdraw the confirmation of notices that merely reserve rights in the header of another family's licence."""
+
+    def is_beside(one: Column, other: Column) -> Column:
+        start = F.least(_end(one), _end(other))
+        gap = F.greatest(one["paragraph"], other["paragraph"], start) - start
+        return (gap <= _HEADER_REACH) & (F.size(F.flatten(F.slice(lines, start + 1, gap))) <= _HEADER_REACH)
+
+    def has_terms(one: Column) -> Column:
+        return one["terms_similarity"] >= min_similarity
+
+    def settled(one: Column) -> Column:
+        in_header = F.exists(
+            notices, lambda other: has_terms(other) & (other["family"] != one["family"]) & is_beside(one, other)
+        )
+        confirmed = one["confirmed"] & (has_terms(one) | ~in_header)
+        return one.withField("confirmed", confirmed).dropFields("terms_similarity")
+
+    return F.transform(notices, settled)
+
+
 def scan_licenses(
     docs: DataFrame,
     classifier: LicenseClassifier,
     *,
-    paragraph_break: str = LINE_BREAK,
+    paragraph_break: str | None = None,
     min_probability: float = 0.5,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """Classify every paragraph of every text. ``paragraph_break`` is a pattern; use ``BLANK_LINE`` for wrapped text.
+    """Classify every line and every wrapped paragraph of each text, or the parts between a ``paragraph_break`` pattern.
 
     Returns one row per input row: ``doc_id``; ``license``, the first confirmed family in the text or ``unknown``;
     ``families``, all confirmed ones in alphabetical order; and ``notices``, every prediction with a ``confirmed`` flag.
+    A notice covers ``span`` lines or parts from number ``paragraph`` on, counting from 0. A wrapped paragraph is listed
+    only if it adds to what its lines say, and the "All rights reserved" in a licence's own header is not confirmed.
+
     A null or empty text has no notices. Null and repeated ids pass through, other columns are ignored, and no rows give
     no rows.
     """
-    predictions = classifier.predictions(F.split("text", paragraph_break), min_probability)
-    notices = F.transform(predictions, lambda one: one.withField("confirmed", one["similarity"] >= min_similarity))
+
+    def judged(paragraphs: Column) -> Column:
+        predictions = classifier.predictions(paragraphs, min_probability)
+        return F.transform(predictions, lambda one: one.withField("confirmed", one["similarity"] >= min_similarity))
+
+    def says_as_much(line: Column, whole: Column) -> Column:
+        is_inside = (whole["paragraph"] <= line["paragraph"]) & (line["paragraph"] < _end(whole))
+        return is_inside & (line["family"] == whole["family"]) & (line["confirmed"] | ~whole["confirmed"])
+
+    def with_wrapped(single: Column, lines: Column) -> Column:
+        wrapped = judged(_wrapped_paragraphs(lines, F.filter(single, lambda one: one["confirmed"])["paragraph"]))
+        added = F.filter(wrapped, lambda whole: ~F.exists(single, lambda line: says_as_much(line, whole)))
+        return F.sort_array(F.concat(single, added))
+
+    def notices_in(lines: Column) -> Column:
+        found = judged(F.transform(lines, lambda words, number: _paragraph(number, F.lit(1), words)))
+        if paragraph_break is None:
+            found = _using(found, lambda single: with_wrapped(single, lines))
+        return _using(found, lambda notices: _without_header_claims(notices, lines, min_similarity))
+
+    notices = _using(F.transform(F.split("text", paragraph_break or LINE_BREAK), _words), notices_in)
     confirmed = F.filter("notices", lambda one: one["confirmed"])["family"]
     return (
         id_and_text(docs)

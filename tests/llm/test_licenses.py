@@ -2,10 +2,11 @@
 
 import pytest
 
+from dimwright.llm import queries
 from dimwright.llm.license_templates import LicenseFamily
 from dimwright.llm.licenses import BLANK_LINE, LicenseClassifier, scan_licenses
-from tests.helpers import plan_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.helpers import parquet, plan_of
+from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose
 
 NOTICES = {
     "Licensed under the Apache License, Version 2.0.": "Apache",
@@ -28,6 +29,37 @@ NOTICES = {
     "All tables are reserved tonight.": "unknown",
 }
 
+# The standard wordings, wrapped as usual. The copyright holders are made up for the tests.
+BSD = """Copyright (c) 2019 Example Makers.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+MIT = """Copyright (c) 2019 Example Makers
+
+Permission is hereby granted, free of charge, to any person obtaining
+a copy of this software and associated documentation files (the
+"Software"), to deal in the Software without restriction, including
+without limitation the rights to use, copy, modify, merge, publish,
+distribute, sublicense, and/or sell copies of the Software, and to
+permit persons to whom the Software is furnished to do so, subject to
+the following conditions:
+
+The above copyright notice and this permission notice shall be
+included in all copies or substantial portions of the Software.
+"""
+SHORT_BSD = """// Copyright 2019 Example Makers. All rights reserved.
+// Use of this source code is governed by a BSD-style
+// license that can be found in the LICENSE file.
+"""
+
 
 @pytest.fixture(scope="module")
 def classifier(spark):
@@ -45,6 +77,25 @@ def test_notices_are_found_anywhere_in_a_text_and_lookalikes_are_not(spark, clas
     assert not any(step in plan_of(scan) for step in ("Exchange", "Python", "UDF"))
 
 
+def test_wrapped_licences_are_found_with_the_production_settings(spark, tmp_path):
+    expected = {
+        BSD: ("BSD", ["BSD"]),
+        MIT: ("MIT", ["MIT"]),
+        SHORT_BSD: ("BSD", ["BSD"]),
+        BSD.replace("\n", "\r\n"): ("BSD", ["BSD"]),
+        BSD.replace("\n\n", "\n"): ("BSD", ["BSD"]),
+        f"{MIT}\n{BSD}".replace("\n", "\n * "): ("MIT", ["BSD", "MIT"]),
+        f"{prose(1, 90)}\n\n{BSD}\nFigures: CC BY 4.0": ("BSD", ["BSD", "CC-BY"]),
+        f"All rights reserved.\n\n{prose(2, 90)}\n\n{MIT}": ("proprietary", ["MIT", "proprietary"]),
+        f"Proprietary and confidential. All rights reserved.\n\n{MIT}": ("proprietary", ["MIT", "proprietary"]),
+        **{prose(seed, 200): ("unknown", []) for seed in range(100)},
+    }
+    parquet(tmp_path / "documents.parquet", enumerate(expected), DOCUMENT_SCHEMA)
+    rows = sorted(queries.document_licenses(spark, str(tmp_path)).collect())
+    assert [(row.license, row.families) for row in rows] == list(expected.values())
+    assert [(one.paragraph, one.span) for one in rows[0].notices if one.confirmed] == [(3, 8)]
+
+
 def test_odd_rows_and_several_notices(spark, classifier):
     both = f"All rights reserved.\n{prose(0, 50_000)}\nReleased under the MIT License."
     rows = scan_licenses(documents(spark, [*enumerate(ODD_TEXTS), (None, both), (None, both)]), classifier).collect()
