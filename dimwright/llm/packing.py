@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dimwright.llm.batches import Batches, map_batches
+from dimwright.llm.frames import id_and_text
 from dimwright.llm.tokens import ID_TYPE, token_count
 from dimwright.operators.skew import shuffle_partitions
 
 CAPACITY = 2048
 OPEN_BINS = 1024
 
-# A stream this long leaves under 1% of its sequences' room unused.
-_DOCUMENTS_PER_STREAM = 32_768
+# A stream with this much text leaves about 1% of its sequences' room unused, hardly more than a longer one.
+_BYTES_PER_STREAM = 16 * 1024**2
+# Even an empty text gives a piece that has to be moved and placed.
+_ROW_BYTES = 64
 _SEQUENCES_PER_STREAM = 2**40
 _PLACEMENT = [StructField("sequence_id", LongType()), StructField("offset", LongType())]
 
@@ -86,8 +89,12 @@ def cut_pieces(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def streams_for(docs: DataFrame) -> int:
-    """How many streams to deal stored documents into: one per shuffle partition, unless they would then be short."""
-    return max(1, min(shuffle_partitions(docs), math.ceil(docs.count() / _DOCUMENTS_PER_STREAM)))
+    """How many streams to deal stored documents into: one per shuffle partition, unless they would then be short.
+
+    Streams are measured in bytes of text, so a few long documents are spread as widely as many short ones.
+    """
+    (size,) = id_and_text(docs).agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()
+    return max(1, min(shuffle_partitions(docs), math.ceil((size or 0) / _BYTES_PER_STREAM)))
 
 
 def pack_pieces(pieces: DataFrame, streams: int, capacity: int = CAPACITY, open_bins: int = OPEN_BINS) -> DataFrame:

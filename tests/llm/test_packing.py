@@ -69,6 +69,14 @@ def test_packing_does_not_depend_on_partitions_and_sequences_can_be_assembled(sp
     assert sorted(sum(sequences, [])) == sorted(np.frombuffer(b"".join(ids for _, ids in rows), "<u4"))
 
 
+def test_a_few_long_documents_are_spread_over_several_tasks(spark):
+    docs = spark.range(4).selectExpr("id AS doc_id", "repeat(' a', 2500000) AS text")
+    placed = pack_pieces(queries.document_pieces(docs), streams_for(docs))
+    by_task = placed.selectExpr("spark_partition_id() AS task", "length").groupBy("task").sum("length")
+    tokens = [total for _, total in by_task.collect()]
+    assert sum(tokens) == 4 * 2_500_001 and max(tokens) < 0.6 * sum(tokens)
+
+
 def test_no_documents_give_no_sequences(spark):
     nothing = documents(spark, [])
     assert pack_pieces(queries.document_pieces(nothing), streams_for(nothing)).isEmpty()
