@@ -7,7 +7,8 @@ brought it first: its id, which stays the identifier of that text for good, and
 in it. No text is kept in the state. A document whose digest is already there is a *hit*, and only hits have their text
 fetched through the locators and compared byte by byte, so a collision of digests cannot drop a document.
 
-The verdicts are appended to a *ledger*, exactly once per document and however often the stream is restarted.
+The verdicts are appended to a *ledger*, exactly once per document and however often the stream is restarted. It is
+plain Parquet, partitioned by ``batch_id``. A stopped batch may show in part, and its repeat adds the missing rows.
 """
 
 from collections.abc import Callable
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from dimwright.llm.frames import broadcast_if_small, single_spaced, with_group_totals
 from dimwright.operators.skew import lookup
 from dimwright.session import session_setting
+from dimwright.sources.filesystem import Folder
 from dimwright.sources.scratch import pin, pins_result, scratch_folder
-from dimwright.sources.versioned import VersionedTable
-from dimwright.streaming.runner import for_each_batch, progress_note, read_stream, run_stream
+from dimwright.streaming.runner import claim_folder, for_each_batch, read_stream, run_stream
 
 Digest = Callable[[Column], Column]
 
@@ -37,6 +38,10 @@ _STATE_SETTINGS = {
     f"{_ROCKSDB}.allowFAllocate": "false",
 }
 
+# With version 1, the finished tasks of a killed append would be published by the next one.
+_COMMITTER = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+_BATCH_ID = "batch_id"
 _LOCATOR = ["file", "row"]
 _COMPARED_TOGETHER = 64
 
@@ -73,12 +78,16 @@ def deduplicate_stream(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch, session = pin(batch), batch.sparkSession
-        ledger = VersionedTable(session, f"{folder}/ledger")
-        if (note := progress_note(batch, batch_id, ledger.notes)) is None:
-            return
+        ledger = Folder(session, f"{folder}/ledger")
+        claim_folder(batch, ledger)
+        partition = ledger.subfolder(f"{_BATCH_ID}={batch_id}")
         # Spark turns adaptive execution off for the stateful step, which the pin has finished.
         with session_setting(session, "spark.sql.adaptive.enabled", "true"):
-            ledger.write(_verdicts(batch, session.read.schema(schema).parquet(source)), replace=(), notes=note)
+            verdicts = _verdicts(batch, session.read.schema(schema).parquet(source))
+            if partition.names():
+                present = session.read.schema(verdicts.schema).parquet(partition.path)
+                verdicts = verdicts.join(present, _LOCATOR, "left_anti").select(*verdicts.columns)
+            verdicts.write.options(**_COMMITTER).parquet(partition.path, mode="append")
 
     with ExitStack() as settings:
         for key, value in _STATE_SETTINGS.items():
@@ -128,7 +137,7 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     ``is_hit`` says that another document brought the digest, and ``other_text`` holds the text of a hit that turned
     out to differ. A document is thus a repeat if it is a hit without ``other_text``.
     """
-    return VersionedTable(spark, f"{folder}/ledger").read()
+    return spark.read.parquet(f"{folder}/ledger").drop(_BATCH_ID)
 
 
 def duplicate_groups(ledger: DataFrame) -> DataFrame:

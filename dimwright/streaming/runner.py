@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from dimwright.sources.filesystem import Folder
 from dimwright.sources.scratch import scratch_scope
 from dimwright.sources.tables import is_path
 from dimwright.sources.versioned import Notes
@@ -14,6 +15,7 @@ MAX_BATCH_BYTES = 256 * 1024**3
 
 # By default the file source ignores a file that is a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
+_OWNER_FILE = "_stream.json"
 _PROGRESS = "stream_progress"
 _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -42,6 +44,15 @@ def run_stream(writer: DataStreamWriter, checkpoint: str, every: str | None = No
     triggered.option("checkpointLocation", checkpoint).start().awaitTermination()
 
 
+def claim_folder(batch: DataFrame, folder: Folder) -> None:
+    """Mark an empty folder as the output of a micro-batch's stream, and refuse one that anything else has filled."""
+    query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+    if all(name.startswith(".") for name in folder.names()):
+        folder.create_json(_OWNER_FILE, query_id)
+    if not folder.holds(_OWNER_FILE) or folder.read_json(_OWNER_FILE) != query_id:
+        raise ValueError(f"{folder.path} has another layout, or was filled by a stream with another checkpoint")
+
+
 def progress_note(batch: DataFrame, batch_id: int, stored: Notes) -> Notes | None:
     """The note to commit with a micro-batch, or ``None`` if the table's notes show that it has this batch already.
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from dimwright.llm import queries
+from dimwright.llm import exact_dedup, queries
 from dimwright.llm.exact_dedup import (
     deduplicate_stream,
     drop_exact_duplicates,
@@ -17,6 +17,7 @@ from dimwright.llm.exact_dedup import (
 )
 from dimwright.sources.filesystem import Folder
 from dimwright.sources.scratch import scratch_folder, scratch_scope
+from dimwright.streaming.runner import claim_folder
 from tests.helpers import assert_matches_sql, bag, data_files, parquet
 from tests.llm.corpus import DOCUMENT_SCHEMA, ODD_TEXTS, documents, prose
 
@@ -59,6 +60,28 @@ def test_the_state_outlives_a_restart_and_a_smaller_id_may_come_late(spark, tmp_
     assert list((tmp_path / "dedup" / "state").rglob("*.changelog"))
 
 
+def test_the_ledger_is_plain_parquet_and_a_stopped_batch_is_completed(spark, tmp_path, monkeypatch):
+    source = parquet(tmp_path / "documents.parquet", [(1, "same"), (2, "same"), (3, "other")], DOCUMENT_SCHEMA)
+    folder, verdicts, writer = str(tmp_path / "dedup"), exact_dedup._verdicts, exact_dedup.for_each_batch
+
+    def stopping_writer(stream, store, mode):
+        def store_and_stop(batch, batch_id):
+            store(batch, batch_id)
+            raise RuntimeError("stopped midway")
+
+        return writer(stream, store_and_stop, mode)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped midway"):
+        patch.setattr(exact_dedup, "_verdicts", lambda *frames: verdicts(*frames).where("doc_id = 2"))
+        patch.setattr(exact_dedup, "for_each_batch", stopping_writer)
+        deduplicate_stream(spark, source, folder)
+    deduplicate_stream(spark, source, folder)
+    ledger = spark.read.parquet(f"{folder}/ledger")
+    assert bag(ledger, "batch_id", "doc_id", "first_id") == Counter([(0, 1, 1), (0, 2, 1), (0, 3, 3)])
+    with pytest.raises(ValueError, match="another checkpoint"):
+        claim_folder(ledger, Folder(spark, f"{folder}/ledger"))
+
+
 def test_one_of_repeated_rows_stays_with_all_its_columns(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (1, "b"), (None, "b"), (None, "c"), (7, "filtered out")])
     kept = drop_exact_duplicates(docs.where("text != 'filtered out'"))
